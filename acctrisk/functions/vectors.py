@@ -35,12 +35,10 @@ def pad(sequence: Column | str, length: int, filler: Column, padding: str = PRE)
 
 def dense_vector(amount_z: Column | str, ones: Column | str, width: int) -> Column:
     """A step as ``width`` 32-bit floats."""
-    amount_z, ones = as_column(amount_z), as_column(ones)
-
-    def element(_, index: Column) -> Column:
-        return F.coalesce(F.when(index == 0, amount_z.cast("float")), F.array_contains(ones, index).cast("float"))
-
-    return F.transform(F.array_repeat(F.lit(0), width), element)
+    first = F.coalesce(as_column(amount_z).cast("float"), F.array_contains(ones, 0).cast("float"))
+    # "ones" is passed in, not captured: the optimizer would inline a captured column and compute it per element.
+    rest = F.transform(F.array_repeat(ones, width - 1), lambda hits, index: F.array_contains(hits, index + 1).cast("float"))
+    return F.concat(F.array(first), rest)
 
 
 def dense_matrix(steps: Column | str, length: int, width: int, padding: str = PRE, value: float = 0.0) -> Column:

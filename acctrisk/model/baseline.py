@@ -4,7 +4,7 @@ import logging
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from acctrisk.functions.parsing import or_zero
@@ -16,29 +16,30 @@ from acctrisk.workspace import materialize
 
 log = logging.getLogger(__name__)
 
+# An index that every event has, under which the events themselves are counted.
+_EVENT = -1
+
 
 def mean_vectors(dataset: Dataset) -> DataFrame:
-    """Each account's ``mean`` event vector over its window. Amounts are added in sorted order, so that not even
-    rounding depends on the order of the events."""
-    accounts = (
-        dataset.features.encode(dataset.windows)
+    """Each account's ``mean`` event vector over its window, padding left out."""
+    cells = dataset.features.encode(dataset.windows).select("acct", "amount_z", F.explode(F.array_append("ones", _EVENT)).alias("index"))
+    is_event = F.col("index") == _EVENT
+    totals = (
+        cells.groupBy("acct", "index")
+        .agg(F.count("*").alias("count"), F.sum("amount_z").alias("amounts"))
         .groupBy("acct")
         .agg(
-            F.count("*").alias("events"),
-            F.aggregate(F.sort_array(F.collect_list("amount_z")), F.lit(0.0), lambda total, z: total + z).alias("amounts"),
-            F.flatten(F.collect_list("ones")).alias("ones"),
+            F.sum(F.when(is_event, F.col("count"))).alias("events"),
+            or_zero(F.sum(F.when(is_event, F.col("amounts")))).alias("amounts"),
+            F.collect_list(F.struct("index", "count")).alias("counts"),
         )
     )
-    counts = accounts.select("acct", "events", "amounts", F.explode_outer("ones").alias("index")).fillna(-1, "index")
-    counts = counts.groupBy(counts.columns).count()
-    totals = counts.groupBy("acct", "events", "amounts").agg(
-        F.map_from_entries(F.collect_list(F.struct("index", "count"))).alias("counts")
-    )
 
-    def mean_at(index):
-        return (or_zero(F.col("counts")[index]) + F.when(index == 0, F.col("amounts")).otherwise(0)) / F.col("events")
+    def mean_at(counts: Column, index: Column) -> Column:
+        return (or_zero(counts[index]) + F.when(index == 0, F.col("amounts")).otherwise(0)) / F.col("events")
 
-    return totals.select("acct", F.transform(F.sequence(F.lit(0), F.lit(dataset.features.width - 1)), mean_at).alias("mean"))
+    per_feature = F.array_repeat(F.map_from_entries("counts"), dataset.features.width)
+    return totals.select("acct", F.transform(per_feature, mean_at).alias("mean"))
 
 
 def order_free_scores(events: DataFrame, settings: Settings, regularisation: float = 0.01) -> DataFrame:

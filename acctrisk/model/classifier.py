@@ -70,13 +70,12 @@ class RiskModel:
         tensor_table(spark, self.weights).write.parquet(f"{folder}/{_WEIGHTS}", mode=mode)
 
     def score(self, sequences: DataFrame) -> DataFrame:
-        """Replace ``steps`` by ``logit`` and ``probability``, without dropout. Other columns pass through."""
+        """Replace ``steps`` by ``logit`` and ``probability``, without dropout. ``acct`` and other columns pass through."""
         spark, length = sequences.sparkSession, self.length
         weights = spark.sparkContext.broadcast(self.weights)
-        kept = sequences.drop("steps")
-        schema = StructType([*kept.schema, StructField("logit", DoubleType())])
+        schema = StructType([*sequences.drop("steps").schema, StructField("logit", DoubleType())])
         # A sequence is small but slow to score, so the tasks are counted out rather than sized by bytes.
-        spread = sequences.repartition(task_count(spark), *kept.columns)
+        spread = sequences.repartition(task_count(spark), "acct")
         scored = spread.mapInArrow(lambda batches: tasks.score_partition(batches, weights.value, length), schema)
         return scored.withColumn("probability", sigmoid("logit"))
 

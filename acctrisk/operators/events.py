@@ -24,7 +24,9 @@ def drop_missing_time(events: DataFrame) -> DataFrame:
 
 def drop_malformed_time(events: DataFrame) -> DataFrame:
     """The events whose day and time can be read, with their values as ``txn_day`` and ``seconds``."""
-    parsed = events.withColumns({"txn_day": to_number("txn_date"), "seconds": to_seconds("txn_time")})
+    values = F.struct(to_number("txn_date").alias("txn_day"), to_seconds("txn_time").alias("seconds"))
+    # A filter cannot be pushed through a generator. Through a projection it would be, and would parse all text twice.
+    parsed = events.select("*", F.inline(F.array(values)))
     return parsed.where(F.col("txn_day").isNotNull() & F.col("seconds").isNotNull())
 
 

@@ -67,18 +67,14 @@ class FeatureState:
         ``amount_z`` is the scaled amount at position 0, or null if the state has no amount. ``ones`` lists,
         ascending, the positions that hold 1. A category that the state has not seen sets none.
         """
-        kept, hits = events.columns, []
-        if self._inline_rows is None:
-            for name in CATEGORY_COLUMNS:
-                known = self.table.where(F.col("source_column") == name).groupBy("category")
-                events = lookup(events, known.agg(F.collect_list("feature_index")).toDF(name, f"_{name}"), name, "left")
-                events = materialize(events)
-                hits.append(F.col(f"_{name}").cast("array<int>"))
-        else:
-            hits = [json_literal(known, "map<string, array<int>>")[F.col(name)] for name, known in self._vocabulary.items()]
-        nothing = F.array().cast("array<int>")
-        ones = F.sort_array(F.concat(nothing, *(F.coalesce(hit, nothing) for hit in hits)))
-        return events.select(*kept, self.scaled_amount().alias("amount_z"), ones.alias("ones"))
+        if self._vocabulary is None:
+            return self._encode_by_joins(events)
+        hits = [
+            F.coalesce(json_literal(indexes, "map<string, int>")[F.col(name)], F.lit(-1))
+            for name, indexes in self._vocabulary.items()
+        ]
+        ones = F.sort_array(F.array_remove(F.array(F.lit(-1), *hits), -1))
+        return events.withColumns({"amount_z": self.scaled_amount(), "ones": ones})
 
     def scaled_amount(self) -> Column:
         """The standard score of ``amount``."""
@@ -102,12 +98,23 @@ class FeatureState:
         return rows if len(rows) <= INLINE_FEATURES else None
 
     @cached_property
-    def _vocabulary(self) -> dict[str, dict[str, list[int]]]:
-        vocabulary = defaultdict(lambda: defaultdict(list))
-        for row in self._inline_rows:
-            if row.source_column in CATEGORY_COLUMNS and row.category is not None:
-                vocabulary[row.source_column][row.category].append(row.feature_index)
-        return vocabulary
+    def _vocabulary(self) -> dict[str, dict[str, int]] | None:
+        """Each column's index per category; None if there are too many, or if a category has several."""
+        if self._inline_rows is None:
+            return None
+        rows = [row for row in self._inline_rows if row.source_column in CATEGORY_COLUMNS and row.category is not None]
+        vocabulary = defaultdict(dict)
+        for row in rows:
+            vocabulary[row.source_column][row.category] = row.feature_index
+        return vocabulary if sum(map(len, vocabulary.values())) == len(rows) else None
+
+    def _encode_by_joins(self, events: DataFrame) -> DataFrame:
+        table, joined = materialize(self.table), events
+        for name in CATEGORY_COLUMNS:
+            known = table.where(F.col("source_column") == name).groupBy("category").agg(F.collect_list("feature_index"))
+            joined = materialize(lookup(joined, known.toDF(name, f"_{name}"), name, "left"))
+        hits = F.concat(*(F.coalesce(f"_{name}", F.array()) for name in CATEGORY_COLUMNS)).cast("array<int>")
+        return joined.select(*events.columns, self.scaled_amount().alias("amount_z"), F.sort_array(hits).alias("ones"))
 
 
 def _scaler(events: DataFrame, copies: str | None) -> DataFrame:

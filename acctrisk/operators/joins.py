@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from acctrisk.session import share_count
-from acctrisk.workspace import materialize
+from acctrisk.workspace import materialize, rereadable
 
 _SAMPLES_PER_SHARE = 100
 
@@ -46,6 +46,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     table = measured(table)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), on, how)
+    rows = rereadable(rows)
     hashes = hot_key_hashes(rows, on)
     if not hashes:
         return rows.join(table, on, how)
@@ -64,6 +65,7 @@ def fan_out(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     right = measured(right)
     if fits_broadcast(right):
         return left.join(F.broadcast(right), on)
+    left = rereadable(left)
     grids = _grids(left, right, on)
     cell = ["_left_lane", "_right_lane"]
     left, right = _into_cells(left, on, grids, "left", "right"), _into_cells(right, on, grids, "right", "left")
@@ -89,14 +91,15 @@ def _grids(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
 
 
 def _into_cells(rows: DataFrame, on: list[str], grids: DataFrame, own: str, other: str) -> DataFrame:
-    """Each row takes one lane of its own side and is repeated for every lane of the other side."""
+    """Each row takes one lane of its own side and is repeated for every lane of the other side.
+
+    The lane follows from the row's place in a scan, so copies are spread too and a retry picks the same lanes.
+    """
     own_lanes, other_lanes = (F.coalesce(f"_{side}_lanes", F.lit(1)) for side in (own, other))
     return (
-        rows.withColumn("_hash", F.xxhash64(*on))
+        rows.withColumns({"_hash": F.xxhash64(*on), "_place": F.monotonically_increasing_id()})
         .join(F.broadcast(grids), "_hash", "left")
-        .select(
-            *rows.columns,
-            F.pmod(F.xxhash64(*rows.columns), own_lanes).alias(f"_{own}_lane"),
-            F.explode(F.sequence(F.lit(0), other_lanes - 1)).alias(f"_{other}_lane"),
-        )
+        .withColumn(f"_{own}_lane", F.pmod(F.xxhash64("_place"), own_lanes))
+        .withColumn(f"_{other}_lane", F.explode(F.sequence(F.lit(0), other_lanes - 1)))
+        .select(*rows.columns, "_left_lane", "_right_lane")
     )

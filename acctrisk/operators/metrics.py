@@ -36,10 +36,10 @@ def weighted_log_loss(scores: DataFrame, by: Sequence[str], pos_weight: Column |
     return scores.groupBy(*by).agg(F.count("*").alias("n_accounts"), loss.alias("loss"))
 
 
-def roc_auc(scores: DataFrame, by: Sequence[str] = (), score: str = "logit") -> DataFrame:
+def roc_auc(scores: DataFrame, by: Sequence[str] = (), score: str = "logit", at_most: int | None = None) -> DataFrame:
     """The exact ``auc``: the share of (label 1, label 0) pairs in the right order, with ties counting half."""
-    tally = materialize(scores.groupBy(*by, score).agg(*_label_counts()))
-    below = running_totals(tally, by, [score], sums={"at_or_below": "negatives"})
+    tally = scores.groupBy(*by, score).agg(*_label_counts())
+    below = running_totals(tally, by, [score], sums={"at_or_below": "negatives"}, at_most=at_most)
     doubled_wins = F.sum(_pairs(F.col("positives"), 2 * F.col("at_or_below") - F.col("negatives")))
     return below.groupBy(*by).agg(
         F.sum("positives").alias("n_positive"),
@@ -113,7 +113,7 @@ def cutoff_curve(scores: DataFrame, by: Sequence[str]) -> DataFrame:
         tally, by, ["threshold"], sums={"true_positives": "positives", "false_positives": "negatives"}, descending=True
     )
     n_flagged = F.col("true_positives") + F.col("false_positives")
-    return lookup(materialize(flagged), totals, by).select(
+    return lookup(flagged, totals, by).select(
         *by,
         "threshold",
         n_flagged.alias("n_flagged"),

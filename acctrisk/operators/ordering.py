@@ -1,8 +1,8 @@
 """Exact ranks and running totals that never put a large group into one task.
 
-A plain window sends each group to a single task. Here the rows are cut into slices of about equal size at
-sampled points of the sort order. Windows run inside the slices, and a group that spans several slices gets
-the totals of its earlier slices added. The sample only balances the work; it cannot change a result.
+A plain window sends each group to a single task. Here a large group is cut into slices of about equal size
+at sampled points of its sort order. Windows run inside the slices, and each slice gets the totals of the
+earlier ones added. The sample only balances the work; it cannot change a result.
 
 Sort keys are plain columns that ascend with nulls first. Rows with equal keys share a slice, so count equal
 keys beforehand if one value can be very common.
@@ -16,10 +16,11 @@ from pyspark.sql.types import ArrayType
 
 from acctrisk.functions.parsing import as_column, or_zero
 from acctrisk.session import share_count
+from acctrisk.workspace import rereadable
 
 Keys = Sequence[Column | str]
 
-_SAMPLES_PER_SLICE = 20
+_SAMPLES_PER_SLICE = 32
 
 
 def running_totals(
@@ -29,14 +30,18 @@ def running_totals(
     sums: Mapping[str, Column | str] | None = None,
     minima: Mapping[str, Column | str] | None = None,
     descending: bool = False,
+    at_most: int | None = None,
 ) -> DataFrame:
     """Add the named sums and minima over each group's rows up to and including the current one.
 
-    ``rows`` is read more than once, so pass a table or a cheap plan.
+    A known bound on the number of rows, ``at_most``, spares a small input the sampling.
     """
     totals = {name: F.sum(value) for name, value in (sums or {}).items()}
     totals |= {name: F.min(value) for name, value in (minima or {}).items()}
-    sliced = _with_slice(rows, by, order)
+    sliced = None
+    if at_most is None or share_count(rows.sparkSession, at_most) > 1:
+        rows = rereadable(rows)
+        sliced = _with_slice(rows, by, order)
 
     def accumulate(frame: DataFrame, groups: Sequence[str]) -> DataFrame:
         so_far = _window(groups, order, descending).rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -53,7 +58,7 @@ def running_totals(
         combined[name] = F.col(name) + or_zero(carry) if is_sum else F.least(name, carry)
     # At most two rows per slice: one for the group at each of its ends.
     carried = (
-        sliced.where("_at_cut")
+        sliced.where("_is_cut")
         .groupBy("_group", "_slice")
         .agg(*(total.alias(name) for name, total in totals.items()))
         .select("_group", "_slice", *carries)
@@ -67,9 +72,9 @@ def running_totals(
     )
 
 
-def row_numbers(rows: DataFrame, by: Sequence[str], order: Keys, name: str, descending: bool = False) -> DataFrame:
-    """Number each group's rows from 1, as a bigint."""
-    return running_totals(rows, by, order, sums={name: F.lit(1)}, descending=descending)
+def row_numbers(rows: DataFrame, by: Sequence[str], order: Keys, name: str, **options) -> DataFrame:
+    """Number each group's rows from 1, as a bigint. Takes the options of ``running_totals``."""
+    return running_totals(rows, by, order, sums={name: F.lit(1)}, **options)
 
 
 def first_rows(
@@ -82,7 +87,7 @@ def first_rows(
     if limit <= int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
         numbered = rows.withColumn(name, F.row_number().over(_window(by, order, descending)))
     else:
-        numbered = row_numbers(rows, by, order, name, descending)
+        numbered = row_numbers(rows, by, order, name, descending=descending)
     return numbered.where(F.col(name) <= limit).withColumn(name, F.col(name).cast("int"))
 
 
@@ -104,19 +109,21 @@ def _group(by: Sequence[str]) -> Column:
 
 
 def _with_slice(rows: DataFrame, by: Sequence[str], order: Keys) -> DataFrame | None:
-    """Add ``_group``, ``_slice`` and whether the group touches a cut; None if one task can take all rows."""
+    """Add ``_group``, ``_slice`` and whether the group is one that gets cut; None if no group is."""
     total = rows.count()
-    slices = share_count(rows.sparkSession, total)
-    if slices == 1:
+    shares = share_count(rows.sparkSession, total)
+    if shares == 1:
         return None
     key = F.struct(_group(by).alias("group"), *(as_column(part).alias(f"key{i}") for i, part in enumerate(order)))
-    sample = rows.select(key.alias("key")).sample(min(1.0, slices * _SAMPLES_PER_SLICE / total), seed=0)
-    evenly_spaced = F.transform(
-        F.sequence(F.lit(1), F.lit(slices - 1)), lambda i: F.get("keys", (i / slices * F.size("keys")).cast("int"))
-    )
-    in_order = sample.agg(F.sort_array(F.collect_list("key")).alias("keys"))
+    sample = rows.select(key.alias("key")).sample(min(1.0, shares * _SAMPLES_PER_SLICE / total), seed=0)
+    # Every so many sampled keys of a group make a cut, so a group smaller than a share gets none.
+    place = F.row_number().over(Window.partitionBy(F.hash("key.group")).orderBy("key"))
+    chosen = sample.withColumn("place", place).where(F.col("place") % _SAMPLES_PER_SLICE == 0)
+    count, text = chosen.agg(F.count("*"), F.to_json(F.sort_array(F.collect_list("key")))).first()
+    if not count:
+        return None
     # As a literal, the cut points are the same for every task and every retry.
-    cuts = F.from_json(F.lit(in_order.select(F.to_json(evenly_spaced)).first()[0]), ArrayType(sample.schema[0].dataType))
-    sliced = count_at_most(rows.withColumns({"_key": key, "_group": _group(by)}), cuts, F.col("_key"), slices - 1, "_slice")
+    cuts = F.from_json(F.lit(text), ArrayType(sample.schema["key"].dataType))
+    sliced = count_at_most(rows.withColumns({"_key": key, "_group": _group(by)}), cuts, F.col("_key"), count, "_slice")
     below, above = (F.get(cuts, F.col("_slice") + shift)["group"] for shift in (-1, 0))
-    return sliced.withColumn("_at_cut", (below == F.col("_group")) | (above == F.col("_group"))).drop("_key")
+    return sliced.withColumn("_is_cut", (below == F.col("_group")) | (above == F.col("_group"))).drop("_key")

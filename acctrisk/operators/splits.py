@@ -41,7 +41,7 @@ def stratified_split(accounts: DataFrame, share: float, seed: int) -> DataFrame:
     sizes = split_sizes(accounts, share).first()
     quota = F.when(F.col("label") == 1, sizes.held_positives).otherwise(sizes.held_negatives)
     split = F.when(F.col("draw") <= quota, VALIDATION).otherwise(TRAIN)
-    return _drawn(accounts, seed).withColumn("split", split).drop("draw")
+    return _drawn(accounts, seed, sizes.n_accounts).withColumn("split", split).drop("draw")
 
 
 def stratified_folds(accounts: DataFrame, folds: int, seed: int) -> DataFrame:
@@ -50,6 +50,6 @@ def stratified_folds(accounts: DataFrame, folds: int, seed: int) -> DataFrame:
     return _drawn(accounts, f"folds {seed}").withColumn("fold", fold).drop("draw")
 
 
-def _drawn(accounts: DataFrame, seed: int | str) -> DataFrame:
+def _drawn(accounts: DataFrame, seed: int | str, count: int | None = None) -> DataFrame:
     """Number each label's accounts in a pseudo-random order that depends only on the seed and the accounts."""
-    return row_numbers(accounts, ["label"], [F.xxhash64(F.lit(seed), "acct"), "acct"], "draw")
+    return row_numbers(accounts, ["label"], [F.xxhash64(F.lit(seed), "acct"), "acct"], "draw", at_most=count)

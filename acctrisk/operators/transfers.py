@@ -41,16 +41,12 @@ def distinct_transfers(transfers: DataFrame) -> DataFrame:
     return parse_amounts(transfers).drop("load_day").dropDuplicates()
 
 
-def delivery_history(transfers: DataFrame) -> DataFrame:
-    """Each transfer once, with the first and last day it was delivered and the number of its rows."""
-    return (
-        parse_amounts(transfers)
-        .groupBy(identity_columns(transfers))
-        .agg(
-            F.min("load_day").alias("first_load_day"),
-            F.max("load_day").alias("last_load_day"),
-            F.count("*").alias("times_seen"),
-        )
+def delivery_history(parsed: DataFrame) -> DataFrame:
+    """Each parsed transfer once, with the first and last day it was delivered and the number of its rows."""
+    return parsed.groupBy(parsed.drop("load_day").columns).agg(
+        F.min("load_day").alias("first_load_day"),
+        F.max("load_day").alias("last_load_day"),
+        F.count("*").alias("times_seen"),
     )
 
 
@@ -95,7 +91,7 @@ def delivery_report(transfers: DataFrame) -> DataFrame:
         .groupBy("load_day")
         .agg(F.count("*").alias("n_rows"), *(F.count_if(name).alias(name) for name in checks))
     )
-    new = delivery_history(transfers).groupBy(F.col("first_load_day").alias("load_day")).count()
+    new = delivery_history(parse_amounts(transfers)).groupBy(F.col("first_load_day").alias("load_day")).count()
     return days.join(new, "load_day", "left").select(
         "load_day", "n_rows", or_zero("count").alias("n_new"), *checks, (F.col("n_bad_amount") == 0).alias("passed")
     )

@@ -233,4 +233,5 @@ def _hops(tables: Tables, *flags: str) -> DataFrame:
 
 def _written(spark: SparkSession, data_dir: str, column: str, data_type: str) -> DataFrame:
     path = write_column(align_to_roster(spark, data_dir), column, new_folder(spark, "submission"), new_stamp())
-    return read_csv(spark, path, order_column="line_no").select("line_no", "acct", F.col(column).cast(data_type))
+    lines = read_csv(spark, path, order_column="line_no", missing_tokens=("",))
+    return lines.select("line_no", "acct", F.col(column).cast(data_type))

@@ -104,6 +104,6 @@ ROSTER_HEAD = f"{ALIGN_TO_ROSTER} ORDER BY ord LIMIT 5"
 
 TOP_RISK_ACCOUNTS = f"{ALIGN_TO_ROSTER} ORDER BY probability DESC, acct NULLS LAST, ord LIMIT 5"
 
-LABEL_SINK = f"SELECT row_number() OVER (ORDER BY ord) AS line_no, acct, label FROM ({ALIGN_TO_ROSTER})"
+LABEL_SINK = f"SELECT row_number() OVER (ORDER BY ord) AS line_no, nullif(acct, '') AS acct, label FROM ({ALIGN_TO_ROSTER})"
 
-PROBABILITY_SINK = f"SELECT row_number() OVER (ORDER BY ord) AS line_no, acct, probability FROM ({ALIGN_TO_ROSTER})"
+PROBABILITY_SINK = f"SELECT row_number() OVER (ORDER BY ord) AS line_no, nullif(acct, '') AS acct, probability FROM ({ALIGN_TO_ROSTER})"

@@ -10,7 +10,6 @@ from acctrisk.operators.lists import list_entries
 from acctrisk.operators.metrics import usable_logits
 from acctrisk.operators.runs import scores_of_runs
 from acctrisk.sources import inputs
-from acctrisk.sources.inbox import INBOX_COLUMNS
 from acctrisk.streaming.runner import read_stream
 
 
@@ -57,7 +56,7 @@ class Tables:
     @cached_property
     def inbox(self) -> DataFrame:
         """Raw CSV files as bytes."""
-        return inputs.read_parquet(self.spark, self.path("inbox_files"), INBOX_COLUMNS)
+        return inputs.read_inbox(self.spark, self.path("inbox_files"))
 
     @cached_property
     def runs(self) -> DataFrame:

@@ -15,10 +15,13 @@ _MIN_TASK_ROWS = 25_000
 _SHARES_PER_TASK = 4
 _MAX_SHARES = 8192
 
+# No web page, and no capture of Python call sites, which makes building each expression several times slower.
+SESSION_OPTIONS = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}
+
 
 def get_session(app_name: str = "acctrisk") -> SparkSession:
     """A session for the command line. Master, memory and ``spark.checkpoint.dir`` come from spark-submit."""
-    spark = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false").getOrCreate()
+    spark = SparkSession.builder.appName(app_name).config(map=SESSION_OPTIONS).getOrCreate()
     if is_local(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
         spark.conf.set("spark.sql.shuffle.partitions", task_count(spark))
     return spark

@@ -10,6 +10,7 @@ from acctrisk.errors import InputError
 from acctrisk.schema import EVENT_COLUMNS
 from acctrisk.sources import filesystem, layouts
 from acctrisk.sources.csv_files import every_column, read_csv
+from acctrisk.sources.inbox import INBOX_COLUMNS
 from acctrisk.sources.layouts import Layout
 
 _EVENTS_IN_EITHER_CASE = replace(layouts.EVENTS, spellings={name: (name.upper(), name) for name in EVENT_COLUMNS})
@@ -50,6 +51,11 @@ def read_roster(spark: SparkSession, path: str) -> DataFrame:
     return _read(spark, path, layouts.ROSTER)
 
 
+def read_inbox(spark: SparkSession, path: str) -> DataFrame:
+    """A Parquet table of raw CSV files."""
+    return read_parquet(spark, path, INBOX_COLUMNS)
+
+
 def _require_path(spark: SparkSession, path: str) -> None:
     if not filesystem.exists(spark, path):
         raise InputError(f"input not found: {path}")

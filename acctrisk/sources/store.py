@@ -17,7 +17,7 @@ from acctrisk.errors import InputError
 from acctrisk.sources import filesystem
 from acctrisk.workspace import write_table
 
-# An upserted table is rewritten without its outdated rows when it has this many folders.
+# An upserted table is rewritten without its outdated rows after this many upserts.
 COMPACT_AT = 16
 
 
@@ -41,30 +41,39 @@ class Store:
 
     def read(self, table: str, like: DataFrame | None = None) -> DataFrame:
         """A table as of the last commit. If there is none yet, an empty one with the columns of ``like``."""
-        if table not in self:
-            if like is None:
-                raise InputError(f"{self.path} has no table {table!r}")
-            return like.limit(0)
-        entry = self._committed["tables"][table]
-        return self._current_rows(entry).drop("_version")
+        if table in self:
+            return self._current_rows(self._committed["tables"][table])
+        if like is None:
+            raise InputError(f"{self.path} has no table {table!r}")
+        return like.limit(0)
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
-        """Add ``rows`` to a table, and give them back as written."""
-        return self._write(table, rows, key=[])
+        """Add ``rows`` to a table, and give them back as written. In a table with a key, their keys must be new."""
+        folder, written = self._write(table, rows)
+        entry = self._tables.setdefault(table, {"schema": written.schema.jsonValue(), "folders": [], "changes": []})
+        entry["folders"].append(folder)
+        return written
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and give them back as written."""
         self._tables.pop(table, None)
-        return self._write(table, rows, key=[])
+        return self.append(table, rows)
 
     def upsert(self, table: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Insert or update one row per ``key``, writing only those rows, and give them back as written."""
-        version = F.lit(self._committed["version"] + 1)
-        written = self._write(table, rows.withColumn("_version", version), key)
-        if len(self._tables[table]["folders"]) >= COMPACT_AT:
-            self._write(table, self._current_rows(self._tables.pop(table)), key)
+        if table not in self._tables:
+            return self.append(table, rows)
+        folder, written = self._write(table, rows.withColumn("_version", F.lit(self._committed["version"] + 1)))
+        entry = self._tables[table]
+        entry.update(key=list(key), changes=[*entry["changes"], folder])
+        if len(entry["changes"]) >= COMPACT_AT:
+            self.replace(table, self._current_rows(entry))
         return written.drop("_version")
 
+    def keep(self, table: str, name: str) -> None:
+        """Keep a table's present content under another ``name``, without copying it."""
+        self._tables[name] = copy.deepcopy(self._tables[table])
+
     def commit(self, **progress) -> None:
         """Publish all writes since the last commit, along with new ``progress`` values."""
         version = self._committed["version"] + 1
@@ -80,17 +89,20 @@ class Store:
         if not values.keys() <= self.progress.keys():
             self.commit(**values)
 
-    def _write(self, table: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    def _write(self, table: str, rows: DataFrame) -> tuple[str, DataFrame]:
         folder = f"{table}/{self._committed['version'] + 1:010d}-{uuid.uuid4().hex[:12]}"
-        written = write_table(rows, f"{self.path}/{folder}")
-        entry = self._tables.setdefault(table, {"schema": written.schema.jsonValue(), "key": list(key), "folders": []})
-        entry["folders"].append(folder)
-        return written
+        return folder, write_table(rows, f"{self.path}/{folder}")
 
     def _current_rows(self, entry: dict) -> DataFrame:
-        reader = self.spark.read.schema(StructType.fromJson(entry["schema"]))
-        rows = reader.parquet(*(f"{self.path}/{folder}" for folder in entry["folders"]))
-        if not entry["key"] or len(entry["folders"]) == 1:
-            return rows
-        age = F.row_number().over(Window.partitionBy(entry["key"]).orderBy(F.desc("_version")))
-        return rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
+        def scan(folders: list[str], schema: StructType) -> DataFrame:
+            return self.spark.read.schema(schema).parquet(*(f"{self.path}/{folder}" for folder in folders))
+
+        base = scan(entry["folders"], StructType.fromJson(entry["schema"]))
+        if not entry["changes"]:
+            return base
+        changes = latest = scan(entry["changes"], StructType.fromJson(entry["schema"]).add("_version", "integer"))
+        if len(entry["changes"]) > 1:
+            age = F.row_number().over(Window.partitionBy(entry["key"]).orderBy(F.desc("_version")))
+            latest = changes.withColumn("_age", age).where(F.col("_age") == 1)
+        unchanged = base.join(changes, [base[name].eqNullSafe(changes[name]) for name in entry["key"]], "left_anti")
+        return unchanged.union(latest.select(base.columns))

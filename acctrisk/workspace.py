@@ -49,6 +49,12 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     return write_table(rows, new_folder(rows.sparkSession, "table"), partition_by=partition_by)
 
 
+def rereadable(rows: DataFrame) -> DataFrame:
+    """``rows`` in a form that is cheap to read several times: a working table if computing them takes a shuffle."""
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    return materialize(rows) if " Exchange " in plan else rows
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Keep the block's working tables in a new folder and remove it afterwards, as the block's DataFrames expire."""

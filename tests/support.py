@@ -2,11 +2,34 @@
 
 import math
 import os
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from acctrisk.schema import EVENT_COLUMNS, TRANSFER_COLUMNS
+from acctrisk.sources.store import Store
+
+_ORDINARY = {
+    "flag": "FROM",
+    "acct": "A",
+    "from_acct_type": "01",
+    "to_acct_type": "01",
+    "is_self_txn": "N",
+    "txn_amt": "1",
+    "txn_date": "1",
+    "txn_time": "10:00:00",
+    "currency_type": "TWD",
+    "channel_type": "03",
+    "load_day": 1,
+}
 
 
 def data_dir(name: str) -> str:
@@ -14,6 +37,60 @@ def data_dir(name: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
+def table(spark: SparkSession, columns: str, rows: list[tuple]) -> DataFrame:
+    """A table from tuples."""
+    schema = to_arrow_schema(StructType.fromDDL(columns))
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema))
+
+
+def accounts(spark: SparkSession, *names: str | None) -> DataFrame:
+    """A list of accounts, which also serves as a roster."""
+    return table(spark, "ord long, acct string", list(enumerate(names, 1)))
+
+
+def transfers_of(spark: SparkSession, rows: list[dict]) -> DataFrame:
+    """Raw transfers; the columns that a row leaves out get ordinary values."""
+    columns = ", ".join(f"{name} string" for name in TRANSFER_COLUMNS) + ", load_day int"
+    return table(spark, columns, [tuple((_ORDINARY | row)[name] for name in (*TRANSFER_COLUMNS, "load_day")) for row in rows])
+
+
+def payments(spark: SparkSession, *rows: tuple) -> DataFrame:
+    """Raw transfers from payer, payee and optionally amount, day and delivery day."""
+    return transfers_of(spark, [dict(zip(("from_acct", "to_acct", "txn_amt", "txn_date", "load_day"), row)) for row in rows])
+
+
+def events_of(spark: SparkSession, rows: list[dict]) -> DataFrame:
+    """Raw labelled events in file order; the columns that a row leaves out get ordinary values."""
+    columns = ", ".join(f"{name} string" for name in EVENT_COLUMNS) + ", label int, line_no long"
+    filled = [_ORDINARY | {"label": 0, "line_no": line} | row for line, row in enumerate(rows, 1)]
+    return table(spark, columns, [tuple(row[name] for name in (*EVENT_COLUMNS, "label", "line_no")) for row in filled])
+
+
+@contextmanager
+def stop_at_commit(when: Callable[[dict], bool]) -> Iterator[None]:
+    """Stop the job in the block at the worst moment: its tables are written, but the commit never happens."""
+    commit = Store.commit
+
+    def commit_or_stop(store: Store, **progress) -> None:
+        if when(progress):
+            raise RuntimeError("stopped on purpose")
+        commit(store, **progress)
+
+    with patch.object(Store, "commit", commit_or_stop), pytest.raises(Exception, match="stopped on purpose"):
+        yield
+
+
+def pairwise_auc(scored: list[tuple]) -> float | None:
+    """The AUC of (label, score) rows, from all pairs."""
+    wins = [(high > low) + (high == low) / 2 for one, high in scored if one for zero, low in scored if not zero]
+    return sum(wins) / len(wins) if wins else None
+
+
+def csv_parts(folder: Path) -> list[bytes]:
+    """The bytes of the files of one CSV output, in name order."""
+    return [part.read_bytes() for part in sorted(folder.glob("part-*"))]
+
+
 def run_sql(statement: str, folder: str) -> pa.Table:
     """Run DuckDB SQL with each table of ``folder`` as a view."""
     with duckdb.connect() as connection:
@@ -23,10 +100,10 @@ def run_sql(statement: str, folder: str) -> pa.Table:
         return pa.table(connection.sql(statement))
 
 
-def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
-    """A table's rows as plain tuples."""
-    table = table.toArrow() if isinstance(table, DataFrame) else table
-    return list(zip(*(column.to_pylist() for column in table.columns)))
+def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
+    """A result's rows as plain tuples."""
+    result = result.toArrow() if isinstance(result, DataFrame) else result
+    return list(zip(*(column.to_pylist() for column in result.columns)))
 
 
 def assert_rows(actual, expected, tolerance: float = 1e-9) -> None:
@@ -45,11 +122,11 @@ def assert_matches_sql(result: DataFrame, statement: str, folder: str) -> None:
     assert_rows(actual, expected, 1e-6 if single_precision else 1e-9)
 
 
-def _layout(table: pa.Table) -> list[tuple[str, str]]:
+def _layout(result: pa.Table) -> list[tuple[str, str]]:
     def kind(data_type: pa.DataType) -> str:
         return f"list of {kind(data_type.value_type)}" if pa.types.is_list(data_type) else str(data_type)
 
-    return [(field.name, kind(field.type)) for field in table.schema]
+    return [(field.name, kind(field.type)) for field in result.schema]
 
 
 def _sort_key(row: tuple):
