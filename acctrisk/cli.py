@@ -35,7 +35,7 @@ from acctrisk.streaming import events as event_streams
 from acctrisk.streaming import transfers as transfer_streams
 from acctrisk.streaming.inbox import load_files
 from acctrisk.streaming.runner import read_stream
-from acctrisk.workspace import scratch_scope
+from acctrisk.workspace import scratch_scope, write_table
 
 
 def export(transfers, alerts, roster, output):
@@ -77,19 +77,20 @@ def train(alert_events, candidate_events, output, settings):
 def fine_tune(model, alert_events, candidate_events, output, settings):
     """Train a saved model further and save the result as a new one."""
     scores = experiments.fine_tune(model, datasets.clean_and_report(alert_events, candidate_events), settings, output)
-    scores.write.parquet(f"{output}/scores", mode="overwrite")
+    write_table(scores, f"{output}/scores", replace=True)
 
 
 def out_of_fold(alert_events, candidate_events, output, settings):
     """Score every account with a model that never saw it."""
     scores = experiments.out_of_fold_scores(datasets.clean_and_report(alert_events, candidate_events), settings, output)
-    scores.write.parquet(f"{output}/scores", mode="overwrite")
+    write_table(scores, f"{output}/scores", replace=True)
 
 
 def ablate(alert_events, candidate_events, output, settings):
     """Retrain without each feature group in turn."""
-    scores = experiments.feature_group_ablation(datasets.clean_and_report(alert_events, candidate_events), settings, output)
-    scores.write.parquet(f"{output}/scores", mode="overwrite")
+    events = datasets.clean_and_report(alert_events, candidate_events)
+    scores = experiments.feature_group_ablation(events, settings, output)
+    write_table(scores, f"{output}/scores", replace=True)
 
 
 def search(alert_events, candidate_events, output, trials, settings):
@@ -192,7 +193,11 @@ _INPUTS = {
     "model": (RiskModel.load, "the folder of a saved model"),
 }
 _SETTINGS = {
-    field.name: {"type": float if field.type is float else int, "default": field.default, "help": "default: %(default)s"}
+    field.name: {
+        "type": float if field.type is float else int,
+        "default": field.default,
+        "help": "default: %(default)s",
+    }
     for field in dataclasses.fields(Settings)
 } | {"feature_groups": {"nargs": "+", "choices": FEATURE_GROUPS, "default": FEATURE_GROUPS, "help": "default: all"}}
 _OPTIONS = {
@@ -221,7 +226,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
         if parameter == "spark":
             return spark
         if parameter == "settings":
-            return Settings(**{name: options[name] for name in _SETTINGS} | {"feature_groups": tuple(options["feature_groups"])})
+            chosen = {name: options[name] for name in _SETTINGS}
+            return Settings(**chosen | {"feature_groups": tuple(chosen["feature_groups"])})
         if parameter in _INPUTS:
             return _INPUTS[parameter][0](spark, options[parameter])
         return options[parameter.removesuffix("_path")]

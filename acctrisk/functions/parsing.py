@@ -1,10 +1,9 @@
 """The text formats of amounts, days and times. Text that does not fit gives null, never an error."""
 
-import json
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from acctrisk.functions.columns import as_column
 from acctrisk.schema import MISSING_TOKENS, UNKNOWN
 
 SECONDS_PER_DAY = 86_400
@@ -14,16 +13,6 @@ _NUMBER = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 _TIME = r"\A[0-9]{1,2}:[0-5]?[0-9]:[0-5]?[0-9](?:\.[0-9]{1,6})?\z"
 
 
-def as_column(value: Column | str) -> Column:
-    """A column, given either itself or its name."""
-    return F.col(value) if isinstance(value, str) else value
-
-
-def json_literal(value, data_type: str) -> Column:
-    """A constant of a nested type, which the optimizer folds to a literal."""
-    return F.from_json(F.lit(json.dumps(value)), data_type)
-
-
 def to_number(text: Column | str) -> Column:
     """A finite decimal number with an optional sign, exponent and surrounding spaces, as a double."""
     text = as_column(text).cast("string")
@@ -56,11 +45,6 @@ def whole_day(day: Column | str) -> Column:
     return F.when(F.abs(day) < 2.0**53, F.floor(day).cast("double")).otherwise(day)
 
 
-def or_zero(number: Column | str) -> Column:
-    """The number, with 0 for null."""
-    return F.coalesce(number, F.lit(0))
-
-
 def or_unknown(category: Column | str) -> Column:
     """The category as text, with null folded into the "unknown" code."""
     return F.coalesce(as_column(category).cast("string"), F.lit(UNKNOWN))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from acctrisk.functions.parsing import as_column
+from acctrisk.functions.columns import as_column
 
 
 def sigmoid(logit: Column | str) -> Column:

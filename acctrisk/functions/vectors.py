@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from acctrisk.errors import InputError
-from acctrisk.functions.parsing import as_column
+from acctrisk.functions.columns import as_column
 
 # Which end of a sequence is cut off or padded.
 PRE, POST = "pre", "post"
@@ -37,7 +37,7 @@ def dense_vector(amount_z: Column | str, ones: Column | str, width: int) -> Colu
     """A step as ``width`` 32-bit floats."""
     first = F.coalesce(as_column(amount_z).cast("float"), F.array_contains(ones, 0).cast("float"))
     # "ones" is passed in, not captured: the optimizer would inline a captured column and compute it per element.
-    rest = F.transform(F.array_repeat(ones, width - 1), lambda hits, index: F.array_contains(hits, index + 1).cast("float"))
+    rest = F.transform(F.array_repeat(ones, width - 1), lambda hits, i: F.array_contains(hits, i + 1).cast("float"))
     return F.concat(F.array(first), rest)
 
 

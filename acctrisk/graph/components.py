@@ -5,21 +5,15 @@ import itertools
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from acctrisk.graph.links import Links
+from acctrisk.graph.links import Links, both_directions, least_values
 from acctrisk.operators.joins import lookup
 from acctrisk.operators.lists import distinct_accounts
 from acctrisk.operators.transfers import by_party, distinct_transfers, payment_links
+from acctrisk.session import min_task_rows
 from acctrisk.workspace import materialize
 
-
-def both_directions(links: DataFrame) -> DataFrame:
-    """Each link as it is (``forward``) and turned round."""
-    directed = links.withColumn("forward", F.explode(F.lit([True, False])))
-
-    def end(ahead: str, back: str) -> Column:
-        return F.when(F.col("forward"), F.col(ahead)).otherwise(F.col(back))
-
-    return directed.withColumns({"src": end("src", "dst"), "dst": end("dst", "src")})
+# A small graph costs Spark the same as several copies of it, so up to this many random orders are tried at once.
+_MAX_ORDERS = 32
 
 
 def networks(transfers: DataFrame, alerts: DataFrame) -> DataFrame:
@@ -51,8 +45,9 @@ def _connected_groups(links: DataFrame) -> DataFrame:
 
     links, merges = undirected(links), []
     for turn in itertools.count():
-        choices = both_directions(links).select(F.col("src").alias("acct"), F.explode(F.array("src", "dst")).alias("choice"))
-        merges.append(materialize(choices.groupBy("acct").agg(F.min_by("choice", F.xxhash64(F.lit(turn), "choice")).alias("group"))))
+        choices = both_directions(links).select("src", F.explode(F.array("src", "dst")).alias("choice"))
+        first_choice = F.min_by("choice", F.xxhash64(F.lit(turn), "choice"))
+        merges.append(materialize(choices.groupBy("src").agg(first_choice).toDF("acct", "group")))
         links = undirected(_at_both_ends(links, merges[-1]).select("src_group", "dst_group").toDF("src", "dst"))
         if links.isEmpty():
             break
@@ -75,7 +70,11 @@ def rings(transfers: DataFrame, alerts: DataFrame) -> DataFrame:
         _at_both_ends(links, members)
         .where(F.col("src_group") == F.col("dst_group"))
         .groupBy(F.col("src_group").alias("group"))
-        .agg(F.min("src").alias("ring"), F.count_distinct("src").alias("ring_size"), F.sum("count").alias("ring_transfers"))
+        .agg(
+            F.min("src").alias("ring"),
+            F.count_distinct("src").alias("ring_size"),
+            F.sum("count").alias("ring_transfers"),
+        )
     )
     return lookup(members, summary, "group").drop("group")
 
@@ -89,56 +88,58 @@ def _strong_groups(links: DataFrame) -> DataFrame:
     """
     found = links.select("src", "dst").toDF("acct", "group").limit(0)
     for turn in itertools.count():
-        links = _without_dead_ends(links)
-        if links.isEmpty():
+        links, size = _without_dead_ends(links)
+        if not size:
             return materialize(found)
-        leaders = _leaders(links, turn)
-        settled = F.col("group.upstream") == F.col("group.downstream")
-        found = found.union(leaders.where(settled).select("acct", "group.upstream"))
-        undecided = _at_both_ends(links, leaders.where(~settled))
+        orders = max(1, min(min_task_rows(links.sparkSession) // size, _MAX_ORDERS))
+        leaders = _leaders(links, seeds=[turn * _MAX_ORDERS + order for order in range(orders)])
+        found = found.union(leaders.select("acct", "component").dropna())
+        undecided = _at_both_ends(links, leaders.where(F.isnull("component")).select("acct", "leaders"))
         links = materialize(undecided.where(F.col("src_group") == F.col("dst_group")).select("src", "dst"))
 
 
-def _without_dead_ends(links: DataFrame) -> DataFrame:
-    """Drop the links of accounts that only pay or are only paid, for as long as that shrinks the graph quickly."""
+def _without_dead_ends(links: DataFrame) -> tuple[DataFrame, int]:
+    """Drop the links of accounts that only pay or are only paid, while that halves the graph; count what is left."""
     size = links.count()
     while size:
         ends = both_directions(links).groupBy(F.col("src").alias("acct"))
         through = ends.agg((F.min("forward") < F.max("forward")).alias("group")).where("group")
         links = materialize(_at_both_ends(links, through).select("src", "dst"))
         size, before = links.count(), size
-        if size > 0.75 * before:
+        if size > before / 2:
             break
-    return links
+    return links, size
 
 
-def _leaders(links: DataFrame, turn: int) -> DataFrame:
-    """Per account, a ``group`` of the first account ``upstream`` of it and the first ``downstream``, itself included.
+def _leaders(links: DataFrame, seeds: list[int]) -> DataFrame:
+    """Per account: its ``leaders`` upstream and downstream in each order, and its ``component`` if two coincide.
 
-    Both directions spread at once, on two copies of the graph. An account also takes over its leader's leader,
-    which crosses long paths in few steps.
+    All orders and both directions spread at once, on separate copies of the graph. An account also takes over its
+    leader's leader, which crosses long paths in few steps.
     """
 
     def node(end: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(turn), end).alias("place"), F.col(end).alias("name"), "forward").alias(end)
+        return F.struct(F.xxhash64("seed", end).alias("place"), F.col(end).alias("name"), "seed", "forward").alias(end)
+
+    copies = both_directions(links).withColumn("seed", F.explode(F.lit(seeds)))
+    with Links(copies.select(node("src"), node("dst"))) as graph:
+
+        def offers(frontier: DataFrame, everyone: DataFrame) -> DataFrame:
+            inherited = lookup(everyone, everyone.toDF("value", "next"), "value").select("acct", "next")
+            return graph.follow(frontier).select("acct", "value").union(inherited)
 
-    with Links(both_directions(links).select(node("src"), node("dst"))) as graph:
         nodes = graph.table.select(F.explode(F.array("src", "dst")).alias("acct")).distinct()
-        state = materialize(nodes.select("acct", F.col("acct").alias("leader"), F.lit(True).alias("changed")))
-        while not (frontier := state.where("changed").drop("changed")).isEmpty():
-            known = state.drop("changed")
-            inherited = lookup(known, known.toDF("leader", "next"), "leader").select("acct", F.col("next").alias("leader"))
-            offers = graph.follow(frontier).unionByName(inherited).withColumn("changed", F.lit(True))
-            best = F.min(F.struct("leader", "changed")).alias("best")
-            merged = known.withColumn("changed", F.lit(False)).unionByName(offers).groupBy("acct").agg(best)
-            state = materialize(merged.select("acct", "best.*"))
-
-    def leader_where(direction: Column) -> Column:
-        return F.max(F.when(direction, F.col("leader.name")))
-
-    forward = F.col("acct.forward")
-    group = F.struct(leader_where(forward).alias("upstream"), leader_where(~forward).alias("downstream"))
-    return materialize(state.groupBy(F.col("acct.name").alias("name")).agg(group).toDF("acct", "group"))
+        spread = least_values(nodes.withColumn("value", F.col("acct")), offers)
+
+    leader = F.col("value.name")
+    upstream, downstream = (F.max(F.when(way, leader)) for way in (F.col("acct.forward"), ~F.col("acct.forward")))
+    pairs = spread.groupBy("acct.name", "acct.seed").agg(upstream, downstream).toDF("acct", "seed", "up", "down")
+    return materialize(
+        pairs.groupBy("acct").agg(
+            F.sort_array(F.collect_list(F.struct("seed", "up", "down"))).alias("leaders"),
+            F.min(F.when(F.col("up") == F.col("down"), F.col("up"))).alias("component"),
+        )
+    )
 
 
 def _at_both_ends(links: DataFrame, groups: DataFrame) -> DataFrame:

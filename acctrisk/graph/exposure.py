@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from acctrisk.functions.parsing import or_zero
-from acctrisk.graph.components import both_directions
+from acctrisk.functions.columns import or_zero
+from acctrisk.graph.links import both_directions
 from acctrisk.operators.joins import fan_out, lookup
 from acctrisk.operators.lists import distinct_accounts
 from acctrisk.operators.transfers import payment_links
@@ -61,7 +61,8 @@ def _two_hop_counts(first_legs: DataFrame, last_legs: DataFrame, hub_pairs: int)
     )
 
     def hub_sets(legs: DataFrame, name: str) -> DataFrame:
-        return materialize(legs.join(F.broadcast(hubs), middle).groupBy(owner).agg(F.sort_array(F.collect_list("hub")).alias(name)))
+        touched = F.sort_array(F.collect_list("hub")).alias(name)
+        return materialize(legs.join(F.broadcast(hubs), middle).groupBy(owner).agg(touched))
 
     near, far = hub_sets(first_legs, "near"), hub_sets(last_legs, "far")
     share_a_hub = F.coalesce(F.arrays_overlap("near", "far"), F.lit(False))

@@ -1,6 +1,8 @@
-"""Directed links laid out once, for algorithms that follow them many times."""
+"""What the graph algorithms share: links laid out for repeated use, and spreading values along them."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from acctrisk.operators.joins import hot_key_hashes
@@ -38,3 +40,28 @@ class Links:
         if self._lanes is not None:
             sources = sources.withColumn("_lane", F.explode(F.sequence(F.lit(0), self._lanes - 1)))
         return self._by_source.join(sources, self._key).drop(*self._key).withColumnRenamed("dst", "acct")
+
+
+def both_directions(links: DataFrame) -> DataFrame:
+    """Each link as it is (``forward``) and turned round."""
+    directed = links.withColumn("forward", F.explode(F.lit([True, False])))
+
+    def end(ahead: str, back: str) -> Column:
+        return F.when(F.col("forward"), F.col(ahead)).otherwise(F.col(back))
+
+    return directed.withColumns({"src": end("src", "dst"), "dst": end("dst", "src")})
+
+
+def least_values(start: DataFrame, offers: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+    """Each ``acct`` with the least ``value`` that it starts with or is ever offered.
+
+    ``offers`` gets the accounts whose value just fell, and all accounts. It is asked until no value falls.
+    """
+    state = materialize(start.withColumn("fell", F.lit(True)))
+    while not (frontier := state.where("fell").drop("fell")).isEmpty():
+        offered = offers(frontier, state.drop("fell")).withColumn("fell", F.lit(True))
+        # On equal values false sorts first, so an offer wins only if it is strictly better.
+        best = F.min(F.struct("value", "fell")).alias("best")
+        merged = state.withColumn("fell", F.lit(False)).unionByName(offered).groupBy("acct").agg(best)
+        state = materialize(merged.select("acct", "best.*"))
+    return state.drop("fell")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from acctrisk.functions.parsing import or_zero
+from acctrisk.functions.columns import or_zero
 from acctrisk.graph.links import Links
 from acctrisk.operators.joins import lookup
 from acctrisk.operators.lists import distinct_accounts
@@ -21,7 +21,9 @@ def propagate_risk(transfers: DataFrame, alerts: DataFrame, iterations: int = 20
     n_alerted = alerted.count()
     weights = materialize(distinct_transfers(payment_links(transfers)).groupBy("src", "dst").count())
     totals = weights.groupBy("src").agg(F.sum("count").alias("total"))
-    shares = lookup(weights, totals, "src").select("src", "dst", (damping * F.col("count") / F.col("total")).alias("share"))
+    share = damping * F.col("count") / F.col("total")
+    shares = lookup(weights, totals, "src").select("src", "dst", share.alias("share"))
+    received = F.sum(F.col("risk") * F.col("share")).alias("risk")
 
     def returned(risk: float) -> DataFrame:
         return alerted.withColumn("risk", F.lit(risk / max(n_alerted, 1)))
@@ -30,7 +32,7 @@ def propagate_risk(transfers: DataFrame, alerts: DataFrame, iterations: int = 20
     parts = returned(1.0)
     with Links(shares) as graph:
         for _ in range(iterations if n_alerted else 0):
-            handed = materialize(graph.follow(parts).groupBy("acct").agg(F.sum(F.col("risk") * F.col("share")).alias("risk")))
+            handed = materialize(graph.follow(parts).groupBy("acct").agg(received))
             parts = handed.union(returned(1 - handed.agg(or_zero(F.sum("risk"))).first()[0]))
 
     everyone = by_party(transfers).select("party", F.lit(0.0))

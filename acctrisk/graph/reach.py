@@ -1,49 +1,33 @@
 """How far and how soon money from alerted accounts gets, along paths of any length."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from acctrisk.functions.parsing import to_moment
-from acctrisk.graph.links import Links
+from acctrisk.graph.links import Links, least_values
 from acctrisk.operators.lists import distinct_accounts
 from acctrisk.operators.transfers import payment_links
-from acctrisk.workspace import materialize
 
 
 def hop_distances(transfers: DataFrame, alerts: DataFrame) -> DataFrame:
     """Per reachable account: the fewest ``hops`` from an alerted account, and the smallest such ``nearest_alert``."""
-    start = distinct_accounts(alerts).withColumn("value", F.struct(F.lit(0).alias("hops"), F.col("acct").alias("nearest_alert")))
-
-    def one_hop_further(arrivals: DataFrame) -> DataFrame:
-        return arrivals.withColumn("value", F.col("value").withField("hops", F.col("value.hops") + 1))
-
-    pairs = payment_links(transfers).select("src", "dst").distinct()
-    return _least_values(pairs, start, one_hop_further).select("acct", "value.*")
+    at_home = F.struct(F.lit(0).alias("hops"), F.col("acct").alias("nearest_alert"))
+    one_hop_further = F.col("value").withField("hops", F.col("value.hops") + 1)
+    with Links(payment_links(transfers).select("src", "dst").distinct()) as graph:
+        distances = least_values(
+            distinct_accounts(alerts).withColumn("value", at_home),
+            lambda frontier, _: graph.follow(frontier).withColumn("value", one_hop_further),
+        )
+    return distances.select("acct", "value.*")
 
 
 def earliest_arrivals(transfers: DataFrame, alerts: DataFrame) -> DataFrame:
-    """Per account that is not alerted: the earliest moment at which a chain of ever later transfers from an alerted
-    account gets to it, as ``reached_at``."""
-    start = distinct_accounts(alerts).withColumn("value", F.lit(float("-inf")))
-
-    def in_time(arrivals: DataFrame) -> DataFrame:
-        return arrivals.where(F.col("moment") > F.col("value")).select("acct", F.col("moment").alias("value"))
-
+    """When a chain of ever later transfers from an alerted account first gets to each other one, as ``reached_at``."""
     timed = payment_links(transfers).select("src", "dst", to_moment().alias("moment")).dropna().distinct()
-    reached = _least_values(timed, start, in_time).where(F.col("value") > float("-inf"))
-    return reached.withColumnRenamed("value", "reached_at")
-
-
-def _least_values(links: DataFrame, start: DataFrame, carry: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Each account's least ``value``. Accounts whose value just fell offer it along their links until none falls."""
-    state = materialize(start.withColumn("fell", F.lit(True)))
-    with Links(links) as graph:
-        while not (frontier := state.where("fell").drop("fell")).isEmpty():
-            offers = carry(graph.follow(frontier)).withColumn("fell", F.lit(True))
-            # On equal values false sorts first, so an offer wins only if it is strictly better.
-            best = F.min(F.struct("value", "fell")).alias("best")
-            merged = state.withColumn("fell", F.lit(False)).unionByName(offers).groupBy("acct").agg(best)
-            state = materialize(merged.select("acct", "best.*"))
-    return state.drop("fell")
+    always = float("-inf")
+    with Links(timed) as graph:
+        arrivals = least_values(
+            distinct_accounts(alerts).withColumn("value", F.lit(always)),
+            lambda frontier, _: graph.follow(frontier).where("moment > value").selectExpr("acct", "moment AS value"),
+        )
+    return arrivals.where(F.col("value") > always).withColumnRenamed("value", "reached_at")

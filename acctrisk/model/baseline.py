@@ -7,7 +7,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from acctrisk.functions.parsing import or_zero
+from acctrisk.errors import InputError
+from acctrisk.functions.columns import or_zero
 from acctrisk.model.dataset import Dataset
 from acctrisk.operators.metrics import roc_auc
 from acctrisk.operators.splits import TRAIN, VALIDATION, split_sizes
@@ -22,7 +23,7 @@ _EVENT = -1
 
 def mean_vectors(dataset: Dataset) -> DataFrame:
     """Each account's ``mean`` event vector over its window, padding left out."""
-    cells = dataset.features.encode(dataset.windows).select("acct", "amount_z", F.explode(F.array_append("ones", _EVENT)).alias("index"))
+    cells = dataset.features.encode(dataset.windows).withColumn("index", F.explode(F.array_append("ones", _EVENT)))
     is_event = F.col("index") == _EVENT
     totals = (
         cells.groupBy("acct", "index")
@@ -46,7 +47,9 @@ def order_free_scores(events: DataFrame, settings: Settings, regularisation: flo
     """Fit a class-weighted logistic regression to the training accounts' mean vectors, and score every account."""
     dataset = Dataset.from_events(events, settings).with_split(settings)
     accounts = materialize(dataset.labels.join(mean_vectors(dataset), "acct"))
-    pos_weight = split_sizes(accounts, settings.validation_split).first().pos_weight or 1.0
+    pos_weight = split_sizes(accounts, settings.validation_split).first().pos_weight
+    if not pos_weight:
+        raise InputError("the baseline needs training accounts of both labels")
     examples = accounts.withColumns(
         {"features": array_to_vector("mean"), "weight": F.when(F.col("label") == 1, pos_weight).otherwise(1.0)}
     )

@@ -18,6 +18,7 @@ from acctrisk.session import record_table, task_count
 from acctrisk.settings import DEFAULTS
 from acctrisk.sources import filesystem
 from acctrisk.sources.inputs import read_parquet
+from acctrisk.workspace import write_table
 
 # The task code travels with each job, so executors need NumPy and PyArrow but not this package.
 cloudpickle.register_pickle_by_value(network)
@@ -62,15 +63,15 @@ class RiskModel:
             return cls(features, weights, spark.read.parquet(f"{folder}/{_WINDOW}").first().length)
         return cls(features, weights)
 
-    def save(self, folder: str, mode: str = "errorifexists") -> None:
+    def save(self, folder: str, replace: bool = False) -> None:
         """Write the model as Parquet tables inside ``folder``."""
         spark = self.features.table.sparkSession
-        self.features.save(folder, mode)
-        record_table(spark, [{"length": self.length}], "length int").write.parquet(f"{folder}/{_WINDOW}", mode=mode)
-        tensor_table(spark, self.weights).write.parquet(f"{folder}/{_WEIGHTS}", mode=mode)
+        self.features.save(folder, replace)
+        write_table(record_table(spark, [{"length": self.length}], "length int"), f"{folder}/{_WINDOW}", replace)
+        write_table(tensor_table(spark, self.weights), f"{folder}/{_WEIGHTS}", replace)
 
     def score(self, sequences: DataFrame) -> DataFrame:
-        """Replace ``steps`` by ``logit`` and ``probability``, without dropout. ``acct`` and other columns pass through."""
+        """Replace each ``acct``'s ``steps`` by ``logit`` and ``probability``, without dropout. Other columns stay."""
         spark, length = sequences.sparkSession, self.length
         weights = spark.sparkContext.broadcast(self.weights)
         schema = StructType([*sequences.drop("steps").schema, StructField("logit", DoubleType())])

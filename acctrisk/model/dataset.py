@@ -28,7 +28,9 @@ class Dataset:
     features: FeatureState
 
     @classmethod
-    def from_events(cls, events: DataFrame, settings: Settings = DEFAULTS, features: FeatureState | None = None) -> "Dataset":
+    def from_events(
+        cls, events: DataFrame, settings: Settings = DEFAULTS, features: FeatureState | None = None
+    ) -> "Dataset":
         """From cleaned, labelled events. Unless given, the features are fitted to all of them before truncation."""
         features = features or FeatureState.fit(events, settings.feature_groups)
         return cls(event_ops.account_labels(events), truncate(events, settings.max_sequence_length), features)
@@ -48,26 +50,29 @@ class Dataset:
         watches = watch_table(transfers, listed_accounts(entries)).withColumn("label", label).drop("list_name")
         values = ["amount", *(name for name in CATEGORY_COLUMNS if name != "flag")]
         instant = ["txn_day", "seconds"]
-        activity = materialize(event_ops.clean(distinct_by_party(transfers, watches)).select(*PARTY_KEY, *instant, *values))
+        cleaned = event_ops.clean(distinct_by_party(transfers, watches))
+        activity = materialize(cleaned.select(*PARTY_KEY, *instant, *values))
 
         audiences = watches.groupBy(*PARTY_KEY, "flag").agg(F.sum("times_listed").alias("copies"))
         features = FeatureState.fit(lookup(activity, audiences, PARTY_KEY), settings.feature_groups, copies="copies")
 
-        openings = activity.groupBy(PARTY_KEY).agg(F.min(F.struct(instant)).alias("first")).select(*PARTY_KEY, "first.*")
+        first = F.min(F.struct(instant))
+        openings = activity.groupBy(PARTY_KEY).agg(*(first[name].alias(name) for name in instant))
         labels = event_ops.account_labels(lookup(watches, openings, PARTY_KEY))
 
         recent = first_rows(activity, PARTY_KEY, instant + values, length, "recency", descending=True)
-        room = length - (F.col("recency") - 1) * F.col("times_listed")
-        offered = fan_out(materialize(recent), watches, PARTY_KEY).withColumn(
-            "copy", F.explode(F.array_repeat(F.lit(0), F.greatest(F.least(room, F.col("times_listed")), F.lit(0)).cast("int")))
-        )
+        # An account listed k times sees each event k times, as far as the party's later events leave room.
+        room = F.greatest(length - (F.col("recency") - 1) * F.col("times_listed"), F.lit(0))
+        copies = F.array_repeat(F.lit(0), F.least(room, F.col("times_listed")).cast("int"))
+        offered = fan_out(materialize(recent), watches, PARTY_KEY).withColumn("copy", F.explode(copies))
         order = [*event_ops.time_order(), F.array_position(F.lit(list(FLAGS)), F.col("flag")), *values]
         windows = truncate(offered.select("acct", "label", "flag", *instant, *values), length, order=order)
         return cls(labels, windows, features)
 
     def with_split(self, settings: Settings = DEFAULTS) -> "Dataset":
         """The dataset with a stratified ``split`` beside each label."""
-        return replace(self, labels=stratified_split(materialize(self.labels), settings.validation_split, settings.seed))
+        labels = stratified_split(materialize(self.labels), settings.validation_split, settings.seed)
+        return replace(self, labels=labels)
 
     def stored(self) -> "Dataset":
         """The dataset with its labels and windows as working tables, for encoding it several ways."""

@@ -90,7 +90,7 @@ class _Sweep:
 class ForwardPass:
     """The network applied to a batch ``x``. With ``random`` it applies dropout and can give gradients."""
 
-    def __init__(self, weights: Tensors, x: np.ndarray, dropout: float = 0.0, random: np.random.Generator | None = None):
+    def __init__(self, weights: Tensors, x: np.ndarray, dropout: float = 0, random: np.random.Generator | None = None):
         def drop(values):
             if random is None:
                 return values, None

@@ -53,7 +53,8 @@ def train_partition(
         forward = network.ForwardPass(weights, x, settings["dropout_rate"], random)
         loss, slope = network.loss_and_slope(forward.logits, rows["label"].to_numpy(), pos_weight)
         state[STEP] += 1
-        network.adam_step(weights, means, squares, forward.gradients(slope), state[STEP].item(), settings["learning_rate"])
+        gradients = forward.gradients(slope)
+        network.adam_step(weights, means, squares, gradients, state[STEP].item(), settings["learning_rate"])
         accounts, total_loss = accounts + len(rows), total_loss + loss * len(rows)
     if accounts:
         state[LOSS] += share * total_loss / accounts

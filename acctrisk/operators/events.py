@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from acctrisk.functions.parsing import hour_text, or_unknown, or_zero, to_number, to_seconds
+from acctrisk.functions.columns import computed_once, or_zero
+from acctrisk.functions.parsing import hour_text, or_unknown, to_number, to_seconds
 from acctrisk.operators.ordering import row_numbers
 from acctrisk.schema import ALERT, CANDIDATE, CATEGORY_COLUMNS
 
@@ -25,8 +26,7 @@ def drop_missing_time(events: DataFrame) -> DataFrame:
 def drop_malformed_time(events: DataFrame) -> DataFrame:
     """The events whose day and time can be read, with their values as ``txn_day`` and ``seconds``."""
     values = F.struct(to_number("txn_date").alias("txn_day"), to_seconds("txn_time").alias("seconds"))
-    # A filter cannot be pushed through a generator. Through a projection it would be, and would parse all text twice.
-    parsed = events.select("*", F.inline(F.array(values)))
+    parsed = events.withColumn("_time", computed_once(values)).select("*", "_time.*").drop("_time")
     return parsed.where(F.col("txn_day").isNotNull() & F.col("seconds").isNotNull())
 
 

@@ -8,12 +8,12 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from acctrisk.errors import InputError
-from acctrisk.functions.parsing import json_literal
+from acctrisk.functions.columns import json_literal
 from acctrisk.operators.joins import lookup
 from acctrisk.operators.ordering import row_numbers
 from acctrisk.schema import AMOUNT_GROUP, CATEGORY_COLUMNS, FEATURE_GROUPS
 from acctrisk.sources.inputs import read_parquet
-from acctrisk.workspace import materialize
+from acctrisk.workspace import materialize, write_table
 
 STATE_COLUMNS = ("feature_index", "source_column", "category", "amount_mean", "amount_std")
 _FILE = "saved_features.parquet"
@@ -29,7 +29,9 @@ class FeatureState:
         self.table = table.select(*STATE_COLUMNS)
 
     @classmethod
-    def fit(cls, events: DataFrame, groups: Sequence[str] = FEATURE_GROUPS, copies: str | None = None) -> "FeatureState":
+    def fit(
+        cls, events: DataFrame, groups: Sequence[str] = FEATURE_GROUPS, copies: str | None = None
+    ) -> "FeatureState":
         """Fit the chosen feature groups to cleaned events. ``copies`` names a column of row multiplicities.
 
         The deviation is that of the population, or 1 if all amounts are equal. Categories ascend by code point.
@@ -48,9 +50,9 @@ class FeatureState:
         """Read the state that was saved inside ``folder``."""
         return cls(read_parquet(spark, f"{folder}/{_FILE}", STATE_COLUMNS))
 
-    def save(self, folder: str, mode: str = "errorifexists") -> None:
+    def save(self, folder: str, replace: bool = False) -> None:
         """Write the state as a Parquet table inside ``folder``."""
-        self.table.write.parquet(f"{folder}/{_FILE}", mode=mode)
+        write_table(self.table, f"{folder}/{_FILE}", replace)
 
     def only(self, groups: Sequence[str]) -> "FeatureState":
         """The state without the other feature groups, renumbered."""

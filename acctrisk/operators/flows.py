@@ -5,7 +5,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from acctrisk.functions.parsing import or_unknown, or_zero, to_moment
+from acctrisk.functions.columns import or_zero
+from acctrisk.functions.parsing import or_unknown, to_moment
 from acctrisk.operators.joins import lookup
 from acctrisk.operators.lists import distinct_accounts
 from acctrisk.operators.ordering import running_totals
@@ -78,7 +79,10 @@ def amount_quantiles(transfers: DataFrame, percents=(50, 90, 99), rank_error: fl
         distinct_transfers(transfers)
         .where(F.col("txn_amt").isNotNull())
         .groupBy(*(or_unknown(name).alias(name) for name in ("currency_type", "channel_type")))
-        .agg(F.count("*").alias("n_transfers"), *(quantiles[i].alias(f"p{percent}") for i, percent in enumerate(percents)))
+        .agg(
+            F.count("*").alias("n_transfers"),
+            *(quantiles[index].alias(f"p{percent}") for index, percent in enumerate(percents)),
+        )
     )
 
 

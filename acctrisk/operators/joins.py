@@ -11,13 +11,20 @@ from pyspark.sql import functions as F
 from acctrisk.session import share_count
 from acctrisk.workspace import materialize, rereadable
 
+MAX_BROADCAST_ROWS = 1_000_000
+
 _SAMPLES_PER_SHARE = 100
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the size that the planner derives from the table's files is within the broadcast threshold."""
+def fits_broadcast(table: DataFrame, repetitive: bool = False) -> bool:
+    """Whether the size that the planner derives from the table's files is within the broadcast threshold.
+
+    A ``repetitive`` table can be huge and still compress to almost nothing, so its rows are counted too.
+    """
     threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
+    if int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) > threshold:
+        return False
+    return not repetitive or table.count() <= MAX_BROADCAST_ROWS
 
 
 def measured(table: DataFrame) -> DataFrame:
@@ -63,13 +70,13 @@ def fan_out(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """
     on = list(on)
     right = measured(right)
-    if fits_broadcast(right):
+    if fits_broadcast(right, repetitive=True):
         return left.join(F.broadcast(right), on)
-    left = rereadable(left)
+    left, right = rereadable(left), rereadable(right)
     grids = _grids(left, right, on)
     cell = ["_left_lane", "_right_lane"]
     left, right = _into_cells(left, on, grids, "left", "right"), _into_cells(right, on, grids, "right", "left")
-    return left.join(right, on + cell).drop(*cell)
+    return left.join(right.hint("merge"), on + cell).drop(*cell)
 
 
 def _grids(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:

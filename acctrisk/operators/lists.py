@@ -87,4 +87,5 @@ def coverage(transfers: DataFrame, entries: DataFrame) -> DataFrame:
             F.max("day").alias("last_day"),
         )
     )
-    return accounts.join(activity, "party", "left").fillna(0, ["n_transfers", "n_timed"]).withColumnRenamed("party", "acct")
+    covered = accounts.join(activity, "party", "left").fillna(0, ["n_transfers", "n_timed"])
+    return covered.withColumnRenamed("party", "acct")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from acctrisk.functions.parsing import or_zero
+from acctrisk.functions.columns import or_zero
 from acctrisk.functions.scores import log_loss, sigmoid
 from acctrisk.operators.joins import lookup
 from acctrisk.operators.ordering import count_at_most, running_totals
@@ -108,7 +108,7 @@ def early_stopping(aucs: DataFrame, runs: DataFrame) -> DataFrame:
 def cutoff_curve(scores: DataFrame, by: Sequence[str]) -> DataFrame:
     """Precision, recall and false alarms when everything at or above each distinct logit is flagged."""
     tally = materialize(scores.groupBy(*by, F.col("logit").alias("threshold")).agg(*_label_counts()))
-    totals = tally.groupBy(*by).agg(F.sum("positives").alias("all_positives"), F.sum("negatives").alias("all_negatives"))
+    totals = tally.groupBy(*by).agg(*(F.sum(name).alias(f"all_{name}") for name in ("positives", "negatives")))
     flagged = running_totals(
         tally, by, ["threshold"], sums={"true_positives": "positives", "false_positives": "negatives"}, descending=True
     )

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from acctrisk.functions.parsing import as_column, or_zero
+from acctrisk.functions.columns import as_column, computed_once, or_zero
 from acctrisk.session import share_count
 from acctrisk.workspace import rereadable
 
@@ -56,7 +56,7 @@ def running_totals(
         carry, is_sum = f"_earlier_{name}", name in (sums or {})
         carries.append((F.sum if is_sum else F.min)(name).over(earlier_slices).alias(carry))
         combined[name] = F.col(name) + or_zero(carry) if is_sum else F.least(name, carry)
-    # At most two rows per slice: one for the group at each of its ends.
+    # One row per slice, and there are at most twice as many slices as cuts.
     carried = (
         sliced.where("_is_cut")
         .groupBy("_group", "_slice")
@@ -95,9 +95,9 @@ def count_at_most(rows: DataFrame, ascending: Column, value: Column, max_size: i
     """Add how many elements of an array of up to ``max_size`` are at most ``value``, by binary search."""
     rows, found = rows.withColumn(name, F.lit(0)), F.col(name)
     for power in reversed(range(max_size.bit_length())):
-        step = 2**power
-        rows = rows.withColumn(name, F.when(F.get(ascending, found + (step - 1)) <= value, found + step).otherwise(found))
-    return rows
+        further = found + 2**power
+        rows = rows.withColumn(name, F.when(F.get(ascending, further - 1) <= value, further).otherwise(found))
+    return rows.withColumn(name, computed_once(found))
 
 
 def _window(by: Sequence[str], order: Keys, descending: bool):
@@ -116,14 +116,16 @@ def _with_slice(rows: DataFrame, by: Sequence[str], order: Keys) -> DataFrame |
         return None
     key = F.struct(_group(by).alias("group"), *(as_column(part).alias(f"key{i}") for i, part in enumerate(order)))
     sample = rows.select(key.alias("key")).sample(min(1.0, shares * _SAMPLES_PER_SLICE / total), seed=0)
+    sample = sample.withColumn("hash", F.xxhash64("key.group"))
     # Every so many sampled keys of a group make a cut, so a group smaller than a share gets none.
-    place = F.row_number().over(Window.partitionBy(F.hash("key.group")).orderBy("key"))
+    place = F.row_number().over(Window.partitionBy("hash").orderBy("key"))
     chosen = sample.withColumn("place", place).where(F.col("place") % _SAMPLES_PER_SLICE == 0)
-    count, text = chosen.agg(F.count("*"), F.to_json(F.sort_array(F.collect_list("key")))).first()
+    in_order = F.to_json(F.sort_array(F.collect_list("key")))
+    count, hashes, text = chosen.agg(F.count("*"), F.collect_set("hash"), in_order).first()
     if not count:
         return None
     # As a literal, the cut points are the same for every task and every retry.
     cuts = F.from_json(F.lit(text), ArrayType(sample.schema["key"].dataType))
-    sliced = count_at_most(rows.withColumns({"_key": key, "_group": _group(by)}), cuts, F.col("_key"), count, "_slice")
-    below, above = (F.get(cuts, F.col("_slice") + shift)["group"] for shift in (-1, 0))
-    return sliced.withColumn("_is_cut", (below == F.col("_group")) | (above == F.col("_group"))).drop("_key")
+    is_cut = F.xxhash64(_group(by)).isin(hashes)
+    keyed = rows.withColumns({"_group": _group(by), "_is_cut": is_cut, "_key": F.when(is_cut, key)})
+    return count_at_most(keyed, cuts, F.col("_key"), count, "_slice").drop("_key")

@@ -55,7 +55,8 @@ def category_contrast(events: DataFrame) -> DataFrame:
     )
     any_one_column = counts.where(F.col("source_column") == CATEGORY_COLUMNS[0])
     alerts, candidates = (F.lit(total) for total in any_one_column.agg(F.sum("n_alert"), F.sum("n_candidate")).first())
-    return counts.withColumn("lift", F.try_divide(F.try_divide("n_alert", alerts), F.try_divide("n_candidate", candidates)))
+    lift = F.try_divide(F.try_divide("n_alert", alerts), F.try_divide("n_candidate", candidates))
+    return counts.withColumn("lift", lift)
 
 
 def feature_drift(events: DataFrame, saved: FeatureState) -> DataFrame:

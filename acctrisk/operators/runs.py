@@ -6,7 +6,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from acctrisk.functions.parsing import or_zero
+from acctrisk.functions.columns import or_zero
 from acctrisk.functions.scores import sigmoid
 from acctrisk.operators.features import FeatureState
 from acctrisk.operators.joins import fan_out, lookup
@@ -33,7 +33,8 @@ def _within_quota() -> Column:
 
 def ranked(run_scores: DataFrame) -> DataFrame:
     """Add every account's ``risk_rank`` in its run, and ``label`` 1 for the run's top N."""
-    return row_numbers(run_scores, ["run_id"], _risk_order(), "risk_rank").withColumn("label", _within_quota().cast("int"))
+    numbered = row_numbers(run_scores, ["run_id"], _risk_order(), "risk_rank")
+    return numbered.withColumn("label", _within_quota().cast("int"))
 
 
 def top_accounts(run_scores: DataFrame) -> DataFrame:
@@ -111,14 +112,16 @@ def agreement(run_scores: DataFrame) -> DataFrame:
         .where(F.col("run_a") < F.col("run_b"))
         .drop("acct")
     )
-    ties = materialize(shared.unpivot(pair, ["logit_a", "logit_b"], "side", "logit").groupBy(*pair, "side", "logit").count())
+    sides = shared.unpivot(pair, ["logit_a", "logit_b"], "side", "logit")
+    ties = sides.groupBy(sides.columns).count()
     mean_ranks = materialize(
         running_totals(ties, [*pair, "side"], ["logit"], sums={"last": "count"}).select(
             *pair, "side", "logit", (F.col("last") - (F.col("count") - 1) / 2).alias("rank")
         )
     )
     for side in "ab":
-        ranks = mean_ranks.where(F.col("side") == f"logit_{side}").drop("side").toDF(*pair, f"logit_{side}", f"rank_{side}")
+        ranks = mean_ranks.where(F.col("side") == f"logit_{side}").drop("side")
+        ranks = ranks.toDF(*pair, f"logit_{side}", f"rank_{side}")
         shared = lookup(shared, ranks, [*pair, f"logit_{side}"])
     spread = F.stddev_pop("rank_a") * F.stddev_pop("rank_b")
     overlap = shared.groupBy(pair).agg(
@@ -129,7 +132,8 @@ def agreement(run_scores: DataFrame) -> DataFrame:
 
     flags = results.groupBy("run_id").agg(F.sum("label"))
     later_runs = F.filter(F.lit(list(run_stamps(run_scores))).cast("array<bigint>"), lambda run: run > F.col("run_a"))
-    pairs = flags.toDF("run_a", "flags_a").withColumn("run_b", F.explode(later_runs)).join(flags.toDF("run_b", "flags_b"), "run_b")
+    pairs = flags.toDF("run_a", "flags_a").withColumn("run_b", F.explode(later_runs))
+    pairs = pairs.join(flags.toDF("run_b", "flags_b"), "run_b")
     either = F.col("flags_a") + F.col("flags_b") - F.col("n_both_flagged")
     return (
         pairs.join(overlap, pair, "left")
@@ -153,7 +157,8 @@ def sequences_per_run(events: DataFrame, runs: DataFrame) -> DataFrame:
     features = FeatureState.fit(events)
     widths = dict(features.table.groupBy("source_column").count().collect())
     longest = runs.agg(F.max("max_sequence_length")).first()[0] or 0
-    windows = features.encode(truncate(events, longest)).select("acct", (longest - F.col("slot")).alias("age"), "amount_z", "ones")
+    age = (longest - F.col("slot")).alias("age")
+    windows = features.encode(truncate(events, longest)).select("acct", age, "amount_z", "ones")
 
     shifts, switched_off = {}, F.lit(0)
     for group in FEATURE_GROUPS:
@@ -167,7 +172,7 @@ def sequences_per_run(events: DataFrame, runs: DataFrame) -> DataFrame:
         *(shift.alias(group) for group, shift in shifts.items()),
         F.explode(F.sequence(F.lit(0), F.col("max_sequence_length") - 1)).alias("age"),
     )
-    shifted = F.array(*(F.col("ones")[index] - F.col(group) for index, group in enumerate(CATEGORY_COLUMNS)))
+    shifted = F.array(*(F.get("ones", index) - F.col(group) for index, group in enumerate(CATEGORY_COLUMNS)))
     return fan_out(windows, run_slots, ["age"]).select(
         "run_id",
         "acct",

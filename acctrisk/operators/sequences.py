@@ -4,6 +4,8 @@ An account's *window* is the bounded run of events that its sequence keeps, one
 ``slot``. Windows are cut before anything is encoded or gathered, so no account is ever large.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +15,9 @@ from acctrisk.operators.features import FeatureState
 from acctrisk.operators.ordering import Keys, first_rows
 
 
-def truncate(events: DataFrame, length: int, truncating: str = PRE, order: Keys | None = None, by=("acct",)) -> DataFrame:
+def truncate(
+    events: DataFrame, length: int, truncating: str = PRE, order: Keys | None = None, by: Sequence[str] = ("acct",)
+) -> DataFrame:
     """Each account's window of ``length`` events.
 
     Cutting in front ("pre") keeps the last events and puts the latest in slot ``length``. Cutting behind
@@ -24,7 +28,7 @@ def truncate(events: DataFrame, length: int, truncating: str = PRE, order: Keys
     return kept.withColumn("slot", length - F.col("slot") + 1) if keep_last else kept
 
 
-def gather(encoded: DataFrame, by=("acct",)) -> DataFrame:
+def gather(encoded: DataFrame, by: Sequence[str] = ("acct",)) -> DataFrame:
     """One row per encoded window, with its ``steps`` in slot order."""
     in_order = F.sort_array(F.collect_list(F.struct("slot", "amount_z", "ones")))
     steps = F.arrays_zip(F.col("steps.amount_z").alias("amount_z"), F.col("steps.ones").alias("ones"))

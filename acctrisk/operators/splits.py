@@ -16,12 +16,12 @@ def split_sizes(accounts: DataFrame, share: float) -> DataFrame:
     The hold-out is ``share`` of all accounts, rounded up, and is dealt to the labels by largest remainder,
     with a tie going to label 1. ``pos_weight`` makes the two labels weigh the same in training.
     """
-    exact = Fraction(str(share))
+    numerator, denominator = Fraction(str(share)).as_integer_ratio()
     counts = accounts.agg(F.count("*").alias("n_accounts"), F.count_if(F.col("label") == 1).alias("positives"))
     return (
         counts.withColumn(
             "n_validation",
-            F.expr(f"(CAST(n_accounts AS DECIMAL(19)) * {exact.numerator} + {exact.denominator - 1}) DIV {exact.denominator}"),
+            F.expr(f"(CAST(n_accounts AS DECIMAL(19)) * {numerator} + {denominator - 1}) DIV {denominator}"),
         )
         # Between two labels, the largest remainder is the same as rounding half up.
         .withColumn(

@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from acctrisk.errors import InputError
-from acctrisk.functions.parsing import or_zero, to_moment, to_number, whole_day
+from acctrisk.functions.columns import or_zero
+from acctrisk.functions.parsing import to_moment, to_number, whole_day
 from acctrisk.operators.joins import fits_broadcast
 from acctrisk.schema import PAYEE, PAYER
 from acctrisk.workspace import materialize
@@ -37,7 +38,7 @@ def identity_columns(transfers: DataFrame) -> list[str]:
 
 
 def distinct_transfers(transfers: DataFrame) -> DataFrame:
-    """Each transfer once, however often it was sent and however its amount was spelled. Works on streams."""
+    """Each transfer once, however often it was sent and however its amount was spelled."""
     return parse_amounts(transfers).drop("load_day").dropDuplicates()
 
 
@@ -63,7 +64,7 @@ def distinct_by_party(transfers: DataFrame, parties: DataFrame, reusable: bool =
     If few parties are wanted, the others are dropped before the shuffle that removes repeats.
     A ``reusable`` result can be read again without another pass over ``transfers``.
     """
-    if fits_broadcast(parties):
+    if fits_broadcast(parties, repetitive=True):
         key = [name for name in PARTY_KEY if name in parties.columns]
         wanted = distinct_transfers(by_party(transfers).join(F.broadcast(parties.select(key)), key, "left_semi"))
         return materialize(wanted) if reusable else wanted

@@ -36,7 +36,7 @@ def events_to_sequences(
     matrix = dense_matrix("steps", settings.max_sequence_length, dataset.features.width).alias("matrix")
     # The dense form is many times larger than its input, so the tasks are counted out rather than sized by bytes.
     spread = sequences.repartition(task_count(sequences.sparkSession), "acct")
-    write_table(spread.select("acct", "label", matrix), f"{output}/matrices", "overwrite")
+    write_table(spread.select("acct", "label", matrix), f"{output}/matrices", replace=True)
     return sequences
 
 
@@ -49,5 +49,5 @@ def transfers_to_sequences(
 
 
 def _write(dataset: Dataset, output: str) -> DataFrame:
-    dataset.features.save(output, "overwrite")
-    return write_table(dataset.sequences(), f"{output}/sequences", "overwrite")
+    dataset.features.save(output, replace=True)
+    return write_table(dataset.sequences(), f"{output}/sequences", replace=True)

@@ -15,9 +15,9 @@ def ingest_files(files: DataFrame, file_kind: str, output: str) -> DataFrame:
     blocks = inbox.file_blocks(files)
     audited = materialize(inbox.audit(blocks))
     rejected = files.select("file_id", "file_name").join(audited.where(audited.status != inbox.OK), "file_id")
-    write_table(rejected, f"{output}/rejected_{file_kind}", "overwrite")
+    write_table(rejected, f"{output}/rejected_{file_kind}", replace=True)
 
     records = inbox.records(blocks, audited, file_kind)
     if file_kind == "roster":
         records = inbox.in_arrival_order(records, audited)
-    return write_table(records, f"{output}/{file_kind}", "overwrite")
+    return write_table(records, f"{output}/{file_kind}", replace=True)

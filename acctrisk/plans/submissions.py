@@ -26,7 +26,7 @@ def new_stamp() -> str:
 def write_column(submission: DataFrame, column: str, output: str, stamp: str) -> str:
     """Write ``acct`` with ``label`` or ``probability`` in roster order, and give the path."""
     path = f"{output}/{FILE_NAMES[column]}_{stamp}.csv"
-    write_csv(submission.orderBy("ord").select("acct", column), path, "overwrite")
+    write_csv(submission.orderBy("ord").select("acct", column), path, replace=True)
     return path
 
 

@@ -16,13 +16,15 @@ aucs AS (
 _BEST = f"""{_EPOCHS},
 judged AS (
     SELECT run_id, epoch, auc, early_stopping_patience, row_number() OVER (PARTITION BY run_id ORDER BY epoch) AS turn,
-           auc IS NOT NULL AND NOT EXISTS (FROM aucs b WHERE b.run_id = a.run_id AND b.epoch < a.epoch AND b.auc >= a.auc)
+           auc IS NOT NULL
+           AND NOT EXISTS (FROM aucs b WHERE b.run_id = a.run_id AND b.epoch < a.epoch AND b.auc >= a.auc)
                AS improves
     FROM aucs a JOIN training_runs USING (run_id) WHERE epoch <= epochs),
 stops AS (
     SELECT run_id, min(epoch) AS stop FROM judged a
     WHERE turn >= early_stopping_patience AND NOT EXISTS (
-        FROM judged b WHERE b.run_id = a.run_id AND b.improves AND b.turn > a.turn - a.early_stopping_patience AND b.turn <= a.turn)
+        FROM judged b
+        WHERE b.run_id = a.run_id AND b.improves AND b.turn > a.turn - a.early_stopping_patience AND b.turn <= a.turn)
     GROUP BY run_id),
 best AS (
     SELECT r.run_id, max(epoch) FILTER (improves) AS best_epoch, max(auc) AS best_auc, max(epoch) AS stop_epoch,
@@ -45,7 +47,8 @@ SELECT_BEST_EPOCH = f"WITH {_BEST} SELECT * FROM best"
 
 CUTOFF_CURVE = f"""
 WITH {_BEST}
-SELECT DISTINCT run_id, logit AS threshold, count(*) OVER above AS n_flagged, (sum(label) OVER above)::BIGINT AS true_positives,
+SELECT DISTINCT run_id, logit AS threshold,
+       count(*) OVER above AS n_flagged, (sum(label) OVER above)::BIGINT AS true_positives,
        avg(label) OVER above AS precision_rate, sum(label) OVER above / sum(label) OVER whole AS recall_rate,
        sum(1 - label) OVER above / sum(1 - label) OVER whole AS false_positive_rate
 FROM at_best WINDOW whole AS (PARTITION BY run_id), above AS (PARTITION BY run_id ORDER BY logit DESC)"""

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from acctrisk.functions.vectors import POST, dense_vector
-from acctrisk.operators import events, profiles, runs, sequences, splits
+from acctrisk.model.dataset import Dataset
+from acctrisk.operators import blind_spots, events, profiles, runs, sequences, splits
 from acctrisk.operators.features import FeatureState
 from acctrisk.plans import datasets
 from acctrisk.queries.tables import Tables
@@ -56,7 +57,8 @@ def sequence_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 def transfers_to_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write training sequences straight from raw transfers and the lists, and show them slot by slot."""
     tables = Tables(spark, data_dir)
-    accounts = datasets.transfers_to_sequences(tables.transfers, tables.alerts, tables.roster, new_folder(spark, "dataset"))
+    output = new_folder(spark, "dataset")
+    accounts = datasets.transfers_to_sequences(tables.transfers, tables.alerts, tables.roster, output)
     return sequences.slots(accounts, LENGTH).select(_SLOT_COLUMNS)
 
 
@@ -97,3 +99,21 @@ def category_label_contrast(spark: SparkSession, data_dir: str) -> DataFrame:
 def saved_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which current categories the saved model cannot see, and which of its own have died out."""
     return profiles.feature_drift(Tables(spark, data_dir).events, FeatureState.load(spark, data_dir))
+
+
+def unscored_roster_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say why some roster rows get probability 0 without being scored."""
+    tables = Tables(spark, data_dir)
+    return blind_spots.unscored_entries(tables.roster, tables.raw_events)
+
+
+def window_crowding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many of each account's own payments are pushed out of its sequence by second-hop events."""
+    return blind_spots.window_crowding(Tables(spark, data_dir).events, LENGTH)
+
+
+def twin_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the listed accounts that get the same sequence from the transfers, which no model can tell apart."""
+    tables = Tables(spark, data_dir)
+    dataset = Dataset.from_transfers(tables.transfers, tables.entries)
+    return blind_spots.twin_accounts(dataset.labels, dataset.windows)

@@ -40,8 +40,7 @@ FROM (SELECT *, (SELECT count(*) FROM saved_features) AS width FROM ({encoded("c
 
 SEQUENCE_DATASET = f"WITH {EVENTS}, state AS ({fitted('cleaned')}) {_LAST_100}"
 
-TRANSFERS_TO_SEQUENCES = f"""
-WITH {HOPS},
+_EXPORTED_EVENTS = f"""{HOPS},
 cleaned AS (
     SELECT acct, (list_name = 'alert')::INT AS label, txn_day, {SECONDS} AS seconds, coalesce(txn_amt, 0) AS amount,
            {FILLED_CATEGORIES}
@@ -52,8 +51,9 @@ history AS (
            row_number() OVER (PARTITION BY acct ORDER BY txn_day, seconds, label DESC,
                               list_position(['NEXT_LEVEL', 'FROM', 'TO', 'BEFORE_LEVEL'], flag), amount, ones) AS pos
     FROM ({encoded("cleaned", "state")})),
-labelled AS (SELECT acct, label, n_events FROM history WHERE pos = 1)
-{_LAST_100}"""
+labelled AS (SELECT acct, label, n_events FROM history WHERE pos = 1)"""
+
+TRANSFERS_TO_SEQUENCES = f"WITH {_EXPORTED_EVENTS} {_LAST_100}"
 
 SEQUENCES_PER_RUN_SETTINGS = f"""
 WITH {EVENTS},
@@ -76,7 +76,9 @@ FROM {_SLOTS} s LEFT JOIN ({encoded("history", "saved_features")}) e ON e.acct =
 CLASS_WEIGHT = f"""
 WITH {EVENTS},
 sizes AS (SELECT count(*) AS n, (15 * n + 99) // 100 AS v, count(*) FILTER (label = 1) AS p FROM labelled),
-held AS (SELECT *, coalesce(v * p // n + (v * p % n > 0 AND v * p % n >= v * (n - p) % n)::INT, 0) AS held FROM sizes)
+held AS (
+    SELECT *, CASE WHEN n = 0 THEN 0 ELSE v * p // n + (v * p % n > 0 AND v * p % n >= v * (n - p) % n)::INT END AS held
+    FROM sizes)
 SELECT n AS n_accounts, v AS n_validation, n - p - (v - held) AS train_negatives, p - held AS train_positives,
        train_negatives / nullif(train_positives, 0) AS pos_weight
 FROM held"""
@@ -102,8 +104,33 @@ FROM (SELECT source_column, category, count(*) FILTER (label = 1) AS n_alert, co
 
 SAVED_FEATURE_DRIFT = f"""
 WITH {EVENTS},
-seen AS (SELECT source_column, category, count(*) AS n, count(DISTINCT acct) AS accounts FROM {_BY_CATEGORY} GROUP BY ALL),
-saved AS (SELECT DISTINCT source_column, category, true AS is_saved FROM saved_features WHERE source_column <> 'txn_amt')
-SELECT source_column, category, CASE WHEN n IS NULL THEN 'unused' WHEN is_saved THEN 'known' ELSE 'unseen' END AS status,
+seen AS (
+    SELECT source_column, category, count(*) AS n, count(DISTINCT acct) AS accounts FROM {_BY_CATEGORY} GROUP BY ALL),
+saved AS (
+    SELECT DISTINCT source_column, category, true AS is_saved FROM saved_features WHERE source_column <> 'txn_amt')
+SELECT source_column, category,
+       CASE WHEN n IS NULL THEN 'unused' WHEN is_saved THEN 'known' ELSE 'unseen' END AS status,
        coalesce(n, 0) AS n_events, coalesce(accounts, 0) AS n_accounts
 FROM seen FULL JOIN saved USING (source_column, category)"""
+
+UNSCORED_ROSTER_ENTRIES = f"""
+WITH {EVENTS}
+SELECT ord, acct, CASE WHEN acct IS NULL THEN 'no_account' WHEN label = 1 THEN 'labelled_alerted'
+                       WHEN acct IN (SELECT acct FROM raw) THEN 'no_timed_event' ELSE 'no_events' END AS reason
+FROM roster LEFT JOIN labelled USING (acct) WHERE label IS DISTINCT FROM 0"""
+
+WINDOW_CROWDING = f"""
+WITH {EVENTS}
+SELECT acct, count(*) FILTER (flag IN ('FROM', 'TO')) AS n_own,
+       count(*) FILTER (flag IN ('FROM', 'TO') AND pos > n_events - 100) AS n_own_kept,
+       least(n_own, 100) - n_own_kept AS n_crowded_out
+FROM history GROUP BY acct"""
+
+TWIN_SEQUENCES = f"""
+WITH {_EXPORTED_EVENTS},
+windows AS (
+    SELECT acct, list((amount, {CATEGORIES}) ORDER BY pos) AS content
+    FROM history WHERE pos > n_events - 100 GROUP BY acct)
+SELECT acct, label, min(acct) OVER twins AS twin_of, count(*) OVER twins AS n_twins,
+       (sum(label) OVER twins)::BIGINT AS n_alerted
+FROM windows JOIN labelled USING (acct) WINDOW twins AS (PARTITION BY content)"""

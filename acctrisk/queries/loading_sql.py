@@ -15,7 +15,8 @@ MERGE_TRANSFER_LOADS = f"WITH {TRANSFERS} SELECT {TRANSFER}, first_load_day, las
 
 REFRESH_NEIGHBOURHOODS = f"""
 WITH {HOPS}
-SELECT list_name, acct, flag, greatest(first_load_day, linked_on) AS entry_day, count(*) AS n_rows FROM hops GROUP BY ALL"""
+SELECT list_name, acct, flag, greatest(first_load_day, linked_on) AS entry_day, count(*) AS n_rows
+FROM hops GROUP BY ALL"""
 
 DELIST_ALERTED_CANDIDATES = f"""
 WITH {HOPS}

@@ -28,7 +28,8 @@ def score_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def risk_score_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backtest the saved model at the end of each 30-day period."""
-    return scoring.score_history(RiskModel.load(spark, data_dir), Tables(spark, data_dir).events, PERIOD_ENDS).drop("logit")
+    model = RiskModel.load(spark, data_dir)
+    return scoring.score_history(model, Tables(spark, data_dir).events, PERIOD_ENDS).drop("logit")
 
 
 def explain_flagged_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +41,8 @@ def explain_flagged_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 def saved_model_submission(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the candidates with the saved model, flag the riskiest and write the submission."""
     tables, model = Tables(spark, data_dir), RiskModel.load(spark, data_dir)
-    return submit_with_model(model, tables.events, tables.roster, DEFAULTS.n_to_predict_positive, new_folder(spark, "scoring"))
+    output = new_folder(spark, "scoring")
+    return submit_with_model(model, tables.events, tables.roster, DEFAULTS.n_to_predict_positive, output)
 
 
 def train_sequence_classifier(spark: SparkSession, data_dir: str, settings: Settings = SHORT_RUN) -> DataFrame:

@@ -50,7 +50,8 @@ FROM listed LEFT JOIN hops USING (list_name, acct) GROUP BY list_name, acct, tim
 HUB_FANOUT = f"""
 WITH {HOPS},
 hubs AS (SELECT list_name, via, count(*) AS n_entries FROM payees GROUP BY ALL)
-SELECT list_name, via, EXISTS (FROM listed l WHERE l.list_name = h.list_name AND l.acct = h.via) AS via_listed, n_entries,
+SELECT list_name, via,
+       EXISTS (FROM listed l WHERE l.list_name = h.list_name AND l.acct = h.via) AS via_listed, n_entries,
        (SELECT count(*) FROM txn WHERE from_acct = h.via) AS n_out,
        (SELECT count(*) FROM txn WHERE to_acct = h.via) AS n_in,
        (SELECT count(*) FROM hops x WHERE x.list_name = h.list_name AND x.via = h.via) AS second_hop_rows
@@ -65,7 +66,8 @@ ONWARD_TRANSFER_DELAY = f"""
 WITH {TRANSFERS},
 timed AS (SELECT * FROM txn WHERE moment IS NOT NULL AND from_acct <> to_acct),
 first_out AS (
-    SELECT * FROM timed QUALIFY row_number() OVER (PARTITION BY from_acct, moment ORDER BY to_acct, txn_amt NULLS LAST) = 1)
+    SELECT * FROM timed
+    QUALIFY row_number() OVER (PARTITION BY from_acct, moment ORDER BY to_acct, txn_amt NULLS LAST) = 1)
 SELECT i.to_acct AS acct, i.from_acct, i.moment, i.txn_amt,
        o.to_acct AS next_to_acct, o.txn_amt AS next_amt, o.moment - i.moment AS delay_seconds
 FROM timed i ASOF LEFT JOIN first_out o ON o.from_acct = i.to_acct AND i.moment < o.moment

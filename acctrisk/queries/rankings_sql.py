@@ -27,7 +27,8 @@ FROM (SELECT DISTINCT run_id, unnest([0, 1]) AS label FROM ranked) k"""
 ENSEMBLE_RANKING = f"""
 WITH {RUN_SCORES},
 combined AS (
-    SELECT acct, count(*) AS n_runs, median(logit) AS middle, row_number() OVER (ORDER BY median(logit) DESC, acct) AS place
+    SELECT acct, count(*) AS n_runs, median(logit) AS middle,
+           row_number() OVER (ORDER BY median(logit) DESC, acct) AS place
     FROM logits GROUP BY acct)
 SELECT ord, acct, coalesce(n_runs, 0) AS n_runs, coalesce({sigmoid("middle")}, 0) AS probability,
        coalesce(place <= 200, false)::INT AS label
@@ -40,10 +41,13 @@ shared AS (
     SELECT a.run_id AS run_a, b.run_id AS run_b, a.label * b.label AS in_both,
            rank() OVER by_a + count(*) OVER by_a AS rank_a, rank() OVER by_b + count(*) OVER by_b AS rank_b
     FROM ranked a JOIN ranked b ON a.acct = b.acct AND a.run_id < b.run_id
-    WINDOW by_a AS (PARTITION BY a.run_id, b.run_id ORDER BY a.logit), by_b AS (PARTITION BY a.run_id, b.run_id ORDER BY b.logit))
-SELECT a.run_id AS run_a, b.run_id AS run_b, count(in_both) AS n_both_scored, count(*) FILTER (in_both = 1) AS n_both_flagged,
+    WINDOW by_a AS (PARTITION BY a.run_id, b.run_id ORDER BY a.logit),
+           by_b AS (PARTITION BY a.run_id, b.run_id ORDER BY b.logit))
+SELECT a.run_id AS run_a, b.run_id AS run_b,
+       count(in_both) AS n_both_scored, count(*) FILTER (in_both = 1) AS n_both_flagged,
        n_both_flagged / (a.n + b.n - n_both_flagged) AS flag_jaccard,
-       CASE WHEN min(rank_a) < max(rank_a) AND min(rank_b) < max(rank_b) THEN corr(rank_a, rank_b) END AS rank_correlation
+       CASE WHEN min(rank_a) < max(rank_a) AND min(rank_b) < max(rank_b)
+            THEN corr(rank_a, rank_b) END AS rank_correlation
 FROM flags a JOIN flags b ON a.run_id < b.run_id LEFT JOIN shared s ON s.run_a = a.run_id AND s.run_b = b.run_id
 GROUP BY a.run_id, b.run_id, a.n, b.n"""
 

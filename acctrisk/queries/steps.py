@@ -77,7 +77,8 @@ def attach_seed_account(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alert export as it is written: ten columns under upper-case names."""
     tables = Tables(spark, data_dir)
-    return neighbourhood.export_layout(neighbourhood.neighbourhoods(tables.transfers, lists.entries_of(tables.alerts, ALERT)))
+    rows = neighbourhood.neighbourhoods(tables.transfers, lists.entries_of(tables.alerts, ALERT))
+    return neighbourhood.export_layout(rows)
 
 
 def csv_sink_bom(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,7 +118,8 @@ def to_number_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_time_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw event's time as seconds since midnight, or null."""
-    return Tables(spark, data_dir).raw_events.select(*_EVENT_KEY, "txn_time", parsing.to_seconds("txn_time").alias("seconds"))
+    seconds = parsing.to_seconds("txn_time").alias("seconds")
+    return Tables(spark, data_dir).raw_events.select(*_EVENT_KEY, "txn_time", seconds)
 
 
 def extract_hour(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,7 +176,8 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cleaned event's dense vector under freshly fitted features."""
     cleaned = Tables(spark, data_dir).events
     state = FeatureState.fit(cleaned)
-    return state.encode(cleaned).select(*_EVENT_KEY, vectors.dense_vector("amount_z", "ones", state.width).alias("features"))
+    vector = vectors.dense_vector("amount_z", "ones", state.width).alias("features")
+    return state.encode(cleaned).select(*_EVENT_KEY, vector)
 
 
 def truncate_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,7 +187,8 @@ def truncate_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def collect_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's label and its sequence in sparse form."""
-    return Dataset.from_events(Tables(spark, data_dir).events).sequences().select("acct", "label", "steps.amount_z", "steps.ones")
+    accounts = Dataset.from_events(Tables(spark, data_dir).events).sequences()
+    return accounts.select("acct", "label", "steps.amount_z", "steps.ones")
 
 
 def pad_sequences(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,9 +36,11 @@ HOP_BEFORE_LEVEL = f"{UNION_HOPS} WHERE flag = 'BEFORE_LEVEL'"
 ATTACH_SEED_ACCOUNT = f"WITH {HOPS} SELECT group_p, acct, flag, {TRANSFER} FROM hops WHERE list_name = 'candidate'"
 
 EXPORT_PROJECTION = f"""
-WITH {HOPS} SELECT {", ".join(f"{name} AS {name.upper()}" for name in EVENT_COLUMNS)} FROM hops WHERE list_name = 'alert'"""
+WITH {HOPS}
+SELECT {", ".join(f"{name} AS {name.upper()}" for name in EVENT_COLUMNS)} FROM hops WHERE list_name = 'alert'"""
 
-CSV_SINK_BOM = f"""SELECT {", ".join(f"nullif({name}, '') AS {name.upper()}" for name in EVENT_COLUMNS)} FROM candidate_events"""
+CSV_SINK_BOM = f"""
+SELECT {", ".join(f"nullif({name}, '') AS {name.upper()}" for name in EVENT_COLUMNS)} FROM candidate_events"""
 
 UNION_LABELLED = f"WITH {EVENTS} SELECT {_RAW} FROM raw"
 
@@ -46,7 +48,8 @@ DROP_MISSING_TIME = f"{UNION_LABELLED} WHERE txn_date IS NOT NULL AND txn_time I
 
 DROP_MALFORMED_TIME = f"""
 WITH {EVENTS}
-SELECT {_RAW}, txn_day, seconds FROM raw JOIN (SELECT label, line_no, txn_day, seconds FROM cleaned) USING (label, line_no)"""
+SELECT {_RAW}, txn_day, seconds
+FROM raw JOIN (SELECT label, line_no, txn_day, seconds FROM cleaned) USING (label, line_no)"""
 
 TO_NUMBER_STRICT = f"WITH {TRANSFERS} SELECT {TRANSFER} FROM parsed"
 
@@ -104,6 +107,8 @@ ROSTER_HEAD = f"{ALIGN_TO_ROSTER} ORDER BY ord LIMIT 5"
 
 TOP_RISK_ACCOUNTS = f"{ALIGN_TO_ROSTER} ORDER BY probability DESC, acct NULLS LAST, ord LIMIT 5"
 
-LABEL_SINK = f"SELECT row_number() OVER (ORDER BY ord) AS line_no, nullif(acct, '') AS acct, label FROM ({ALIGN_TO_ROSTER})"
+_LINE = "row_number() OVER (ORDER BY ord) AS line_no, nullif(acct, '') AS acct"
 
-PROBABILITY_SINK = f"SELECT row_number() OVER (ORDER BY ord) AS line_no, nullif(acct, '') AS acct, probability FROM ({ALIGN_TO_ROSTER})"
+LABEL_SINK = f"SELECT {_LINE}, label FROM ({ALIGN_TO_ROSTER})"
+
+PROBABILITY_SINK = f"SELECT {_LINE}, probability FROM ({ALIGN_TO_ROSTER})"

@@ -22,4 +22,5 @@ FROM flows WHERE moment IS NOT NULL AND acct IN (SELECT acct FROM listed) GROUP
 
 STREAM_LAST_EVENTS = f"""
 WITH {EVENTS}
-SELECT acct, (100 - n_events + pos)::INT AS slot, label, line_no, txn_day, seconds, amount FROM history WHERE slot >= 1"""
+SELECT acct, (100 - n_events + pos)::INT AS slot, label, line_no, txn_day, seconds, amount
+FROM history WHERE slot >= 1"""

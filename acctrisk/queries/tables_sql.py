@@ -21,7 +21,8 @@ def fitted(events: str, groups: str = str(list(FEATURE_GROUPS))) -> str:
     """SQL for the feature state of a table of cleaned events."""
     vocabularies = " ".join(f"UNION SELECT '{name}', {name}, NULL, NULL FROM {events}" for name in CATEGORY_COLUMNS)
     return f"""
-    SELECT row_number() OVER (ORDER BY list_position({list(FEATURE_GROUPS)}, source_column), category) - 1 AS feature_index, *
+    SELECT row_number() OVER (ORDER BY list_position({list(FEATURE_GROUPS)}, source_column), category) - 1
+               AS feature_index, *
     FROM (SELECT 'txn_amt' AS source_column, NULL::VARCHAR AS category, avg(amount) AS amount_mean,
                  CASE WHEN min(amount) = max(amount) THEN 1 ELSE stddev_pop(amount) END AS amount_std
           FROM {events} HAVING count(*) > 0 {vocabularies})
@@ -36,7 +37,8 @@ def encoded(events: str, state: str) -> str:
     )
     indexes = ", ".join(f"f{i}.feature_index" for i in range(len(CATEGORY_COLUMNS)))
     return f"""
-    SELECT e.*, (e.amount - a.amount_mean) / a.amount_std AS amount_z, list_sort(list_distinct([{indexes}]))::INT[] AS ones
+    SELECT e.*, (e.amount - a.amount_mean) / a.amount_std AS amount_z,
+           list_sort(list_distinct([{indexes}]))::INT[] AS ones
     FROM {events} e LEFT JOIN {state} a ON a.source_column = 'txn_amt' {joins}"""
 
 

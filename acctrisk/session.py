@@ -8,7 +8,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from acctrisk.functions.parsing import json_literal
+from acctrisk.functions.columns import json_literal
 
 MIN_TASK_ROWS_KEY = "spark.acctrisk.minTaskRows"
 _MIN_TASK_ROWS = 25_000
@@ -38,13 +38,17 @@ def task_count(spark: SparkSession) -> int:
     return cores if is_local(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def min_task_rows(spark: SparkSession) -> int:
+    """The number of rows below which splitting work costs more than it saves."""
+    return int(spark.conf.get(MIN_TASK_ROWS_KEY, str(_MIN_TASK_ROWS)))
+
+
 def share_count(spark: SparkSession, rows: float) -> int:
     """Into how many even shares to cut work on ``rows`` rows. A key with more than one share is hot.
 
     The count never exceeds a constant, which bounds every list of hot keys and cut points.
     """
-    min_rows = int(spark.conf.get(MIN_TASK_ROWS_KEY, str(_MIN_TASK_ROWS)))
-    return max(1, min(int(rows // min_rows), _SHARES_PER_TASK * task_count(spark), _MAX_SHARES))
+    return max(1, min(int(rows // min_task_rows(spark)), _SHARES_PER_TASK * task_count(spark), _MAX_SHARES))
 
 
 def concurrently(spark: SparkSession, job: Callable, items: Iterable, at_once: int = 16) -> list:

@@ -12,18 +12,19 @@ from acctrisk.functions.parsing import null_if_missing
 from acctrisk.operators.joins import lookup
 from acctrisk.operators.ordering import running_totals
 from acctrisk.schema import MISSING_TOKENS
+from acctrisk.sources import filesystem
 from acctrisk.workspace import materialize
 
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 # Quotes are escaped by doubling, backslashes are plain text, and no field is trimmed.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-_UNDECODABLE = "�"
+_UNDECODABLE = "\N{REPLACEMENT CHARACTER}"
 
-ColumnPicker = Callable[[Sequence[str]], dict[str, int]]
+ColumnPicker = Callable[[Sequence[str], str], dict[str, int]]
 
 
-def every_column(header: Sequence[str]) -> dict[str, int]:
+def every_column(header: Sequence[str], _file: str) -> dict[str, int]:
     """Pick each named column; of two with one name, the left."""
     return {name: header.index(name) for name in header if name}
 
@@ -37,9 +38,9 @@ def read_csv(
 ) -> DataFrame:
     """Read a file, folder or glob as text columns. Each file may have its own encoding and column order.
 
-    ``pick`` maps a header to the wanted columns and their positions. ``order_column`` numbers the records
-    from 1, by file name and then place in the file. The files are parsed once, into a working table, and a
-    file that cannot be read in full raises ``InputError``.
+    ``pick`` maps a header and a file name to the wanted columns and their positions. Unless the files bring
+    their own, ``order_column`` numbers the records from 1, by file name and then place in the file. The files
+    are parsed once, into a working table, and one that cannot be read in full raises ``InputError``.
     """
     formats = _file_formats(spark, path)
     if not formats:
@@ -49,18 +50,25 @@ def read_csv(
     fault = records.where(F.col("_fault").isNotNull()).agg(F.min(F.concat_ws(" ", "_file", "_fault"))).first()[0]
     if fault:
         raise InputError(fault)
-    if order_column:
+    if order_column in records.columns:
+        records = records.withColumn(order_column, F.col(order_column).try_cast("long"))
+        if not records.where(F.isnull(order_column)).isEmpty():
+            raise InputError(f"{path}: {order_column} must be a whole number in every record")
+    elif order_column:
         records = _numbered(records, order_column)
     return records.drop("_file", "_block", "_id", "_fault")
 
 
-def write_csv(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
+def write_csv(rows: DataFrame, path: str, replace: bool = False) -> None:
     """Write a folder of UTF-8 files, each with a byte-order mark and a header.
 
-    The files' names follow the order of ``rows``, so sorted rows stay sorted across files.
+    The files' names follow the order of ``rows``, so sorted rows stay sorted across files. Earlier output is an
+    error unless it is to be replaced.
     """
+    if replace:
+        filesystem.set_aside(rows.sparkSession, path)
     marked = rows.toDF(BYTE_ORDER_MARK + rows.columns[0], *rows.columns[1:])
-    marked.write.options(encoding="UTF-8", **_DIALECT).csv(path, mode=mode)
+    marked.write.options(encoding="UTF-8", **_DIALECT).csv(path)
 
 
 def _file_formats(spark: SparkSession, path: str) -> list[Row]:
@@ -83,7 +91,10 @@ def _file_formats(spark: SparkSession, path: str) -> list[Row]:
     )
     return (
         per_file.groupBy("is_utf8", "header", (F.col("open_lines") > 0).alias("multiline"))
-        .agg(F.collect_list("file").alias("files"), F.min(F.when(F.col("open_lines") % 2 == 1, F.col("file"))).alias("unclosed"))
+        .agg(
+            F.collect_list("file").alias("files"),
+            F.min(F.when(F.col("open_lines") % 2 == 1, F.col("file"))).alias("unclosed"),
+        )
         .collect()
     )
 
@@ -96,11 +107,9 @@ def _scan(
     encoding = "UTF-8" if file_format.is_utf8 else "Big5"
     try:
         header = next(csv.reader([file_format.header.decode(encoding).removeprefix(BYTE_ORDER_MARK)]))
-        positions = pick(header)
     except UnicodeDecodeError as error:
         raise InputError(f"{file_format.files[0]} is neither UTF-8 nor Big5") from error
-    except InputError as error:
-        raise InputError(f"{file_format.files[0]}: {error}") from error
+    positions = pick(header, file_format.files[0])
 
     fields = [f"_c{index}" for index in range(len(header) + 1)]
     fault = F.when(F.col(fields[-1]).isNotNull(), "has a record with more fields than its header")

@@ -1,7 +1,8 @@
-"""Small metadata files on whatever file system Spark is configured for."""
+"""Paths and small metadata files on whatever file system Spark is configured for."""
 
 import json
 import uuid
+from datetime import datetime
 
 from pyspark.sql import SparkSession
 
@@ -46,3 +47,13 @@ def create_json(spark: SparkSession, path: str, value) -> None:
         stream.close()
     if system.exists(location) or not system.rename(draft, location):
         raise FileExistsError(f"{path} was written by another job")
+
+
+def set_aside(spark: SparkSession, path: str) -> None:
+    """Free ``path`` for new output. Whatever lies there is kept, in a ``_replaced`` folder beside it."""
+    system, location = resolve(spark, path)
+    if system.exists(location):
+        name = f"{location.getName()}-{datetime.now():%Y%m%d_%H%M%S_%f}"
+        _, shelf = resolve(spark, f"{system.makeQualified(location).getParent().toString()}/_replaced/{name}")
+        if not (system.mkdirs(shelf.getParent()) and system.rename(location, shelf)):
+            raise OSError(f"cannot move the earlier output at {path} aside")

@@ -47,6 +47,9 @@ def audit(blocks: DataFrame) -> DataFrame:
         ),
     )
 
+    def is_too_wide(record: Column) -> Column:
+        return F.size(record) > F.size("header")
+
     def is_bad_amount(record: Column) -> Column:
         amount = _field(record, F.col("amount_at"))
         return amount.isNotNull() & to_number(amount).isNull()
@@ -55,7 +58,7 @@ def audit(blocks: DataFrame) -> DataFrame:
         blocks.withColumn("amount_at", _position(layouts.TRANSFERS, "txn_amt"))
         .groupBy("file_id", "file_kind", "arrived", "encoding", F.isnull("header").alias("headless"))
         .agg(
-            F.bool_or(F.col("unclosed") | F.exists("records", lambda r: F.size(r) > F.size("header"))).alias("malformed"),
+            F.bool_or(F.col("unclosed") | F.exists("records", is_too_wide)).alias("malformed"),
             F.bool_or(lacks_column).alias("missing_column"),
             F.bool_or((kind == "transfers") & F.exists("records", is_bad_amount)).alias("bad_amount"),
             F.sum(F.size("records")).alias("n_records"),

@@ -16,24 +16,20 @@ from acctrisk.sources.layouts import Layout
 _EVENTS_IN_EITHER_CASE = replace(layouts.EVENTS, spellings={name: (name.upper(), name) for name in EVENT_COLUMNS})
 
 
-def require_columns(table: DataFrame, columns: Sequence[str], source: str) -> DataFrame:
-    """``table``, after checking that it has ``columns``."""
-    absent = [name for name in columns if name not in table.columns]
-    if absent:
-        raise InputError(f"{source}: missing column(s) {', '.join(absent)}")
-    return table
-
-
 def read_parquet(spark: SparkSession, path: str, columns: Sequence[str] = ()) -> DataFrame:
     """A Parquet file or folder that has at least ``columns``."""
     _require_path(spark, path)
-    return require_columns(spark.read.parquet(path), columns, path)
+    table = spark.read.parquet(path)
+    _require_none([name for name in columns if name not in table.columns], path)
+    return table
 
 
 def read_transfers(spark: SparkSession, path: str) -> DataFrame:
     """Raw transfers. Extra columns are kept, because they help to tell transfers apart."""
     transfers = _read(spark, path, layouts.TRANSFERS, keep_extras=True)
-    return transfers.withColumn("load_day", F.col("load_day").cast("int")) if "load_day" in transfers.columns else transfers
+    if "load_day" in transfers.columns:
+        return transfers.withColumn("load_day", F.col("load_day").try_cast("int"))
+    return transfers
 
 
 def read_events(spark: SparkSession, path: str) -> DataFrame:
@@ -61,24 +57,25 @@ def _require_path(spark: SparkSession, path: str) -> None:
         raise InputError(f"input not found: {path}")
 
 
+def _require_none(absent_columns: list[str], source: str) -> None:
+    if absent_columns:
+        raise InputError(f"{source}: missing column(s) {', '.join(absent_columns)}")
+
+
 def _read(spark: SparkSession, path: str, layout: Layout, keep_extras: bool = False) -> DataFrame:
-    def pick(header: Sequence[str]) -> dict[str, int]:
+    def pick(header: Sequence[str], source: str) -> dict[str, int]:
         positions = {name: layout.position(name, header) for name in layout.spellings}
-        absent = [name for name, position in positions.items() if position is None]
-        if absent:
-            raise InputError(f"missing column(s) {', '.join(absent)}")
-        return positions | (every_column(header) if keep_extras else {})
+        _require_none([name for name, position in positions.items() if position is None], source)
+        extras = every_column(header, source)
+        return positions | {name: extras[name] for name in extras if keep_extras or name == layout.order_column}
 
     _require_path(spark, path)
     if not _is_parquet(spark, path):
         return read_csv(spark, path, pick, layout.order_column)
     order = [layout.order_column] if layout.order_column else []
-    table = require_columns(spark.read.parquet(path), order, path)
-    names = [name for name in table.columns if name not in order]
-    try:
-        return table.select(*order, *(table[f"`{names[index]}`"].alias(name) for name, index in pick(names).items()))
-    except InputError as error:
-        raise InputError(f"{path}: {error}") from error
+    table = read_parquet(spark, path, order)
+    positions = pick(table.columns, path)
+    return table.select(*order, *(table[index].alias(name) for name, index in positions.items() if name not in order))
 
 
 def _is_parquet(spark: SparkSession, path: str) -> bool:

@@ -48,7 +48,7 @@ class Store:
         return like.limit(0)
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
-        """Add ``rows`` to a table, and give them back as written. In a table with a key, their keys must be new."""
+        """Add ``rows`` to a table, and give them back as written."""
         folder, written = self._write(table, rows)
         entry = self._tables.setdefault(table, {"schema": written.schema.jsonValue(), "folders": [], "changes": []})
         entry["folders"].append(folder)
@@ -60,7 +60,10 @@ class Store:
         return self.append(table, rows)
 
     def upsert(self, table: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Insert or update one row per ``key``, writing only those rows, and give them back as written."""
+        """Insert or update one row per ``key``, writing only those rows, and give them back as written.
+
+        Such a row takes the place of all appended rows with its key, also of those appended in the same commit.
+        """
         if table not in self._tables:
             return self.append(table, rows)
         folder, written = self._write(table, rows.withColumn("_version", F.lit(self._committed["version"] + 1)))

@@ -41,7 +41,7 @@ def _advance_windows(store: Store, new: DataFrame, length: int) -> DataFrame:
     if "windows" in store:
         earlier = materialize(store.read("windows").join(counts, "acct", "left_semi"))
         pool = new.unionByName(window_events(earlier).drop("n_events", "slot"))
-        counts = counts.union(earlier.select("acct", "n_events")).groupBy("acct").agg(F.sum("n_events").alias("n_events"))
+        counts = counts.union(earlier.select(counts.columns)).groupBy("acct").agg(F.sum("n_events").alias("n_events"))
     event = F.struct("slot", *new.drop("acct").columns)
     windows = truncate(pool, length).groupBy("acct").agg(F.sort_array(F.collect_list(event)).alias("window"))
     return store.upsert("windows", counts.join(windows, "acct"), ["acct"])

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from acctrisk.functions.parsing import or_zero
+from acctrisk.functions.columns import or_zero
 from acctrisk.operators.joins import lookup
 from acctrisk.sources import inbox
 from acctrisk.sources.layouts import BY_FILE_KIND
@@ -21,7 +21,9 @@ def load_files(files: DataFrame) -> StreamJob:
     digest = F.sha2(F.to_json(F.struct("file_name", "file_kind", F.sha2("file_bytes", 256).alias("content"))), 256)
 
     def apply(store: Store, batch: DataFrame) -> None:
-        arrivals = batch.groupBy("digest", "file_name").agg(F.min("file_id").alias("file_id"), F.count("*").alias("n_arrivals"))
+        arrivals = batch.groupBy("digest", "file_name").agg(
+            F.min("file_id").alias("file_id"), F.count("*").alias("n_arrivals")
+        )
         unseen = materialize(arrivals.join(store.read("files", like=arrivals).select("digest"), "digest", "left_anti"))
         new_files = lookup(batch, unseen, "file_id", "left_semi")
         blocks = inbox.file_blocks(new_files)
@@ -32,7 +34,8 @@ def load_files(files: DataFrame) -> StreamJob:
         rejected = audited.where(F.col("status") != inbox.OK).select("file_id", "status")
         store.append("rejected", lookup(batch.select(*inbox.INBOX_COLUMNS), rejected, "file_id"))
 
-        again = store.read("files", like=audited).join(arrivals.select("digest", F.col("n_arrivals").alias("more")), "digest")
+        more = arrivals.select("digest", F.col("n_arrivals").alias("more"))
+        again = store.read("files", like=audited).join(more, "digest")
         again = again.withColumn("n_arrivals", F.col("n_arrivals") + F.col("more")).drop("more")
         store.upsert("files", audited.unionByName(again), ["digest"])
 

@@ -1,14 +1,18 @@
 """Jobs on the stream of raw transfers. The lists are static, and a re-sent transfer counts once, however late."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from acctrisk.functions.parsing import or_unknown, or_zero, whole_day
+from acctrisk.functions.columns import or_zero
+from acctrisk.functions.parsing import or_unknown, whole_day
 from acctrisk.operators.events import drop_malformed_time
-from acctrisk.operators.joins import fits_broadcast, lookup, measured
+from acctrisk.operators.joins import fan_out, fits_broadcast, lookup, measured
 from acctrisk.operators.lists import distinct_accounts, listed_accounts
 from acctrisk.operators.neighbourhood import direct_watches, link_watches, payee_links
-from acctrisk.operators.transfers import PARTY_KEY, by_party, distinct_transfers
+from acctrisk.operators.transfers import PARTY_KEY, by_party, parse_amounts
 from acctrisk.schema import PAYEE, PAYER, TRANSFER_COLUMNS
 from acctrisk.sources.store import Store
 from acctrisk.streaming.runner import StreamJob
@@ -19,7 +23,8 @@ def direct_transfers(transfers: DataFrame, entries: DataFrame) -> StreamJob:
     watches = measured(direct_watches(listed_accounts(entries)))
 
     def apply(store: Store, new: DataFrame) -> None:
-        store.append("direct_transfers", lookup(new, watches, PARTY_KEY).select("list_name", "flag", "acct", *TRANSFER_COLUMNS))
+        rows = lookup(new, watches, PARTY_KEY)
+        store.append("direct_transfers", rows.select("list_name", "flag", "acct", *TRANSFER_COLUMNS))
 
     return StreamJob(_new_by_party(transfers, watches), apply, "direct_transfers")
 
@@ -56,7 +61,8 @@ def second_hops(transfers: DataFrame, entries: DataFrame) -> StreamJob:
         added = by_party(new).groupBy(PARTY_KEY).agg(F.count("*").alias("n_transfers"))
         old_volumes = store.read("volumes", like=added)
         summed = added.unionByName(old_volumes.join(added.select(PARTY_KEY), PARTY_KEY, "left_semi"))
-        volumes = store.upsert("volumes", summed.groupBy(PARTY_KEY).agg(F.sum("n_transfers").alias("n_transfers")), PARTY_KEY)
+        summed = summed.groupBy(PARTY_KEY).agg(F.sum("n_transfers").alias("n_transfers"))
+        volumes = store.upsert("volumes", summed, PARTY_KEY)
 
         opened = link_watches(payee_links(new, entries)).select(watch_key)
         old_watches = store.read("watches", like=opened)
@@ -65,13 +71,13 @@ def second_hops(transfers: DataFrame, entries: DataFrame) -> StreamJob:
         # A count only grows, so of an old and a new value the greater is current.
         changed = (
             lookup(old_watches.unionByName(new_watches), volumes, PARTY_KEY)
-            .unionByName(lookup(new_watches, old_volumes.join(new_watches.select(PARTY_KEY).distinct(), PARTY_KEY, "left_semi"), PARTY_KEY))
+            .unionByName(fan_out(old_volumes, new_watches, PARTY_KEY))
             .groupBy("list_name", "acct", F.col("party").alias("via"), "flag")
             .agg(F.max("n_transfers").alias("n_transfers"))
         )
         store.upsert("second_hops", changed, ["list_name", "acct", "via", "flag"])
 
-    return StreamJob(distinct_transfers(transfers).select("from_acct", "to_acct"), apply, "second_hops")
+    return StreamJob(_first_sightings(transfers).select("from_acct", "to_acct"), apply, "second_hops")
 
 
 def _new_by_party(transfers: DataFrame, parties: DataFrame) -> DataFrame:
@@ -79,4 +85,20 @@ def _new_by_party(transfers: DataFrame, parties: DataFrame) -> DataFrame:
     sides = by_party(transfers)
     if fits_broadcast(parties):
         sides = sides.join(F.broadcast(parties.select("party")), "party", "left_semi").select(sides.columns)
-    return distinct_transfers(sides)
+    return _first_sightings(sides)
+
+
+def _first_sightings(transfers: DataFrame) -> DataFrame:
+    """``distinct_transfers`` for a stream. The state holds a digest of each transfer rather than all its text."""
+
+    def without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+
+    # On a stream Spark shuffles every copy to one task before it drops any, so a flood of copies is thinned first.
+    parsed = parse_amounts(transfers).drop("load_day")
+    thinned = parsed.mapInArrow(without_nearby_copies, parsed.schema)
+    # Adding zero turns -0.0 into 0.0.
+    identity = F.struct(*(F.col(name) + 0.0 if name == "txn_amt" else name for name in parsed.columns))
+    digest = F.unhex(F.sha2(F.to_json(identity), 256))
+    return thinned.withColumn("digest", digest).dropDuplicates(["digest"]).drop("digest")

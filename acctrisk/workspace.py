@@ -35,9 +35,11 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_scope.get() or _root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def write_table(rows: DataFrame, path: str, mode: str = "errorifexists", partition_by: str | None = None) -> DataFrame:
-    """Write ``rows`` as Parquet and give the written table."""
-    rows.write.parquet(path, mode=mode, partitionBy=partition_by)
+def write_table(rows: DataFrame, path: str, replace: bool = False, partition_by: str | None = None) -> DataFrame:
+    """Write ``rows`` as Parquet and give the written table. Earlier output is an error unless it is to be replaced."""
+    if replace:
+        filesystem.set_aside(rows.sparkSession, path)
+    rows.write.parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

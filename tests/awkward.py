@@ -32,7 +32,8 @@ def transfers(dice: random.Random) -> list[dict]:
         payer = dice.choice([*ACCOUNTS, HUB, HUB, None])
         payee = HUB if dice.random() < 1 / 3 else dice.choice([*ACCOUNTS, payer, None])
         rows.append(_details(dice) | {"from_acct": payer, "to_acct": payee, "load_day": dice.randint(1, 7)})
-    again = [row | {"load_day": dice.randint(1, 9), "txn_amt": row["txn_amt"] and f" {row['txn_amt']}"} for row in rows[:30]]
+    again = [row | {"load_day": dice.randint(1, 9)} for row in rows[:30]]
+    again = [row | {"txn_amt": row["txn_amt"] and f" {row['txn_amt']}"} for row in again]
     return rows + again + [rows[40]] * 60
 
 
@@ -48,7 +49,8 @@ def write_tables(folder: Path, seed: int = 7) -> None:
     write("transfers", transfers(dice), **dict.fromkeys(TRANSFER_COLUMNS, text), load_day=whole)
     write("alert_accounts", [{"acct": acct} for acct in [*alerted, "a01", "a01", None, None, "idle"]], acct=text)
     entries = [*candidates, *["a12"] * 12, None, "unheard of"]
-    write("roster", [{"ord": 3 * i, "acct": acct} for i, acct in enumerate(dice.sample(entries, len(entries)))], ord=long, acct=text)
+    roster = [{"ord": 3 * place, "acct": acct} for place, acct in enumerate(dice.sample(entries, len(entries)))]
+    write("roster", roster, ord=long, acct=text)
 
     for name, accounts, size in (("alert_events", alerted, 200), ("candidate_events", candidates + [HUB] * 20, 600)):
         rows = [
@@ -60,7 +62,13 @@ def write_tables(folder: Path, seed: int = 7) -> None:
         repeats = [row | {"line_no": row["line_no"] + 1} for row in rows[:20]]
         write(name, rows + repeats, line_no=long, **dict.fromkeys(EVENT_COLUMNS, text))
 
-    switches = [list(FEATURE_GROUPS), ["flag", "no such group", "flag", "is_self_txn"], ["txn_amt"], [], ["txn_hour", "txn_amt"]]
+    choices = [
+        (1, 5, 3, 100, list(FEATURE_GROUPS)),
+        (2, 2, 1, 3, ["flag", "no such group", "flag", "is_self_txn"]),
+        (3, 5, 9, 1, ["txn_amt"]),
+        (4, 1, 2000, 7, []),
+        (5, 9, 4, 1200, ["txn_hour", "txn_amt"]),
+    ]
     runs = [
         {
             "run_id": run_id,
@@ -72,31 +80,44 @@ def write_tables(folder: Path, seed: int = 7) -> None:
             "feature_groups": groups,
             "pos_weight": None if run_id == 2 else 2.5,
         }
-        for run_id, day, flags, length, groups in zip(range(1, 6), (5, 2, 5, 1, 9), (3, 1, 9, 2000, 4), (100, 3, 1, 7, 1200), switches)
+        for run_id, day, flags, length, groups in choices
     ]
-    settings = dict.fromkeys(["n_to_predict_positive", "max_sequence_length", "epochs", "early_stopping_patience"], whole)
-    write("training_runs", runs, run_id=long, run_timestamp=text, **settings, feature_groups=pa.list_(text), pos_weight=real)
+    counts = ["n_to_predict_positive", "max_sequence_length", "epochs", "early_stopping_patience"]
+    settings = dict.fromkeys(counts, whole) | {"feature_groups": pa.list_(text), "pos_weight": real}
+    write("training_runs", runs, run_id=long, run_timestamp=text, **settings)
 
     def logit() -> float | None:
         return dice.choice([0.0, -0.0, 0.5, 0.5, 900.0, -900.0, None, *(dice.gauss(0, 2) for _ in range(4))])
 
     validation = [
-        {"run_id": run_id, "epoch": epoch, "acct": acct, "label": int(epoch != run_id and acct in alerted), "logit": logit()}
+        dict(run_id=run_id, epoch=epoch, acct=acct, label=int(epoch != run_id and acct in alerted), logit=logit())
         for run_id in (1, 2, 3, 4, 8)
         for epoch in (1, 2, 3, 5, 6, 7, 9)
         for acct in (ACCOUNTS + [f"more{i}" for i in range(150)] if run_id == 3 else ACCOUNTS[5:15])
     ]
-    write("validation_logits", validation + validation[::9], run_id=long, epoch=whole, acct=text, label=whole, logit=real)
-    scored = {1: ACCOUNTS, 2: ["alone"], 3: ACCOUNTS[4:] + [f"more{i}" for i in range(150)], 4: ACCOUNTS[::2], 8: ACCOUNTS}
-    scores = [{"run_id": run_id, "acct": acct, "logit": 1.0 if run_id == 2 else logit()} for run_id in scored for acct in scored[run_id]]
+    validation += validation[::9]
+    write("validation_logits", validation, run_id=long, epoch=whole, acct=text, label=whole, logit=real)
+    strangers = [f"more{i}" for i in range(150)]
+    scored = {1: ACCOUNTS, 2: ["alone"], 3: ACCOUNTS[4:] + strangers, 4: ACCOUNTS[::2], 8: ACCOUNTS}
+    scores = [
+        {"run_id": run_id, "acct": acct, "logit": 1.0 if run_id == 2 else logit()}
+        for run_id in scored
+        for acct in scored[run_id]
+    ]
     write("candidate_logits", scores + scores[::5], run_id=long, acct=text, logit=real)
 
-    known = [(name, value) for name, values in VALUES.items() if name in FEATURE_GROUPS[1:] for value in dict.fromkeys(values[1:])]
+    known = [
+        (name, value)
+        for name, values in VALUES.items()
+        if name in FEATURE_GROUPS[1:]
+        for value in dict.fromkeys(values[1:])
+    ]
     known += [("flag", "FROM"), ("flag", "TO"), ("txn_hour", "9"), ("txn_hour", "21"), ("txn_hour", "never")]
     features = [{"source_column": "txn_amt", "amount_mean": 50.0, "amount_std": 80.0}]
     features += [{"source_column": name, "category": value} for name, value in known]
     features = [row | {"feature_index": index} for index, row in enumerate(features)]
-    write("saved_features", features, feature_index=long, source_column=text, category=text, amount_mean=real, amount_std=real)
+    scaler = {"amount_mean": real, "amount_std": real}
+    write("saved_features", features, feature_index=long, source_column=text, category=text, **scaler)
     weights = {name: 3 * tensor for name, tensor in network.fresh_weights(len(features), 6, seed).items()}
     pq.write_table(pa.table(tasks.tensor_rows(weights)), folder / "saved_weights.parquet")
 

@@ -17,7 +17,9 @@ def logit_of(weights: dict, vectors: list) -> float:
     """The logit of one sequence of dense vectors."""
 
     def sweep(cell, inputs):
-        w_ih, w_hh, b_ih, b_hh = (weights[f"lstm.{part}_{cell}"] for part in ("weight_ih", "weight_hh", "bias_ih", "bias_hh"))
+        w_ih, w_hh, b_ih, b_hh = (
+            weights[f"lstm.{part}_{cell}"] for part in ("weight_ih", "weight_hh", "bias_ih", "bias_hh")
+        )
         h = c = np.zeros(w_hh.shape[1])
         for x in inputs:
             i, f, g, o = np.split(w_ih @ x + b_ih + w_hh @ h + b_hh, 4)

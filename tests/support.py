@@ -51,12 +51,16 @@ def accounts(spark: SparkSession, *names: str | None) -> DataFrame:
 def transfers_of(spark: SparkSession, rows: list[dict]) -> DataFrame:
     """Raw transfers; the columns that a row leaves out get ordinary values."""
     columns = ", ".join(f"{name} string" for name in TRANSFER_COLUMNS) + ", load_day int"
-    return table(spark, columns, [tuple((_ORDINARY | row)[name] for name in (*TRANSFER_COLUMNS, "load_day")) for row in rows])
+    return table(
+        spark, columns, [tuple((_ORDINARY | row)[name] for name in (*TRANSFER_COLUMNS, "load_day")) for row in rows]
+    )
 
 
 def payments(spark: SparkSession, *rows: tuple) -> DataFrame:
     """Raw transfers from payer, payee and optionally amount, day and delivery day."""
-    return transfers_of(spark, [dict(zip(("from_acct", "to_acct", "txn_amt", "txn_date", "load_day"), row)) for row in rows])
+    return transfers_of(
+        spark, [dict(zip(("from_acct", "to_acct", "txn_amt", "txn_date", "load_day"), row)) for row in rows]
+    )
 
 
 def events_of(spark: SparkSession, rows: list[dict]) -> DataFrame:

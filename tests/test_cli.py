@@ -22,10 +22,12 @@ QUICK = ["--epochs", "2", "--lstm-units", "4", "--max-sequence-length", "10", "-
 def inputs(spark, sample_dir, tmp_path_factory):
     """The sample transfers in Big5 and the lists in UTF-8, as command-line options."""
     folder, options = tmp_path_factory.mktemp("inputs"), []
-    for option, name, encoding in (("transfers", "transfers", "big5"), ("alerts", "alert_accounts", "utf-8"), ("roster", "roster", "utf-8-sig")):
+    files = {"transfers": ("transfers", "big5"), "alerts": ("alert_accounts", "utf-8")}
+    for option, (name, encoding) in (files | {"roster": ("roster", "utf-8-sig")}).items():
         rows = pq.read_table(f"{sample_dir}/{name}.parquet").to_pandas()
         rows = rows.sort_values("ord") if name == "roster" else rows
-        rows.drop(columns=["ord", "load_day"], errors="ignore").to_csv(folder / f"{option}.csv", index=False, encoding=encoding)
+        rows = rows.drop(columns=["ord", "load_day"], errors="ignore")
+        rows.to_csv(folder / f"{option}.csv", index=False, encoding=encoding)
         options += [f"--{option}", str(folder / f"{option}.csv")]
     return options
 
@@ -47,7 +49,8 @@ def assert_submission(folder: Path, roster_path: str) -> None:
 
 def test_export_then_rank_then_score_again(inputs, tmp_path, caplog):
     assert main(["export", *inputs, "--output", str(tmp_path)]) == 0
-    events = ["--alert-events", f"{tmp_path}/alert_events", "--candidate-events", f"{tmp_path}/candidate_events", *inputs[-2:]]
+    events = ["--alert-events", f"{tmp_path}/alert_events", "--candidate-events", f"{tmp_path}/candidate_events"]
+    events += inputs[-2:]
     assert main(["rank", *events, "--output", f"{tmp_path}/ranked", "--stamp", "first", *QUICK]) == 0
 
     assert_submission(tmp_path / "ranked", inputs[-1])
@@ -55,7 +58,8 @@ def test_export_then_rank_then_score_again(inputs, tmp_path, caplog):
     assert records(tmp_path / "ranked", "parameters_first.csv")[0]["lstm_units"] == "4"
     assert all(report in caplog.text for report in ("validation AUC", "per label", "first rows", "riskiest rows"))
 
-    assert main(["score", "--model", f"{tmp_path}/ranked/model_first", *events, "--output", f"{tmp_path}/again", *QUICK[-2:]]) == 0
+    model = f"{tmp_path}/ranked/model_first"
+    assert main(["score", "--model", model, *events, "--output", f"{tmp_path}/again", *QUICK[-2:]]) == 0
     assert records(tmp_path / "again", "submission_prob*") == records(tmp_path / "ranked", "submission_prob*")
 
 

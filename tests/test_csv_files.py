@@ -25,10 +25,10 @@ def test_every_file_has_its_own_encoding_columns_and_line_ends(spark, tmp_path):
     folder = put(
         tmp_path,
         a=f"帳戶,memo\n01,{CHINESE}\n".encode(),
-        b_copy=f"﻿memo,帳戶\r\n{CHINESE},02\r\n\r\nNA,03".encode(),
+        b_copy=f"\N{BYTE ORDER MARK}memo,帳戶\r\n{CHINESE},02\r\n\r\nNA,03".encode(),
         c=f'帳戶,memo\n04,"{CHINESE}"\n05\n'.encode("big5"),
         d=f'\n帳戶,memo\n06,"{CHINESE}\nsaid ""so"", twice"\n07,""\n'.encode("big5"),
-        e='﻿"帳戶",memo,memo\r\n08,"two\nlines",ignored\r\n09, x ,\r\n'.encode(),
+        e='\N{BYTE ORDER MARK}"帳戶",memo,memo\r\n08,"two\nlines",ignored\r\n09, x ,\r\n'.encode(),
     )
     memos = [CHINESE, CHINESE, None, CHINESE, None, f'{CHINESE}\nsaid "so", twice', None, "two\nlines", " x "]
     expected = [(line, f"{line:02}", memo) for line, memo in enumerate(memos, 1)]
@@ -65,12 +65,23 @@ def test_a_missing_input_is_an_error(spark, tmp_path):
 
 def test_headers_are_normalised(spark, tmp_path):
     header = ",".join(name if name == "acct" else name.upper() for name in (*EVENT_COLUMNS, "helper"))
-    put(tmp_path, events=f"{header}\n".encode(), transfers=f"memo,{','.join(TRANSFER_COLUMNS)}\n".encode(), roster=b"b,ACCT\n1,x\n")
+    put(
+        tmp_path,
+        events=f"{header}\n".encode(),
+        transfers=f"memo,{','.join(TRANSFER_COLUMNS)}\n".encode(),
+        roster=b"b,ACCT\n1,x\n",
+    )
     assert inputs.read_events(spark, f"{tmp_path}/events.csv").columns == [*EVENT_COLUMNS, "line_no"]
     assert inputs.read_transfers(spark, f"{tmp_path}/transfers.csv").columns == [*TRANSFER_COLUMNS, "memo"]
     assert_rows(inputs.read_roster(spark, f"{tmp_path}/roster.csv"), [("x", 1)])
 
 
+def test_a_file_may_bring_its_own_order(spark, tmp_path):
+    assert_rows(inputs.read_roster(spark, put(tmp_path, roster=b"ord,acct\n7,x\n3,y\n")), [("x", 7), ("y", 3)])
+    with pytest.raises(InputError, match="ord must be a whole number"):
+        inputs.read_roster(spark, put(tmp_path, other=b"acct\nz\n"))
+
+
 def test_written_text_reads_back_unchanged(spark, tmp_path):
     values = [" padded ", "a,b", 'say "hi"', "back\\", "two\nlines", CHINESE, "007", "#1", None]
     rows = table(spark, "text string, place string", [(value, str(place)) for place, value in enumerate(values)])
@@ -86,7 +97,8 @@ def test_roster_order_holds_across_several_files(spark, tmp_path):
     write_column(rows, "label", str(tmp_path), "stamp")
     parts = csv_parts(tmp_path / "submission_platform_stamp.csv")
     assert len(parts) > 1
-    assert [line for part in parts for line in part.decode().splitlines()[1:]] == [f"{n},0" for n in reversed(range(500))]
+    lines = [line for part in parts for line in part.decode().splitlines()[1:]]
+    assert lines == [f"{n},0" for n in reversed(range(500))]
 
 
 def test_each_recorded_run_gets_both_files(spark, sample_dir, tmp_path):
@@ -99,5 +111,6 @@ def test_each_recorded_run_gets_both_files(spark, sample_dir, tmp_path):
         for name, column, index in (("platform", "label", 4), ("probabilities", "probability", 3)):
             (part,) = csv_parts(tmp_path / f"submission_{name}_{stamps[run_id]}_{run_id}.csv")
             header, *lines = (line.split(",") for line in part.decode().splitlines())
-            assert header == ["﻿acct", column]
-            assert [(acct or None, float(value)) for acct, value in lines] == [(r[2], r[index]) for r in rows if r[0] == run_id]
+            assert header == ["\N{BYTE ORDER MARK}acct", column]
+            written = [(acct or None, float(value)) for acct, value in lines]
+            assert written == [(row[2], row[index]) for row in rows if row[0] == run_id]

@@ -29,12 +29,18 @@ def cleaned(spark, column, values):
 
 
 def labelled(spark, positives, negatives):
-    return table(spark, "acct string, label int", [(f"n{i:04}", int(i < positives)) for i in range(positives + negatives)])
+    return table(
+        spark, "acct string, label int", [(f"n{i:04}", int(i < positives)) for i in range(positives + negatives)]
+    )
 
 
 def test_cleaning_keeps_fills_and_orders(spark):
     rows = events.with_position(events.clean(events_of(spark, DIRTY)))
-    expected = [(1, 1, 75_900.0, "21", 10.0, "03"), (3, 2, 90_000.0, "25", 0.0, "UNK"), (2, 3, 32_700.0, "9", 0.0, "UNK")]
+    expected = [
+        (1, 1, 75_900.0, "21", 10.0, "03"),
+        (3, 2, 90_000.0, "25", 0.0, "UNK"),
+        (2, 3, 32_700.0, "9", 0.0, "UNK"),
+    ]
     assert_rows(rows.select("line_no", "pos", "seconds", "txn_hour", "amount", "channel_type"), expected)
 
 
@@ -126,7 +132,10 @@ def test_the_written_matrices_hold_the_sequences(spark, awkward_dir, tmp_path, c
     def vector(step):
         return [step["amount_z"], *(float(index in step["ones"]) for index in range(1, width))]
 
-    expected = [(acct, label, [[0.0] * width] * (100 - len(steps)) + list(map(vector, steps))) for acct, label, steps in rows_of(sparse)]
+    expected = [
+        (acct, label, [[0.0] * width] * (100 - len(steps)) + list(map(vector, steps)))
+        for acct, label, steps in rows_of(sparse)
+    ]
     matrices = spark.read.parquet(str(tmp_path / "matrices"))
     assert dict(matrices.dtypes)["matrix"] == "array<array<float>>"
     assert_rows(matrices, expected, 1e-6)
@@ -142,7 +151,13 @@ def test_the_copies_of_a_repeated_entry_fill_its_window(spark):
 
 @pytest.mark.parametrize(
     "positives, negatives, held, weight",
-    [(20, 80, (3, 12), 4.0), (10, 10, (2, 1), 9 / 8), (2, 98, (0, 15), 41.5), (0, 7, (0, 2), None), (0, 0, (0, 0), None)],
+    [
+        (20, 80, (3, 12), 4.0),
+        (10, 10, (2, 1), 9 / 8),
+        (2, 98, (0, 15), 41.5),
+        (0, 7, (0, 2), None),
+        (0, 0, (0, 0), None),
+    ],
 )
 def test_split_sizes(spark, positives, negatives, held, weight):
     sizes = splits.split_sizes(labelled(spark, positives, negatives), 0.15).first()
@@ -160,10 +175,14 @@ def test_the_split_is_exact_repeatable_and_unrelated_to_account_order(spark, at_
 
 def test_folds_are_even_within_each_label(either):
     folds = splits.stratified_folds(labelled(either, 10, 200), 3, 42)
-    assert_rows(folds.groupBy("label", "fold").count(), [(0, 1, 67), (0, 2, 67), (0, 3, 66), (1, 1, 4), (1, 2, 3), (1, 3, 3)])
+    assert_rows(
+        folds.groupBy("label", "fold").count(), [(0, 1, 67), (0, 2, 67), (0, 3, 66), (1, 1, 4), (1, 2, 3), (1, 3, 3)]
+    )
 
 
-@pytest.mark.parametrize("change", [{"epochs": 0}, {"dropout_rate": 1.0}, {"feature_groups": ()}, {"feature_groups": ("x",)}])
+@pytest.mark.parametrize(
+    "change", [{"epochs": 0}, {"dropout_rate": 1.0}, {"feature_groups": ()}, {"feature_groups": ("x",)}]
+)
 def test_unusable_settings_are_refused(change):
     with pytest.raises(InputError, match=next(iter(change))):
         Settings(**change)

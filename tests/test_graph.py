@@ -72,7 +72,14 @@ def test_rings(spark, tangle):
 
 
 def test_a_transfer_at_the_same_moment_does_not_carry_money_on(spark):
-    rows = [("A", "B", "1", "5"), ("B", "C", "1", "5"), ("B", "D", "1", "4"), ("A", "E", "1", "1"), ("E", "F", "1", "2"), ("F", "A", "1", "3")]
+    rows = [
+        ("A", "B", "1", "5"),
+        ("B", "C", "1", "5"),
+        ("B", "D", "1", "4"),
+        ("A", "E", "1", "1"),
+        ("E", "F", "1", "2"),
+        ("F", "A", "1", "3"),
+    ]
     days = {"B": 5, "E": 1, "F": 2}
     for extra, changes in (([], {}), ([("F", "B", "1", "3")], {"B": 3, "C": 5, "D": 4})):
         expected = [(acct, day * 86_400.0 + 36_000) for acct, day in (days | changes).items()]
@@ -104,7 +111,9 @@ def test_risk_propagation(at_scale, awkward_dir):
 
 
 def test_without_alerts_there_is_no_risk(spark):
-    assert_rows(propagation.propagate_risk(payments(spark, ("A", "B")), accounts(spark, None)), [("A", 0.0), ("B", 0.0)])
+    assert_rows(
+        propagation.propagate_risk(payments(spark, ("A", "B")), accounts(spark, None)), [("A", 0.0), ("B", 0.0)]
+    )
 
 
 @pytest.mark.parametrize("hub_pairs, max_hubs", [(0, 1000), (4, 1000), (0, 3)])

@@ -27,7 +27,9 @@ def test_exact_auc_and_its_bounds_agree_with_all_pairs(either):
     }
     groups = {name: [(label, draw(label)) for label in [0] * 1200 + [1] * 300] for name, draw in shapes.items()}
     groups |= {"no positives": [(0, 1.0)], "no negatives": [(1, 1.0), (1, 2.0)]}
-    scores = table(either, "shape string, label int, logit double", [(name, *row) for name in groups for row in groups[name]])
+    scores = table(
+        either, "shape string, label int, logit double", [(name, *row) for name in groups for row in groups[name]]
+    )
     truth = {name: pairwise_auc(rows) for name, rows in groups.items()}
 
     assert_rows(metrics.roc_auc(scores, ["shape"]).select("shape", "auc"), list(truth.items()))
@@ -62,6 +64,10 @@ def test_flagging_and_alignment(either, n, flagged):
     scores = {"a": 0.9, "c": 0.5, "b": 0.5}
     roster = ["c", "z", "a", "b", None, "a"]
     labelled = ranking.flag_top(table(either, "acct string, probability double", list(scores.items())), n)
-    aligned = ranking.align_to_roster(accounts(either, *roster), labelled).select("ord", "scored", "probability", "label")
-    expected = [(place, acct in scores, scores.get(acct, 0.0), int(acct in list(flagged))) for place, acct in enumerate(roster, 1)]
+    aligned = ranking.align_to_roster(accounts(either, *roster), labelled)
+    aligned = aligned.select("ord", "scored", "probability", "label")
+    expected = [
+        (place, acct in scores, scores.get(acct, 0.0), int(acct in list(flagged)))
+        for place, acct in enumerate(roster, 1)
+    ]
     assert_rows(aligned, expected)

@@ -57,7 +57,13 @@ def test_what_tells_transfers_apart(spark):
 
 
 def test_only_a_bad_amount_fails_a_delivery(spark):
-    rows = payments(spark, ("A", None, None, "1", 1), ("A", "B", "1,250", "1.5", 2), ("A", "B", "1,250", "1.5", 3), ("A", "B", "1", "x", 3))
+    rows = payments(
+        spark,
+        ("A", None, None, "1", 1),
+        ("A", "B", "1,250", "1.5", 2),
+        ("A", "B", "1,250", "1.5", 3),
+        ("A", "B", "1", "x", 3),
+    )
     expected = [(1, 1, 1, 1, 1, 0, 0, 0, True), (2, 1, 1, 0, 0, 1, 0, 1, False), (3, 2, 1, 0, 0, 1, 1, 1, False)]
     assert_rows(transfers.delivery_report(rows), expected)
 
@@ -69,12 +75,14 @@ def test_a_bad_amount_far_from_any_list_stops_the_export_before_it_writes(spark,
     assert not list(tmp_path.iterdir())
 
 
-def test_a_rerun_replaces_the_exports_and_nothing_else(spark, tmp_path):
+def test_a_rerun_replaces_the_exports_and_deletes_nothing(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep me")
     for alerted in ("A", "Z"):
         export_neighbourhoods(payments(spark, *GRAPH), accounts(spark, alerted), accounts(spark, "B"), str(tmp_path))
-    header = "﻿FLAG,ACCT,FROM_ACCT_TYPE,TO_ACCT_TYPE,IS_SELF_TXN,TXN_AMT,TXN_DATE,TXN_TIME,CURRENCY_TYPE,CHANNEL_TYPE"
+    names = "FLAG,ACCT,FROM_ACCT_TYPE,TO_ACCT_TYPE,IS_SELF_TXN,TXN_AMT,TXN_DATE,TXN_TIME,CURRENCY_TYPE,CHANNEL_TYPE"
+    header = "\N{BYTE ORDER MARK}" + names
     assert csv_parts(tmp_path / "alert_events") == [f"{header}\n".encode()]
     first, *lines = b"".join(csv_parts(tmp_path / "candidate_events")).decode().splitlines()
     assert (first, sorted(lines)) == (header, [f"TO,B,01,01,N,{amount},1,10:00:00,TWD,03" for amount in (10.0, 5.0)])
     assert (tmp_path / "notes.txt").exists()
+    assert len(list((tmp_path / "_replaced").iterdir())) == 2

@@ -10,9 +10,39 @@ from tests.support import assert_rows, table
 
 # Made-up text, most of it deliberately malformed.
 NUMBERS = {"12": 12.0, " 12 ": 12.0, "+1.5": 1.5, "-.5": -0.5, "5.": 5.0, "1.2e+03": 1200.0, "1E-2": 0.01, "007": 7.0}
-NOT_NUMBERS = ["", " ", ".", "-", "1,250", "8d", "45f", "NaN", "inf", "Infinity", "1e999", "１２", "0x10", "1 2", "12\n", "\t1", None]
+NOT_NUMBERS = [
+    "",
+    " ",
+    ".",
+    "-",
+    "1,250",
+    "8d",
+    "45f",
+    "NaN",
+    "inf",
+    "Infinity",
+    "1e999",
+    "１２",
+    "0x10",
+    "1 2",
+    "12\n",
+    "\t1",
+    None,
+]
 TIMES = {"21:05:00": 75_900.0, "9:05:00": 32_700.0, "9:5:7": 32_707.0, "25:00:00": 90_000.0, "00:00:01.250": 1.25}
-NOT_TIMES = ["", "noon", "21:05", "10:60:00", "10:00:60", "100:00:00", " 1:00:00", "1:00:00.", "1:00:00.1234567", "1:0:0\n", None]
+NOT_TIMES = [
+    "",
+    "noon",
+    "21:05",
+    "10:60:00",
+    "10:00:60",
+    "100:00:00",
+    " 1:00:00",
+    "1:00:00.",
+    "1:00:00.1234567",
+    "1:0:0\n",
+    None,
+]
 
 
 def apply(spark, function, values, data_type="string"):
@@ -53,4 +83,6 @@ def test_whole_days_go_down_and_never_overflow(spark):
 def test_sigmoid_and_loss_survive_extreme_logits(spark):
     logits = apply(spark, scores.sigmoid, [-900.0, 0.0, 900.0], "double")
     losses = logits.select("*", scores.log_loss("value", F.lit(1), 2.0), scores.log_loss("value", F.lit(0), 2.0))
-    assert_rows(losses, [(-900.0, 0.0, 1800.0, 0.0), (0.0, 0.5, 2 * math.log(2), math.log(2)), (900.0, 1.0, 0.0, 900.0)])
+    assert_rows(
+        losses, [(-900.0, 0.0, 1800.0, 0.0), (0.0, 0.5, 2 * math.log(2), math.log(2)), (900.0, 1.0, 0.0, 900.0)]
+    )

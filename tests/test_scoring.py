@@ -64,7 +64,9 @@ def test_the_submission_of_a_saved_model(spark, folder):
 def test_equal_sequences_score_exactly_the_same_wherever_they_land(spark, sample_dir):
     model = RiskModel.load(spark, sample_dir)
     originals = sequences(Tables(spark, sample_dir).events, model.features, model.length).toDF("original", "steps")
-    copies = originals.withColumn("copy", F.explode(F.lit(list("abcdefg")))).withColumn("acct", F.concat("original", "copy"))
+    copies = originals.withColumn("copy", F.explode(F.lit(list("abcdefg")))).withColumn(
+        "acct", F.concat("original", "copy")
+    )
     assert model.score(copies).select("original", "probability").distinct().count() == originals.count()
 
 

@@ -114,7 +114,9 @@ def test_stored_exports_always_equal_a_rebuild(spark, awkward_dir, tmp_path):
 
 def test_a_new_link_pulls_in_old_transfers(spark, tmp_path):
     exports = StoredExports.for_lists(accounts(spark, "A"), accounts(spark), str(tmp_path))
-    exports.refresh(payments(spark, ("X", "Y", "7", "1", 1), ("A", "X", "8", "2", 5), ("X", "Y", "7.0", "1", 6)), runs=3)
+    exports.refresh(
+        payments(spark, ("X", "Y", "7", "1", 1), ("A", "X", "8", "2", 5), ("X", "Y", "7.0", "1", 6)), runs=3
+    )
     assert_rows(exports.rows().select("flag", "txn_amt", "entry_day"), [("FROM", 8.0, 5), ("NEXT_LEVEL", 7.0, 5)])
 
 

@@ -88,7 +88,10 @@ def test_risk_scores(spark, feed, tables):
     model, saved = RiskModel.load(spark, tables.folder), SavedModel(tables.folder)
     histories = {acct: [event for event in history if event["label"] == 0] for acct, history in saved.histories.items()}
     expected = [(acct, len(history), saved.probability(history)) for acct, history in histories.items() if history]
-    result = feed(lambda stream: events.risk_scores(stream.withColumn("label", F.lit(0)), model), source(tables, "candidate_events"))
+    result = feed(
+        lambda stream: events.risk_scores(stream.withColumn("label", F.lit(0)), model),
+        source(tables, "candidate_events"),
+    )
     assert_rows(result, expected, 1e-5)
     assert_rows(streams.stream_risk_scores(spark, tables.folder), expected, 1e-5)
 
@@ -101,12 +104,16 @@ def test_inbox_files_are_loaded_once_however_often_they_come(spark, feed, sample
 
     times = Counter((row["file_name"], row["file_kind"], row["file_bytes"]) for row in arrivals)
     expected = {}
-    for file_id, kind, _, status, records in rows_of(inbox_files.audit(inbox_files.file_blocks(spark.createDataFrame(arrived)))):
+    audited = inbox_files.audit(inbox_files.file_blocks(spark.createDataFrame(arrived)))
+    for file_id, kind, _, status, records in rows_of(audited):
         if count := times.pop((arrivals[file_id]["file_name"], kind, arrivals[file_id]["file_bytes"]), None):
             figures = count, 1, records if status == "ok" else 0
             expected[kind, status] = [a + b for a, b in zip(expected.get((kind, status), (0, 0, 0)), figures)]
 
-    assert_rows(inbox.load_summary(feed(inbox.load_files, arrived)), [(*key, *figures) for key, figures in expected.items()])
+    assert_rows(
+        inbox.load_summary(feed(inbox.load_files, arrived)), [(*key, *figures) for key, figures in expected.items()]
+    )
     store = Store(spark, str(tmp_path / "job"))
     assert all(store.read(kind).count() == expected[kind, "ok"][2] for kind in ("transfers", "events", "roster"))
-    assert store.read("rejected").count() == sum(files for (_, status), (_, files, _) in expected.items() if status != "ok")
+    rejected = sum(files for (_, status), (_, files, _) in expected.items() if status != "ok")
+    assert store.read("rejected").count() == rejected
