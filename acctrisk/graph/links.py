@@ -43,7 +43,7 @@ class Links:
 
 
 def both_directions(links: DataFrame) -> DataFrame:
-    """Each link as it is (``forward``) and turned round."""
+    """Each link as it is (``forward``) and reversed."""
     directed = links.withColumn("forward", F.explode(F.lit([True, False])))
 
     def end(ahead: str, back: str) -> Column:

@@ -36,14 +36,20 @@ class FeatureState:
 
         The deviation is that of the population, or 1 if all amounts are equal. Categories ascend by code point.
         """
-        values = [
-            F.struct(F.lit(name).alias("source_column"), F.col(name).alias("category")) for name in CATEGORY_COLUMNS
+        categories = {name: F.col(name) for name in CATEGORY_COLUMNS} | {AMOUNT_GROUP: F.lit(None).cast("string")}
+        cells = [
+            F.struct(F.lit(name).alias("source_column"), categories[name].alias("category")) for name in categories
         ]
-        vocabulary = events.select(F.inline(F.array(*values))).where(F.col("source_column").isin(*groups)).distinct()
-        scaler = _scaler(events, copies).where(F.lit(AMOUNT_GROUP in groups))
-        features = materialize(vocabulary.unionByName(scaler, allowMissingColumns=True))
+        is_amount = F.col("source_column") == AMOUNT_GROUP
+        mean, deviation = _moments(events, copies)
+        features = (
+            events.select("*", F.inline(F.array(*cells)))
+            .where(F.col("source_column").isin(*groups))
+            .groupBy("source_column", "category")
+            .agg(F.when(is_amount, mean).alias("amount_mean"), F.when(is_amount, deviation).alias("amount_std"))
+        )
         group_order = F.array_position(F.lit(list(FEATURE_GROUPS)), F.col("source_column"))
-        return cls._numbered(features, [group_order, "category"])
+        return cls._numbered(materialize(features), [group_order, "category"])
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "FeatureState":
@@ -119,8 +125,8 @@ class FeatureState:
         return joined.select(*events.columns, self.scaled_amount().alias("amount_z"), F.sort_array(hits).alias("ones"))
 
 
-def _scaler(events: DataFrame, copies: str | None) -> DataFrame:
-    """The row of the amount feature; none if there are no events."""
+def _moments(events: DataFrame, copies: str | None) -> tuple[Column, Column]:
+    """Aggregates for the mean and the deviation of the amounts."""
     amount = F.col("amount")
     if copies is None:
         mean, deviation = F.avg(amount), F.stddev_pop(amount)
@@ -128,8 +134,4 @@ def _scaler(events: DataFrame, copies: str | None) -> DataFrame:
         mean = F.lit(events.agg(F.sum(amount * F.col(copies)) / F.sum(copies)).first()[0]).cast("double")
         deviation = F.sqrt(F.sum((amount - mean) ** 2 * F.col(copies)) / F.sum(copies))
     constant = F.min(amount) == F.max(amount)
-    return events.agg(
-        F.lit(AMOUNT_GROUP).alias("source_column"),
-        F.when(constant, F.min(amount)).otherwise(mean).alias("amount_mean"),
-        F.when(constant, 1.0).otherwise(deviation).alias("amount_std"),
-    ).where(F.col("amount_mean").isNotNull())
+    return F.when(constant, F.min(amount)).otherwise(mean), F.when(constant, 1.0).otherwise(deviation)

@@ -43,12 +43,10 @@ def running_totals(
         rows = rereadable(rows)
         sliced = _with_slice(rows, by, order)
 
-    def accumulate(frame: DataFrame, groups: Sequence[str]) -> DataFrame:
-        so_far = _window(groups, order, descending).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return frame.withColumns({name: total.over(so_far) for name, total in totals.items()})
-
+    so_far = _window(["_slice", *by], order, descending).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    within_slice = {name: total.over(so_far) for name, total in totals.items()}
     if sliced is None:
-        return accumulate(rows, by)
+        return rows.withColumn("_slice", computed_once(F.lit(0))).withColumns(within_slice).drop("_slice")
 
     earlier_slices = _window(["_group"], ["_slice"], descending).rowsBetween(Window.unboundedPreceding, -1)
     carries, combined = [], {}
@@ -64,7 +62,7 @@ def running_totals(
         .select("_group", "_slice", *carries)
     )
     return (
-        accumulate(sliced, ["_slice", *by])
+        sliced.withColumns(within_slice)
         .withColumn("_group", _group(by))
         .join(F.broadcast(carried), ["_group", "_slice"], "left")
         .withColumns(combined)

@@ -16,7 +16,8 @@ _CATEGORY = ["source_column", "category"]
 
 def account_profiles(events: DataFrame) -> DataFrame:
     """One row per account over its whole history: amount statistics, mix of relationships and usual channel."""
-    events = with_account(events)
+    needed = ["acct", "label", "txn_day", "seconds", "amount", "flag", "channel_type"]
+    events = materialize(with_account(events).select(needed))
     names = {flag: f"share_{flag.lower()}" for flag in (FROM, TO, NEXT_LEVEL, BEFORE_LEVEL)}
     shares = [(F.count_if(F.col("flag") == flag) / F.count("*")).alias(name) for flag, name in names.items()]
     totals = account_labels(events, [F.count("*").alias("n_events"), *shares])
@@ -36,7 +37,7 @@ def _amount_statistics(events: DataFrame) -> DataFrame:
     """The exact median comes from running counts, since ``percentile`` would hold an account's amounts in memory."""
     tally = materialize(events.groupBy("acct", "amount").count())
     sizes = tally.groupBy("acct").agg(F.sum("count").alias("size"))
-    ranked = running_totals(materialize(lookup(tally, sizes, "acct")), ["acct"], ["amount"], sums={"last": "count"})
+    ranked = running_totals(lookup(tally, materialize(sizes), "acct"), ["acct"], ["amount"], sums={"last": "count"})
     half = F.col("size") / 2
     in_the_middle = (F.col("last") >= half) & (F.col("last") - F.col("count") <= half)
     return ranked.groupBy("acct").agg(

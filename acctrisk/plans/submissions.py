@@ -1,6 +1,7 @@
 """Turning scores into the two submission files."""
 
 import logging
+import math
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -17,6 +18,9 @@ log = logging.getLogger(__name__)
 # The name of each submission file, by the column that it holds beside the account.
 FILE_NAMES = {"label": "submission_platform", "probability": "submission_probabilities"}
 
+# A roster of up to this many rows comes out as a single file, ready to hand in.
+ROWS_PER_FILE = 1_000_000
+
 
 def new_stamp() -> str:
     """The current time, in the form that names a run's files."""
@@ -26,7 +30,9 @@ def new_stamp() -> str:
 def write_column(submission: DataFrame, column: str, output: str, stamp: str) -> str:
     """Write ``acct`` with ``label`` or ``probability`` in roster order, and give the path."""
     path = f"{output}/{FILE_NAMES[column]}_{stamp}.csv"
-    write_csv(submission.orderBy("ord").select("acct", column), path, replace=True)
+    files = max(1, math.ceil(submission.count() / ROWS_PER_FILE))
+    in_order = submission.repartitionByRange(files, "ord").sortWithinPartitions("ord")
+    write_csv(in_order.select("acct", column), path, replace=True)
     return path
 
 

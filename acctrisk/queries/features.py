@@ -18,7 +18,7 @@ _SLOT_COLUMNS = ["acct", "slot", "label", "amount_z", "ones"]
 
 def clean_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label, clean and fill both exports, and number each account's events in time order."""
-    numbered = events.with_position(materialize(Tables(spark, data_dir).events))
+    numbered = events.with_position(Tables(spark, data_dir).events)
     return numbered.select("label", "line_no", "acct", "pos", "txn_day", "seconds", "amount", *CATEGORY_COLUMNS)
 
 
@@ -88,7 +88,7 @@ def class_weight(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def account_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise each account's whole history in one row."""
-    return profiles.account_profiles(materialize(Tables(spark, data_dir).events))
+    return profiles.account_profiles(Tables(spark, data_dir).events)
 
 
 def category_label_contrast(spark: SparkSession, data_dir: str) -> DataFrame:

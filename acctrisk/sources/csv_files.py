@@ -76,17 +76,19 @@ def _file_formats(spark: SparkSession, path: str) -> list[Row]:
     line = F.col("value")
     quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
     lines = spark.read.text(path).where(F.octet_length(line) > 0)
+    numbered_line = F.struct(F.monotonically_increasing_id(), line.cast("binary").alias("line"))
     per_file = (
         lines.select(
-            line,
             F.col("_metadata.file_path").alias("file"),
-            F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
+            F.is_valid_utf8(line).alias("is_utf8"),
+            F.when(F.col("_metadata.file_block_start") == 0, numbered_line).alias("top"),
+            (quotes % 2 == 1).alias("is_open"),
         )
         .groupBy("file")
         .agg(
-            F.bool_and(F.is_valid_utf8(line)).alias("is_utf8"),
-            F.min_by(line.cast("binary"), "place").alias("header"),
-            F.count_if(quotes % 2 == 1).alias("open_lines"),
+            F.bool_and("is_utf8").alias("is_utf8"),
+            F.min("top")["line"].alias("header"),
+            F.count_if("is_open").alias("open_lines"),
         )
     )
     return (
@@ -111,6 +113,7 @@ def _scan(
         raise InputError(f"{file_format.files[0]} is neither UTF-8 nor Big5") from error
     positions = pick(header, file_format.files[0])
 
+    # One field more than the header has shows overlong records, which Spark would cut off in silence.
     fields = [f"_c{index}" for index in range(len(header) + 1)]
     fault = F.when(F.col(fields[-1]).isNotNull(), "has a record with more fields than its header")
     if not file_format.is_utf8:

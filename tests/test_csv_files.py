@@ -90,10 +90,9 @@ def test_written_text_reads_back_unchanged(spark, tmp_path):
     assert_rows(read_csv(spark, str(tmp_path / "out")), rows)
 
 
-def test_roster_order_holds_across_several_files(spark, tmp_path):
-    session = spark.newSession()
-    session.conf.set("spark.sql.adaptive.enabled", "false")
-    rows = session.range(500).select((-F.col("id")).alias("ord"), F.col("id").alias("acct"), F.lit(0).alias("label"))
+def test_roster_order_holds_across_several_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("acctrisk.plans.submissions.ROWS_PER_FILE", 100)
+    rows = spark.range(500).select((-F.col("id")).alias("ord"), F.col("id").alias("acct"), F.lit(0).alias("label"))
     write_column(rows, "label", str(tmp_path), "stamp")
     parts = csv_parts(tmp_path / "submission_platform_stamp.csv")
     assert len(parts) > 1
