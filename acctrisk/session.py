@@ -1,7 +1,8 @@
 """The Spark session, and the sizes that operators take from it."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
@@ -27,6 +28,19 @@ def get_session(app_name: str = "acctrisk") -> SparkSession:
     return spark
 
 
+@contextmanager
+def defaults_applied(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
+    """For the length of the block, set those ``options`` on which the session has made no choice."""
+    unset = [key for key in options if spark.conf.get(key, None) is None]
+    try:
+        for key in unset:
+            spark.conf.set(key, options[key])
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether every task runs on this machine."""
     return spark.sparkContext.master.startswith("local")

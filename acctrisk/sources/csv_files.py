@@ -12,6 +12,7 @@ from acctrisk.functions.parsing import null_if_missing
 from acctrisk.operators.joins import lookup
 from acctrisk.operators.ordering import running_totals
 from acctrisk.schema import MISSING_TOKENS
+from acctrisk.session import defaults_applied
 from acctrisk.sources import filesystem
 from acctrisk.workspace import materialize
 
@@ -21,6 +22,12 @@ BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 _UNDECODABLE = "\N{REPLACEMENT CHARACTER}"
 
+# Spark accepts character sets beyond its short default list only with this switch.
+_ANY_CHARSET = {"spark.sql.legacy.javaCharsets": "true"}
+
+# A line of whole fields, and then a quoted one that goes on past the end of the line.
+_OPENS_A_FIELD = r'\A(?:(?:"(?:[^"]|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]|"")*+\z'
+
 ColumnPicker = Callable[[Sequence[str], str], dict[str, int]]
 
 
@@ -45,8 +52,9 @@ def read_csv(
     formats = _file_formats(spark, path)
     if not formats:
         raise InputError(f"{path} has no header")
-    scans = [_scan(spark, path, file_format, pick, missing_tokens, alone=len(formats) == 1) for file_format in formats]
-    records = materialize(reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), scans))
+    with defaults_applied(spark, {} if all(found.is_utf8 for found in formats) else _ANY_CHARSET):
+        scans = [_scan(spark, path, found, pick, missing_tokens, alone=len(formats) == 1) for found in formats]
+        records = materialize(reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), scans))
     fault = records.where(F.col("_fault").isNotNull()).agg(F.min(F.concat_ws(" ", "_file", "_fault"))).first()[0]
     if fault:
         raise InputError(fault)
@@ -82,21 +90,21 @@ def _file_formats(spark: SparkSession, path: str) -> list[Row]:
             F.col("_metadata.file_path").alias("file"),
             F.is_valid_utf8(line).alias("is_utf8"),
             F.when(F.col("_metadata.file_block_start") == 0, numbered_line).alias("top"),
-            (quotes % 2 == 1).alias("is_open"),
+            (quotes % 2 == 1).alias("odd_quotes"),
+            ((quotes % 2 == 1) & line.rlike(_OPENS_A_FIELD)).alias("multiline"),
         )
         .groupBy("file")
         .agg(
             F.bool_and("is_utf8").alias("is_utf8"),
             F.min("top")["line"].alias("header"),
-            F.count_if("is_open").alias("open_lines"),
+            F.bool_or("multiline").alias("multiline"),
+            (F.count_if("odd_quotes") % 2 == 1).alias("odd_quotes"),
         )
     )
+    unclosed = F.when(F.col("multiline") & F.col("odd_quotes"), F.col("file"))
     return (
-        per_file.groupBy("is_utf8", "header", (F.col("open_lines") > 0).alias("multiline"))
-        .agg(
-            F.collect_list("file").alias("files"),
-            F.min(F.when(F.col("open_lines") % 2 == 1, F.col("file"))).alias("unclosed"),
-        )
+        per_file.groupBy("is_utf8", "header", "multiline")
+        .agg(F.collect_list("file").alias("files"), F.min(unclosed).alias("unclosed"))
         .collect()
     )
 
@@ -117,8 +125,6 @@ def _scan(
     fields = [f"_c{index}" for index in range(len(header) + 1)]
     fault = F.when(F.col(fields[-1]).isNotNull(), "has a record with more fields than its header")
     if not file_format.is_utf8:
-        # Spark accepts character sets beyond its short default list only with this switch.
-        spark.conf.set("spark.sql.legacy.javaCharsets", "true")
         fault = fault.when(F.concat_ws("", *fields).contains(_UNDECODABLE), "is neither UTF-8 nor Big5")
     # Only files that need it are read in multi-line mode, because that mode cannot split a file.
     reader = spark.read.options(encoding=encoding, multiLine=file_format.multiline, **_DIALECT)

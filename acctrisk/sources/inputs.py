@@ -1,5 +1,6 @@
 """The inputs of the jobs, from Parquet or headed CSV. Absent inputs and columns raise ``InputError``."""
 
+import re
 from collections.abc import Sequence
 from dataclasses import replace
 
@@ -25,7 +26,7 @@ def read_parquet(spark: SparkSession, path: str, columns: Sequence[str] = ()) ->
 
 
 def read_transfers(spark: SparkSession, path: str) -> DataFrame:
-    """Raw transfers. Extra columns are kept, because they help to tell transfers apart."""
+    """Raw transfers. Other columns are kept as ``extra_<name>``, because they help to tell transfers apart."""
     transfers = _read(spark, path, layouts.TRANSFERS, keep_extras=True)
     if "load_day" in transfers.columns:
         return transfers.withColumn("load_day", F.col("load_day").try_cast("int"))
@@ -66,8 +67,12 @@ def _read(spark: SparkSession, path: str, layout: Layout, keep_extras: bool = Fa
     def pick(header: Sequence[str], source: str) -> dict[str, int]:
         positions = {name: layout.position(name, header) for name in layout.spellings}
         _require_none([name for name, position in positions.items() if position is None], source)
-        extras = every_column(header, source)
-        return positions | {name: extras[name] for name in extras if keep_extras or name == layout.order_column}
+        for name, position in every_column(header, source).items():
+            if name == layout.order_column or (keep_extras and name == "load_day"):
+                positions[name] = position
+            elif keep_extras and name not in layout.spellings:
+                positions["extra_" + re.sub(r"\W", "_", name)] = position
+        return positions
 
     _require_path(spark, path)
     if not _is_parquet(spark, path):

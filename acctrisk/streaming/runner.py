@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from acctrisk.session import defaults_applied
 from acctrisk.sources import filesystem
 from acctrisk.sources.inputs import read_parquet
 from acctrisk.sources.store import Store
@@ -56,14 +57,8 @@ class StreamJob:
 
         trigger = {"availableNow": True} if every_seconds is None else {"processingTime": f"{every_seconds} seconds"}
         writer = self.stream.writeStream.outputMode(self.output_mode).foreachBatch(on_batch).trigger(**trigger)
-        unset = [key for key in _STATE_ON_DISK if spark.conf.get(key, None) is None]
-        try:
-            for key in unset:
-                spark.conf.set(key, _STATE_ON_DISK[key])
+        with defaults_applied(spark, _STATE_ON_DISK):
             return writer.start(checkpointLocation=f"{folder}/_checkpoint")
-        finally:
-            for key in unset:
-                spark.conf.unset(key)
 
     def catch_up(self, folder: str) -> DataFrame:
         """Process all input that the job in ``folder`` has not seen, and give its result."""

@@ -58,6 +58,10 @@ def test_a_file_that_cannot_be_read_in_full_is_an_error(spark, tmp_path, content
         inputs.read_accounts(spark, put(tmp_path, alerts=content))
 
 
+def test_a_quote_inside_a_field_is_plain_text(spark, tmp_path):
+    assert_rows(read_csv(spark, put(tmp_path, parts=b'acct,memo\n"x",6" pipe\ny,z\n')), [("x", '6" pipe'), ("y", "z")])
+
+
 def test_a_missing_input_is_an_error(spark, tmp_path):
     with pytest.raises(InputError, match="not found"):
         inputs.read_transfers(spark, str(tmp_path / "absent.csv"))
@@ -68,11 +72,11 @@ def test_headers_are_normalised(spark, tmp_path):
     put(
         tmp_path,
         events=f"{header}\n".encode(),
-        transfers=f"memo,{','.join(TRANSFER_COLUMNS)}\n".encode(),
+        transfers=f"memo.1,{','.join(TRANSFER_COLUMNS)}\n".encode(),
         roster=b"b,ACCT\n1,x\n",
     )
     assert inputs.read_events(spark, f"{tmp_path}/events.csv").columns == [*EVENT_COLUMNS, "line_no"]
-    assert inputs.read_transfers(spark, f"{tmp_path}/transfers.csv").columns == [*TRANSFER_COLUMNS, "memo"]
+    assert inputs.read_transfers(spark, f"{tmp_path}/transfers.csv").columns == [*TRANSFER_COLUMNS, "extra_memo_1"]
     assert_rows(inputs.read_roster(spark, f"{tmp_path}/roster.csv"), [("x", 1)])
 
 
