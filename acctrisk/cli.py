@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from acctrisk.errors import InputError
 from acctrisk.model import experiments
+from acctrisk.model.baseline import order_free_scores
 from acctrisk.model.classifier import RiskModel
 from acctrisk.operators.events import union_labelled
 from acctrisk.operators.lists import entries_of, list_entries
@@ -93,6 +94,12 @@ def ablate(alert_events, candidate_events, output, settings):
     write_table(scores, f"{output}/scores", replace=True)
 
 
+def baseline(alert_events, candidate_events, output, settings):
+    """Score every account with a logistic regression that ignores event order, and report its validation AUC."""
+    scores = order_free_scores(datasets.clean_and_report(alert_events, candidate_events), settings)
+    write_table(scores, f"{output}/scores", replace=True)
+
+
 def search(alert_events, candidate_events, output, trials, settings):
     """Try other settings side by side and keep the best model."""
     events = datasets.clean_and_report(alert_events, candidate_events)
@@ -176,7 +183,7 @@ def query(spark, name, data, save_to):
 
 _COMMANDS = (
     *(export, rank, run, score, sequences, raw_sequences),
-    *(train, fine_tune, out_of_fold, ablate, search),
+    *(train, fine_tune, out_of_fold, ablate, baseline, search),
     *(ingest, ledger, refresh, delist, resubmit, merge_scores),
     *(watch_inbox, watch_transfers, watch_activity, watch_second_hops, watch_windows, watch_scores),
     query,
@@ -196,10 +203,13 @@ _SETTINGS = {
     field.name: {
         "type": float if field.type is float else int,
         "default": field.default,
+        "metavar": "N",
         "help": "default: %(default)s",
     }
     for field in dataclasses.fields(Settings)
-} | {"feature_groups": {"nargs": "+", "choices": FEATURE_GROUPS, "default": FEATURE_GROUPS, "help": "default: all"}}
+}
+_SETTINGS["replicas"]["help"] = "default: one per core"
+_SETTINGS["feature_groups"].update(type=str, nargs="+", choices=FEATURE_GROUPS, metavar="GROUP")
 _OPTIONS = {
     **{name: {"required": True, "metavar": "PATH", "help": text} for name, (_, text) in _INPUTS.items()},
     **_SETTINGS,

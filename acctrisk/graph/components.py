@@ -5,7 +5,7 @@ import itertools
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from acctrisk.graph.links import Links, both_directions, least_values
+from acctrisk.graph.links import both_directions, least_values
 from acctrisk.operators.joins import lookup
 from acctrisk.operators.lists import distinct_accounts
 from acctrisk.operators.transfers import by_party, distinct_transfers, payment_links
@@ -13,7 +13,7 @@ from acctrisk.session import min_task_rows
 from acctrisk.workspace import materialize
 
 # A small graph costs Spark the same as several copies of it, so up to this many random orders are tried at once.
-_MAX_ORDERS = 32
+_MAX_ORDERS = 16
 
 
 def networks(transfers: DataFrame, alerts: DataFrame) -> DataFrame:
@@ -121,15 +121,13 @@ def _leaders(links: DataFrame, seeds: list[int]) -> DataFrame:
     def node(end: str) -> Column:
         return F.struct(F.xxhash64("seed", end).alias("place"), F.col(end).alias("name"), "seed", "forward").alias(end)
 
-    copies = both_directions(links).withColumn("seed", F.explode(F.lit(seeds)))
-    with Links(copies.select(node("src"), node("dst"))) as graph:
+    def inherit(state: DataFrame) -> DataFrame:
+        paired = lookup(state, state.select("acct", "value").toDF("value", "next"), "value")
+        return paired.selectExpr("acct", "next AS value", "fell OR next < value AS fell")
 
-        def offers(frontier: DataFrame, everyone: DataFrame) -> DataFrame:
-            inherited = lookup(everyone, everyone.toDF("value", "next"), "value").select("acct", "next")
-            return graph.follow(frontier).select("acct", "value").union(inherited)
-
-        nodes = graph.table.select(F.explode(F.array("src", "dst")).alias("acct")).distinct()
-        spread = least_values(nodes.withColumn("value", F.col("acct")), offers)
+    copies = both_directions(links).withColumn("seed", F.explode(F.lit(seeds))).select(node("src"), node("dst"))
+    nodes = copies.select(F.explode(F.array("src", "dst")).alias("acct")).distinct()
+    spread = least_values(copies, nodes.withColumn("value", F.col("acct")), F.col("value"), shortcut=inherit)
 
     leader = F.col("value.name")
     upstream, downstream = (F.max(F.when(way, leader)) for way in (F.col("acct.forward"), ~F.col("acct.forward")))

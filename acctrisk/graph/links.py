@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from acctrisk.operators.joins import hot_key_hashes
-from acctrisk.session import task_count
 from acctrisk.workspace import materialize
 
+# A hop is one shuffle. Writing the accounts out costs several times more, so it is done only every few hops.
+HOPS_PER_WRITE = 5
+
 
 class Links:
     """Distinct rows from ``src`` to ``dst``, cached by source while the ``with`` block lasts.
@@ -18,14 +20,13 @@ class Links:
     """
 
     def __init__(self, links: DataFrame):
-        self.table = materialize(links)
-        tasks = task_count(links.sparkSession)
-        hubs = hot_key_hashes(self.table, ["src"])
-        self._key, self._lanes, laid_out = ["src"], None, self.table
-        if hubs:
-            self._key, self._lanes = ["src", "_lane"], F.when(F.xxhash64("src").isin(hubs), tasks).otherwise(1)
-            laid_out = laid_out.withColumn("_lane", F.pmod(F.hash(*links.columns), self._lanes))
-        self._by_source = laid_out.repartition(tasks, *self._key).sortWithinPartitions(self._key)
+        table, key = materialize(links), ["src"]
+        self._tasks = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        self._hubs = hot_key_hashes(table, key)
+        if self._hubs:
+            table = table.withColumn("_lane", F.pmod(F.hash(*links.columns), self._lanes("src")))
+            key.append("_lane")
+        self._by_source = table.repartition(self._tasks, *key).sortWithinPartitions(key)
 
     def __enter__(self) -> "Links":
         self._by_source.persist()
@@ -34,12 +35,19 @@ class Links:
     def __exit__(self, *_) -> None:
         self._by_source.unpersist()
 
-    def follow(self, accounts: DataFrame) -> DataFrame:
-        """One row per link out of ``accounts``, with the columns of both; ``acct`` becomes the link's far end."""
-        sources = accounts.withColumnRenamed("acct", "src")
-        if self._lanes is not None:
-            sources = sources.withColumn("_lane", F.explode(F.sequence(F.lit(0), self._lanes - 1)))
-        return self._by_source.join(sources, self._key).drop(*self._key).withColumnRenamed("dst", "acct")
+    def out_of(self, accounts: DataFrame, only_if: Column | None = None) -> DataFrame:
+        """Each row of ``accounts`` once per link out of its ``acct``, with the link's ``dst`` and other columns.
+
+        A row that has no links, or for which ``only_if`` does not hold, is kept with nulls there.
+        """
+        matches = [F.col("acct") == F.col("src"), F.lit(True) if only_if is None else only_if]
+        if self._hubs:
+            accounts = accounts.withColumn("_own_lane", F.explode(F.sequence(F.lit(0), self._lanes("acct") - 1)))
+            matches.append(F.col("_own_lane") == F.col("_lane"))
+        return accounts.join(self._by_source.hint("merge"), matches, "left")
+
+    def _lanes(self, account: str) -> Column:
+        return F.when(F.xxhash64(account).isin(self._hubs), self._tasks).otherwise(1)
 
 
 def both_directions(links: DataFrame) -> DataFrame:
@@ -52,16 +60,26 @@ def both_directions(links: DataFrame) -> DataFrame:
     return directed.withColumns({"src": end("src", "dst"), "dst": end("dst", "src")})
 
 
-def least_values(start: DataFrame, offers: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+def least_values(
+    links: DataFrame, start: DataFrame, offer: Column, shortcut: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
     """Each ``acct`` with the least ``value`` that it starts with or is ever offered.
 
-    ``offers`` gets the accounts whose value just fell, and all accounts. It is asked until no value falls.
+    An account whose value just ``fell`` makes an ``offer`` along each of its links, computed from its value and the
+    link's columns; null offers nothing. This goes on until no value falls. Now and then ``shortcut`` may lower
+    values by other means.
     """
+    keeps = F.struct("acct", "value", F.lit(False).alias("fell"))
+    gives = F.struct(F.col("dst").alias("acct"), offer.alias("value"), F.lit(True).alias("fell"))
+    # On equal values false sorts first, so an offer wins only if it is strictly better.
+    best = F.min(F.struct("value", "fell")).alias("best")
+
     state = materialize(start.withColumn("fell", F.lit(True)))
-    while not (frontier := state.where("fell").drop("fell")).isEmpty():
-        offered = offers(frontier, state.drop("fell")).withColumn("fell", F.lit(True))
-        # On equal values false sorts first, so an offer wins only if it is strictly better.
-        best = F.min(F.struct("value", "fell")).alias("best")
-        merged = state.withColumn("fell", F.lit(False)).unionByName(offered).groupBy("acct").agg(best)
-        state = materialize(merged.select("acct", "best.*"))
+    with Links(links) as graph:
+        while not state.where("fell").isEmpty():
+            state = shortcut(state) if shortcut else state
+            for _ in range(HOPS_PER_WRITE):
+                bids = graph.out_of(state, only_if=F.col("fell")).select(F.inline(F.array(keeps, gives))).dropna()
+                state = bids.groupBy("acct").agg(best).select("acct", "best.*")
+            state = materialize(state)
     return state.drop("fell")

@@ -3,13 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from acctrisk.functions.columns import or_zero
-from acctrisk.graph.links import Links
+from acctrisk.graph.links import HOPS_PER_WRITE, Links
 from acctrisk.operators.joins import lookup
 from acctrisk.operators.lists import distinct_accounts
 from acctrisk.operators.transfers import by_party, distinct_transfers, payment_links
+from acctrisk.session import record_table
 from acctrisk.workspace import materialize
 
+# An account's node is its name behind a one-letter mark, so no account can be taken for the pool.
+_MARK, _POOL = "a", "pool"
+
 
 def propagate_risk(transfers: DataFrame, alerts: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """The ``risk`` of every account in the transfers or on the alert list. Risks sum to 1 if anyone is alerted.
@@ -19,21 +22,34 @@ def propagate_risk(transfers: DataFrame, alerts: DataFrame, iterations: int = 20
     """
     alerted = materialize(distinct_accounts(alerts))
     n_alerted = alerted.count()
+    parts = by_party(transfers).select(F.col("party").alias("acct"), F.lit(0.0).alias("risk"))
+    if n_alerted:
+        state = record_table(transfers.sparkSession, [{"acct": _POOL, "risk": 1.0}], "acct string, risk double")
+        received = F.sum(F.col("risk") * F.col("share")).alias("risk")
+        with Links(_moves(transfers, alerted, n_alerted, damping)) as graph:
+            for hop in range(1, iterations + 1):
+                state = graph.out_of(state).groupBy(F.col("dst").alias("acct")).agg(received)
+                if hop % HOPS_PER_WRITE == 0 or hop == iterations:
+                    state = materialize(state)
+        pooled = state.where(F.col("acct") == _POOL).first().risk
+        handed = state.where(F.col("acct") != _POOL).select(F.substr("acct", F.lit(2)), "risk")
+        parts = parts.union(handed).union(alerted.withColumn("risk", F.lit(pooled / n_alerted)))
+    return parts.groupBy("acct").agg(F.sum("risk").alias("risk"))
+
+
+def _moves(transfers: DataFrame, alerted: DataFrame, n_alerted: int, damping: float) -> DataFrame:
+    """The ``share`` of each node's risk that goes to each other node in one iteration.
+
+    Returned risk rests in one extra node, the pool, which hands it on just as the alerted accounts would together.
+    So an iteration needs no total from the one before, and several can run in one job.
+    """
     weights = materialize(distinct_transfers(payment_links(transfers)).groupBy("src", "dst").count())
-    totals = weights.groupBy("src").agg(F.sum("count").alias("total"))
-    share = damping * F.col("count") / F.col("total")
-    shares = lookup(weights, totals, "src").select("src", "dst", share.alias("share"))
-    received = F.sum(F.col("risk") * F.col("share")).alias("risk")
-
-    def returned(risk: float) -> DataFrame:
-        return alerted.withColumn("risk", F.lit(risk / max(n_alerted, 1)))
-
-    # An account may have two rows here, one for what it was handed and one for what returned to it.
-    parts = returned(1.0)
-    with Links(shares) as graph:
-        for _ in range(iterations if n_alerted else 0):
-            handed = materialize(graph.follow(parts).groupBy("acct").agg(received))
-            parts = handed.union(returned(1 - handed.agg(or_zero(F.sum("risk"))).first()[0]))
-
-    everyone = by_party(transfers).select("party", F.lit(0.0))
-    return parts.union(everyone).groupBy("acct").agg(F.sum("risk").alias("risk"))
+    totals = materialize(weights.groupBy("src").agg(F.sum("count").alias("total")))
+    paid = lookup(weights, totals, "src").withColumn("share", damping * F.col("count") / F.col("total"))
+    pooled = lookup(paid, alerted.toDF("src"), "src").groupBy("dst").agg((F.sum("share") / n_alerted).alias("share"))
+
+    src, dst = (F.concat(F.lit(_MARK), end).alias(end) for end in ("src", "dst"))
+    handed = materialize(paid.select(src, dst, "share").union(pooled.select(F.lit(_POOL), dst, "share")))
+    nodes = handed.select("dst").union(record_table(transfers.sparkSession, [{"dst": _POOL}], "dst string"))
+    outflows = handed.select("src", "share").union(nodes.withColumn("share", F.lit(0.0)))
+    return handed.union(outflows.groupBy("src").agg(F.lit(_POOL), 1 - F.sum("share")))

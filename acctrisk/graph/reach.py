@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from acctrisk.functions.parsing import to_moment
-from acctrisk.graph.links import Links, least_values
+from acctrisk.graph.links import least_values
 from acctrisk.operators.lists import distinct_accounts
 from acctrisk.operators.transfers import payment_links
 
@@ -13,11 +13,8 @@ def hop_distances(transfers: DataFrame, alerts: DataFrame) -> DataFrame:
     """Per reachable account: the fewest ``hops`` from an alerted account, and the smallest such ``nearest_alert``."""
     at_home = F.struct(F.lit(0).alias("hops"), F.col("acct").alias("nearest_alert"))
     one_hop_further = F.col("value").withField("hops", F.col("value.hops") + 1)
-    with Links(payment_links(transfers).select("src", "dst").distinct()) as graph:
-        distances = least_values(
-            distinct_accounts(alerts).withColumn("value", at_home),
-            lambda frontier, _: graph.follow(frontier).withColumn("value", one_hop_further),
-        )
+    pairs = payment_links(transfers).select("src", "dst").distinct()
+    distances = least_values(pairs, distinct_accounts(alerts).withColumn("value", at_home), one_hop_further)
     return distances.select("acct", "value.*")
 
 
@@ -25,9 +22,6 @@ def earliest_arrivals(transfers: DataFrame, alerts: DataFrame) -> DataFrame:
     """When a chain of ever later transfers from an alerted account first gets to each other one, as ``reached_at``."""
     timed = payment_links(transfers).select("src", "dst", to_moment().alias("moment")).dropna().distinct()
     always = float("-inf")
-    with Links(timed) as graph:
-        arrivals = least_values(
-            distinct_accounts(alerts).withColumn("value", F.lit(always)),
-            lambda frontier, _: graph.follow(frontier).where("moment > value").selectExpr("acct", "moment AS value"),
-        )
+    if_later = F.when(F.col("moment") > F.col("value"), F.col("moment"))
+    arrivals = least_values(timed, distinct_accounts(alerts).withColumn("value", F.lit(always)), if_later)
     return arrivals.where(F.col("value") > always).withColumnRenamed("value", "reached_at")

@@ -1,6 +1,7 @@
 """Working tables in the folder that all executors share."""
 
 import atexit
+import re
 import shutil
 import tempfile
 import uuid
@@ -54,7 +55,7 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
 def rereadable(rows: DataFrame) -> DataFrame:
     """``rows`` in a form that is cheap to read several times: a working table if computing them takes a shuffle."""
     plan = rows._jdf.queryExecution().executedPlan().toString()
-    return materialize(rows) if " Exchange " in plan else rows
+    return materialize(rows) if re.search(r"\bExchange\b", plan) else rows
 
 
 @contextmanager

@@ -71,6 +71,15 @@ def test_rings(spark, tangle):
     assert_rows(components.rings(payments(spark, *tangle, *tangle), accounts(spark, *alerted, None)), expected)
 
 
+def test_hop_distances_have_no_limit_and_name_the_smallest_nearest_alert(spark):
+    chain = [f"link{hops}" for hops in range(1, 24)]
+    links = [("b", chain[0]), ("a", chain[0]), ("0", "b"), *pairwise(chain), ("unreached", "a")]
+    expected = [(acct, 0, acct) for acct in ("0", "a", "b", "idle")] + [
+        (acct, n, "a") for n, acct in enumerate(chain, 1)
+    ]
+    assert_rows(reach.hop_distances(payments(spark, *links), accounts(spark, "0", "a", "b", "idle")), expected)
+
+
 def test_a_transfer_at_the_same_moment_does_not_carry_money_on(spark):
     rows = [
         ("A", "B", "1", "5"),
