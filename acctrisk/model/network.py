@@ -1,7 +1,7 @@
 """Arithmetic of the classifier for one mini-batch, as it runs inside a Spark task.
 
 The network is two bidirectional LSTM layers and a two-layer head that gives one logit. Arrays are laid
-out as (slot, feature, account), which makes every gate a contiguous block and every slot one matrix product.
+out as (slot, feature, account), which makes every gate a contiguous block and one small matrix product.
 """
 
 import numpy as np
@@ -42,7 +42,7 @@ class _Sweep:
         units = self.units = w_hh.shape[1]
         self.matrix = np.column_stack([w_hh, w_ih, b_ih + b_hh])
         # sigmoid(z) = tanh(z / 2) / 2 + 1 / 2, so one tanh serves all four gates and never overflows.
-        halved = self.matrix * np.repeat(np.array([0.5, 0.5, 1, 0.5], x.dtype), units)[:, None]
+        halved = self.matrix.reshape(4, units, -1) * np.array([0.5, 0.5, 1, 0.5], x.dtype)[:, None, None]
 
         self.inputs = np.empty((slots + 1, self.matrix.shape[1], batch), x.dtype)
         self.inputs[0, :units], self.inputs[:-1, units:-1], self.inputs[:, -1] = 0, x, 1
@@ -52,7 +52,7 @@ class _Sweep:
         c = self.c[0]
         for slot in range(slots):
             gates = self.gates[slot % kept]
-            np.matmul(halved, self.inputs[slot], out=gates.reshape(4 * units, batch))
+            np.matmul(halved, self.inputs[slot], out=gates)
             i, f, g, o = np.tanh(gates, out=gates)
             for sigmoid in (gates[:2], o):
                 sigmoid *= 0.5

@@ -1,47 +1,52 @@
-"""Decoding and splitting CSV files that arrive as bytes. Runs inside Spark tasks and judges nothing."""
+"""Cutting CSV files that arrive as bytes into blocks of text. Runs inside Spark tasks.
+
+This is the only work that takes a whole file in one task, so it does no more than decode and find record ends.
+"""
 
 import codecs
-import csv
-import io
+import re
 from collections.abc import Iterator
-from itertools import chain, islice
 
 import pyarrow as pa
 from pyspark.sql.pandas.types import from_arrow_schema
 
 RECORDS_PER_BLOCK = 2000
 
+# The grammar, in the syntax that Python and Spark share. Only a field that starts with a quote is quoted.
+QUOTED = r'"((?:[^"]++|"")*+)"'
+FIELD = rf'(?:{QUOTED}|(?!"))[^,\n]*+'
+RECORD = rf'(?:\r?\n)*+([^"\n]++|{FIELD}(?:,{FIELD})*+)\n'
+
+# No character of UTF-8 or Big5 contains the byte of a quote, comma or line break, so bytes can be cut undecoded.
+_HEADER = re.compile(RECORD.encode())
+_RECORDS = re.compile(f"(?:{RECORD}){{1,{RECORDS_PER_BLOCK}}}+".encode())
+_CHUNK_BYTES = 1 << 20
+
 _BLOCK = pa.schema(
     {
         "file_id": pa.int64(),
         "file_kind": pa.string(),
         "arrived": pa.bool_(),
         "encoding": pa.string(),
-        "header": pa.list_(pa.string()),
+        "header": pa.string(),
         "records_before": pa.int64(),
-        "records": pa.list_(pa.list_(pa.string())),
+        "records": pa.string(),
         "unclosed": pa.bool_(),
     }
 )
 BLOCK_SCHEMA = from_arrow_schema(_BLOCK)
 
-# A record put after the last one. No decoded text holds a lone surrogate, and only an open quote swallows it.
-_END = "\ud800"
-_LAST_RECORD = ["", _END]
-_CHUNK_BYTES = 1 << 20
-
 
-def split_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn each file into one or more blocks of records."""
-    csv.field_size_limit(2**31 - 1)
+def cut_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn each file into one or more blocks of whole records, each with the file's header."""
     pending, size = [], 0
     for batch in batches:
         for file in batch.to_pylist():
             content = file.pop("file_bytes")
             for block in _blocks(content):
                 pending.append(file | block | {"arrived": content is not None})
-                size += 1 + len(block["records"])
-                if size >= RECORDS_PER_BLOCK:
+                size += len(block["records"])
+                if size >= _CHUNK_BYTES:
                     yield pa.RecordBatch.from_pylist(pending, _BLOCK)
                     pending, size = [], 0
     yield pa.RecordBatch.from_pylist(pending, _BLOCK)
@@ -58,17 +63,16 @@ def _decodes_as(content: bytes, encoding: str) -> bool:
 def _blocks(content: bytes | None) -> Iterator[dict]:
     encoding = next((name for name in ("utf-8", "big5") if content is not None and _decodes_as(content, name)), None)
     if encoding is None:
-        yield {"records": []}
-        return
-    body = content.removeprefix(codecs.BOM_UTF8) if encoding == "utf-8" else content
-    lines = io.TextIOWrapper(io.BytesIO(body), encoding, newline="")
-    records = filter(None, csv.reader(chain(lines, [",".join(_LAST_RECORD)])))
-    header = next(records)
-    if header[-1].endswith(_END):
-        yield {"encoding": encoding, "records": [], "unclosed": header != _LAST_RECORD}
+        yield {"records": ""}
         return
-    before = 0
-    while block := list(islice(records, RECORDS_PER_BLOCK)):
-        unclosed = block[-1][-1].endswith(_END) and block.pop() != _LAST_RECORD
-        yield {"encoding": encoding, "header": header, "records_before": before, "records": block, "unclosed": unclosed}
-        before += len(block)
+    body = (content.removeprefix(codecs.BOM_UTF8) if encoding == "utf-8" else content) + b"\n"
+    header = _HEADER.match(body)
+    file = {"encoding": encoding, "header": header and header[1].decode(encoding)}
+    place, before = header.end() if header else 0, 0
+    while block := _RECORDS.match(body, place):
+        yield file | {"records_before": before, "records": block[0].decode(encoding)}
+        place, before = block.end(), before + RECORDS_PER_BLOCK
+    # Only an open quote keeps the rest of a file from being records.
+    unclosed = bool(body[place:].strip())
+    if unclosed or not before:
+        yield file | {"records": "", "unclosed": unclosed}

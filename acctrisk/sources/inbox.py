@@ -25,13 +25,16 @@ OK = "ok"
 
 
 def file_blocks(files: DataFrame) -> DataFrame:
-    """Decode and split every file, into a working table of blocks."""
+    """Decode and split every file, into a working table of blocks with the fields of ``header`` and ``records``."""
     tasks = task_count(files.sparkSession)
     files = files.select("file_id", "file_kind", "file_bytes")
     if files.rdd.getNumPartitions() < tasks:
         files = files.repartition(tasks, "file_id")
-    blocks = files.mapInArrow(csv_bytes.split_files, csv_bytes.BLOCK_SCHEMA)
-    return materialize(blocks.repartition(tasks, "file_id", "records_before"))
+    texts = files.mapInArrow(csv_bytes.cut_files, csv_bytes.BLOCK_SCHEMA).repartition(
+        tasks, "file_id", "records_before"
+    )
+    lines = F.regexp_extract_all("records", F.lit(csv_bytes.RECORD), 1)
+    return materialize(texts.withColumns({"header": _split(F.col("header")), "records": F.transform(lines, _split)}))
 
 
 def audit(blocks: DataFrame) -> DataFrame:
@@ -110,6 +113,18 @@ def in_arrival_order(rows: DataFrame, audited: DataFrame) -> DataFrame:
     return lookup(rows, starts, "file_id").select((F.col("start") + F.col("record_no")).alias("ord"), *rows.columns)
 
 
+def _split(record: Column) -> Column:
+    """The fields of one record, without their quotes."""
+
+    def unquoted(field: Column) -> Column:
+        inside = F.regexp_replace(field, rf"\A{csv_bytes.QUOTED}", "$1")
+        return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
+
+    record = F.rtrim(record, F.lit("\r"))
+    fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({csv_bytes.FIELD}),"), 1)
+    return F.when(record.contains('"'), F.transform(fields, unquoted)).otherwise(F.split(record, ","))
+
+
 def _position(layout: Layout, column: str) -> Column:
     """``Layout.position`` for the ``header`` column."""
     found = [F.nullif(F.array_position("header", name), F.lit(0)) - 1 for name in layout.spellings[column]]

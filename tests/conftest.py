@@ -1,3 +1,6 @@
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
@@ -48,3 +51,13 @@ def awkward_dir(tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("awkward")
     awkward.write_tables(folder)
     return str(folder)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(awkward_dir, tmp_path_factory) -> str:
+    """A saved model beside tables without rows."""
+    folder = tmp_path_factory.mktemp("empty")
+    for path in Path(awkward_dir).iterdir():
+        rows = pq.read_table(path)
+        pq.write_table(rows if path.name.startswith("saved_") else rows[:0], folder / path.name)
+    return str(folder)

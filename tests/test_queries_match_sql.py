@@ -1,6 +1,6 @@
 """Every query that has a SQL statement gives exactly that statement's result.
 
-The sample tables run in a plain session. The awkward ones run through the code paths for huge tables.
+The sample tables and the empty ones run in a plain session. The awkward ones take the paths for huge tables.
 """
 
 from concurrent.futures import ThreadPoolExecutor
@@ -21,9 +21,9 @@ STATEMENTS = {
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, at_scale, sample_dir, awkward_dir):
+def comparisons(request, spark, at_scale, sample_dir, awkward_dir, empty_dir):
     """The selected comparisons, started ahead and side by side, as small jobs mostly wait for the scheduler."""
-    places = {"sample": (spark, sample_dir), "awkward": (at_scale, awkward_dir)}
+    places = {"sample": (spark, sample_dir), "awkward": (at_scale, awkward_dir), "empty": (spark, empty_dir)}
 
     def compare(name: str, data: str) -> None:
         session, folder = places[data]
@@ -36,6 +36,6 @@ def comparisons(request, spark, at_scale, sample_dir, awkward_dir):
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-@pytest.mark.parametrize("data", ["sample", "awkward"])
+@pytest.mark.parametrize("data", ["sample", "awkward", "empty"])
 def test_query_matches_sql(comparisons, name, data):
     comparisons[name, data].result()
