@@ -8,6 +8,7 @@ from acctrisk.graph.links import both_directions
 from acctrisk.operators.joins import fan_out, lookup
 from acctrisk.operators.lists import distinct_accounts
 from acctrisk.operators.transfers import payment_links
+from acctrisk.session import task_count
 from acctrisk.workspace import materialize
 
 # The intermediaries that join the most pairs are hubs: at most this many, each with more than HUB_PAIRS pairs.
@@ -68,6 +69,7 @@ def _two_hop_counts(first_legs: DataFrame, last_legs: DataFrame, hub_pairs: int)
     share_a_hub = F.coalesce(F.arrays_overlap("near", "far"), F.lit(False))
 
     near_sets = near.select("near").distinct().withColumn("hub", F.explode("near"))
+    near_sets = near_sets.repartition(task_count(near.sparkSession), "near", "hub")
     far_sets = far.groupBy("far").count().withColumn("hub", F.explode("far"))
     per_set = (
         fan_out(near_sets, far_sets, ["hub"])

@@ -15,6 +15,7 @@ from acctrisk.operators.sequences import gather, truncate
 from acctrisk.operators.splits import stratified_split
 from acctrisk.operators.transfers import PARTY_KEY, distinct_by_party
 from acctrisk.schema import ALERT, CATEGORY_COLUMNS, FLAGS
+from acctrisk.session import task_count
 from acctrisk.settings import DEFAULTS, Settings
 from acctrisk.workspace import materialize
 
@@ -61,10 +62,11 @@ class Dataset:
         labels = event_ops.account_labels(lookup(watches, openings, PARTY_KEY))
 
         recent = first_rows(activity, PARTY_KEY, instant + values, length, "recency", descending=True)
+        recent = materialize(recent.repartition(task_count(transfers.sparkSession), "party", "recency"))
         # An account listed k times sees each event k times, as far as the party's later events leave room.
         room = F.greatest(length - (F.col("recency") - 1) * F.col("times_listed"), F.lit(0))
         copies = F.array_repeat(F.lit(0), F.least(room, F.col("times_listed")).cast("int"))
-        offered = fan_out(materialize(recent), watches, PARTY_KEY).withColumn("copy", F.explode(copies))
+        offered = fan_out(recent, watches, PARTY_KEY).withColumn("copy", F.explode(copies))
         order = [*event_ops.time_order(), F.array_position(F.lit(list(FLAGS)), F.col("flag")), *values]
         windows = truncate(offered.select("acct", "label", "flag", *instant, *values), length, order=order)
         return cls(labels, windows, features)

@@ -67,6 +67,7 @@ def fan_out(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
 
     Adaptive execution sees only the size of a join's input, and a hub with modest input can still cause most
     of the output. So each key whose *output* exceeds one share is cut into a grid of cells that join apart.
+    If ``right`` is broadcast instead, the work follows the partitions of ``left``, so do not cluster that by key.
     """
     on = list(on)
     right = measured(right)
