@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from acctrisk.sources import inbox
+from acctrisk.sources.layouts import BY_FILE_KIND
 from acctrisk.workspace import materialize, write_table
 
 
@@ -10,6 +11,7 @@ def ingest_files(files: DataFrame, file_kind: str, output: str) -> DataFrame:
     """Write the accepted files' records to ``<file_kind>`` inside ``output``, and give that table.
 
     A file is accepted or rejected as a whole. The rejected ones go, with their status, to ``rejected_<file_kind>``.
+    The table can be given to the other jobs as an input.
     """
     files = files.where(files.file_kind == file_kind)
     blocks = inbox.file_blocks(files)
@@ -18,6 +20,6 @@ def ingest_files(files: DataFrame, file_kind: str, output: str) -> DataFrame:
     write_table(rejected, f"{output}/rejected_{file_kind}", replace=True)
 
     records = inbox.records(blocks, audited, file_kind)
-    if file_kind == "roster":
-        records = inbox.in_arrival_order(records, audited)
+    if order_column := BY_FILE_KIND[file_kind].order_column:
+        records = inbox.in_arrival_order(records, audited, order_column)
     return write_table(records, f"{output}/{file_kind}", replace=True)

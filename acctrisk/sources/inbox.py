@@ -23,6 +23,9 @@ cloudpickle.register_pickle_by_value(csv_bytes)
 INBOX_COLUMNS = ("file_id", "file_name", "file_kind", "file_bytes")
 OK = "ok"
 
+# What a loaded record says about its origin. It is no part of the record's content.
+ORIGIN_COLUMNS = ("file_id", "record_no", "encoding")
+
 
 def file_blocks(files: DataFrame) -> DataFrame:
     """Decode and split every file, into a working table of blocks with the fields of ``header`` and ``records``."""
@@ -105,12 +108,12 @@ def records(blocks: DataFrame, audited: DataFrame, file_kind: str) -> DataFrame:
     return rows.withColumn("txn_amt", to_number("txn_amt")) if file_kind == "transfers" else rows
 
 
-def in_arrival_order(rows: DataFrame, audited: DataFrame) -> DataFrame:
-    """Add ``ord``, which numbers the records of the accepted files from 1, by file and then by record."""
+def in_arrival_order(rows: DataFrame, audited: DataFrame, name: str) -> DataFrame:
+    """Number the records of the accepted files from 1, by file and then by record."""
     accepted = audited.where(F.col("status") == OK).select("file_id", "n_records")
     ends = running_totals(accepted, [], ["file_id"], sums={"end": "n_records"})
     starts = ends.select("file_id", (F.col("end") - F.col("n_records")).alias("start"))
-    return lookup(rows, starts, "file_id").select((F.col("start") + F.col("record_no")).alias("ord"), *rows.columns)
+    return lookup(rows, starts, "file_id").select((F.col("start") + F.col("record_no")).alias(name), *rows.columns)
 
 
 def _split(record: Column) -> Column:

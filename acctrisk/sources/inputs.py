@@ -11,7 +11,7 @@ from acctrisk.errors import InputError
 from acctrisk.schema import EVENT_COLUMNS
 from acctrisk.sources import filesystem, layouts
 from acctrisk.sources.csv_files import every_column, read_csv
-from acctrisk.sources.inbox import INBOX_COLUMNS
+from acctrisk.sources.inbox import INBOX_COLUMNS, ORIGIN_COLUMNS
 from acctrisk.sources.layouts import Layout
 
 _EVENTS_IN_EITHER_CASE = replace(layouts.EVENTS, spellings={name: (name.upper(), name) for name in EVENT_COLUMNS})
@@ -70,7 +70,7 @@ def _read(spark: SparkSession, path: str, layout: Layout, keep_extras: bool = Fa
         for name, position in every_column(header, source).items():
             if name == layout.order_column or (keep_extras and name == "load_day"):
                 positions[name] = position
-            elif keep_extras and name not in layout.spellings:
+            elif keep_extras and name not in (*layout.spellings, *ORIGIN_COLUMNS):
                 positions["extra_" + re.sub(r"\W", "_", name)] = position
         return positions
 
