@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from acctrisk.errors import InputError
 from acctrisk.session import defaults_applied
 from acctrisk.sources import filesystem
 from acctrisk.sources.inputs import read_parquet
@@ -43,7 +44,10 @@ class StreamJob:
 
     def start(self, folder: str, every_seconds: float | None = None) -> StreamingQuery:
         """Start or resume the job in ``folder``. Without an interval, it ends once it has caught up."""
-        spark = self.stream.sparkSession
+        spark, checkpoint = self.stream.sparkSession, f"{folder}/_checkpoint"
+        # Without its checkpoint, Spark would number batches from 0 again, and they would pass for replays.
+        if Store(spark, folder).progress and not filesystem.exists(spark, checkpoint):
+            raise InputError(f"{folder} holds tables but no stream checkpoint; use a new folder")
 
         def on_batch(rows: DataFrame, batch_id: int) -> None:
             with scratch_scope(spark):
@@ -58,7 +62,7 @@ class StreamJob:
         trigger = {"availableNow": True} if every_seconds is None else {"processingTime": f"{every_seconds} seconds"}
         writer = self.stream.writeStream.outputMode(self.output_mode).foreachBatch(on_batch).trigger(**trigger)
         with defaults_applied(spark, _STATE_ON_DISK):
-            return writer.start(checkpointLocation=f"{folder}/_checkpoint")
+            return writer.start(checkpointLocation=checkpoint)
 
     def catch_up(self, folder: str) -> DataFrame:
         """Process all input that the job in ``folder`` has not seen, and give its result."""

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from acctrisk.errors import InputError
 from acctrisk.model.classifier import RiskModel
 from acctrisk.operators.events import union_labelled
 from acctrisk.operators.lists import entries_of
@@ -66,6 +67,30 @@ def test_a_batch_that_is_replayed_after_its_commit_adds_nothing(tables, tmp_path
     assert_matches_sql(job.catch_up(str(tmp_path)), streams_sql.STREAM_DIRECT_TRANSFERS, tables.folder)
 
 
+def test_tables_without_their_checkpoint_are_not_resumed(spark, tables, tmp_path):
+    Store(spark, str(tmp_path)).commit(batch_id=3)
+    with pytest.raises(InputError, match="no stream checkpoint"):
+        transfers.direct_transfers(tables.stream("transfers"), tables.entries).start(str(tmp_path))
+
+
+def test_a_running_job_picks_up_new_files(spark, tables, tmp_path):
+    rows, arrivals = source(tables, "transfers"), tmp_path / "arrivals"
+    arrivals.mkdir()
+    pq.write_table(rows[:100], arrivals / "first.parquet")
+    job = transfers.direct_transfers(read_stream(spark, str(arrivals)), tables.entries)
+    running = job.start(str(tmp_path / "job"), every_seconds=0.5)
+    try:
+        running.processAllAvailable()
+        spark.createDataFrame(rows).write.parquet(str(arrivals), mode="append")
+        # The first wait can end on a listing that began before the write.
+        running.processAllAvailable()
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    stored = Store(spark, str(tmp_path / "job")).read(job.table)
+    assert_matches_sql(stored, streams_sql.STREAM_DIRECT_TRANSFERS, tables.folder)
+
+
 def test_daily_activity(feed, tables):
     result = feed(lambda stream: transfers.daily_activity(stream, tables.entries), source(tables, "transfers"))
     assert_matches_sql(result, streams_sql.STREAM_DAILY_ACTIVITY, tables.folder)
