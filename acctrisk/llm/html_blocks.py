@@ -82,7 +82,7 @@ class Page:
         self._end_block()
 
     def _begin(self, tag: str, attributes: str) -> None:
-        if tag in _BLOCKS:
+        if tag in _BLOCKS and not self._in_hidden_inline():
             self._end_block()
             while (unclosed := self._current.block().tag) == "p" or unclosed in _CLOSES.get(tag, ()):
                 self._close(unclosed)
@@ -102,8 +102,11 @@ class Page:
         self.elements.append(self._current)
         self._open[tag] += 1
 
+    def _in_hidden_inline(self) -> bool:
+        return self._current.hidden and not self._current.block().hidden
+
     def _close(self, tag: str) -> None:
-        if tag in _BLOCKS:
+        if tag in _BLOCKS and not self._current.block().hidden:
             self._end_block()
         # The end of an inline element closes no block element.
         while self._open[tag] and (tag in _BLOCKS or self._current.hidden or self._current.tag not in _BLOCKS):
@@ -125,7 +128,7 @@ class Page:
         if self._current.hidden:
             return
         if "&" in text:
-            text = unescape(_ENDLESS_REFERENCE.sub("�", text))
+            text = unescape(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", text))
         if text.strip():
             self._holder = self._holder or self._current
             while not self._holder.is_open:
