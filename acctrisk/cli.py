@@ -172,9 +172,10 @@ def watch_scores(spark, model, candidate_events_path, output, every):
     event_streams.risk_scores(events, model).start(output, every).awaitTermination()
 
 
-def query(spark, name, data, save_to):
-    """Run a ready-made query on a folder of tables."""
-    result = QUERIES[name](spark, data)
+def query(spark, name, data, save_to, settings):
+    """Run a ready-made query on a folder of tables. The settings apply to the queries that train a network."""
+    chosen = QUERIES[name]
+    result = chosen(spark, data, settings) if "settings" in _parameters(chosen) else chosen(spark, data)
     if save_to:
         result.write.parquet(save_to)
     else:
@@ -208,7 +209,6 @@ _SETTINGS = {
     }
     for field in dataclasses.fields(Settings)
 }
-_SETTINGS["replicas"]["help"] = "default: one per core"
 _SETTINGS["feature_groups"].update(type=str, nargs="+", choices=FEATURE_GROUPS, metavar="GROUP")
 _OPTIONS = {
     **{name: {"required": True, "metavar": "PATH", "help": text} for name, (_, text) in _INPUTS.items()},
@@ -218,7 +218,7 @@ _OPTIONS = {
     "stamp": {"help": "names the run's files (default: the current time); give a stopped run's stamp to resume it"},
     "kind": {"required": True, "choices": list(BY_FILE_KIND)},
     "runs": {"type": int, "default": 1, "help": "commit a backlog of deliveries in this many parts"},
-    "trials": {"type": int, "default": 12, "help": "default: %(default)s"},
+    "trials": {"type": int, "default": experiments.SEARCH_TRIALS, "help": "default: %(default)s"},
     "every": {"type": float, "metavar": "SECONDS", "help": "keep running (default: stop when caught up)"},
     "name": {"required": True, "choices": list(QUERIES), "metavar": "NAME", "help": "one of: %(choices)s"},
     "save_to": {"metavar": "PATH", "help": "write the result as Parquet instead of showing its first rows"},

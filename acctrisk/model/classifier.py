@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from acctrisk.errors import InputError
@@ -24,8 +25,9 @@ from acctrisk.workspace import write_table
 cloudpickle.register_pickle_by_value(network)
 cloudpickle.register_pickle_by_value(tasks)
 
-# The largest network that may be broadcast: 32 MB of weights, whatever the size of the data.
-MAX_PARAMETERS = 8_000_000
+# The largest network that may be collected and broadcast. By default that is 32 MB of weights.
+MAX_PARAMETERS_KEY = "spark.acctrisk.maxParameters"
+_MAX_PARAMETERS = 8_000_000
 
 TENSOR_COLUMNS = ("tensor_name", "dims", "weights")
 _WEIGHTS, _WINDOW = "saved_weights.parquet", "saved_window.parquet"
@@ -42,7 +44,7 @@ class RiskModel:
     def __post_init__(self):
         if "fc1.bias" not in self.weights:
             raise InputError("the model lacks tensor fc1.bias")
-        for name, shape in checked_shapes(self.features.width, self.units).items():
+        for name, shape in checked_shapes(self.features.table.sparkSession, self.features.width, self.units).items():
             if name not in self.weights:
                 raise InputError(f"the model lacks tensor {name}")
             if self.weights[name].shape != shape:
@@ -58,7 +60,9 @@ class RiskModel:
     def load(cls, spark: SparkSession, folder: str) -> "RiskModel":
         """Read a saved model, checking that every tensor is there and fits the feature state."""
         features = FeatureState.load(spark, folder)
-        weights = collect_tensors(read_parquet(spark, f"{folder}/{_WEIGHTS}", TENSOR_COLUMNS))
+        table = read_parquet(spark, f"{folder}/{_WEIGHTS}", TENSOR_COLUMNS)
+        _require_size(spark, table.agg(F.sum(F.size("weights"))).first()[0] or 0, f"the tensors in {folder}")
+        weights = collect_tensors(table)
         if filesystem.exists(spark, f"{folder}/{_WINDOW}"):
             return cls(features, weights, spark.read.parquet(f"{folder}/{_WINDOW}").first().length)
         return cls(features, weights)
@@ -72,34 +76,34 @@ class RiskModel:
 
     def score(self, sequences: DataFrame) -> DataFrame:
         """Replace each ``acct``'s ``steps`` by ``logit`` and ``probability``, without dropout. Other columns stay."""
-        spark, length = sequences.sparkSession, self.length
-        weights = spark.sparkContext.broadcast(self.weights)
+        spark, weights, length = sequences.sparkSession, self.weights, self.length
         schema = StructType([*sequences.drop("steps").schema, StructField("logit", DoubleType())])
         # A sequence is small but slow to score, so the tasks are counted out rather than sized by bytes.
         spread = sequences.repartition(task_count(spark), "acct")
-        scored = spread.mapInArrow(lambda batches: tasks.score_partition(batches, weights.value, length), schema)
+        scored = spread.mapInArrow(lambda batches: tasks.score_partition(batches, weights, length), schema)
         return scored.withColumn("probability", sigmoid("logit"))
 
 
-def checked_shapes(width: int, units: int) -> dict[str, tuple[int, ...]]:
+def checked_shapes(spark: SparkSession, width: int, units: int) -> dict[str, tuple[int, ...]]:
     """The tensor shapes of a network, after checking that it is small enough to broadcast."""
     shapes = network.tensor_shapes(width, units)
-    parameters = sum(map(math.prod, shapes.values()))
-    if parameters > MAX_PARAMETERS:
-        raise InputError(
-            f"{width} features and {units} units make {parameters} parameters, over the limit of {MAX_PARAMETERS}; "
-            "switch off the feature group with the most categories"
-        )
+    _require_size(spark, sum(map(math.prod, shapes.values())), f"{width} features and {units} units")
     return shapes
 
 
+def _require_size(spark: SparkSession, parameters: int, cause: str) -> None:
+    limit = int(spark.conf.get(MAX_PARAMETERS_KEY, str(_MAX_PARAMETERS)))
+    if parameters > limit:
+        raise InputError(f"{cause} make {parameters} parameters, over the limit of {limit}; raise {MAX_PARAMETERS_KEY}")
+
+
 def tensor_table(spark: SparkSession, tensors: Tensors) -> DataFrame:
     """Tensors as a table with one row each."""
     return spark.createDataFrame(pa.table(tasks.tensor_rows(tensors))).coalesce(1)
 
 
 def collect_tensors(table: DataFrame) -> Tensors:
-    """The tensors of such a table."""
+    """The tensors of such a table. Its size must be known to be bounded."""
     rows, tensors = table.select(*TENSOR_COLUMNS).toArrow(), {}
     for name, dims, values in zip(rows["tensor_name"].to_pylist(), rows["dims"].to_pylist(), rows["weights"]):
         values = values.values.to_numpy(zero_copy_only=False).astype(np.float32)

@@ -14,7 +14,12 @@ MEAN, SQUARE, STEP, LOSS = "adam.mean.", "adam.square.", "adam.step", "train_los
 
 # Scoring always fills a batch of this size, so a score depends on nothing but its own sequence.
 _SCORING_BATCH = 64
-_LARGEST_INPUT = 1e30
+
+# An amount beyond single precision counts as the largest that fits. As infinity it would make the gradients NaN.
+_LARGEST_INPUT = float(np.finfo(np.float32).max)
+
+_SMALLEST_CHUNK = 1024
+CHUNK_COLUMNS = "chunk long, replica long, accounts long, values array<float>"
 
 
 def tensor_rows(tensors: Tensors) -> pa.RecordBatch:
@@ -40,13 +45,15 @@ def train_partition(
 ) -> Iterator[pa.RecordBatch]:
     """Take one Adam step per mini-batch from the ``shared`` state; give the new state and the accounts seen.
 
-    ``sync`` numbers the averaging that follows. The mean loss is added to the state's, counting ``share``.
+    ``sync`` numbers the averaging that follows. The mean loss is added to the state's, counting ``share``. The more
+    replicas there are, the finer the state is cut into chunks, so that no averaging task gets much.
     """
     state = {name: tensor.copy() for name, tensor in shared.items()}
     names = [name for name in state if MEAN + name in state]
     weights, means, squares = ({name: state[prefix + name] for name in names} for prefix in ("", MEAN, SQUARE))
     # Seeded by position, so that a retried task repeats itself exactly.
-    random = np.random.default_rng([settings["seed"], sync, TaskContext.get().partitionId()])
+    replica = TaskContext.get().partitionId()
+    random = np.random.default_rng([settings["seed"], sync, replica])
     accounts, total_loss = 0, 0.0
     for rows in _rebatch(batches, settings["batch_size"]):
         x = _dense(rows["steps"], weights, settings["max_sequence_length"], len(rows))
@@ -58,7 +65,25 @@ def train_partition(
         accounts, total_loss = accounts + len(rows), total_loss + loss * len(rows)
     if accounts:
         state[LOSS] += share * total_loss / accounts
-        yield tensor_rows(state).append_column("accounts", pa.array([float(accounts)] * len(state)))
+        flat = np.concatenate([tensor.ravel() for tensor in state.values()])
+        chunks = np.array_split(flat, min(settings["replicas"], len(flat) // _SMALLEST_CHUNK + 1))
+        origin = {"replica": [replica] * len(chunks), "accounts": [accounts] * len(chunks)}
+        yield pa.record_batch({"chunk": np.arange(len(chunks)), **origin, "values": chunks})
+
+
+def average_chunk(copies: pa.Table) -> pa.Table:
+    """The replicas' mean of one chunk, weighted by the accounts they saw. Their order is fixed, and so is the rounding."""
+    copies = copies.sort_by("replica")
+    values = copies["values"].combine_chunks().flatten().to_numpy().reshape(len(copies), -1)
+    mean = np.average(values, axis=0, weights=copies["accounts"].to_numpy()).astype(np.float32)
+    return pa.table({"chunk": copies["chunk"][:1], "values": [mean]})
+
+
+def from_chunks(chunks: pa.Table, like: Tensors) -> Tensors:
+    """The averaged chunks as tensors with the names and shapes of ``like``."""
+    flat = chunks.sort_by("chunk")["values"].combine_chunks().flatten().to_numpy()
+    pieces = np.split(flat, np.cumsum([tensor.size for tensor in like.values()]))
+    return {name: piece.reshape(tensor.shape) for (name, tensor), piece in zip(like.items(), pieces)}
 
 
 def _rebatch(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:

@@ -36,16 +36,29 @@ def weighted_log_loss(scores: DataFrame, by: Sequence[str], pos_weight: Column |
     return scores.groupBy(*by).agg(F.count("*").alias("n_accounts"), loss.alias("loss"))
 
 
-def roc_auc(scores: DataFrame, by: Sequence[str] = (), score: str = "logit", at_most: int | None = None) -> DataFrame:
-    """The exact ``auc``: the share of (label 1, label 0) pairs in the right order, with ties counting half."""
+def roc_auc(
+    scores: DataFrame,
+    by: Sequence[str] = (),
+    score: str = "logit",
+    at_most: int | None = None,
+    pos_weight: float | None = None,
+) -> DataFrame:
+    """The exact ``auc``: the share of (label 1, label 0) pairs in the right order, with ties counting half.
+
+    Given a ``pos_weight``, the same pass also gives the ``loss`` of ``weighted_log_loss``.
+    """
     tally = scores.groupBy(*by, score).agg(*_label_counts())
     below = running_totals(tally, by, [score], sums={"at_or_below": "negatives"}, at_most=at_most)
-    doubled_wins = F.sum(_pairs(F.col("positives"), 2 * F.col("at_or_below") - F.col("negatives")))
-    return below.groupBy(*by).agg(
-        F.sum("positives").alias("n_positive"),
-        F.sum("negatives").alias("n_negative"),
-        _share_of_pairs(doubled_wins).alias("auc"),
-    )
+    positives, negatives = F.col("positives"), F.col("negatives")
+    figures = [
+        F.sum(positives).alias("n_positive"),
+        F.sum(negatives).alias("n_negative"),
+        _share_of_pairs(F.sum(_pairs(positives, 2 * F.col("at_or_below") - negatives))).alias("auc"),
+    ]
+    if pos_weight is not None:
+        losses = positives * log_loss(score, F.lit(1), pos_weight) + negatives * log_loss(score, F.lit(0), pos_weight)
+        figures.append(F.try_divide(F.sum(losses), F.sum(positives + negatives)).alias("loss"))
+    return below.groupBy(*by).agg(*figures)
 
 
 def roc_auc_bounds(scores: DataFrame, by: Sequence[str], cuts: int = 127) -> DataFrame:

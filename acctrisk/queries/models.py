@@ -1,11 +1,8 @@
 """Queries that apply the saved model, and queries that train new ones.
 
-The training queries are short runs: the full network on all the data, but with a low epoch limit. Pass other
-``settings``, or use the command line, for a full one.
+A training query runs until early stopping or the epoch limit ends it. Pass other ``settings`` for a quick trial.
 """
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 
 from acctrisk.model import baseline, experiments, scoring
@@ -16,9 +13,7 @@ from acctrisk.queries.tables import Tables
 from acctrisk.settings import DEFAULTS, Settings
 from acctrisk.workspace import new_folder
 
-SHORT_RUN = replace(DEFAULTS, epochs=3)
 PERIOD_ENDS = (30, 60, 90, 120)
-SEARCH_TRIALS = 6
 
 
 def score_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,29 +40,29 @@ def saved_model_submission(spark: SparkSession, data_dir: str) -> DataFrame:
     return submit_with_model(model, tables.events, tables.roster, DEFAULTS.n_to_predict_positive, output)
 
 
-def train_sequence_classifier(spark: SparkSession, data_dir: str, settings: Settings = SHORT_RUN) -> DataFrame:
+def train_sequence_classifier(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Train and save a classifier, and show its losses and validation AUC per epoch."""
     return ranking.train_classifier(Tables(spark, data_dir).events, new_folder(spark, "training"), settings).history()
 
 
-def risk_ranking(spark: SparkSession, data_dir: str, settings: Settings = SHORT_RUN) -> DataFrame:
+def risk_ranking(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Train on both exports, score the candidates, flag the riskiest and write the submission."""
     tables = Tables(spark, data_dir)
     return ranking.rank_candidates(tables.events, tables.roster, new_folder(spark, "ranking"), settings)
 
 
-def transfers_to_submission(spark: SparkSession, data_dir: str, settings: Settings = SHORT_RUN) -> DataFrame:
+def transfers_to_submission(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Go all the way from raw transfers and the lists to a model and the submission."""
     paths = map(Tables(spark, data_dir).path, ("transfers", "alert_accounts", "roster"))
     return ranking.transfers_to_submission(spark, *paths, new_folder(spark, "run"), settings)
 
 
-def out_of_fold_scores(spark: SparkSession, data_dir: str, settings: Settings = SHORT_RUN) -> DataFrame:
+def out_of_fold_scores(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Score every account with a model that never saw it."""
     return experiments.out_of_fold_scores(Tables(spark, data_dir).events, settings, new_folder(spark, "folds"))
 
 
-def fine_tune_saved_model(spark: SparkSession, data_dir: str, settings: Settings = SHORT_RUN) -> DataFrame:
+def fine_tune_saved_model(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Train the saved model further on current events, and compare its scores before and after."""
     model = RiskModel.load(spark, data_dir)
     return experiments.fine_tune(model, Tables(spark, data_dir).events, settings, new_folder(spark, "tuning"))
@@ -78,12 +73,12 @@ def order_free_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     return baseline.order_free_scores(Tables(spark, data_dir).events, DEFAULTS)
 
 
-def feature_group_ablation(spark: SparkSession, data_dir: str, settings: Settings = SHORT_RUN) -> DataFrame:
+def feature_group_ablation(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Retrain without each feature group, to see which ones the classifier needs."""
     return experiments.feature_group_ablation(Tables(spark, data_dir).events, settings, new_folder(spark, "ablation"))
 
 
-def hyperparameter_search(spark: SparkSession, data_dir: str, settings: Settings = SHORT_RUN) -> DataFrame:
+def hyperparameter_search(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Try other lengths, sizes, dropouts, batch sizes and learning rates side by side, keeping the best model."""
-    trials = experiments.random_trials(settings, SEARCH_TRIALS)
+    trials = experiments.random_trials(settings, experiments.SEARCH_TRIALS)
     return experiments.hyperparameter_search(Tables(spark, data_dir).events, trials, new_folder(spark, "search"))

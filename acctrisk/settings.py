@@ -5,7 +5,7 @@ from dataclasses import asdict, dataclass
 from acctrisk.errors import InputError
 from acctrisk.schema import FEATURE_GROUPS
 
-_COUNTS = ("max_sequence_length", "lstm_units", "epochs", "batch_size", "early_stopping_patience", "steps_per_sync")
+_COUNTS = ("max_sequence_length", "lstm_units", "batch_size", "early_stopping_patience", "replicas", "steps_per_sync")
 
 
 @dataclass(frozen=True)
@@ -13,9 +13,9 @@ class Settings:
     """Everything that shapes a run; vary it with ``dataclasses.replace``.
 
     ``n_to_predict_positive`` is the number of accounts to flag and ``epochs`` the most epochs to train.
-    ``replicas`` is the most copies of the network that train side by side (by default one per core), and
-    ``steps_per_sync`` the most Adam steps they take before they are averaged. Fix ``replicas`` to get the
-    same model on clusters of different size.
+    ``replicas`` is the number of copies of the network that train side by side, and ``steps_per_sync`` about how
+    many Adam steps they take at most before they are averaged. Neither follows the cluster or the data, so the same
+    settings give the same model anywhere. Raise ``replicas`` to put a large cluster to work.
     """
 
     n_to_predict_positive: int = 200
@@ -29,11 +29,12 @@ class Settings:
     early_stopping_patience: int = 30
     feature_groups: tuple[str, ...] = FEATURE_GROUPS
     seed: int = 42
-    replicas: int | None = None
+    replicas: int = 4
     steps_per_sync: int = 128
 
     def __post_init__(self):
         rules = {f"{name} must be at least 1": getattr(self, name) >= 1 for name in _COUNTS} | {
+            "epochs must be at least 3": self.epochs >= 3,
             "n_to_predict_positive must not be negative": self.n_to_predict_positive >= 0,
             "dropout_rate must be at least 0 and below 1": 0 <= self.dropout_rate < 1,
             "learning_rate must be positive": self.learning_rate > 0,
@@ -42,7 +43,6 @@ class Settings:
                 set() < set(self.feature_groups) <= set(FEATURE_GROUPS)
             ),
             "seed must not be negative": self.seed >= 0,
-            "replicas must be at least 1": self.replicas is None or self.replicas >= 1,
         }
         broken = [rule for rule, holds in rules.items() if not holds]
         if broken:

@@ -3,13 +3,17 @@
 Every write goes to a new folder. A commit is one small JSON file that lists each table's folders and says how
 far the job got. Readers see only the last commit, so an unfinished step leaves no trace in the tables, and
 nothing is ever overwritten or deleted. One job writes to a store at a time.
+
+A table may be partitioned by the hash of a column. Its files are then sorted by partition, and the commit says
+which partitions each folder holds, so reading a few partitions skips the other folders and row groups.
 """
 
 import copy
+import math
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,19 +21,26 @@ from acctrisk.errors import InputError
 from acctrisk.sources import filesystem
 from acctrisk.workspace import write_table
 
-# An upserted table is rewritten without its outdated rows after this many upserts.
+# This many folders of one generation are merged into one of the next. Older folders are left alone, so a row is
+# rewritten only a logarithmic number of times.
 COMPACT_AT = 16
 
+_PARTITIONS = 1024
+
 
 class Store:
-    """The tables under ``path``. Writes take effect at the next ``commit``."""
+    """The tables under ``path``. Writes take effect at the next ``commit``.
+
+    ``partitioned_by`` names the column by which each of some tables is partitioned when it is first written.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, partitioned_by: Mapping[str, str] | None = None):
         self.spark, self.path = spark, path.rstrip("/")
         last = filesystem.last_name(spark, f"{self.path}/_commits/*.json")
         empty = {"version": 0, "progress": {}, "tables": {}}
         self._committed = filesystem.read_json(spark, f"{self.path}/_commits/{last}") if last else empty
         self._tables = copy.deepcopy(self._committed["tables"])
+        self._by = dict(partitioned_by or {}) | {table: entry["by"] for table, entry in self._tables.items()}
 
     @property
     def progress(self) -> dict:
@@ -39,20 +50,28 @@ class Store:
     def __contains__(self, table: str) -> bool:
         return table in self._committed["tables"]
 
-    def read(self, table: str, like: DataFrame | None = None) -> DataFrame:
-        """A table as of the last commit. If there is none yet, an empty one with the columns of ``like``."""
-        if table in self:
-            return self._current_rows(self._committed["tables"][table])
-        if like is None:
-            raise InputError(f"{self.path} has no table {table!r}")
-        return like.limit(0)
+    def read(self, table: str, like: DataFrame | None = None, near: DataFrame | None = None) -> DataFrame:
+        """A table as of the last commit. If there is none yet, an empty one with the columns of ``like``.
+
+        Of a partitioned table, only the partitions into which the rows of ``near`` fall are read.
+        """
+        if table not in self:
+            if like is None:
+                raise InputError(f"{self.path} has no table {table!r}")
+            return like.limit(0)
+        entry = self._committed["tables"][table]
+        wanted = None if near is None or not entry["by"] else _partitions(near.select(_partition(entry["by"])))
+        base = self._scan(entry, entry["folders"], wanted).drop("_version")
+        if not entry["changes"]:
+            return base
+        changes = self._scan(entry, entry["changes"], wanted)
+        latest = _latest(changes, entry["key"]) if len(entry["changes"]) > 1 else changes
+        unchanged = base.join(changes, [base[name].eqNullSafe(changes[name]) for name in entry["key"]], "left_anti")
+        return unchanged.union(latest.select(base.columns))
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to a table, and give them back as written."""
-        folder, written = self._write(table, rows)
-        entry = self._tables.setdefault(table, {"schema": written.schema.jsonValue(), "folders": [], "changes": []})
-        entry["folders"].append(folder)
-        return written
+        return self._add(table, "folders", rows)
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and give them back as written."""
@@ -63,15 +82,12 @@ class Store:
         """Insert or update one row per ``key``, writing only those rows, and give them back as written.
 
         Such a row takes the place of all appended rows with its key, also of those appended in the same commit.
+        The key must include the column by which the table is partitioned.
         """
         if table not in self._tables:
             return self.append(table, rows)
-        folder, written = self._write(table, rows.withColumn("_version", F.lit(self._committed["version"] + 1)))
-        entry = self._tables[table]
-        entry.update(key=list(key), changes=[*entry["changes"], folder])
-        if len(entry["changes"]) >= COMPACT_AT:
-            self.replace(table, self._current_rows(entry))
-        return written.drop("_version")
+        self._tables[table]["key"] = list(key)
+        return self._add(table, "changes", rows.withColumn("_version", F.lit(self._committed["version"] + 1)))
 
     def keep(self, table: str, name: str) -> None:
         """Keep a table's present content under another ``name``, without copying it."""
@@ -85,27 +101,59 @@ class Store:
         self._committed = state
 
     def pin(self, **values) -> None:
-        """Record what a job was started with, or check that a resumed job has the same."""
+        """Record what a job was started with, or check that a resumed job has the same, up to rounding."""
         for name, value in values.items():
-            if self.progress.get(name, value) != value:
+            if not _same(self.progress.get(name, value), value):
                 raise InputError(f"{self.path} was started with other {name}: {self.progress[name]}; use a new folder")
         if not values.keys() <= self.progress.keys():
             self.commit(**values)
 
-    def _write(self, table: str, rows: DataFrame) -> tuple[str, DataFrame]:
-        folder = f"{table}/{self._committed['version'] + 1:010d}-{uuid.uuid4().hex[:12]}"
-        return folder, write_table(rows, f"{self.path}/{folder}")
+    def _add(self, table: str, kind: str, rows: DataFrame, generation: int = 0) -> DataFrame:
+        by, name = self._by.get(table), f"{table}/{self._committed['version'] + 1:010d}-{uuid.uuid4().hex[:12]}"
+        if by:
+            rows = rows.withColumn("_part", _partition(by)).hint("rebalance", "_part").sortWithinPartitions("_part")
+        written = write_table(rows, f"{self.path}/{name}")
+        held = sum(1 << part for part in _partitions(written.select("_part"))) if by else 0
+        written = written.drop("_part", "_version")
+
+        empty = {"schema": written.schema.jsonValue(), "by": by, "folders": [], "changes": []}
+        entry = self._tables.setdefault(table, empty)
+        entry[kind].append({"name": name, "generation": generation, "partitions": hex(held)})
+        peers = [folder for folder in entry[kind] if folder["generation"] == generation]
+        if len(peers) >= COMPACT_AT:
+            entry[kind] = [folder for folder in entry[kind] if folder not in peers]
+            merged = self._scan(entry, peers)
+            merged = _latest(merged, entry["key"]) if kind == "changes" else merged.drop("_version")
+            self._add(table, kind, merged, generation + 1)
+        return written
+
+    def _scan(self, entry: dict, folders: list[dict], wanted: list[int] | None = None) -> DataFrame:
+        if wanted is not None:
+            mask = sum(1 << part for part in wanted)
+            folders = [folder for folder in folders if int(folder["partitions"], 16) & mask]
+        schema = StructType.fromJson(entry["schema"]).add("_version", "integer").add("_part", "integer")
+        rows = self.spark.read.schema(schema).parquet(*(f"{self.path}/{folder['name']}" for folder in folders))
+        if wanted and len(wanted) < _PARTITIONS:
+            rows = rows.where(f"_part IN ({', '.join(map(str, wanted))})")
+        return rows.drop("_part")
 
-    def _current_rows(self, entry: dict) -> DataFrame:
-        def scan(folders: list[str], schema: StructType) -> DataFrame:
-            return self.spark.read.schema(schema).parquet(*(f"{self.path}/{folder}" for folder in folders))
 
-        base = scan(entry["folders"], StructType.fromJson(entry["schema"]))
-        if not entry["changes"]:
-            return base
-        changes = latest = scan(entry["changes"], StructType.fromJson(entry["schema"]).add("_version", "integer"))
-        if len(entry["changes"]) > 1:
-            age = F.row_number().over(Window.partitionBy(entry["key"]).orderBy(F.desc("_version")))
-            latest = changes.withColumn("_age", age).where(F.col("_age") == 1)
-        unchanged = base.join(changes, [base[name].eqNullSafe(changes[name]) for name in entry["key"]], "left_anti")
-        return unchanged.union(latest.select(base.columns))
+def _partition(column: str) -> Column:
+    return F.pmod(F.xxhash64(column), F.lit(_PARTITIONS)).cast("int")
+
+
+def _partitions(numbers: DataFrame) -> list[int]:
+    return [part for (part,) in numbers.distinct().collect()]
+
+
+def _latest(changes: DataFrame, key: list[str]) -> DataFrame:
+    age = F.row_number().over(Window.partitionBy(key).orderBy(F.desc("_version")))
+    return changes.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
+
+
+def _same(old, new) -> bool:
+    if isinstance(old, dict) and isinstance(new, dict):
+        return old.keys() == new.keys() and all(_same(old[name], new[name]) for name in old)
+    if isinstance(old, list) and isinstance(new, list):
+        return len(old) == len(new) and all(map(_same, old, new))
+    return math.isclose(old, new, abs_tol=1e-9) if isinstance(old, float) and isinstance(new, float) else old == new

@@ -15,7 +15,7 @@ from acctrisk.plans import ranking
 from acctrisk.sources.store import Store
 from tests.support import csv_parts, stop_at_commit
 
-QUICK = ["--epochs", "2", "--lstm-units", "4", "--max-sequence-length", "10", "--n-to-predict-positive", "5"]
+QUICK = ["--epochs", "3", "--lstm-units", "4", "--max-sequence-length", "10", "--n-to-predict-positive", "5"]
 
 
 @pytest.fixture(scope="module")
@@ -54,7 +54,7 @@ def test_export_then_rank_then_score_again(inputs, tmp_path, caplog):
     assert main(["rank", *events, "--output", f"{tmp_path}/ranked", "--stamp", "first", *QUICK]) == 0
 
     assert_submission(tmp_path / "ranked", inputs[-1])
-    assert [row["epoch"] for row in records(tmp_path / "ranked", "history_first.csv")] == ["1", "2"]
+    assert [row["epoch"] for row in records(tmp_path / "ranked", "history_first.csv")] == ["1", "2", "3"]
     assert records(tmp_path / "ranked", "parameters_first.csv")[0]["lstm_units"] == "4"
     assert all(report in caplog.text for report in ("validation AUC", "per label", "first rows", "riskiest rows"))
 

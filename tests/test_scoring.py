@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from acctrisk.errors import InputError
 from acctrisk.model import scoring
-from acctrisk.model.classifier import RiskModel, checked_shapes
+from acctrisk.model.classifier import MAX_PARAMETERS_KEY, RiskModel, checked_shapes
+from acctrisk.operators.events import clean
 from acctrisk.operators.sequences import sequences
 from acctrisk.queries import models
 from acctrisk.queries.tables import Tables
 from acctrisk.schema import FEATURE_GROUPS
 from tests.by_hand import SavedModel
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, data_dir, events_of, rows_of
 
 SINGLE_PRECISION = 1e-5
 
@@ -85,5 +86,28 @@ def test_a_model_that_does_not_fit_together_is_refused(spark, sample_dir):
         RiskModel(model.features, {name: tensor for name, tensor in model.weights.items() if name != "lstm.bias_hh_l1"})
     with pytest.raises(InputError, match="lstm.weight_ih_l0 has shape"):
         RiskModel(model.features.only(["flag"]), model.weights)
+
+
+def test_the_limit_on_a_networks_size_is_a_setting(spark, sample_dir):
+    session = spark.newSession()
     with pytest.raises(InputError, match="over the limit"):
-        checked_shapes(width=10**6, units=64)
+        checked_shapes(session, width=10**6, units=64)
+    session.conf.set(MAX_PARAMETERS_KEY, 10**9)
+    assert checked_shapes(session, width=10**6, units=64)
+    session.conf.set(MAX_PARAMETERS_KEY, 1000)
+    with pytest.raises(InputError, match="the tensors in .* over the limit"):
+        RiskModel.load(session, sample_dir)
+
+
+def test_amounts_beyond_single_precision_score_like_other_huge_ones(spark, sample_dir):
+    events = clean(events_of(spark, [{"acct": amount, "txn_amt": amount} for amount in ("1e30", "1e42", "1e300")]))
+    (probability,) = {row.probability for row in scoring.score_accounts(RiskModel.load(spark, sample_dir), events).collect()}
+    assert 0 < probability < 1
+
+
+def test_of_more_than_200_candidates_the_200_riskiest_are_flagged(spark):
+    scores = candidate_scores(SavedModel(data_dir("sf0.01")))
+    last_in, first_out = sorted(scores.values(), reverse=True)[199:201]
+    rows = models.saved_model_submission(spark, data_dir("sf0.01")).collect()
+    assert last_in - first_out > SINGLE_PRECISION
+    assert [row.label for row in rows] == [int(scores.get(row.acct, 0) >= last_in) for row in rows]

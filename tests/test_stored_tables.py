@@ -24,6 +24,11 @@ def files_in(folder):
     return sorted(Path(folder).rglob("*"))
 
 
+def folders_of(rows):
+    """The folders that ``rows`` read. Each name begins with the ten digits of its commit."""
+    return sorted({Path(file).parent.name for file in rows.inputFiles()})
+
+
 def test_only_committed_writes_are_seen(spark, tmp_path):
     store = Store(spark, str(tmp_path))
     store.append("numbers", spark.range(2))
@@ -43,7 +48,20 @@ def test_upserts_match_null_keys_and_survive_compaction(spark, tmp_path, monkeyp
         store.commit()
         expected |= dict.fromkeys(keys, value)
         assert_rows(store.read("values"), list(expected.items()))
-    assert len({Path(file).parent for file in store.read("values").inputFiles()}) == 2
+    first_write, three_merged_upserts, last_upsert = folders_of(store.read("values"))
+    assert [name[9] for name in (first_write, three_merged_upserts, last_upsert)] == ["1", "4", "5"]
+
+
+def test_appended_folders_are_merged_without_touching_older_ones(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "COMPACT_AT", 3)
+    store = Store(spark, str(tmp_path), {"numbers": "id"})
+    for number in range(7):
+        store.append("numbers", spark.range(number, number + 1))
+        store.commit()
+    assert [name[9] for name in folders_of(store.read("numbers"))] == ["3", "6", "7"]
+    assert_rows(store.read("numbers"), spark.range(7))
+    assert_rows(store.read("numbers", near=spark.range(4, 5)), [(4,)])
+    assert store.read("numbers", near=spark.range(0)).isEmpty()
 
 
 def test_a_second_writer_is_refused(spark, tmp_path):
