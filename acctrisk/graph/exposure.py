@@ -11,8 +11,7 @@ from acctrisk.operators.transfers import payment_links
 from acctrisk.session import task_count
 from acctrisk.workspace import materialize
 
-# The intermediaries that join the most pairs are hubs: at most this many, each with more than HUB_PAIRS pairs.
-MAX_HUBS = 1000
+# An intermediary that joins more pairs than this is a hub.
 HUB_PAIRS = 10_000
 
 _SKETCH_PRECISION = 13
@@ -56,14 +55,12 @@ def _two_hop_counts(first_legs: DataFrame, last_legs: DataFrame, hub_pairs: int)
         .agg(F.count("*").alias("starts"))
         .join(last_legs.groupBy(middle).agg(F.count("*").alias("ends")), middle)
         .where(pairs > hub_pairs)
-        .orderBy(pairs.desc(), *middle)
-        .limit(MAX_HUBS)
         .select(*middle, F.monotonically_increasing_id().alias("hub"))
     )
 
     def hub_sets(legs: DataFrame, name: str) -> DataFrame:
         touched = F.sort_array(F.collect_list("hub")).alias(name)
-        return materialize(legs.join(F.broadcast(hubs), middle).groupBy(owner).agg(touched))
+        return materialize(lookup(legs, hubs, middle).groupBy(owner).agg(touched))
 
     near, far = hub_sets(first_legs, "near"), hub_sets(last_legs, "far")
     share_a_hub = F.coalesce(F.arrays_overlap("near", "far"), F.lit(False))
@@ -80,7 +77,7 @@ def _two_hop_counts(first_legs: DataFrame, last_legs: DataFrame, hub_pairs: int)
     through_hubs = lookup(near, per_set, "near").select(*owner, "n")
     itself = near.join(far, owner).where(share_a_hub).select(*owner, F.lit(-1))
 
-    ordinary_ends = last_legs.join(F.broadcast(hubs), middle, "left_anti").withColumnRenamed("acct", "end")
+    ordinary_ends = lookup(last_legs, hubs, middle, "left_anti").withColumnRenamed("acct", "end")
     ends_with_hubs = lookup(ordinary_ends, far.withColumnRenamed("acct", "end"), ["forward", "end"], "left")
     elsewhere = (
         fan_out(lookup(first_legs, near, owner, "left"), ends_with_hubs, middle)

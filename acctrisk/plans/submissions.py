@@ -18,8 +18,9 @@ log = logging.getLogger(__name__)
 # The name of each submission file, by the column that it holds beside the account.
 FILE_NAMES = {"label": "submission_platform", "probability": "submission_probabilities"}
 
-# A roster of up to this many rows comes out as a single file, ready to hand in.
-ROWS_PER_FILE = 1_000_000
+# A roster of up to this many rows comes out as a single file, ready to hand in. A longer one is cut into parts.
+ROWS_PER_FILE_KEY = "spark.acctrisk.rowsPerFile"
+_ROWS_PER_FILE = 1_000_000
 
 
 def new_stamp() -> str:
@@ -30,7 +31,8 @@ def new_stamp() -> str:
 def write_column(submission: DataFrame, column: str, output: str, stamp: str) -> str:
     """Write ``acct`` with ``label`` or ``probability`` in roster order, and give the path."""
     path = f"{output}/{FILE_NAMES[column]}_{stamp}.csv"
-    files = max(1, math.ceil(submission.count() / ROWS_PER_FILE))
+    rows_per_file = int(submission.sparkSession.conf.get(ROWS_PER_FILE_KEY, str(_ROWS_PER_FILE)))
+    files = max(1, math.ceil(submission.count() / rows_per_file))
     in_order = submission.repartitionByRange(files, "ord").sortWithinPartitions("ord")
     write_csv(in_order.select("acct", column), path, replace=True)
     return path

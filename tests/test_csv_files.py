@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from acctrisk.errors import InputError
-from acctrisk.plans.submissions import submit_recorded_runs, write_column
+from acctrisk.plans.submissions import ROWS_PER_FILE_KEY, submit_recorded_runs, write_column
 from acctrisk.queries.tables import Tables
 from acctrisk.schema import EVENT_COLUMNS, TRANSFER_COLUMNS
 from acctrisk.sources import inputs
@@ -94,9 +94,10 @@ def test_written_text_reads_back_unchanged(spark, tmp_path):
     assert_rows(read_csv(spark, str(tmp_path / "out")), rows)
 
 
-def test_roster_order_holds_across_several_files(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("acctrisk.plans.submissions.ROWS_PER_FILE", 100)
-    rows = spark.range(500).select((-F.col("id")).alias("ord"), F.col("id").alias("acct"), F.lit(0).alias("label"))
+def test_roster_order_holds_across_several_files(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(ROWS_PER_FILE_KEY, 100)
+    rows = session.range(500).select((-F.col("id")).alias("ord"), F.col("id").alias("acct"), F.lit(0).alias("label"))
     write_column(rows, "label", str(tmp_path), "stamp")
     parts = csv_parts(tmp_path / "submission_platform_stamp.csv")
     assert len(parts) > 1

@@ -2,11 +2,12 @@
 
 import random
 from collections import Counter, defaultdict
-from itertools import pairwise
+from itertools import pairwise, product
 
 import pytest
 
 from acctrisk.graph import components, exposure, propagation, reach
+from acctrisk.operators.joins import fan_out
 from acctrisk.queries import graphs, graphs_sql
 from acctrisk.queries.tables import Tables
 from acctrisk.queries.tables_sql import TRANSFERS
@@ -125,9 +126,18 @@ def test_without_alerts_there_is_no_risk(spark):
     )
 
 
-@pytest.mark.parametrize("hub_pairs, max_hubs", [(0, 1000), (4, 1000), (0, 3)])
-def test_exposure_is_exact_whichever_intermediaries_count_as_hubs(spark, awkward_dir, monkeypatch, hub_pairs, max_hubs):
-    monkeypatch.setattr(exposure, "MAX_HUBS", max_hubs)
+def test_no_path_is_listed_however_many_hubs_there_are(spark, monkeypatch):
+    joined = []
+    monkeypatch.setattr(exposure, "fan_out", lambda *sides: joined.append(fan_out(*sides)) or joined[-1])
+    candidates, alerted, hubs = list("abc"), list("XYZ"), [f"hub{number}" for number in range(1100)]
+    transfers = payments(spark, *product(candidates, hubs), *product(hubs, alerted))
+    counts = exposure.alert_exposure(transfers, accounts(spark, *alerted), accounts(spark, *candidates), hub_pairs=8)
+    assert_rows(counts.select("acct", "alerted_downstream"), [(acct, 3) for acct in candidates])
+    assert sum(rows.count() for rows in joined) == len(hubs)
+
+
+@pytest.mark.parametrize("hub_pairs", [0, 4, 12])
+def test_exposure_is_exact_whichever_intermediaries_count_as_hubs(spark, awkward_dir, hub_pairs):
     tables = Tables(spark, awkward_dir)
     counts = exposure.alert_exposure(tables.transfers, tables.alerts, tables.roster, hub_pairs)
     assert_matches_sql(counts, graphs_sql.CANDIDATE_ALERT_EXPOSURE, awkward_dir)
