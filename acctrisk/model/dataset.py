@@ -6,16 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from acctrisk.operators import events as event_ops
+from acctrisk.operators import watched
 from acctrisk.operators.features import FeatureState
-from acctrisk.operators.joins import fan_out, lookup
+from acctrisk.operators.joins import lookup
 from acctrisk.operators.lists import listed_accounts
 from acctrisk.operators.neighbourhood import watch_table
-from acctrisk.operators.ordering import first_rows
 from acctrisk.operators.sequences import gather, truncate
 from acctrisk.operators.splits import stratified_split
 from acctrisk.operators.transfers import PARTY_KEY, distinct_by_party
-from acctrisk.schema import ALERT, CATEGORY_COLUMNS, FLAGS
-from acctrisk.session import task_count
 from acctrisk.settings import DEFAULTS, Settings
 from acctrisk.workspace import materialize
 
@@ -26,7 +24,7 @@ class Dataset:
 
     labels: DataFrame
     windows: DataFrame
-    features: FeatureState
+    features: FeatureState | None
 
     @classmethod
     def from_events(
@@ -37,39 +35,21 @@ class Dataset:
         return cls(event_ops.account_labels(events), truncate(events, settings.max_sequence_length), features)
 
     @classmethod
-    def from_transfers(cls, transfers: DataFrame, entries: DataFrame, settings: Settings = DEFAULTS) -> "Dataset":
-        """The dataset of both neighbourhood exports, without building them.
-
-        An export has a row for every transfer of a hub and every account that watches the hub, which can far
-        outgrow the transfers. So the features are fitted to each transfer once, weighted by the export rows it
-        stands for, and only a party's last events are handed to its watchers: no others can reach a window.
+    def from_transfers(
+        cls, transfers: DataFrame, entries: DataFrame, settings: Settings = DEFAULTS, fit: bool = True
+    ) -> "Dataset":
+        """The dataset of both neighbourhood exports, without building them. Without ``fit`` it has no features.
 
-        Exports have no row order. Ties in time go by label, flag, amount and then the categories.
+        The features are fitted to each transfer once, weighted by the export rows that it stands for.
         """
-        length = settings.max_sequence_length
-        label = (F.col("list_name") == ALERT).cast("int")
-        watches = watch_table(transfers, listed_accounts(entries)).withColumn("label", label).drop("list_name")
-        values = ["amount", *(name for name in CATEGORY_COLUMNS if name != "flag")]
-        instant = ["txn_day", "seconds"]
-        cleaned = event_ops.clean(distinct_by_party(transfers, watches))
-        activity = materialize(cleaned.select(*PARTY_KEY, *instant, *values))
-
-        audiences = watches.groupBy(*PARTY_KEY, "flag").agg(F.sum("times_listed").alias("copies"))
-        features = FeatureState.fit(lookup(activity, audiences, PARTY_KEY), settings.feature_groups, copies="copies")
-
-        first = F.min(F.struct(instant))
-        openings = activity.groupBy(PARTY_KEY).agg(*(first[name].alias(name) for name in instant))
-        labels = event_ops.account_labels(lookup(watches, openings, PARTY_KEY))
-
-        recent = first_rows(activity, PARTY_KEY, instant + values, length, "recency", descending=True)
-        recent = materialize(recent.repartition(task_count(transfers.sparkSession), "party", "recency"))
-        # An account listed k times sees each event k times, as far as the party's later events leave room.
-        room = F.greatest(length - (F.col("recency") - 1) * F.col("times_listed"), F.lit(0))
-        copies = F.array_repeat(F.lit(0), F.least(room, F.col("times_listed")).cast("int"))
-        offered = fan_out(recent, watches, PARTY_KEY).withColumn("copy", F.explode(copies))
-        order = [*event_ops.time_order(), F.array_position(F.lit(list(FLAGS)), F.col("flag")), *values]
-        windows = truncate(offered.select("acct", "label", "flag", *instant, *values), length, order=order)
-        return cls(labels, windows, features)
+        length, features = settings.max_sequence_length, None
+        watches = watched.labelled(watch_table(transfers, listed_accounts(entries)))
+        activity = watched.party_activity(distinct_by_party(transfers, watches))
+        if fit:
+            audiences = watches.groupBy(*PARTY_KEY, "flag").agg(F.sum("times_listed").alias("copies"))
+            features = FeatureState.fit(lookup(activity, audiences, PARTY_KEY), settings.feature_groups, "copies")
+        labels = event_ops.account_labels(watched.openings(activity, watches))
+        return cls(labels, watched.last_windows(watched.recent_events(activity, watches, length), length), features)
 
     def with_split(self, settings: Settings = DEFAULTS) -> "Dataset":
         """The dataset with a stratified ``split`` beside each label."""

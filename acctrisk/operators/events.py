@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from acctrisk.functions.columns import computed_once, or_zero
 from acctrisk.functions.parsing import hour_text, or_unknown, to_number, to_seconds
 from acctrisk.operators.ordering import row_numbers
-from acctrisk.schema import ALERT, CANDIDATE, CATEGORY_COLUMNS
+from acctrisk.schema import ALERT, CANDIDATE, CATEGORY_COLUMNS, EVENT_VALUES, FLAGS
 
 
 def union_labelled(alert_events: DataFrame, candidate_events: DataFrame) -> DataFrame:
@@ -18,9 +18,14 @@ def union_labelled(alert_events: DataFrame, candidate_events: DataFrame) -> Data
     )
 
 
+def lacks_time() -> Column:
+    """Whether the day or the time is missing."""
+    return F.col("txn_date").isNull() | F.col("txn_time").isNull()
+
+
 def drop_missing_time(events: DataFrame) -> DataFrame:
     """The events that have both a day and a time."""
-    return events.where(F.col("txn_date").isNotNull() & F.col("txn_time").isNotNull())
+    return events.where(~lacks_time())
 
 
 def drop_malformed_time(events: DataFrame) -> DataFrame:
@@ -57,6 +62,11 @@ def file_order() -> list[Column]:
     return [*time_order(), F.col("line_no")]
 
 
+def content_order() -> list[Column]:
+    """What settles ties in time where there is no file: the flag, the amount and then the other categories."""
+    return [F.array_position(F.lit(list(FLAGS)), F.col("flag")), *map(F.col, EVENT_VALUES)]
+
+
 def with_account(events: DataFrame) -> DataFrame:
     """The events that belong to an account."""
     return events.where(F.col("acct").isNotNull())
@@ -98,9 +108,8 @@ def label_report(events: DataFrame, length: int) -> DataFrame:
 
 def cleaning_report(alert_events: DataFrame, candidate_events: DataFrame) -> DataFrame:
     """For each table and for both: the rows that come in, lack a day or time, are malformed, and are kept."""
-    missing = F.col("txn_date").isNull() | F.col("txn_time").isNull()
     kept = to_number("txn_date").isNotNull() & to_seconds("txn_time").isNotNull()
-    counts = [F.count("*").alias("rows"), F.count_if(missing).alias("missing"), F.count_if(kept).alias("kept")]
+    counts = [F.count("*").alias("rows"), F.count_if(lacks_time()).alias("missing"), F.count_if(kept).alias("kept")]
     alerts, candidates = (
         events.agg(*counts).withColumn("source", F.explode(F.lit([name, "all"])))
         for name, events in ((ALERT, alert_events), (CANDIDATE, candidate_events))

@@ -35,19 +35,15 @@ class FeatureState:
         """Fit the chosen feature groups to cleaned events. ``copies`` names a column of row multiplicities.
 
         The deviation is that of the population, or 1 if all amounts are equal. Categories ascend by code point.
+        The events need not have the columns of other groups.
         """
-        categories = {name: F.col(name) for name in CATEGORY_COLUMNS} | {AMOUNT_GROUP: F.lit(None).cast("string")}
-        cells = [
-            F.struct(F.lit(name).alias("source_column"), categories[name].alias("category")) for name in categories
-        ]
-        is_amount = F.col("source_column") == AMOUNT_GROUP
         mean, deviation = _moments(events, copies)
-        features = (
-            events.select("*", F.inline(F.array(*cells)))
-            .where(F.col("source_column").isin(*groups))
-            .groupBy("source_column", "category")
-            .agg(F.when(is_amount, mean).alias("amount_mean"), F.when(is_amount, deviation).alias("amount_std"))
-        )
+        scaler = events.where(F.lit(AMOUNT_GROUP in groups)).groupBy(F.lit(AMOUNT_GROUP).alias("source_column"))
+        features = scaler.agg(mean.alias("amount_mean"), deviation.alias("amount_std"))
+        features = features.withColumn("category", F.lit(None).cast("string"))
+        if columns := [name for name in CATEGORY_COLUMNS if name in groups]:
+            vocabulary = events.unpivot([], columns, "source_column", "category").distinct()
+            features = features.unionByName(vocabulary, allowMissingColumns=True)
         group_order = F.array_position(F.lit(list(FEATURE_GROUPS)), F.col("source_column"))
         return cls._numbered(materialize(features), [group_order, "category"])
 
@@ -69,6 +65,12 @@ class FeatureState:
         """The number of features."""
         return self.table.count() if self._inline_rows is None else len(self._inline_rows)
 
+    @cached_property
+    def groups(self) -> tuple[str, ...]:
+        """The feature groups that the state has."""
+        present = self.table.agg(*(F.bool_or(F.col("source_column") == name) for name in FEATURE_GROUPS)).first()
+        return tuple(name for name, is_present in zip(FEATURE_GROUPS, present) if is_present)
+
     def encode(self, events: DataFrame) -> DataFrame:
         """Add the sparse form of each cleaned event's vector.
 
@@ -118,10 +120,11 @@ class FeatureState:
 
     def _encode_by_joins(self, events: DataFrame) -> DataFrame:
         table, joined = materialize(self.table), events
-        for name in CATEGORY_COLUMNS:
+        columns = [name for name in CATEGORY_COLUMNS if name in self.groups]
+        for name in columns:
             known = table.where(F.col("source_column") == name).groupBy("category").agg(F.collect_list("feature_index"))
-            joined = materialize(lookup(joined, known.toDF(name, f"_{name}"), name, "left"))
-        hits = F.concat(*(F.coalesce(f"_{name}", F.array()) for name in CATEGORY_COLUMNS)).cast("array<int>")
+            joined = lookup(joined, known.toDF(name, f"_{name}"), name, "left")
+        hits = F.concat(F.array(), *(F.coalesce(f"_{name}", F.array()) for name in columns)).cast("array<int>")
         return joined.select(*events.columns, self.scaled_amount().alias("amount_z"), F.sort_array(hits).alias("ones"))
 
 

@@ -26,7 +26,7 @@ def onward_transfers(transfers: DataFrame, accounts: DataFrame) -> DataFrame:
     parties = distinct_accounts(accounts, "party")
     between_two = transfers.where(F.col("from_acct") != F.col("to_acct"))
     payments = materialize(
-        lookup(distinct_by_party(between_two, parties), parties, "party", "left_semi")
+        distinct_by_party(between_two, parties)
         .select("party", "side", to_moment().alias("moment"), "from_acct", "to_acct", "txn_amt")
         .where(F.col("moment").isNotNull())
     )

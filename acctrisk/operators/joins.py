@@ -17,14 +17,14 @@ _SAMPLES_PER_SHARE = 100
 
 
 def fits_broadcast(table: DataFrame, repetitive: bool = False) -> bool:
-    """Whether the size that the planner derives from the table's files is within the broadcast threshold.
+    """Whether the size of the table's files is within the broadcast threshold, and its rows within their bound.
 
-    A ``repetitive`` table can be huge and still compress to almost nothing, so its rows are counted too.
+    The rows of tiny files are not counted, unless the table is ``repetitive``: distinct keys cannot compress that far.
     """
-    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    if int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) > threshold:
+    size = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    if size > table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold():
         return False
-    return not repetitive or table.count() <= MAX_BROADCAST_ROWS
+    return (size <= MAX_BROADCAST_ROWS and not repetitive) or table.count() <= MAX_BROADCAST_ROWS
 
 
 def measured(table: DataFrame) -> DataFrame:
@@ -55,9 +55,9 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
         return rows.join(F.broadcast(table), on, how)
     rows = rereadable(rows)
     hashes = hot_key_hashes(rows, on)
-    if not hashes:
-        return rows.join(table, on, how)
     hot = F.xxhash64(*on).isin(hashes)
+    if not hashes or table.where(hot).count() > MAX_BROADCAST_ROWS:
+        return rows.join(table, on, how)
     in_place = rows.where(hot).join(F.broadcast(table.where(hot)), on, how)
     return rows.where(~hot).join(table, on, how).unionByName(in_place)
 

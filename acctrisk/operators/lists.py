@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from acctrisk.functions.parsing import to_number, to_seconds
-from acctrisk.operators.joins import lookup
+from acctrisk.operators.joins import lookup, measured
 from acctrisk.operators.ordering import row_numbers
 from acctrisk.operators.transfers import distinct_by_party, distinct_transfers
 from acctrisk.schema import ALERT, CANDIDATE, PAYER
@@ -43,8 +43,12 @@ def number_entries(entries: DataFrame) -> DataFrame:
 def listed_transfers(transfers: DataFrame, entries: DataFrame) -> DataFrame:
     """Each row once per list that holds its payer or payee, with ``payer_listed`` and ``payee_listed``."""
     memberships = entries.where(F.col("acct").isNotNull()).groupBy("acct").agg(F.collect_set("list_name"))
-    marked = lookup(transfers, memberships.toDF("from_acct", "payer_lists"), "from_acct", "left")
-    marked = lookup(marked, memberships.toDF("to_acct", "payee_lists"), "to_acct", "left")
+    memberships = measured(memberships)
+    payers, payees = memberships.toDF("from_acct", "payer_lists"), memberships.toDF("to_acct", "payee_lists")
+    # Each branch begins with an inner join, so only the transfers of listed accounts reach its second one.
+    paid = lookup(lookup(transfers, payers, "from_acct"), payees, "to_acct", "left")
+    only_received = lookup(lookup(transfers, payees, "to_acct"), payers, "from_acct", "left_anti")
+    marked = paid.unionByName(only_received, allowMissingColumns=True)
     payer_lists, payee_lists = (F.coalesce(name, F.array()) for name in ("payer_lists", "payee_lists"))
     return marked.withColumn("list_name", F.explode(F.array_union(payer_lists, payee_lists))).select(
         "list_name",

@@ -76,12 +76,10 @@ def watch_table(
     return materialize(watches.where(F.col("flag").isin(*flags)))
 
 
-def neighbourhoods(
-    transfers: DataFrame, entries: DataFrame, flags: Sequence[str] = FLAGS, reusable: bool = False
-) -> DataFrame:
+def neighbourhoods(transfers: DataFrame, entries: DataFrame, flags: Sequence[str] = FLAGS) -> DataFrame:
     """One row per entry, flag and distinct transfer, with the columns of both and the linking ``party``."""
     watches = watch_table(transfers, entries, flags)
-    return fan_out(distinct_by_party(transfers, watches, reusable), watches, PARTY_KEY).drop("side")
+    return fan_out(distinct_by_party(transfers, watches), watches, PARTY_KEY).drop("side")
 
 
 def export_layout(rows: DataFrame) -> DataFrame:
@@ -133,5 +131,5 @@ def upstream_transfers(transfers: DataFrame, entries: DataFrame) -> DataFrame:
     """Per listed account and distinct payer ``via``, the distinct transfers that this payer receives."""
     payers = _dealings(transfers, entries, "to_acct", "from_acct").distinct().withColumnRenamed("via", "party")
     watches = materialize(payers.withColumn("side", F.lit(PAYEE)))
-    received = distinct_by_party(transfers, watches).where(F.col("side") == PAYEE)
+    received = distinct_by_party(transfers, watches)
     return fan_out(received, watches, PARTY_KEY).drop("side").withColumnRenamed("party", "via")

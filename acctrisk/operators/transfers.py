@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from acctrisk.errors import InputError
 from acctrisk.functions.columns import or_zero
 from acctrisk.functions.parsing import to_moment, to_number, whole_day
-from acctrisk.operators.joins import fits_broadcast
+from acctrisk.operators.joins import fits_broadcast, lookup
 from acctrisk.schema import PAYEE, PAYER
-from acctrisk.workspace import materialize
 
 PARTY_KEY = ["side", "party"]
 
@@ -58,17 +57,17 @@ def by_party(transfers: DataFrame) -> DataFrame:
     return sides.withColumn("party", party).where(F.col("party").isNotNull())
 
 
-def distinct_by_party(transfers: DataFrame, parties: DataFrame, reusable: bool = False) -> DataFrame:
-    """Distinct transfers by party, for at least the wanted ``parties`` (``party``, and ``side`` if it matters).
-
-    If few parties are wanted, the others are dropped before the shuffle that removes repeats.
-    A ``reusable`` result can be read again without another pass over ``transfers``.
-    """
+def of_parties(sides: DataFrame, parties: DataFrame) -> DataFrame:
+    """The rows of ``by_party`` that belong to the wanted ``parties`` (``party``, and ``side`` if it matters)."""
+    key = [name for name in PARTY_KEY if name in parties.columns]
     if fits_broadcast(parties, repetitive=True):
-        key = [name for name in PARTY_KEY if name in parties.columns]
-        wanted = distinct_transfers(by_party(transfers).join(F.broadcast(parties.select(key)), key, "left_semi"))
-        return materialize(wanted) if reusable else wanted
-    return by_party(materialize(distinct_transfers(transfers)))
+        return sides.join(F.broadcast(parties.select(key)), key, "left_semi")
+    return lookup(sides, parties.select(key).distinct(), key, "left_semi")
+
+
+def distinct_by_party(transfers: DataFrame, parties: DataFrame) -> DataFrame:
+    """The distinct transfers of the wanted ``parties``. The others are dropped before repeats are looked for."""
+    return distinct_transfers(of_parties(by_party(transfers), parties))
 
 
 def payment_links(transfers: DataFrame) -> DataFrame:

@@ -2,25 +2,29 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 
 from acctrisk.functions.vectors import dense_matrix
 from acctrisk.model.dataset import Dataset
-from acctrisk.operators.events import clean, cleaning_report, union_labelled
+from acctrisk.operators.events import clean, lacks_time, union_labelled
 from acctrisk.operators.lists import list_entries
 from acctrisk.operators.transfers import require_amounts
 from acctrisk.session import task_count
 from acctrisk.settings import DEFAULTS, Settings
-from acctrisk.workspace import write_table
+from acctrisk.workspace import materialize, write_table
 
 log = logging.getLogger(__name__)
 
 
 def clean_and_report(alert_events: DataFrame, candidate_events: DataFrame) -> DataFrame:
-    """The cleaned, labelled events, after logging how many rows the cleaning drops."""
-    counts = cleaning_report(alert_events, candidate_events).where("source = 'all'").drop("source").first()
-    log.info("%d event rows: %d dropped for a missing day or time, %d dropped as malformed, %d kept", *counts)
-    return clean(union_labelled(alert_events, candidate_events))
+    """The cleaned, labelled events, parsed once into a working table. The same pass logs how many rows are dropped."""
+    arrivals = Observation()
+    counts = F.count("*").alias("rows"), F.count_if(lacks_time()).alias("missing")
+    events = materialize(clean(union_labelled(alert_events, candidate_events).observe(arrivals, *counts)))
+    rows, missing, kept = arrivals.get["rows"], arrivals.get["missing"], events.count()
+    message = "%d event rows: %d dropped for a missing day or time, %d dropped as malformed, %d kept"
+    log.info(message, rows, missing, rows - missing - kept, kept)
+    return events
 
 
 def events_to_sequences(
@@ -32,7 +36,7 @@ def events_to_sequences(
     dense 32-bit floats, for other tools.
     """
     dataset = Dataset.from_events(clean_and_report(alert_events, candidate_events), settings)
-    sequences = _write(dataset, output)
+    sequences = write_dataset(dataset, output)
     matrix = dense_matrix("steps", settings.max_sequence_length, dataset.features.width).alias("matrix")
     # The dense form is many times larger than its input, so the tasks are counted out rather than sized by bytes.
     spread = sequences.repartition(task_count(sequences.sparkSession), "acct")
@@ -45,9 +49,10 @@ def transfers_to_sequences(
 ) -> DataFrame:
     """Write ``sequences`` and the feature state inside ``output`` straight from raw transfers, and give the former."""
     require_amounts(transfers)
-    return _write(Dataset.from_transfers(transfers, list_entries(alerts, roster), settings), output)
+    return write_dataset(Dataset.from_transfers(transfers, list_entries(alerts, roster), settings), output)
 
 
-def _write(dataset: Dataset, output: str) -> DataFrame:
+def write_dataset(dataset: Dataset, output: str) -> DataFrame:
+    """Write ``sequences`` and the feature state inside ``output``, and give the former."""
     dataset.features.save(output, replace=True)
     return write_table(dataset.sequences(), f"{output}/sequences", replace=True)

@@ -50,6 +50,9 @@ CATEGORY_COLUMNS = (
 )
 FEATURE_GROUPS = (AMOUNT_GROUP, *CATEGORY_COLUMNS)
 
+# What a cleaned event says about its transfer, apart from the time.
+EVENT_VALUES = ("amount", *(name for name in CATEGORY_COLUMNS if name != "flag"))
+
 # The category that stands for a missing value, and the CSV fields that mean "missing".
 UNKNOWN = "UNK"
 MISSING_TOKENS = ("", "NA", "N/A", "NULL", "null", "NaN", "nan")
