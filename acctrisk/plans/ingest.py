@@ -22,4 +22,5 @@ def ingest_files(files: DataFrame, file_kind: str, output: str) -> DataFrame:
     records = inbox.records(blocks, audited, file_kind)
     if order_column := BY_FILE_KIND[file_kind].order_column:
         records = inbox.in_arrival_order(records, audited, order_column)
-    return write_table(records, f"{output}/{file_kind}", replace=True)
+    stored = write_table(records.withColumnsRenamed(inbox.STORED_ORIGIN), f"{output}/{file_kind}", replace=True)
+    return stored.toDF(*records.columns)

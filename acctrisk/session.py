@@ -1,9 +1,11 @@
 """The Spark session, and the sizes that operators take from it."""
 
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
+from threading import Lock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +21,8 @@ _MAX_SHARES = 8192
 # No web page, and no capture of Python call sites, which makes building each expression several times slower.
 SESSION_OPTIONS = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}
 
+_default_users, _defaults_lock = Counter(), Lock()
+
 
 def get_session(app_name: str = "acctrisk") -> SparkSession:
     """A session for the command line. Master, memory and ``spark.checkpoint.dir`` come from spark-submit."""
@@ -30,15 +34,24 @@ def get_session(app_name: str = "acctrisk") -> SparkSession:
 
 @contextmanager
 def defaults_applied(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
-    """For the length of the block, set those ``options`` on which the session has made no choice."""
-    unset = [key for key in options if spark.conf.get(key, None) is None]
-    try:
-        for key in unset:
+    """For the length of the block, set those ``options`` on which the session has made no choice.
+
+    If several threads are in such blocks, an option stays set until the last of them leaves.
+    """
+    with _defaults_lock:
+        held = [key for key in options if _default_users[spark, key] or spark.conf.get(key, None) is None]
+        for key in held:
             spark.conf.set(key, options[key])
+            _default_users[spark, key] += 1
+    try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        with _defaults_lock:
+            for key in held:
+                _default_users[spark, key] -= 1
+                if not _default_users[spark, key]:
+                    del _default_users[spark, key]
+                    spark.conf.unset(key)
 
 
 def is_local(spark: SparkSession) -> bool:

@@ -1,19 +1,20 @@
 """Headed CSV files in UTF-8 or Big5, read and written by Spark."""
 
-import csv
 from collections.abc import Callable, Sequence
-from functools import reduce
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from acctrisk.errors import InputError
+from acctrisk.functions.columns import json_literal
 from acctrisk.functions.parsing import null_if_missing
 from acctrisk.operators.joins import lookup
-from acctrisk.operators.ordering import running_totals
+from acctrisk.operators.ordering import row_numbers, running_totals
 from acctrisk.schema import MISSING_TOKENS
 from acctrisk.session import defaults_applied
 from acctrisk.sources import filesystem
+from acctrisk.sources.csv_lines import ends_inside, whole_records
+from acctrisk.sources.inbox import split_fields
 from acctrisk.workspace import materialize
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
@@ -22,11 +23,8 @@ BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 _UNDECODABLE = "\N{REPLACEMENT CHARACTER}"
 
-# Spark accepts character sets beyond its short default list only with this switch.
-_ANY_CHARSET = {"spark.sql.legacy.javaCharsets": "true"}
-
-# A line of whole fields, and then a quoted one that goes on past the end of the line.
-_OPENS_A_FIELD = r'\A(?:(?:"(?:[^"]|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]|"")*+\z'
+# These switches make Spark accept Big5, and mark the bytes that are no Big5 instead of failing on them.
+_ANY_CHARSET = {"spark.sql.legacy.javaCharsets": "true", "spark.sql.legacy.codingErrorAction": "true"}
 
 ColumnPicker = Callable[[Sequence[str], str], dict[str, int]]
 
@@ -47,14 +45,12 @@ def read_csv(
 
     ``pick`` maps a header and a file name to the wanted columns and their positions. Unless the files bring
     their own, ``order_column`` numbers the records from 1, by file name and then place in the file. The files
-    are parsed once, into a working table, and one that cannot be read in full raises ``InputError``.
+    are parsed once, into a working table, and one that cannot be read in full raises ``InputError``. The
+    grammar is that of the inbox audit, and even a file with line breaks inside quotes is spread over many tasks.
     """
-    formats = _file_formats(spark, path)
-    if not formats:
-        raise InputError(f"{path} has no header")
-    with defaults_applied(spark, {} if all(found.is_utf8 for found in formats) else _ANY_CHARSET):
-        scans = [_scan(spark, path, found, pick, missing_tokens, alone=len(formats) == 1) for found in formats]
-        records = materialize(reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), scans))
+    texts, files, gapless = _record_texts(spark, path)
+    with defaults_applied(spark, _ANY_CHARSET):
+        records = materialize(_parsed(texts, *_with_positions(files, pick, path), missing_tokens))
     fault = records.where(F.col("_fault").isNotNull()).agg(F.min(F.concat_ws(" ", "_file", "_fault"))).first()[0]
     if fault:
         raise InputError(fault)
@@ -63,7 +59,7 @@ def read_csv(
         if not records.where(F.isnull(order_column)).isEmpty():
             raise InputError(f"{path}: {order_column} must be a whole number in every record")
     elif order_column:
-        records = _numbered(records, order_column)
+        records = _numbered(records, order_column, gapless)
     return records.drop("_file", "_block", "_id", "_fault")
 
 
@@ -79,70 +75,79 @@ def write_csv(rows: DataFrame, path: str, replace: bool = False) -> None:
     marked.write.options(encoding="UTF-8", **_DIALECT).csv(path)
 
 
-def _file_formats(spark: SparkSession, path: str) -> list[Row]:
-    """The files, grouped by encoding, header and whether a quoted field spans lines."""
-    line = F.col("value")
-    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
-    lines = spark.read.text(path).where(F.octet_length(line) > 0)
-    numbered_line = F.struct(F.monotonically_increasing_id(), line.cast("binary").alias("line"))
-    per_file = (
-        lines.select(
-            F.col("_metadata.file_path").alias("file"),
-            F.is_valid_utf8(line).alias("is_utf8"),
-            F.when(F.col("_metadata.file_block_start") == 0, numbered_line).alias("top"),
-            (quotes % 2 == 1).alias("odd_quotes"),
-            ((quotes % 2 == 1) & line.rlike(_OPENS_A_FIELD)).alias("multiline"),
-        )
-        .groupBy("file")
-        .agg(
-            F.bool_and("is_utf8").alias("is_utf8"),
-            F.min("top")["line"].alias("header"),
-            F.bool_or("multiline").alias("multiline"),
-            (F.count_if("odd_quotes") % 2 == 1).alias("odd_quotes"),
+def _record_texts(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame, bool]:
+    """The undecoded records, a summary of each file, and whether every record is one line."""
+    raw, is_filled = F.col("raw"), ~F.col("raw").isin("", "\r")
+    lines = spark.read.text(path, lineSep="\n").select("_metadata.file_path", "_metadata.file_block_start", "value")
+    lines = lines.toDF("_file", "_block", "raw")
+
+    def summary(texts: DataFrame) -> DataFrame:
+        return materialize(
+            texts.groupBy("_file").agg(
+                F.bool_and(F.is_valid_utf8(raw)).alias("is_utf8"),
+                F.min(F.struct("_block", "_id", raw.cast("binary").alias("raw"))).alias("top"),
+                F.bool_or(ends_inside(raw)).alias("spans_lines"),
+            )
         )
-    )
-    unclosed = F.when(F.col("multiline") & F.col("odd_quotes"), F.col("file"))
-    return (
-        per_file.groupBy("is_utf8", "header", "multiline")
-        .agg(F.collect_list("file").alias("files"), F.min(unclosed).alias("unclosed"))
-        .collect()
-    )
 
+    texts = lines.where(is_filled).withColumn("_id", F.monotonically_increasing_id())
+    files = summary(texts)
+    spanning = files.where("spans_lines").select("_file")
+    if spanning.isEmpty():
+        return texts, files, True
+    numbered = lines.withColumn("_id", F.monotonically_increasing_id())
+    joined = whole_records(lookup(numbered, spanning, "_file", "left_semi"))
+    texts = materialize(lookup(numbered, spanning, "_file", "left_anti").unionByName(joined).where(is_filled))
+    return texts, summary(texts), False
 
-def _scan(
-    spark: SparkSession, path: str, file_format: Row, pick: ColumnPicker, missing_tokens: tuple[str, ...], alone: bool
-) -> DataFrame:
-    if file_format.unclosed:
-        raise InputError(f"{file_format.unclosed} has an unclosed quote")
-    encoding = "UTF-8" if file_format.is_utf8 else "Big5"
-    try:
-        header = next(csv.reader([file_format.header.decode(encoding).removeprefix(BYTE_ORDER_MARK)]))
-    except UnicodeDecodeError as error:
-        raise InputError(f"{file_format.files[0]} is neither UTF-8 nor Big5") from error
-    positions = pick(header, file_format.files[0])
-
-    # One field more than the header has shows overlong records, which Spark would cut off in silence.
-    fields = [f"_c{index}" for index in range(len(header) + 1)]
-    fault = F.when(F.col(fields[-1]).isNotNull(), "has a record with more fields than its header")
-    if not file_format.is_utf8:
-        fault = fault.when(F.concat_ws("", *fields).contains(_UNDECODABLE), "is neither UTF-8 nor Big5")
-    # Only files that need it are read in multi-line mode, because that mode cannot split a file.
-    reader = spark.read.options(encoding=encoding, multiLine=file_format.multiline, **_DIALECT)
-    records = reader.schema(", ".join(f"{field} string" for field in fields)).csv(path)
-    if not alone:
-        records = records.where(F.col("_metadata.file_path").isin(file_format.files))
-    return records.select(
-        *(null_if_missing(F.col(fields[index]), missing_tokens).alias(name) for name, index in positions.items()),
-        F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_id"),
-        fault.alias("_fault"),
+
+def _decoded(raw: Column) -> Column:
+    return F.when(F.col("is_utf8"), raw.cast("string")).otherwise(F.decode(raw.cast("binary"), "Big5"))
+
+
+def _with_positions(files: DataFrame, pick: ColumnPicker, path: str) -> tuple[DataFrame, list[str]]:
+    """Each file with its ``width`` and the ``positions`` of the wanted columns; and their names.
+
+    Only the distinct headers are collected, each with one file to name in an error.
+    """
+    files = files.withColumn("header", _decoded(F.col("top.raw")))
+    names = split_fields(F.col("header"))
+    headers = files.groupBy("header").agg(F.min("_file").alias("file")).select("file", "header", names).collect()
+    if not headers:
+        raise InputError(f"{path} has no header")
+    picked = {}
+    for file, header, fields in sorted(headers):
+        if _UNDECODABLE in header:
+            raise InputError(f"{file} is neither UTF-8 nor Big5")
+        if "\r" in header.rstrip("\r").replace("\r\n", ""):
+            raise InputError(f"{file} must end its lines with LF or CRLF")
+        picked[header] = pick(fields, file)
+    columns = list(dict.fromkeys(name for positions in picked.values() for name in positions))
+    by_header = {header: [positions.get(name) for name in columns] for header, positions in picked.items()}
+    positions = json_literal(by_header, "map<string, array<int>>")[F.col("header")]
+    return files.withColumns({"positions": positions, "width": F.size(names)}), columns
+
+
+def _parsed(texts: DataFrame, files: DataFrame, columns: list[str], missing_tokens: tuple[str, ...]) -> DataFrame:
+    text, fields = F.col("text"), F.col("fields")
+    is_header = (F.col("_block") == F.col("top._block")) & (F.col("_id") == F.col("top._id"))
+    records = lookup(texts, files, "_file").where(~is_header).withColumn("text", _decoded(F.col("raw")))
+    undecodable = F.when(~F.col("is_utf8") & text.contains(_UNDECODABLE), "is neither UTF-8 nor Big5")
+    fault = undecodable.when(F.size(fields) > F.col("width"), "has a record with more fields than its header")
+    values = (
+        null_if_missing(F.get(fields, F.col("positions")[index]), missing_tokens).alias(name)
+        for index, name in enumerate(columns)
     )
+    return records.withColumn("fields", split_fields(text)).select(*values, "_file", "_block", "_id", fault.alias("_fault"))
 
 
-def _numbered(records: DataFrame, name: str) -> DataFrame:
-    """Ids are consecutive within a block of a file, so only the blocks need sorting, not the records."""
+def _numbered(records: DataFrame, name: str, gapless: bool) -> DataFrame:
+    """If the ids are ``gapless`` within each block of a file, only the blocks need sorting, not the records."""
+    # Spark numbers its files with five digits, and with six once it has written 100,000.
+    file_order = F.regexp_replace("_file", r"/part-(\d{5})-", "/part-0$1-")
+    if not gapless:
+        return row_numbers(records, [], [file_order, "_block", "_id"], name)
     blocks = records.groupBy("_file", "_block").agg(F.count("*").alias("size"), F.max("_id").alias("last_id"))
-    ends = running_totals(materialize(blocks), [], ["_file", "_block"], sums={"end": "size"})
+    ends = running_totals(materialize(blocks), [], [file_order, "_block"], sums={"end": "size"})
     shifts = ends.select("_file", "_block", (F.col("end") - F.col("last_id")).alias("_shift"))
     return lookup(records, shifts, ["_file", "_block"]).withColumn(name, F.col("_id") + F.col("_shift")).drop("_shift")

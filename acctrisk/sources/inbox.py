@@ -23,8 +23,8 @@ cloudpickle.register_pickle_by_value(csv_bytes)
 INBOX_COLUMNS = ("file_id", "file_name", "file_kind", "file_bytes")
 OK = "ok"
 
-# What a loaded record says about its origin. It is no part of the record's content.
-ORIGIN_COLUMNS = ("file_id", "record_no", "encoding")
+# What a loaded record says about its origin is no part of its content, and is stored under reserved names.
+STORED_ORIGIN = {name: f"_inbox_{name}" for name in ("file_id", "record_no", "encoding")}
 
 
 def file_blocks(files: DataFrame) -> DataFrame:
@@ -37,7 +37,8 @@ def file_blocks(files: DataFrame) -> DataFrame:
         tasks, "file_id", "records_before"
     )
     lines = F.regexp_extract_all("records", F.lit(csv_bytes.RECORD), 1)
-    return materialize(texts.withColumns({"header": _split(F.col("header")), "records": F.transform(lines, _split)}))
+    fields = {"header": split_fields(F.col("header")), "records": F.transform(lines, split_fields)}
+    return materialize(texts.withColumns(fields))
 
 
 def audit(blocks: DataFrame) -> DataFrame:
@@ -116,7 +117,7 @@ def in_arrival_order(rows: DataFrame, audited: DataFrame, name: str) -> DataFram
     return lookup(rows, starts, "file_id").select((F.col("start") + F.col("record_no")).alias(name), *rows.columns)
 
 
-def _split(record: Column) -> Column:
+def split_fields(record: Column) -> Column:
     """The fields of one record, without their quotes."""
 
     def unquoted(field: Column) -> Column:

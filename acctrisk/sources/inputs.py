@@ -8,14 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from acctrisk.errors import InputError
-from acctrisk.schema import EVENT_COLUMNS
+from acctrisk.schema import CATEGORY_COLUMNS, EVENT_COLUMNS, FEATURE_GROUPS
 from acctrisk.sources import filesystem, layouts
 from acctrisk.sources.csv_files import every_column, read_csv
-from acctrisk.sources.inbox import INBOX_COLUMNS, ORIGIN_COLUMNS
+from acctrisk.sources.inbox import INBOX_COLUMNS, STORED_ORIGIN
 from acctrisk.sources.layouts import Layout
 
-_EVENTS_IN_EITHER_CASE = replace(layouts.EVENTS, spellings={name: (name.upper(), name) for name in EVENT_COLUMNS})
-
 
 def read_parquet(spark: SparkSession, path: str, columns: Sequence[str] = ()) -> DataFrame:
     """A Parquet file or folder that has at least ``columns``."""
@@ -33,9 +31,13 @@ def read_transfers(spark: SparkSession, path: str) -> DataFrame:
     return transfers
 
 
-def read_events(spark: SparkSession, path: str) -> DataFrame:
-    """A neighbourhood export under lower-case names, with its row order as ``line_no``."""
-    return _read(spark, path, _EVENTS_IN_EITHER_CASE)
+def read_events(spark: SparkSession, path: str, groups: Sequence[str] = FEATURE_GROUPS) -> DataFrame:
+    """A neighbourhood export under lower-case names, with its row order as ``line_no``.
+
+    Category columns outside the feature ``groups`` are not read and may be absent.
+    """
+    wanted = [name for name in EVENT_COLUMNS if name in groups or name not in CATEGORY_COLUMNS]
+    return _read(spark, path, replace(layouts.EVENTS, spellings={name: (name.upper(), name) for name in wanted}))
 
 
 def read_accounts(spark: SparkSession, path: str) -> DataFrame:
@@ -53,6 +55,13 @@ def read_inbox(spark: SparkSession, path: str) -> DataFrame:
     return read_parquet(spark, path, INBOX_COLUMNS)
 
 
+def file_print(spark: SparkSession, path: str) -> list:
+    """The number of files of an input, and a checksum of their names, sizes and times. No content is read."""
+    _require_path(spark, path)
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    return list(files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first())
+
+
 def _require_path(spark: SparkSession, path: str) -> None:
     if not filesystem.exists(spark, path):
         raise InputError(f"input not found: {path}")
@@ -70,7 +79,7 @@ def _read(spark: SparkSession, path: str, layout: Layout, keep_extras: bool = Fa
         for name, position in every_column(header, source).items():
             if name == layout.order_column or (keep_extras and name == "load_day"):
                 positions[name] = position
-            elif keep_extras and name not in (*layout.spellings, *ORIGIN_COLUMNS):
+            elif keep_extras and name not in (*layout.spellings, *STORED_ORIGIN.values()):
                 positions["extra_" + re.sub(r"\W", "_", name)] = position
         return positions
 

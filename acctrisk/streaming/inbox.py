@@ -30,7 +30,7 @@ def load_files(files: DataFrame) -> StreamJob:
         audited = materialize(unseen.join(inbox.audit(blocks), "file_id"))
 
         for file_kind in BY_FILE_KIND:
-            store.append(file_kind, inbox.records(blocks, audited, file_kind))
+            store.append(file_kind, inbox.records(blocks, audited, file_kind).withColumnsRenamed(inbox.STORED_ORIGIN))
         rejected = audited.where(F.col("status") != inbox.OK).select("file_id", "status")
         store.append("rejected", lookup(batch.select(*inbox.INBOX_COLUMNS), rejected, "file_id"))
 

@@ -1,13 +1,16 @@
 """All file contents here are made up, and the broken ones are broken on purpose."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
 from acctrisk.errors import InputError
+from acctrisk.operators.transfers import distinct_transfers
 from acctrisk.plans.submissions import ROWS_PER_FILE_KEY, submit_recorded_runs, write_column
 from acctrisk.queries.tables import Tables
 from acctrisk.schema import EVENT_COLUMNS, TRANSFER_COLUMNS
-from acctrisk.sources import inputs
+from acctrisk.sources import inbox, inputs
 from acctrisk.sources.csv_files import read_csv, write_csv
 from tests.support import assert_rows, csv_parts, rows_of, table
 
@@ -48,7 +51,10 @@ def test_order_survives_a_file_that_is_split_over_tasks(at_scale, tmp_path):
         (b"", "no header"),
         (b"name\nx\n", "missing column"),
         (b"acct\nx,y\n", "more fields"),
+        (b"acct,memo\na,x,,LOST\nb,y", "more fields"),
         (b'acct\n"x\ny\n', "unclosed quote"),
+        (b'acct,memo\na,6" pipe\nb,"open\nc,z\nd,z\ne,z', "unclosed quote"),
+        (b"acct\rx\ry\r", "LF or CRLF"),
         ("acct\nx\n".encode("utf-16"), "neither UTF-8 nor Big5"),
         (b"acct\n\xff\xff\n", "neither UTF-8 nor Big5"),
     ],
@@ -62,6 +68,44 @@ def test_a_quote_inside_a_field_is_plain_text(spark, tmp_path):
     assert_rows(read_csv(spark, put(tmp_path, parts=b'acct,memo\n"x",6" pipe\ny,z\n')), [("x", '6" pipe'), ("y", "z")])
 
 
+def test_a_stray_quote_does_not_spoil_a_field_of_two_lines(spark, tmp_path):
+    records = read_csv(spark, put(tmp_path, parts=b'acct,memo\na,"two\nlines"\nb,6" pipe\nc,z'), order_column="line")
+    assert_rows(records, [("a", "two\nlines", 1), ("b", '6" pipe', 2), ("c", "z", 3)])
+
+
+def test_the_reader_and_the_audit_accept_the_same_files_with_the_same_records(spark, tmp_path):
+    dice, session = random.Random(3), spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "40")
+    session.conf.set("spark.sql.files.openCostInBytes", "0")
+    pieces = ["x", "xyz", "許", '"', '"', ',"', '"\n', ",", "\n", "\r\n", "\n\n"]
+    texts = ["a,b,c\n" + "".join(dice.choices(pieces, k=dice.randint(0, 70))) for _ in range(60)]
+    files = [(number, "roster", text.encode(dice.choice(["utf-8", "big5"]))) for number, text in enumerate(texts)]
+    blocks = inbox.file_blocks(table(spark, "file_id long, file_kind string, file_bytes binary", files))
+    accepted = {row.file_id for row in inbox.audit(blocks).where("status = 'ok'").collect()}
+    refused = [content for number, _, content in files if number not in accepted]
+    assert len(accepted) > 15 and len(refused) > 15
+
+    records = [row.records for row in blocks.orderBy("file_id").collect() if row.file_id in accepted]
+    expected = [(*(field or None for field in [*row, "", ""][:3]), line) for line, row in enumerate(sum(records, []), 1)]
+    folder = put(tmp_path, **{f"{number:02}": content for number, _, content in files if number in accepted})
+    assert_rows(read_csv(session, folder, order_column="line"), expected)
+    for content in refused[:6]:
+        with pytest.raises(InputError, match="unclosed quote|more fields"):
+            read_csv(session, f"{put(tmp_path, refused=content)}/refused.csv")
+
+
+def test_every_extra_column_tells_transfers_apart(spark, tmp_path):
+    folder = put(tmp_path, transfers=f"record_no,{','.join(TRANSFER_COLUMNS)}\n1,A\n2,A\n2,A\n".encode())
+    assert distinct_transfers(inputs.read_transfers(spark, folder)).count() == 2
+
+
+def test_only_the_categories_that_are_switched_on_are_required(spark, tmp_path):
+    folder = put(tmp_path, events=b"ACCT,TXN_AMT,TXN_DATE,TXN_TIME,FLAG\nA,5,1,10:00:00,TO\n")
+    assert_rows(inputs.read_events(spark, folder, ["flag", "txn_hour"]), [("TO", "A", "5", "1", "10:00:00", 1)])
+    with pytest.raises(InputError, match="missing column.* channel_type"):
+        inputs.read_events(spark, folder, ["flag", "channel_type"])
+
+
 def test_a_missing_input_is_an_error(spark, tmp_path):
     with pytest.raises(InputError, match="not found"):
         inputs.read_transfers(spark, str(tmp_path / "absent.csv"))
