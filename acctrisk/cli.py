@@ -9,6 +9,7 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from functools import cache
 
 from pyspark.sql import functions as F
 
@@ -18,7 +19,8 @@ from acctrisk.model.baseline import order_free_scores
 from acctrisk.model.classifier import RiskModel
 from acctrisk.operators.events import union_labelled
 from acctrisk.operators.lists import entries_of, list_entries
-from acctrisk.plans import datasets, ranking
+from acctrisk.operators.reviews import alert_days
+from acctrisk.plans import datasets, ranking, rescoring
 from acctrisk.plans.export import export_neighbourhoods
 from acctrisk.plans.ingest import ingest_files
 from acctrisk.plans.latest_scores import merge_runs
@@ -75,6 +77,12 @@ def train(alert_events, candidate_events, output, settings):
     ranking.train_classifier(datasets.clean_and_report(alert_events, candidate_events), output, settings)
 
 
+def train_before_alerts(alert_events, candidate_events, reviews, output, settings):
+    """Train and score only on what happened before each account's alert."""
+    events = datasets.clean_and_report(alert_events, candidate_events)
+    write_table(ranking.train_before_alerts(events, reviews, output, settings), f"{output}/scores", replace=True)
+
+
 def fine_tune(model, alert_events, candidate_events, output, settings):
     """Train a saved model further and save the result as a new one."""
     scores = experiments.fine_tune(model, datasets.clean_and_report(alert_events, candidate_events), settings, output)
@@ -126,6 +134,16 @@ def delist(spark, alerts, output):
     StoredExports(spark, output).delist(alerts).show()
 
 
+def enlist(spark, reviews, output, runs):
+    """Put the accounts that reviews have alerted on the alert list of the stored exports."""
+    StoredExports(spark, output).enlist(alert_days(reviews), runs)
+
+
+def rescore(model, transfers, alerts, roster, output, runs, n_to_predict_positive):
+    """Apply new deliveries, rescore the candidates that they touch and write the submission."""
+    rescoring.rescore(model, transfers, alerts, roster, n_to_predict_positive, output, runs)
+
+
 def resubmit(spark, data, output):
     """Write the submission files of every recorded run from its logged scores."""
     tables = Tables(spark, data)
@@ -184,8 +202,8 @@ def query(spark, name, data, save_to, settings):
 
 _COMMANDS = (
     *(export, rank, run, score, sequences, raw_sequences),
-    *(train, fine_tune, out_of_fold, ablate, baseline, search),
-    *(ingest, ledger, refresh, delist, resubmit, merge_scores),
+    *(train, train_before_alerts, fine_tune, out_of_fold, ablate, baseline, search),
+    *(ingest, ledger, refresh, delist, enlist, rescore, resubmit, merge_scores),
     *(watch_inbox, watch_transfers, watch_activity, watch_second_hops, watch_windows, watch_scores),
     query,
 )
@@ -198,6 +216,7 @@ _INPUTS = {
     "alert_events": (inputs.read_events, "the export for the alerted accounts"),
     "candidate_events": (inputs.read_events, "the export for the candidates"),
     "inbox": (inputs.read_inbox, "the table of raw CSV files"),
+    "reviews": (inputs.read_reviews, "the table of account reviews"),
     "model": (RiskModel.load, "the folder of a saved model"),
 }
 _SETTINGS = {
@@ -232,12 +251,16 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("acctrisk").setLevel(logging.INFO)
     spark = get_session()
 
+    @cache
     def value_of(parameter: str):
         if parameter == "spark":
             return spark
         if parameter == "settings":
             chosen = {name: options[name] for name in _SETTINGS}
             return Settings(**chosen | {"feature_groups": tuple(chosen["feature_groups"])})
+        if parameter in ("alert_events", "candidate_events"):
+            groups = value_of("model").features.groups if "model" in options else options["feature_groups"]
+            return inputs.read_events(spark, options[parameter], groups)
         if parameter in _INPUTS:
             return _INPUTS[parameter][0](spark, options[parameter])
         return options[parameter.removesuffix("_path")]

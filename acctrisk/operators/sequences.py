@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from acctrisk.functions.columns import or_zero
 from acctrisk.functions.vectors import PRE, blank_step, pad, require_end
 from acctrisk.operators.events import file_order, with_account
 from acctrisk.operators.features import FeatureState
@@ -50,3 +51,12 @@ def slots(accounts: DataFrame, length: int, padding: str = PRE) -> DataFrame:
     index, events = F.col("index"), F.col("events")
     is_padding = index < length - events if padding == PRE else index >= events
     return rows.select(*kept, (index + 1).alias("slot"), is_padding.alias("is_padding"), "step.*")
+
+
+def feature_usage(accounts: DataFrame, features: FeatureState) -> DataFrame:
+    """Per feature, the number of steps that set it, as ``n_slots``. Every step has an amount, at position 0."""
+    steps = accounts.select(F.inline("steps"))
+    positions = F.when(F.isnull("amount_z"), F.col("ones")).otherwise(F.array_prepend("ones", 0))
+    used = steps.select(F.explode(positions).alias("feature_index")).groupBy("feature_index").count()
+    listed = features.table.join(used, "feature_index", "left")
+    return listed.select("feature_index", "source_column", "category", or_zero("count").alias("n_slots"))

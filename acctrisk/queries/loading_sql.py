@@ -1,6 +1,6 @@
 """DuckDB SQL for the results of ``loading``."""
 
-from acctrisk.queries.tables_sql import HOPS, TRANSFER, TRANSFERS
+from acctrisk.queries.tables_sql import HOPS, REVIEWS, TRANSFER, TRANSFERS
 
 VALIDATE_TRANSFER_LOADS = f"""
 WITH {TRANSFERS}
@@ -24,3 +24,14 @@ SELECT acct, flag, acct IN (FROM alerted) AS delisted, count(*) AS rows_before,
        count(*) FILTER (acct NOT IN (FROM alerted) AND (flag <> 'BEFORE_LEVEL' OR to_acct NOT IN (FROM alerted)))
            AS rows_after
 FROM hops WHERE list_name = 'candidate' GROUP BY acct, flag HAVING rows_after < rows_before"""
+
+ENLIST_NEW_ALERTS = f"""
+WITH {REVIEWS},
+joined AS (FROM alert_days ANTI JOIN alert_accounts USING (acct)),
+grown AS (SELECT acct FROM alert_accounts UNION ALL SELECT acct FROM joined),
+{HOPS.replace("alert_accounts", "grown")}
+SELECT h.acct, flag, greatest(own.alert_day, payee.alert_day) AS entry_day, own.acct IS NOT NULL AS is_new,
+       count(*) AS n_rows
+FROM hops h LEFT JOIN joined own ON own.acct = h.acct
+            LEFT JOIN joined payee ON payee.acct = CASE WHEN flag = 'BEFORE_LEVEL' THEN to_acct END
+WHERE list_name = 'alert' AND entry_day IS NOT NULL GROUP BY ALL"""

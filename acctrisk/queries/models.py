@@ -7,8 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from acctrisk.model import baseline, experiments, scoring
 from acctrisk.model.classifier import RiskModel
+from acctrisk.operators.reviews import lead_times
 from acctrisk.plans import ranking
+from acctrisk.plans.rescoring import rescore
 from acctrisk.plans.submissions import submit_with_model
+from acctrisk.queries.loading import BACKLOG_RUNS
 from acctrisk.queries.tables import Tables
 from acctrisk.settings import DEFAULTS, Settings
 from acctrisk.workspace import new_folder
@@ -27,6 +30,19 @@ def risk_score_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.score_history(model, Tables(spark, data_dir).events, PERIOD_ENDS).drop("logit")
 
 
+def alert_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many days before its alert the saved model would have flagged each alerted account."""
+    history = risk_score_history(spark, data_dir)
+    return lead_times(history, Tables(spark, data_dir).reviews, DEFAULTS.n_to_predict_positive)
+
+
+def rescore_on_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the deliveries part by part, rescoring with the saved model, and give the last submission."""
+    tables, model, output = Tables(spark, data_dir), RiskModel.load(spark, data_dir), new_folder(spark, "rescoring")
+    n = DEFAULTS.n_to_predict_positive
+    return rescore(model, tables.transfers, tables.alerts, tables.roster, n, output, BACKLOG_RUNS)
+
+
 def explain_flagged_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how each flagged account's score moves when one feature group is blanked."""
     model = RiskModel.load(spark, data_dir)
@@ -45,6 +61,12 @@ def train_sequence_classifier(spark: SparkSession, data_dir: str, settings: Sett
     return ranking.train_classifier(Tables(spark, data_dir).events, new_folder(spark, "training"), settings).history()
 
 
+def pre_alert_training(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Train and score only on what happened before each account's alert."""
+    tables = Tables(spark, data_dir)
+    return ranking.train_before_alerts(tables.events, tables.reviews, new_folder(spark, "training"), settings)
+
+
 def risk_ranking(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Train on both exports, score the candidates, flag the riskiest and write the submission."""
     tables = Tables(spark, data_dir)

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from acctrisk.operators import flows, lists, neighbourhood
-from acctrisk.plans.export import export_neighbourhoods
+from acctrisk.plans.export import export_neighbourhoods, exported_histories
 from acctrisk.queries.tables import Tables
-from acctrisk.schema import ALERT, TRANSFER_COLUMNS
+from acctrisk.schema import ALERT, CATEGORY_COLUMNS, TRANSFER_COLUMNS
 from acctrisk.workspace import new_folder
 
 
@@ -15,6 +15,14 @@ def neighbourhood_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_neighbourhoods(tables.transfers, tables.alerts, tables.roster, new_folder(spark, "export"))
 
 
+def ordered_export_handover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write both exports, and show each account's history as the model job reads it from the files."""
+    tables, output = Tables(spark, data_dir), new_folder(spark, "export")
+    export_neighbourhoods(tables.transfers, tables.alerts, tables.roster, output)
+    place = ["list_name", "acct", "pos", "line_no"]
+    return exported_histories(spark, output).select(*place, "txn_day", "seconds", "amount", *CATEGORY_COLUMNS)
+
+
 def number_listed_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each list's entries consecutive group numbers in account order."""
     return lists.number_entries(Tables(spark, data_dir).entries).select("list_name", "group_p", "acct")

@@ -1,6 +1,6 @@
 """DuckDB SQL for the results of ``rankings``."""
 
-from acctrisk.queries.tables_sql import RUN_SCORES, TRANSFERS, sigmoid
+from acctrisk.queries.tables_sql import LISTS, REVIEWS, RUN_SCORES, TRANSFERS, sigmoid
 
 FLAG_TOP_N = f"WITH {RUN_SCORES} SELECT run_id, acct, probability, risk_rank, label FROM ranked"
 
@@ -65,3 +65,18 @@ SELECT acct, risk_rank, flag, coalesce(currency_type, 'UNK') AS currency_type, c
        sum(coalesce(txn_amt, 0)) AS total_amount, count(DISTINCT other) AS n_counterparties,
        count(DISTINCT other) FILTER (other IN (FROM alerted)) AS n_alerted
 FROM ranked JOIN newest USING (run_id) JOIN flows USING (acct) WHERE label = 1 GROUP BY 1, 2, 3, 4"""
+
+FLAG_OUTCOMES = f"""
+WITH {RUN_SCORES}, {LISTS}, {REVIEWS},
+judged AS (
+    SELECT DISTINCT run_id, acct, label, verdict FROM aligned ANTI JOIN alerted USING (acct) LEFT JOIN verdicts USING (acct)
+    WHERE acct IS NOT NULL)
+SELECT run_id, count(*) FILTER (label = 1) AS n_flagged,
+       count(*) FILTER (label = 1 AND verdict = 'alerted') AS true_positives,
+       count(*) FILTER (label = 1 AND verdict = 'cleared') AS false_positives,
+       count(*) FILTER (label = 1 AND verdict IS NULL) AS n_undecided,
+       count(*) FILTER (label = 0 AND verdict = 'alerted') AS false_negatives,
+       true_positives / nullif(true_positives + false_positives, 0) AS precision_rate,
+       true_positives / nullif(true_positives + false_negatives, 0) AS recall_rate,
+       2 * true_positives / nullif(2 * true_positives + false_positives + false_negatives, 0) AS f1
+FROM (SELECT DISTINCT run_id FROM ranked) LEFT JOIN judged USING (run_id) GROUP BY run_id"""

@@ -63,6 +63,11 @@ class Tables:
         """The settings of recorded runs."""
         return inputs.read_parquet(self.spark, self.path("training_runs"), ["run_id", "run_timestamp"])
 
+    @cached_property
+    def reviews(self) -> DataFrame:
+        """The log of account reviews."""
+        return inputs.read_reviews(self.spark, self.path("account_reviews"))
+
     @cached_property
     def entries(self) -> DataFrame:
         """The entries of both lists."""

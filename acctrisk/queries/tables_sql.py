@@ -1,6 +1,6 @@
 """DuckDB SQL for the formats and derived tables that the other statements build on."""
 
-from acctrisk.schema import CATEGORY_COLUMNS, FEATURE_GROUPS, TRANSFER_COLUMNS
+from acctrisk.schema import CATEGORY_COLUMNS, FEATURE_GROUPS, MISSING_TOKENS, TRANSFER_COLUMNS
 
 TRANSFER = ", ".join(TRANSFER_COLUMNS)
 CATEGORIES = ", ".join(CATEGORY_COLUMNS)
@@ -103,3 +103,14 @@ aligned AS (
     SELECT run_id, ord, acct, logit, coalesce(probability, 0) AS probability, coalesce(label, 0) AS label
     FROM (SELECT unnest((SELECT list(DISTINCT run_id) FROM ranked)) AS run_id, ord, acct FROM roster)
     LEFT JOIN ranked USING (run_id, acct))"""
+
+REVIEWS = """
+decisions AS (
+    FROM account_reviews WHERE acct IS NOT NULL AND review_day IS NOT NULL AND outcome IN ('alerted', 'cleared')),
+alert_days AS (SELECT acct, min(review_day) AS alert_day FROM decisions WHERE outcome = 'alerted' GROUP BY acct),
+verdicts AS (SELECT acct, last(outcome ORDER BY review_day, review_id) AS verdict FROM decisions GROUP BY acct)"""
+
+
+def as_read(columns: tuple[str, ...]) -> str:
+    """SQL for text columns as they come back from CSV, with null for the spellings of "missing"."""
+    return ", ".join(f"CASE WHEN {name} NOT IN {MISSING_TOKENS} THEN {name} END AS {name}" for name in columns)

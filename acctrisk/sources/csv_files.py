@@ -40,6 +40,7 @@ def read_csv(
     pick: ColumnPicker = every_column,
     order_column: str | None = None,
     missing_tokens: tuple[str, ...] = MISSING_TOKENS,
+    file_column: str | None = None,
 ) -> DataFrame:
     """Read a file, folder or glob as text columns. Each file may have its own encoding and column order.
 
@@ -47,6 +48,7 @@ def read_csv(
     their own, ``order_column`` numbers the records from 1, by file name and then place in the file. The files
     are parsed once, into a working table, and one that cannot be read in full raises ``InputError``. The
     grammar is that of the inbox audit, and even a file with line breaks inside quotes is spread over many tasks.
+    ``file_column`` gives each record the path of its file.
     """
     texts, files, gapless = _record_texts(spark, path)
     with defaults_applied(spark, _ANY_CHARSET):
@@ -60,6 +62,8 @@ def read_csv(
             raise InputError(f"{path}: {order_column} must be a whole number in every record")
     elif order_column:
         records = _numbered(records, order_column, gapless)
+    if file_column:
+        records = records.withColumn(file_column, F.col("_file"))
     return records.drop("_file", "_block", "_id", "_fault")
 
 

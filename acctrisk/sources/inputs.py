@@ -55,6 +55,11 @@ def read_inbox(spark: SparkSession, path: str) -> DataFrame:
     return read_parquet(spark, path, INBOX_COLUMNS)
 
 
+def read_reviews(spark: SparkSession, path: str) -> DataFrame:
+    """A Parquet table of account reviews."""
+    return read_parquet(spark, path, ("review_id", "acct", "review_day", "outcome"))
+
+
 def file_print(spark: SparkSession, path: str) -> list:
     """The number of files of an input, and a checksum of their names, sizes and times. No content is read."""
     _require_path(spark, path)

@@ -138,6 +138,11 @@ class Store:
         return rows.drop("_part")
 
 
+def table_print(rows: DataFrame) -> list:
+    """The number of rows and a checksum of them, for ``Store.pin``."""
+    return list(rows.agg(F.count("*"), F.sum(F.hash(*rows.columns))).first())
+
+
 def _partition(column: str) -> Column:
     return F.pmod(F.xxhash64(column), F.lit(_PARTITIONS)).cast("int")
 

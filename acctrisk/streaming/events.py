@@ -1,5 +1,7 @@
 """Jobs on a stream of labelled events. An event takes its proper place in time, however late it arrives."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,10 +12,13 @@ from acctrisk.sources.store import Store
 from acctrisk.streaming.runner import StreamJob
 from acctrisk.workspace import materialize
 
+_PARTITIONED_BY = {"windows": "acct"}
+
 
 def last_events(events: DataFrame, length: int) -> StreamJob:
     """Keep one row per account: ``n_events`` so far, and the ``window`` of its last ``length`` cleaned events."""
-    return StreamJob(with_account(clean(events)), lambda store, new: _advance_windows(store, new, length), "windows")
+    apply = partial(_advance_windows, length=length)
+    return StreamJob(with_account(clean(events)), apply, "windows", partitioned_by=_PARTITIONED_BY)
 
 
 def risk_scores(events: DataFrame, model: RiskModel) -> StreamJob:
@@ -23,7 +28,7 @@ def risk_scores(events: DataFrame, model: RiskModel) -> StreamJob:
         encoded = model.features.encode(window_events(_advance_windows(store, new, model.length)))
         store.upsert("scores", model.score(gather(encoded, by=["acct", "n_events"])).drop("logit"), ["acct"])
 
-    return StreamJob(with_account(clean(events)), apply, "scores")
+    return StreamJob(with_account(clean(events)), apply, "scores", partitioned_by=_PARTITIONED_BY)
 
 
 def window_events(windows: DataFrame) -> DataFrame:
@@ -39,7 +44,7 @@ def _advance_windows(store: Store, new: DataFrame, length: int) -> DataFrame:
     """
     pool, counts = new, new.groupBy("acct").agg(F.count("*").alias("n_events"))
     if "windows" in store:
-        earlier = materialize(store.read("windows").join(counts, "acct", "left_semi"))
+        earlier = materialize(store.read("windows", near=new).join(counts, "acct", "left_semi"))
         pool = new.unionByName(window_events(earlier).drop("n_events", "slot"))
         counts = counts.union(earlier.select(counts.columns)).groupBy("acct").agg(F.sum("n_events").alias("n_events"))
     event = F.struct("slot", *new.drop("acct").columns)

@@ -17,6 +17,9 @@ from acctrisk.schema import PAYEE, PAYER, TRANSFER_COLUMNS
 from acctrisk.sources.store import Store
 from acctrisk.streaming.runner import StreamJob
 
+# A list that is too large to broadcast is joined in this many lanes, which share a busy account's transfers.
+_LANES = 16
+
 
 def direct_transfers(transfers: DataFrame, entries: DataFrame) -> StreamJob:
     """Append every transfer that a listed account pays (``FROM``) or receives (``TO``), once per list."""
@@ -26,25 +29,23 @@ def direct_transfers(transfers: DataFrame, entries: DataFrame) -> StreamJob:
         rows = lookup(new, watches, PARTY_KEY)
         store.append("direct_transfers", rows.select("list_name", "flag", "acct", *TRANSFER_COLUMNS))
 
-    return StreamJob(_new_by_party(transfers, watches), apply, "direct_transfers")
+    return StreamJob(_new_by_party(transfers, entries), apply, "direct_transfers")
 
 
 def daily_activity(transfers: DataFrame, entries: DataFrame) -> StreamJob:
     """Keep each listed account's incoming and outgoing totals per day and currency. Late rows correct their day."""
-    parties = measured(distinct_accounts(entries, "party"))
     totals = []
     for side, suffix in ((PAYEE, "in"), (PAYER, "out")):
         amount = F.when(F.col("side") == side, or_zero("txn_amt"))
         totals += [F.count(amount).alias(f"n_{suffix}"), or_zero(F.sum(amount)).alias(f"amount_{suffix}")]
     days = (
-        _new_by_party(drop_malformed_time(transfers), parties)
+        _new_by_party(drop_malformed_time(transfers), entries)
         .groupBy("party", whole_day("txn_day").alias("txn_day"), or_unknown("currency_type").alias("currency_type"))
         .agg(*totals)
     )
 
     def apply(store: Store, changed: DataFrame) -> None:
-        listed = lookup(changed, parties, "party", "left_semi").withColumnRenamed("party", "acct")
-        store.upsert("daily_activity", listed, ["acct", "txn_day", "currency_type"])
+        store.upsert("daily_activity", changed.withColumnRenamed("party", "acct"), ["acct", "txn_day", "currency_type"])
 
     return StreamJob(days, apply, "daily_activity", output_mode="update")
 
@@ -54,18 +55,19 @@ def second_hops(transfers: DataFrame, entries: DataFrame) -> StreamJob:
 
     The job stores how many transfers each party has, and who watches it. A result row changes when either does,
     so it does not matter whether a link or its transfers come first, and no transfer is ever joined to a link.
+    Both changes concern only the parties of a batch, so only their partitions are read.
     """
     watch_key = ["list_name", "acct", "flag", *PARTY_KEY]
 
     def apply(store: Store, new: DataFrame) -> None:
         added = by_party(new).groupBy(PARTY_KEY).agg(F.count("*").alias("n_transfers"))
-        old_volumes = store.read("volumes", like=added)
+        old_volumes = store.read("volumes", like=added, near=by_party(new))
         summed = added.unionByName(old_volumes.join(added.select(PARTY_KEY), PARTY_KEY, "left_semi"))
         summed = summed.groupBy(PARTY_KEY).agg(F.sum("n_transfers").alias("n_transfers"))
         volumes = store.upsert("volumes", summed, PARTY_KEY)
 
         opened = link_watches(payee_links(new, entries)).select(watch_key)
-        old_watches = store.read("watches", like=opened)
+        old_watches = store.read("watches", like=opened, near=volumes)
         new_watches = store.append("watches", opened.join(old_watches, watch_key, "left_anti"))
 
         # A count only grows, so of an old and a new value the greater is current.
@@ -77,15 +79,20 @@ def second_hops(transfers: DataFrame, entries: DataFrame) -> StreamJob:
         )
         store.upsert("second_hops", changed, ["list_name", "acct", "via", "flag"])
 
-    return StreamJob(_first_sightings(transfers).select("from_acct", "to_acct"), apply, "second_hops")
+    links = _first_sightings(transfers).select("from_acct", "to_acct")
+    return StreamJob(links, apply, "second_hops", partitioned_by={"volumes": "party", "watches": "party"})
 
 
-def _new_by_party(transfers: DataFrame, parties: DataFrame) -> DataFrame:
-    """Each transfer once per party. If few ``parties`` are wanted, the others never enter the state."""
-    sides = by_party(transfers)
+def _new_by_party(transfers: DataFrame, entries: DataFrame) -> DataFrame:
+    """Each transfer once per listed party. The other parties never enter the state, however large the lists are."""
+    sides, parties = by_party(transfers), measured(distinct_accounts(entries, "party"))
     if fits_broadcast(parties):
-        sides = sides.join(F.broadcast(parties.select("party")), "party", "left_semi").select(sides.columns)
-    return _first_sightings(sides)
+        listed = sides.join(F.broadcast(parties), "party", "left_semi")
+    else:
+        lanes = parties.withColumn("lane", F.explode(F.lit(list(range(_LANES)))))
+        dealt = sides.withColumn("lane", F.pmod(F.hash(*sides.columns), F.lit(_LANES)))
+        listed = dealt.join(lanes.hint("merge"), ["party", "lane"], "left_semi")
+    return _first_sightings(listed.select(sides.columns))
 
 
 def _first_sightings(transfers: DataFrame) -> DataFrame:

@@ -80,11 +80,13 @@ def write_tables(folder: Path, seed: int = 7) -> None:
             "feature_groups": groups,
             "pos_weight": None if run_id == 2 else 2.5,
         }
+        | {"lstm_units": 8, "batch_size": 16, "dropout_rate": 1 / 3, "learning_rate": 1e-5, "validation_split": 0.15}
         for run_id, day, flags, length, groups in choices
     ]
     counts = ["n_to_predict_positive", "max_sequence_length", "epochs", "early_stopping_patience"]
+    counts, rates = [*counts, "lstm_units", "batch_size"], ["dropout_rate", "learning_rate", "validation_split"]
     settings = dict.fromkeys(counts, whole) | {"feature_groups": pa.list_(text), "pos_weight": real}
-    write("training_runs", runs, run_id=long, run_timestamp=text, **settings)
+    write("training_runs", runs, run_id=long, run_timestamp=text, **settings, **dict.fromkeys(rates, real))
 
     def logit() -> float | None:
         return dice.choice([0.0, -0.0, 0.5, 0.5, 900.0, -900.0, None, *(dice.gauss(0, 2) for _ in range(4))])
@@ -121,6 +123,14 @@ def write_tables(folder: Path, seed: int = 7) -> None:
     weights = {name: 3 * tensor for name, tensor in network.fresh_weights(len(features), 6, seed).items()}
     pq.write_table(pa.table(tasks.tensor_rows(weights)), folder / "saved_weights.parquet")
 
+    reviewed, days = [*ACCOUNTS, *[HUB] * 15, "unheard of", None], [2, 30, 31, 60, 61, 100, 121, 150, None]
+    outcomes = ["alerted", "alerted", "cleared", "cleared", "pending", "Alerted", None]
+    reviews = [
+        dict(review_id=2 * number, acct=dice.choice(reviewed), review_day=dice.choice(days), outcome=dice.choice(outcomes))
+        for number in range(130)
+    ]
+    write("account_reviews", reviews, review_id=long, acct=text, review_day=whole, outcome=text)
+
 
 def _details(dice: random.Random) -> dict:
     return {name: dice.choice(values) for name, values in VALUES.items()}

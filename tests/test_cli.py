@@ -2,6 +2,7 @@
 
 import csv
 import io
+import shutil
 import subprocess
 import sys
 from pathlib import Path
@@ -55,7 +56,8 @@ def test_export_then_rank_then_score_again(inputs, tmp_path, caplog):
 
     assert_submission(tmp_path / "ranked", inputs[-1])
     assert [row["epoch"] for row in records(tmp_path / "ranked", "history_first.csv")] == ["1", "2", "3"]
-    assert records(tmp_path / "ranked", "parameters_first.csv")[0]["lstm_units"] == "4"
+    (parameters,) = records(tmp_path / "ranked", "parameters_first.csv")
+    assert (parameters["LSTM_UNITS"], parameters["OUTPUT_DIR"]) == ("4", f"{tmp_path}/ranked")
     assert all(report in caplog.text for report in ("validation AUC", "per label", "first rows", "riskiest rows"))
 
     model = f"{tmp_path}/ranked/model_first"
@@ -63,8 +65,9 @@ def test_export_then_rank_then_score_again(inputs, tmp_path, caplog):
     assert records(tmp_path / "again", "submission_prob*") == records(tmp_path / "ranked", "submission_prob*")
 
 
-def test_a_stopped_run_resumes_without_redoing_finished_stages(inputs, tmp_path):
-    command = ["run", *inputs, "--output", str(tmp_path), *QUICK]
+def test_a_stopped_run_resumes_without_redoing_finished_stages(inputs, tmp_path, capsys):
+    roster = Path(shutil.copy(inputs[-1], tmp_path))
+    command = ["run", *inputs[:-1], str(roster), "--output", str(tmp_path), *QUICK]
     with stop_at_commit(lambda progress: len(progress.get("epochs", [])) == 2):
         main(command)
     with patch.object(ranking, "read_transfers", side_effect=AssertionError("read again")):
@@ -75,6 +78,8 @@ def test_a_stopped_run_resumes_without_redoing_finished_stages(inputs, tmp_path)
     assert records(tmp_path, "alert_events") and records(tmp_path, "candidate_events")
     assert_submission(tmp_path, inputs[-1])
     assert main([*command, "--lstm-units", "5"]) == 1
+    roster.write_bytes(b"".join(roster.read_bytes().splitlines(keepends=True)[:11]))
+    assert main(command) == 1 and "other inputs" in capsys.readouterr().err
 
 
 def test_a_missing_input_ends_the_process_with_an_error_and_no_output(inputs, tmp_path):

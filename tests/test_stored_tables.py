@@ -1,3 +1,4 @@
+from itertools import count
 from pathlib import Path
 from unittest.mock import MagicMock
 
@@ -8,6 +9,8 @@ from acctrisk import workspace
 from acctrisk.errors import InputError
 from acctrisk.operators.lists import list_entries
 from acctrisk.operators.neighbourhood import neighbourhoods
+from acctrisk.operators.reviews import alert_days
+from acctrisk.plans import ledger as ledger_module
 from acctrisk.plans.latest_scores import merge_runs
 from acctrisk.plans.ledger import update_ledger
 from acctrisk.plans.stored_exports import StoredExports
@@ -98,6 +101,44 @@ def test_the_ledger_resumes_and_ignores_deliveries_it_has(spark, awkward_dir, tm
     assert files_in(tmp_path) == before
 
 
+def test_a_delivery_that_has_grown_since_it_was_applied_is_refused(spark, tmp_path):
+    update_ledger(payments(spark, ("A", "B")), str(tmp_path))
+    with pytest.raises(InputError, match="load_day 1 has grown from 1 to 2 rows"):
+        update_ledger(payments(spark, ("A", "B"), ("A", "C")), str(tmp_path))
+
+
+def test_a_delivery_reads_only_its_own_partitions(spark, tmp_path, monkeypatch):
+    days = [("A", "B", "5", str(day), day) for day in (1, 2, 3)]
+    update_ledger(payments(spark, *days, ("A", "B", "6", "1", 2)), str(tmp_path), runs=3)
+    searched = MagicMock(side_effect=ledger_module.possible_repeats)
+    monkeypatch.setattr(ledger_module, "possible_repeats", searched)
+    ledger = update_ledger(payments(spark, ("A", "B", "5.0", "2", 4)), str(tmp_path))
+    stored = searched.call_args.args[0]
+    assert [name[9] for name in folders_of(stored)] == ["2"] and [row.txn_date for row in stored.collect()] == ["2"]
+    assert "EqualTo(_part" in stored._jdf.queryExecution().executedPlan().toString()
+    assert_rows(ledger.select("txn_date", "times_seen"), [("1", 1), ("1", 1), ("2", 2), ("3", 1)])
+
+
+def test_enlisting_resumes_and_later_deliveries_reach_the_new_accounts(spark, awkward_dir, tmp_path):
+    tables = Tables(spark, awkward_dir)
+
+    def opened():
+        return StoredExports.for_lists(tables.alerts, tables.roster, str(tmp_path))
+
+    opened().refresh(tables.transfers.where("load_day <= 4"))
+    commits = count()
+    with stop_at_commit(lambda _: next(commits) == 1):
+        opened().enlist(alert_days(tables.reviews), runs=2)
+    opened().enlist(alert_days(tables.reviews))
+    opened().refresh(tables.transfers)
+    assert opened().alerts().count() > tables.alerts.count()
+    rebuilt = neighbourhoods(tables.transfers, list_entries(opened().alerts(), tables.roster))
+    assert_rows(*(rows.select("list_name", *EVENT_COLUMNS) for rows in (opened().rows(), rebuilt)))
+    before = files_in(tmp_path)
+    opened().enlist(alert_days(tables.reviews), runs=3)
+    assert files_in(tmp_path) == before
+
+
 def test_stored_exports_always_equal_a_rebuild(spark, awkward_dir, tmp_path):
     tables = Tables(spark, awkward_dir)
 

@@ -18,7 +18,7 @@ from acctrisk.sources.store import Store
 from acctrisk.streaming import events, inbox, transfers
 from acctrisk.streaming.runner import read_stream
 from tests.by_hand import SavedModel
-from tests.support import assert_matches_sql, assert_rows, rows_of, stop_at_commit
+from tests.support import accounts, assert_matches_sql, assert_rows, payments, rows_of, stop_at_commit
 
 
 @pytest.fixture
@@ -96,6 +96,17 @@ def test_daily_activity(feed, tables):
     assert_matches_sql(result, streams_sql.STREAM_DAILY_ACTIVITY, tables.folder)
 
 
+def test_unlisted_accounts_never_enter_the_state_even_without_broadcasts(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    unlisted = [("stranger", f"shop{number}") for number in range(50)]
+    payments(session, ("A", "X"), ("Y", "A"), *unlisted).write.parquet(f"{tmp_path}/in")
+    job = transfers.daily_activity(read_stream(session, f"{tmp_path}/in"), entries_of(accounts(session, "A"), "alert"))
+    running = job.start(f"{tmp_path}/job")
+    running.awaitTermination()
+    assert sorted(state.numRowsUpdated for state in running.recentProgress[0].stateOperators) == [1, 2]
+
+
 def test_second_hops(feed, tables):
     entries = entries_of(tables.alerts, "alert")
     result = feed(lambda stream: transfers.second_hops(stream, entries), source(tables, "transfers"))
