@@ -11,6 +11,7 @@ with more of its content escaped. So no text can forge a turn, and ordinary text
 import re
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -195,7 +196,7 @@ def _round_trip(turns: Column, template: Template, trained_role: str) -> Column:
             spans = _spans(parsed, trained_role).alias("loss_spans")
             return F.when(recovered == turns, F.struct(text.alias("text"), spans, level.alias("escape_level")))
 
-        return let(template.render(turns, level), lambda text: let(template.parse(text), lambda got: checked(text, got)))
+        return let(template.render(turns, level), lambda text: let(template.parse(text), partial(checked, text)))
 
     nothing = F.lit(None).cast("struct<text string, loss_spans array<struct<start int, length int>>, escape_level int>")
     levels = F.lit([VERBATIM, CONFLICTS, RESERVED])

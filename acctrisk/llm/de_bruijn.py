@@ -111,5 +111,6 @@ def _spelled_walks(passages: DataFrame, paths: DataFrame, k: int) -> DataFrame:
 
     entered = staged(map_chunks(passages, entrances, "edge long, doc_id long, start int, step int"))
     visits = lookup(entered, paths.select("edge", "n_edges"), "edge").groupBy("doc_id", "start")
-    visited = passages.join(visits.agg(F.collect_list(F.struct("step", "n_edges")).alias("visits")), ["doc_id", "start"])
+    visits = visits.agg(F.collect_list(F.struct("step", "n_edges")).alias("visits"))
+    visited = passages.join(visits, ["doc_id", "start"])
     return map_chunks(visited, spell, "doc_id long, start int, end int, digest binary")

@@ -41,7 +41,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13,
     scanned = staged(_document_fingerprints(identified(docs), items))
     candidates = scanned.select("doc_id", F.inline("fingerprints"))
     known = items.select("hash", "window", "item_id", F.col("lead").alias("item_lead"), F.col("context").alias("item"))
-    hits = fan_out(candidates, known, ["hash", "window"]).select("doc_id", "item_id", F.explode(_extended()).alias("hit"))
+    hits = fan_out(candidates, known, ["hash", "window"]).withColumn("hit", F.explode(_extended()))
     found = hits.groupBy("doc_id").agg(
         _covered(F.sort_array(F.collect_set("hit"))).alias("n_hit"),
         F.sort_array(F.collect_set("item_id")).alias("item_ids"),

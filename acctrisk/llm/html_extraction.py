@@ -136,7 +136,7 @@ def _describe(page: Page) -> Iterator[tuple[int, list[int]]]:
         length, links = min((block.text.count(" ") + 1).bit_length(), 10), round(4 * block.link_share)
         ends_sentence = block.text.rstrip("\"'”’»)").endswith(tuple(".!?…。"))
         is_heading = block.element.block().tag in _HEADINGS
-        yield marking[block.element], [1, length, links, int(ends_sentence), int(is_heading), int(block.element in core)]
+        yield marking[block.element], [1, length, links, *map(int, (ends_sentence, is_heading, block.element in core))]
 
 
 def _prose(block: Block) -> float:

@@ -175,8 +175,8 @@ def _examples(texts: pa.Array, signs: list[int], alphabet: np.ndarray) -> Iterat
     random = np.random.default_rng(0)
     for text, sign in zip(decoded(texts), signs):
         letters = _letters(text, alphabet)
-        starts = {length: random.integers(len(letters) - length) for length in _EXCERPT_LETTERS if length < len(letters)}
-        for piece in (letters, *(letters[start : start + length] for length, start in starts.items())):
+        starts = {size: random.integers(len(letters) - size) for size in _EXCERPT_LETTERS if size < len(letters)}
+        for piece in (letters, *(letters[start : start + size] for size, start in starts.items())):
             features, counts = np.unique(_features(piece).astype(np.int32), return_counts=True)
             yield features, (sign * counts / math.sqrt(counts.sum())).astype(np.float32)
 

@@ -18,7 +18,7 @@ def cheapest_labels(gains: list[int], ties: Iterable[tuple[int, int, int]]) -> l
         level = _levels(surplus, room)
         if all(surplus[node] >= 0 for node in level):
             return [node in level for node in range(len(gains))]
-        onward = {node: [other for other in room[node] if level.get(other) == depth + 1] for node, depth in level.items()}
+        onward = {node: [other for other in room[node] if level.get(other) == level[node] + 1] for node in level}
         for start in level:
             _drain(start, surplus, room, onward)
 

@@ -38,7 +38,8 @@ hits AS (
     FROM ({_windows("size", "sized")}) d JOIN ({_windows("size", "items")}) USING (phrase)
 ),
 found AS (
-    SELECT doc_id, count(DISTINCT word) AS n, count(DISTINCT item) AS m, string_agg(DISTINCT item, ',' ORDER BY item) ids
+    SELECT doc_id, count(DISTINCT word) AS n, count(DISTINCT item) AS m,
+           string_agg(DISTINCT item, ',' ORDER BY item) AS ids
     FROM hits GROUP BY doc_id
 )
 SELECT doc_id, len(w) AS n_words, coalesce(n, 0) AS n_hit, coalesce(m, 0) AS n_items,
@@ -50,7 +51,9 @@ NEAR_DUPLICATE_GROUPS = f"""
 WITH RECURSIVE docs AS (SELECT doc_id, {_LOWER_WORDS} AS w, least(len(w), 5) AS size FROM documents WHERE size > 0),
 shingles AS (SELECT DISTINCT doc_id, phrase FROM ({_windows("size")})),
 sizes AS (SELECT doc_id, count(*) AS n FROM shingles GROUP BY doc_id),
-shared AS (SELECT a.doc_id AS a, b.doc_id AS b, count(*) AS n FROM shingles a JOIN shingles b USING (phrase) GROUP BY ALL),
+shared AS (
+    SELECT a.doc_id AS a, b.doc_id AS b, count(*) AS n FROM shingles a JOIN shingles b USING (phrase) GROUP BY ALL
+),
 links AS MATERIALIZED (
     SELECT a, b FROM shared JOIN sizes x ON x.doc_id = a JOIN sizes y ON y.doc_id = b
     WHERE 100 * shared.n >= 85 * (x.n + y.n - shared.n)

@@ -35,6 +35,7 @@ from acctrisk.operators.ordering import running_totals
 from acctrisk.sources import filesystem
 from acctrisk.workspace import write_table
 
+_KINDS = ("tokens", "offsets", "docs")
 _ENCODED_BYTES = 8 << 20
 _READ_TOKENS = 1 << 20
 
@@ -115,8 +116,7 @@ def _write_shard(batches: Iterator[pa.RecordBatch], encoder: Encoder, end_id: in
     system.create_dir(folder)
     with ExitStack() as files:
         tokens, offsets, docs = (
-            files.enter_context(system.open_output_stream(f"{folder}/{name}.{kind}"))
-            for kind in ("tokens", "offsets", "docs")
+            files.enter_context(system.open_output_stream(f"{folder}/{name}.{kind}")) for kind in _KINDS
         )
         offsets.write(np.zeros(1, "<u8"))
         for chunk in chain.from_iterable(chunks(batch, "text", _ENCODED_BYTES) for batch in batches):
@@ -133,7 +133,8 @@ def _read_shard(shard: dict, location: str) -> Iterator[tuple]:
     system, folder = FileSystem.from_uri(location)
     open_file = pa.memory_map if isinstance(system, LocalFileSystem) else system.open_input_file
     stem, width = f"{folder}/{shard['name']}", shard["token_bytes"]
-    with open_file(f"{stem}.tokens") as tokens, open_file(f"{stem}.offsets") as index, open_file(f"{stem}.docs") as docs:
+    with ExitStack() as files:
+        tokens, index, docs = (files.enter_context(open_file(f"{stem}.{kind}")) for kind in _KINDS)
         offsets, doc_ids = (np.frombuffer(file.read_buffer(), "<i8") for file in (index, docs))
         if (len(doc_ids), len(offsets) - 1, tokens.size()) != (shard["n_docs"],) * 2 + (shard["n_tokens"] * width,):
             raise OSError(f"the files of {stem} do not match the manifest")

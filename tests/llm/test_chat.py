@@ -28,7 +28,8 @@ def by_hand(rows: list[tuple]) -> list[tuple]:
     for conv_id, turns in conversations.items():
         said = "".join(f"{role}\n{text}\n" for *_, role, text in sorted(turns))
         loss = "".join(text for *_, role, text in sorted(turns) if role == "assistant")
-        results.append((conv_id, len(turns), sha256(said.encode()).hexdigest(), len(loss), sha256(loss.encode()).hexdigest()))
+        said_digest, loss_digest = (sha256(text.encode()).hexdigest() for text in (said, loss))
+        results.append((conv_id, len(turns), said_digest, len(loss), loss_digest))
     return results
 
 
@@ -44,7 +45,8 @@ def test_plain_text_stays_and_only_conflicts_are_escaped(spark):
 @pytest.mark.parametrize("template, highest_level", [(INSTRUCT, chat.CONFLICTS), (HASHES, chat.RESERVED)])
 def test_hostile_content_comes_back_unchanged(spark, template, highest_level):
     generator = random.Random(0)
-    pieces = [*template.controls, "\\", "u005c", r"\u003c", r"\u005b", r"\u0023", "<", "[", "#", " ", "\n", "😀", "$1", "%s"]
+    pieces = [*template.controls, "\\", "u005c", r"\u003c", r"\u005b", r"\u0023"]
+    pieces += ["<", "[", "#", " ", "\n", "😀", "$1", "%s"]
 
     def noise() -> str:
         return "".join(generator.choices(pieces, k=generator.randrange(5)))
@@ -59,8 +61,9 @@ def test_hostile_content_comes_back_unchanged(spark, template, highest_level):
 
 
 def test_odd_rows_and_a_conversation_of_many_parts(spark):
-    rows = [(1, 0, None, "a"), (1, None, "user", "b"), (1, 1, "assistant", None), (1, -5, "user", ""), (None, 0, "user", "c")]
-    rows += [(2, 0, "assistant", "b"), (2, 0, "assistant", "a"), (2, 0, "assistant", "a"), (3, 0, "assistant", "</s>é" * 200_000)]
+    rows = [(1, 0, None, "a"), (1, None, "user", "b"), (1, 1, "assistant", None), (1, -5, "user", "")]
+    rows += [(2, 0, "assistant", "b"), (2, 0, "assistant", "a"), (2, 0, "assistant", "a")]
+    rows += [(None, 0, "user", "c"), (3, 0, "assistant", "</s>é" * 200_000)]
     rows += [(4, turn, "assistant" if turn % 2 else "user", f"turn {turn}") for turn in range(3000)]
     formatted = format_conversations(turns_of(spark, rows))
     assert_rows(audit_conversations(formatted).drop("formatted_chars"), by_hand(rows))

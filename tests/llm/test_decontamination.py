@@ -47,7 +47,8 @@ def test_hits_equal_brute_force_for_items_of_every_length(either):
 
 def test_odd_rows_the_threshold_and_a_very_long_text(spark):
     item = prose(1, 13)
-    usable = [(1, f"{item} {prose(2, 247)}"), (2, f"{item} {prose(2, 248)}"), (3, f"{prose(3, 250_000)} {item}"), (4, None)]
+    usable = [(1, f"{item} {prose(2, 247)}"), (2, f"{item} {prose(2, 248)}")]
+    usable += [(3, f"{prose(3, 250_000)} {item}"), (4, None)]
     docs, items = documents(spark, [*usable, (None, item), usable[0], (2, None)]), benchmark(spark, [(7, item)])
     expected = [(1, 260, 13, [7], True), (2, 261, 13, [7], False), (3, 250_013, 13, [7], False), (4, 0, 0, [], False)]
     assert_rows(find_contamination(docs, items), expected)

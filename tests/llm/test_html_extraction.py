@@ -21,6 +21,7 @@ ARTICLE = "<h1>{}</h1><p>{}<h2>{}</h2><p>{}</p><ul><li>{}<li>{}</ul><p>{}</p>".f
 ARTICLE = ARTICLE.replace("see this", '<a href="/x">see this</a>')
 MENU = "<ul>" + "<li><a href=/>Home</a></li>" * 5 + "</ul>"
 TALK = f"<p>{prose(4, 30)}.</p>"
+SOUP = '<p> </p> <li> <td> <tr> <a> </a> <h1> <main> </div> <svg> <br> <!-- < & x "'.split()
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1>{TALK}</header><nav>{MENU}</nav><main><article>{ARTICLE}<footer>{TALK}</footer>"
     f"</article><section id=comments><article>{TALK * 9}</article></section></main><aside>{TALK}</aside>",
@@ -29,7 +30,7 @@ LAYOUTS = {
     + f'</div><div class="sidebar">{TALK}</div></div>',
     "nameless": f"<div>{MENU}</div><div><div>{ARTICLE}</div><div><h3>More</h3>{MENU}</div></div>"
     f"<div><div><a href=/u>Kim</a>{TALK}</div><div><a href=/u>Lee</a>{TALK}</div></div><div>© Example.</div>",
-    "table": f"<form><table><tr><td>{MENU}<td>{ARTICLE}<tr><td><a href=/>Imprint</a> | <a href=/>Help</a></table></form>",
+    "table": f"<form><table><tr><td>{MENU}<td>{ARTICLE}<tr><td><a href=/>About</a> | <a href=/>Help</a></table></form>",
 }
 
 
@@ -81,7 +82,7 @@ def test_odd_rows_and_very_long_or_deep_pages(spark):
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from("<p> </p> <li> <td> <tr> <a> </a> <h1> <main> </div> <svg> <br> <!-- < & x \"".split())))
+@given(st.lists(st.sampled_from(SOUP)))
 def test_any_tag_soup_is_accepted(pieces):
     assert isinstance(main_text("".join(pieces), np.array(list(PRIOR_WEIGHTS.values()))), str)
 

@@ -41,7 +41,8 @@ def test_machines_separate_families_and_then_their_members(spark, model):
     assert model.members == {"da": ["da", "nb"], "it": ["it"], "xx": ["xx"]}
     assert set(model.machines) == {(True, "da", "it"), (True, "da", "xx"), (True, "it", "xx"), (False, "da", "nb")}
     truth = list(SYLLABLES) * 25
-    docs = documents(spark, [text_in(lang, 1000 + i).upper() for i, lang in enumerate(truth)]).withColumn("lang", F.lit("it"))
+    docs = documents(spark, [text_in(lang, 1000 + i).upper() for i, lang in enumerate(truth)])
+    docs = docs.withColumn("lang", F.lit("it"))
     assert_rows(identify_languages(docs, model).drop("score"), list(enumerate(truth)))
 
 

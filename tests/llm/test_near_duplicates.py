@@ -49,7 +49,8 @@ def test_odd_rows_the_threshold_and_a_very_long_text(spark):
     usable = list(enumerate(texts))
     expected = by_brute_force(usable, 85)
     assert [row[2] for row in expected[11:14]] == [11, 11, 13]
-    assert_rows(find_near_duplicates(documents(spark, [*usable, (None, "É"), (4, "One two"), (5, None)]), 0.85), expected)
+    docs = documents(spark, [*usable, (None, "É"), (4, "One two"), (5, None)])
+    assert_rows(find_near_duplicates(docs, 0.85), expected)
 
 
 def test_dropping_keeps_the_first_of_each_group_with_its_columns(spark):

@@ -29,7 +29,8 @@ def by_brute_force(text: str | None) -> tuple:
 
 
 def test_counts_equal_brute_force_on_odd_and_very_long_texts(spark):
-    texts = [None, "", " \n\n \n ", "a\r\na\na \n\v\n\v\na", "😀<é>\xa0#\x1c|", "a " * 5, "a " * 6, "ab c d e f a bc d e f"]
+    texts = [None, "", " \n\n \n ", "a\r\na\na \n\v\n\v\na", "😀<é>\xa0#\x1c|"]
+    texts += ["a " * 5, "a " * 6, "ab c d e f a bc d e f"]
     texts += [f"a b c d e {prose(1, n)} a b c d e" for n in (39, 40)] + [prose(seed, 60, 3) for seed in range(20)]
     rows = [*enumerate([*texts, prose(1, 200_000, 20), "x " * 100_000]), (None, "no id"), (1, ""), (1, "again")]
     columns = "doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed".split()
@@ -58,7 +59,7 @@ def test_each_rule_catches_its_kind_of_junk(spark):
 
 
 def test_stop_words_are_not_asked_of_an_unlisted_language(spark):
-    docs = table(spark, "doc_id long, lang string, text string", [(i, l, prose(1, 80)) for i, l in enumerate(["fi", "en", None])])
+    docs = table(spark, "lang string, text string", [(lang, prose(1, 80)) for lang in ("fi", "en", None)])
     assert_rows(drop_low_quality(docs).select("lang"), [("fi",)])
 
 

@@ -47,7 +47,8 @@ def test_chunks_keep_every_row_whole():
 
 def test_a_bloom_filter_holds_its_keys_and_few_others(spark):
     hashes = mix(np.arange(20_000, dtype=np.uint64))
-    held = BloomFilter(table(spark, "h long", [(h,) for h in hashes[:2000].view(np.int64).tolist()]), "h").may_hold(hashes)
+    keys = table(spark, "hash long", [(value,) for value in hashes[:2000].view(np.int64).tolist()])
+    held = BloomFilter(keys, "hash").may_hold(hashes)
     assert held[:2000].all() and held[2000:].mean() < 0.01
 
 
