@@ -72,7 +72,7 @@ def train_partition(
 
 
 def average_chunk(copies: pa.Table) -> pa.Table:
-    """The replicas' mean of one chunk, weighted by the accounts they saw. Their order is fixed, and so is the rounding."""
+    """The mean of one chunk, weighted by the accounts that each replica saw. A fixed order fixes the rounding."""
     copies = copies.sort_by("replica")
     values = copies["values"].combine_chunks().flatten().to_numpy().reshape(len(copies), -1)
     mean = np.average(values, axis=0, weights=copies["accounts"].to_numpy()).astype(np.float32)

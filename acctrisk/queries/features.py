@@ -115,5 +115,5 @@ def window_crowding(spark: SparkSession, data_dir: str) -> DataFrame:
 def twin_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the listed accounts that get the same sequence from the transfers, which no model can tell apart."""
     tables = Tables(spark, data_dir)
-    dataset = Dataset.from_transfers(tables.transfers, tables.entries)
+    dataset = Dataset.from_transfers(tables.transfers, tables.entries, fit=False)
     return blind_spots.twin_accounts(dataset.labels, dataset.windows)

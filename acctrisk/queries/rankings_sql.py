@@ -69,7 +69,8 @@ FROM ranked JOIN newest USING (run_id) JOIN flows USING (acct) WHERE label = 1 G
 FLAG_OUTCOMES = f"""
 WITH {RUN_SCORES}, {LISTS}, {REVIEWS},
 judged AS (
-    SELECT DISTINCT run_id, acct, label, verdict FROM aligned ANTI JOIN alerted USING (acct) LEFT JOIN verdicts USING (acct)
+    SELECT DISTINCT run_id, acct, label, verdict
+    FROM aligned ANTI JOIN alerted USING (acct) LEFT JOIN verdicts USING (acct)
     WHERE acct IS NOT NULL)
 SELECT run_id, count(*) FILTER (label = 1) AS n_flagged,
        count(*) FILTER (label = 1 AND verdict = 'alerted') AS true_positives,

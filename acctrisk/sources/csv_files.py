@@ -24,7 +24,7 @@ _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ig
 _UNDECODABLE = "\N{REPLACEMENT CHARACTER}"
 
 # These switches make Spark accept Big5, and mark the bytes that are no Big5 instead of failing on them.
-_ANY_CHARSET = {"spark.sql.legacy.javaCharsets": "true", "spark.sql.legacy.codingErrorAction": "true"}
+ANY_CHARSET = {"spark.sql.legacy.javaCharsets": "true", "spark.sql.legacy.codingErrorAction": "true"}
 
 ColumnPicker = Callable[[Sequence[str], str], dict[str, int]]
 
@@ -51,7 +51,7 @@ def read_csv(
     ``file_column`` gives each record the path of its file.
     """
     texts, files, gapless = _record_texts(spark, path)
-    with defaults_applied(spark, _ANY_CHARSET):
+    with defaults_applied(spark, ANY_CHARSET):
         records = materialize(_parsed(texts, *_with_positions(files, pick, path), missing_tokens))
     fault = records.where(F.col("_fault").isNotNull()).agg(F.min(F.concat_ws(" ", "_file", "_fault"))).first()[0]
     if fault:
@@ -142,7 +142,8 @@ def _parsed(texts: DataFrame, files: DataFrame, columns: list[str], missing_toke
         null_if_missing(F.get(fields, F.col("positions")[index]), missing_tokens).alias(name)
         for index, name in enumerate(columns)
     )
-    return records.withColumn("fields", split_fields(text)).select(*values, "_file", "_block", "_id", fault.alias("_fault"))
+    records = records.withColumn("fields", split_fields(text))
+    return records.select(*values, "_file", "_block", "_id", fault.alias("_fault"))
 
 
 def _numbered(records: DataFrame, name: str, gapless: bool) -> DataFrame:

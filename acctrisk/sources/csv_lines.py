@@ -55,6 +55,7 @@ def _chained(rows: DataFrame, effect: Column, in_order: WindowSpec) -> DataFrame
     """
     outside, inside, flips = F.col("_effect")[0], F.col("_effect")[1], F.col("_flips")
     rows = rows.withColumn("_effect", effect).withColumn("_flips", F.count_if(outside > inside).over(in_order))
-    rows = rows.withColumn("_reset", F.last(F.when(outside == inside, outside + flips), ignorenulls=True).over(in_order))
+    reset = F.when(outside == inside, outside + flips)
+    rows = rows.withColumn("_reset", F.last(reset, ignorenulls=True).over(in_order))
     after = F.array(*((F.coalesce("_reset", F.lit(before)) + flips) % 2 for before in (0, 1))).cast("array<int>")
     return rows.withColumn("after", after).drop("_effect", "_flips", "_reset")

@@ -125,10 +125,8 @@ def write_tables(folder: Path, seed: int = 7) -> None:
 
     reviewed, days = [*ACCOUNTS, *[HUB] * 15, "unheard of", None], [2, 30, 31, 60, 61, 100, 121, 150, None]
     outcomes = ["alerted", "alerted", "cleared", "cleared", "pending", "Alerted", None]
-    reviews = [
-        dict(review_id=2 * number, acct=dice.choice(reviewed), review_day=dice.choice(days), outcome=dice.choice(outcomes))
-        for number in range(130)
-    ]
+    options = {"acct": reviewed, "review_day": days, "outcome": outcomes}
+    reviews = [{"review_id": 2 * n} | {name: dice.choice(own) for name, own in options.items()} for n in range(130)]
     write("account_reviews", reviews, review_id=long, acct=text, review_day=whole, outcome=text)
 
 

@@ -86,7 +86,8 @@ def test_the_reader_and_the_audit_accept_the_same_files_with_the_same_records(sp
     assert len(accepted) > 15 and len(refused) > 15
 
     records = [row.records for row in blocks.orderBy("file_id").collect() if row.file_id in accepted]
-    expected = [(*(field or None for field in [*row, "", ""][:3]), line) for line, row in enumerate(sum(records, []), 1)]
+    padded = ([field or None for field in [*row, "", ""][:3]] for block in records for row in block)
+    expected = [(*row, line) for line, row in enumerate(padded, 1)]
     folder = put(tmp_path, **{f"{number:02}": content for number, _, content in files if number in accepted})
     assert_rows(read_csv(session, folder, order_column="line"), expected)
     for content in refused[:6]:

@@ -22,11 +22,12 @@ def exported_lines(folder) -> list[list[bytes]]:
 
 
 @pytest.mark.parametrize("data", ["sample_dir", "awkward_dir"])
-def test_export_then_sequences_equals_the_direct_way_with_and_without_broadcasts(request, spark, at_scale, data, tmp_path):
+def test_two_steps_equal_one_with_and_without_broadcasts(request, spark, at_scale, data, tmp_path):
     def inputs(session):
         tables = Tables(session, request.getfixturevalue(data))
         # CSV cannot tell these account names from a missing one.
-        return tables.transfers, *(rows.where(~F.col("acct").isin(*MISSING_TOKENS)) for rows in (tables.alerts, tables.roster))
+        writable = ~F.col("acct").isin(*MISSING_TOKENS)
+        return tables.transfers, tables.alerts.where(writable), tables.roster.where(writable)
 
     export_neighbourhoods(*inputs(spark), f"{tmp_path}/plain")
     transfers, *lists = inputs(at_scale)
@@ -35,7 +36,8 @@ def test_export_then_sequences_equals_the_direct_way_with_and_without_broadcasts
 
     events = (read_events(spark, f"{tmp_path}/scaled/{name}_events") for name in LIST_NAMES)
     both = events_to_sequences(*events, f"{tmp_path}/two"), transfers_to_sequences(*inputs(spark), f"{tmp_path}/one")
-    assert_rows(*(rows.select("acct", "label", F.posexplode("steps")).select("acct", "label", "pos", "col.*") for rows in both))
+    steps = (rows.select("acct", "label", F.posexplode("steps")) for rows in both)
+    assert_rows(*(rows.select("acct", "label", "pos", "col.*") for rows in steps))
 
 
 def test_the_handed_over_histories_are_in_time_and_content_order(spark, awkward_dir):

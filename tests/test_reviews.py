@@ -79,7 +79,8 @@ def test_rescoring_resumes_and_ends_where_scoring_everything_would(spark, tables
     expected = [(o, a, a in scores, scores.get(a, 0.0), int(a in top), days.get(a)) for o, a in rows_of(tables.roster)]
 
     def run(roster=tables.roster):
-        return rescore(RiskModel.load(spark, tables.folder), tables.transfers, tables.alerts, roster, 3, str(tmp_path), 2)
+        model = RiskModel.load(spark, tables.folder)
+        return rescore(model, tables.transfers, tables.alerts, roster, 3, str(tmp_path), runs=2)
 
     with stop_at_commit(lambda progress: 9 in progress.get("load_days", [])):
         run()
@@ -92,7 +93,9 @@ def test_rescoring_resumes_and_ends_where_scoring_everything_would(spark, tables
 
 
 def test_only_accounts_with_new_events_are_rescored(spark, awkward_dir, tmp_path):
-    transfers = payments(spark, ("A", "X", "1", "1", 1), ("B", "Y", "1", "1", 1), ("X", "Z", "1", "2", 2), ("B", "Y", "1.0", "1", 2))
-    rescore(RiskModel.load(spark, awkward_dir), transfers, accounts(spark), accounts(spark, "A", "B"), 1, str(tmp_path), 2)
+    first_day = ("A", "X", "1", "1", 1), ("B", "Y", "1", "1", 1)
+    transfers = payments(spark, *first_day, ("X", "Z", "1", "2", 2), ("B", "Y", "1.0", "1", 2))
+    model = RiskModel.load(spark, awkward_dir)
+    rescore(model, transfers, accounts(spark), accounts(spark, "A", "B"), 1, str(tmp_path), runs=2)
     assert_rows(spark.read.parquet(str(max(tmp_path.glob("tables/scores/*")))).select("acct"), [("A",)])
     assert_rows(Store(spark, f"{tmp_path}/tables").read("scores").drop("probability"), [("A", 2), ("B", 1)])

@@ -101,7 +101,8 @@ def test_the_limit_on_a_networks_size_is_a_setting(spark, sample_dir):
 
 def test_amounts_beyond_single_precision_score_like_other_huge_ones(spark, sample_dir):
     events = clean(events_of(spark, [{"acct": amount, "txn_amt": amount} for amount in ("1e30", "1e42", "1e300")]))
-    (probability,) = {row.probability for row in scoring.score_accounts(RiskModel.load(spark, sample_dir), events).collect()}
+    scores = scoring.score_accounts(RiskModel.load(spark, sample_dir), events)
+    (probability,) = {row.probability for row in scores.collect()}
     assert 0 < probability < 1
 
 
