@@ -74,12 +74,16 @@ class RiskModel:
         write_table(record_table(spark, [{"length": self.length}], "length int"), f"{folder}/{_WINDOW}", replace)
         write_table(tensor_table(spark, self.weights), f"{folder}/{_WEIGHTS}", replace)
 
-    def score(self, sequences: DataFrame) -> DataFrame:
-        """Replace each ``acct``'s ``steps`` by ``logit`` and ``probability``, without dropout. Other columns stay."""
+    def score(self, sequences: DataFrame, at_most: int | None = None) -> DataFrame:
+        """Replace each ``acct``'s ``steps`` by ``logit`` and ``probability``, without dropout. Other columns stay.
+
+        A known bound on the number of rows, ``at_most``, spares a small input tasks that would be mostly padding.
+        """
         spark, weights, length = sequences.sparkSession, self.weights, self.length
         schema = StructType([*sequences.drop("steps").schema, StructField("logit", DoubleType())])
         # A sequence is small but slow to score, so the tasks are counted out rather than sized by bytes.
-        spread = sequences.repartition(task_count(spark), "acct")
+        full_batches = math.inf if at_most is None else at_most // tasks.SCORING_BATCH
+        spread = sequences.repartition(min(task_count(spark), full_batches + 1), "acct")
         scored = spread.mapInArrow(lambda batches: tasks.score_partition(batches, weights, length), schema)
         return scored.withColumn("probability", sigmoid("logit"))
 

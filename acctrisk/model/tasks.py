@@ -13,7 +13,7 @@ from acctrisk.model.network import Tensors
 MEAN, SQUARE, STEP, LOSS = "adam.mean.", "adam.square.", "adam.step", "train_loss"
 
 # Scoring always fills a batch of this size, so a score depends on nothing but its own sequence.
-_SCORING_BATCH = 64
+SCORING_BATCH = 64
 
 # An amount beyond single precision counts as the largest that fits. As infinity it would make the gradients NaN.
 _LARGEST_INPUT = float(np.finfo(np.float32).max)
@@ -35,8 +35,8 @@ def tensor_rows(tensors: Tensors) -> pa.RecordBatch:
 
 def score_partition(batches: Iterator[pa.RecordBatch], weights: Tensors, length: int) -> Iterator[pa.RecordBatch]:
     """Replace each row's ``steps`` by its ``logit``."""
-    for rows in _rebatch(batches, _SCORING_BATCH):
-        logits = network.ForwardPass(weights, _dense(rows["steps"], weights, length, _SCORING_BATCH)).logits
+    for rows in _rebatch(batches, SCORING_BATCH):
+        logits = network.ForwardPass(weights, _dense(rows["steps"], weights, length, SCORING_BATCH)).logits
         yield rows.append_column("logit", pa.array(logits[: len(rows)], pa.float64())).drop_columns("steps")
 
 
