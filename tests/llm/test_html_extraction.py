@@ -30,6 +30,10 @@ LAYOUTS = {
     + f'</div><div class="sidebar">{TALK}</div></div>',
     "nameless": f"<div>{MENU}</div><div><div>{ARTICLE}</div><div><h3>More</h3>{MENU}</div></div>"
     f"<div><div><a href=/u>Kim</a>{TALK}</div><div><a href=/u>Lee</a>{TALK}</div></div><div>© Example.</div>",
+    "title apart": f"<div>{MENU}</div>{ARTICLE.replace('</h1>', '</h1><div>')}</div><div>All rights reserved.</div>",
+    "site name as title": f"<div><h1>Site</h1></div><div>{ARTICLE.replace('h1>', 'h2>')}</div><div>No cookies.</div>",
+    "misleading class": f'<article class="tag-social">{ARTICLE}{MENU}</article><div>{f"<div>{TALK}</div>" * 20}</div>',
+    "unclosed menu": f"<nav>{MENU}<article>{ARTICLE}</article><footer>{TALK}</footer>",
     "table": f"<form><table><tr><td>{MENU}<td>{ARTICLE}<tr><td><a href=/>About</a> | <a href=/>Help</a></table></form>",
 }
 
@@ -75,7 +79,9 @@ def test_blocks(page, blocks):
 def test_odd_rows_and_very_long_or_deep_pages(spark):
     long = [f"Sentence number {i} of the text." for i in range(20_000)]
     cases = [(None, ""), ("", ""), (f"<nav>{MENU}</nav><footer>{TALK}</footer>", ""), ("No markup.", "No markup.")]
+    cases += [(f"<header><h1>Site</h1><p>All the news.</p></header><nav>{MENU}</nav>", "")]
     cases += [("<p>" + "<p>".join(long), "\n\n".join(long)), ("<div><b>" * 20_000 + "Deep." + "</i>" * 20_000, "Deep.")]
+    cases += [("<ul><li>Item." * 20_000, "\n\n".join(["Item."] * 20_000))]
     rows = [(i, f"url{i}", *case) for i, case in enumerate(cases)] + [(None, None, "<p>Twice.", "Twice.")] * 2
     pages = with_clashing_columns(table(spark, "page_id long, url string, html string", [row[:3] for row in rows]))
     assert_rows(extract_main_text(pages), [(page_id, url, text, len(text)) for page_id, url, _, text in rows])
