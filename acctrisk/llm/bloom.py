@@ -1,29 +1,50 @@
-"""A Bloom filter of bounded size that keeps hopeless rows out of a join. It never changes a result."""
+"""Bloom filters of bounded size that keep hopeless rows out of a shuffle. They never change a result.
+
+The low bits of a 64-bit hash choose a slot, and higher ones four bits in that slot.
+"""
 
 import operator
 from functools import reduce
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The filter has at most 2**22 slots of 64 bits, or 32 MB. Beyond some 30 million keys it lets more and more pass.
+# A filter has at most 2**22 slots of 64 bits, or 32 MB. Beyond some 30 million keys it lets more and more pass.
 _SLOT_BITS = 22
 _SHIFTS = range(_SLOT_BITS, _SLOT_BITS + 24, 6)
 
 
 class BloomFilter:
-    """The 64-bit hashes in a column. The low bits of a hash choose a slot, and higher ones four bits in the slot."""
+    """The hashes in a column, for use inside tasks."""
 
     def __init__(self, rows: DataFrame, column: str):
-        self._slots = np.zeros(1 << min(rows.count().bit_length(), _SLOT_BITS), np.uint64)
-        key, one = F.col(column), F.lit(1).cast("long")
-        places = (F.shiftright(key, shift).bitwiseAND(63).cast("int") for shift in _SHIFTS)
-        mask = reduce(lambda a, b: a.bitwiseOR(b), (F.call_function("shiftleft", one, place) for place in places))
-        slots, masks = rows.groupBy(key.bitwiseAND(len(self._slots) - 1)).agg(F.bit_or(mask)).toArrow().columns
+        size, table = _slots(rows, F.col(column))
+        slots, masks = table.toArrow().columns
+        self._slots = np.zeros(size, np.uint64)
         self._slots[slots.to_numpy()] = masks.to_numpy().view(np.uint64)
 
     def may_hold(self, hashes: np.ndarray) -> np.ndarray:
         """True for every unsigned hash that was added, and for a few others."""
         mask = reduce(operator.or_, (1 << ((hashes >> shift) & 63) for shift in _SHIFTS))
         return self._slots[(hashes & (len(self._slots) - 1)).view(np.int64)] & mask == mask
+
+
+def sift(rows: DataFrame, keys: DataFrame, on: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose column ``on`` may be among those of ``keys``, and the rows whose cannot. Neither is shuffled."""
+    size, table = _slots(keys, F.xxhash64(on))
+    table, key = F.broadcast(table), F.xxhash64(rows[on])
+    passes = (key.bitwiseAND(size - 1) == table["slot"]) & (_mask(key).bitwiseOR(table["mask"]) == table["mask"])
+    return rows.join(table, passes, "left_semi"), rows.join(table, passes, "left_anti")
+
+
+def _slots(rows: DataFrame, key: Column) -> tuple[int, DataFrame]:
+    """The number of slots, and the ``mask`` of each ``slot`` that is not empty."""
+    size = 1 << min((rows.count() // 2).bit_length(), _SLOT_BITS)
+    return size, rows.groupBy(key.bitwiseAND(size - 1).alias("slot")).agg(F.bit_or(_mask(key)).alias("mask"))
+
+
+def _mask(key: Column) -> Column:
+    places = (F.shiftright(key, shift).bitwiseAND(63).cast("int") for shift in _SHIFTS)
+    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    return reduce(lambda mask, bit: mask.bitwiseOR(bit), bits)

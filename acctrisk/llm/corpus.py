@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from acctrisk.llm.bloom import sift
 from acctrisk.session import defaults_applied
 from acctrisk.workspace import materialize
 
@@ -26,9 +27,10 @@ def identified(docs: DataFrame) -> DataFrame:
 
 
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The rows of ``docs``, with all their columns, whose ``doc_id`` is not in ``dropped``."""
+    """The rows of ``docs`` whose ``doc_id`` is not in ``dropped``. Only the suspects are shuffled."""
     ids = staged(dropped.select("doc_id"))
-    return docs.join(ids, docs["doc_id"] == ids["doc_id"], "left_anti")
+    suspects, cleared = sift(docs, ids, "doc_id")
+    return cleared.union(suspects.join(ids, suspects["doc_id"] == ids["doc_id"], "left_anti"))
 
 
 def staged(rows: DataFrame) -> DataFrame:

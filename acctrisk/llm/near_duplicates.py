@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from acctrisk.errors import InputError
 from acctrisk.llm import set_sketch
 from acctrisk.llm.arrays import even_slices, expand, map_batches, map_chunks, nested, run_ends, run_starts, unnested
+from acctrisk.llm.bloom import sift
 from acctrisk.llm.components import as_stars
 from acctrisk.llm.corpus import identified, staged, without
 from acctrisk.llm.set_sketch import REGISTERS
@@ -55,7 +56,8 @@ def find_near_duplicates(docs: DataFrame, similarity: float = 0.8, shingle_words
     distinct = staged(distinct)
 
     candidates = staged(_candidates(distinct, set_sketch.band_width(similarity)))
-    candidate_texts = staged(texts.join(candidates, "doc_id", "left_semi"))
+    likely, _ = sift(texts, candidates, "doc_id")
+    candidate_texts = staged(likely.join(candidates, "doc_id", "left_semi"))
 
     def links(members: DataFrame) -> DataFrame:
         return _confirmed(staged(_plausible_pairs(members, similarity)), candidate_texts, similarity, shingle_words)
@@ -105,8 +107,10 @@ def _candidates(sketches: DataFrame, width: int) -> DataFrame:
     bands = F.array(*(F.xxhash64(F.lit(start), F.substring("registers", start, width)) for start in starts))
     entries = sketches.select("doc_id", F.posexplode(bands).alias("band", "bucket"))
     buckets = entries.groupBy("bucket").agg(F.count("*").alias("size"), F.min("doc_id").alias("anchor"))
-    shared = lookup(entries, staged(buckets.where(F.col("size") > 1)), "bucket").groupBy("doc_id")
-    met = shared.agg(F.collect_list(F.struct("band", "bucket", "size")).alias("buckets"), F.min("anchor").alias("anchor"))
+    buckets = staged(buckets.where(F.col("size") > 1))
+    likely, _ = sift(entries, buckets, "bucket")
+    own_buckets = F.collect_list(F.struct("band", "bucket", "size")).alias("buckets")
+    met = lookup(staged(likely), buckets, "bucket").groupBy("doc_id").agg(own_buckets, F.min("anchor").alias("anchor"))
     weight = F.col("n_shingles") + _DOC_SHINGLES
     placed = running_totals(staged(sketches.join(met, "doc_id")), [], ["anchor", "doc_id"], sums={"filled": weight})
     block = F.floor(F.col("filled") / BLOCK_SHINGLES).alias("block")
