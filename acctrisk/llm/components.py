@@ -1,4 +1,4 @@
-"""Connected components of linked documents, by alternating stars (Kiveris et al., SoCC 2014)."""
+"""Connected components of linked documents, by connecting, shortcutting and altering (Liu and Tarjan, SOSA 2019)."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,20 +11,18 @@ def as_stars(links: DataFrame) -> DataFrame:
     """Rewire links from a ``doc_id`` to a smaller ``root`` until each points to the smallest id that it can reach.
 
     The smallest id of a component gets no row. Links that already form such stars take one pass, and a long chain
-    takes a logarithmic number.
+    takes about a logarithmic number.
     """
     doc_id, root = F.col("doc_id"), F.col("root")
     while True:
         links = staged(links.where(doc_id != root).distinct())
+        # A knot has several roots, or has one and is a root itself. Its parent is the lowest.
         ends = links.select("doc_id", "root").union(links.select("root", F.lit(None)))
         is_knot = (F.count("root") > 0) & (F.count("*") > 1)
-        knots = ends.groupBy("doc_id").agg(F.min("root").alias("lowest"), is_knot.alias("is_knot")).where("is_knot")
-        knots = staged(knots.select(doc_id.alias("root"), "lowest"))
+        knots = staged(ends.groupBy("doc_id").agg(F.when(is_knot, F.min("root")).alias("parent")).dropna())
         if knots.isEmpty():
             return links
-        # Large stars: whatever points to a document now points to that document's lowest root.
-        links = staged(lookup(links, knots, "root", "left").select("doc_id", F.coalesce("lowest", root).alias("root")))
-        # Small stars: a document and its other roots now point to its lowest root.
-        lowest = staged(links.groupBy("doc_id").agg(F.min("root").alias("lowest")))
-        moved = F.when(root == F.col("lowest"), doc_id).otherwise(root)
-        links = lookup(links, lowest, "doc_id").select(moved.alias("doc_id"), F.col("lowest").alias("root"))
+        links = lookup(lookup(links, knots, "doc_id", "left"), knots.toDF("root", "above"), "root", "left")
+        # The link to a parent moves on to the grandparent. Any other link moves up at both of its ends.
+        near, far = F.when(F.col("parent") < root, F.col("parent")).otherwise(doc_id), F.coalesce("above", root)
+        links = links.select(F.greatest(near, far).alias("doc_id"), F.least(near, far).alias("root"))
