@@ -83,7 +83,8 @@ def _shingle_sets(texts: pa.Array, length: int) -> list[np.ndarray]:
     words = Words(texts, fold_case=True)
     lengths = np.clip(words.counts, 1, length).tolist()
     hashes = {own: words.gram_hashes(own) for own in set(lengths)}
-    ordered = (np.sort(hashes[own][first : end - own + 1]) for own, first, end in zip(lengths, words.first, words.first[1:]))
+    bounds = zip(lengths, words.first, words.first[1:])
+    ordered = (np.sort(hashes[own][first : end - own + 1]) for own, first, end in bounds)
     return [np.concatenate([values[:1], values[1:][values[1:] != values[:-1]]]) for values in ordered]
 
 
@@ -219,7 +220,8 @@ def _roots(sets: list[np.ndarray], firsts: np.ndarray, seconds: np.ndarray, simi
             offered = np.concatenate([sets[partner] for partner in partners])
             held = sets[own].take(np.searchsorted(sets[own], offered), mode="clip") == offered
             common = np.add.reduceat(held, np.cumsum(sizes[partners]) - sizes[partners], dtype=np.int64)
-            joined = roots[np.append(partners[_reaches(common, sizes[own] + sizes[partners] - common, similarity)], own)]
+            linked = partners[_reaches(common, sizes[own] + sizes[partners] - common, similarity)]
+            joined = roots[np.append(linked, own)]
             roots[np.isin(roots, joined)] = joined.min()
     return roots
 
