@@ -1,7 +1,8 @@
 """Language identification in two steps: first the family, then the language within the family.
 
 Both steps are contests of one-versus-one linear support vector machines over hashed character n-grams. Closely
-related languages thus get a machine of their own, and a text meets only the machines of its family.
+related languages thus get a machine of their own, and a text meets only the machines of its families. A text is
+judged in short segments, so one that mixes languages gets the language of its larger part, and a lower score.
 """
 
 import math
@@ -43,6 +44,7 @@ FAMILIES = {
 
 _FEATURE_BITS = 16
 _LONGEST_GRAM = 4
+_SEGMENT_LETTERS = 40
 _EXCERPT_LETTERS = (8, 20, 60)
 _PASSES = 6
 _COST = 0.5
@@ -62,20 +64,31 @@ class LanguageModel:
     machines: Mapping[tuple[bool, str, str], np.ndarray]
 
     def classify(self, features: np.ndarray) -> tuple[str, float]:
-        """The language of a text with these features, and the confidence in both steps together."""
-        family, sure_of_family = self._contest(True, sorted(self.members), features)
-        language, sure_of_language = self._contest(False, self.members[family], features)
-        return language, sure_of_family * sure_of_language
-
-    def _contest(self, of_families: bool, rivals: list[str], features: np.ndarray) -> tuple[str, float]:
-        """The rival with most wins. Its narrowest margin settles ties and gives the confidence."""
-        wins, narrowest = dict.fromkeys(rivals, 0), dict.fromkeys(rivals, math.inf)
-        for first, second in combinations(rivals, 2):
-            margin = float(self.machines[of_families, first, second].take(features).sum()) / math.sqrt(len(features))
-            wins[first if margin >= 0 else second] += 1
-            narrowest[first], narrowest[second] = min(narrowest[first], margin), min(narrowest[second], -margin)
-        winner = max(rivals, key=lambda rival: (wins[rival], narrowest[rival]))
-        return winner, (1 + math.tanh(narrowest[winner])) / 2
+        """The language that wins most of a text's segments, and its share of them, each counted by its confidence."""
+        n_letters = features.shape[1]
+        n_segments = max(1, n_letters // _SEGMENT_LETTERS)
+        starts, families, shares = np.arange(n_segments) * n_letters // n_segments, list(self.members), {}
+        family, sure_of_family = self._contest(True, families, features, starts)
+        for chosen in sorted(set(family.tolist())):
+            languages = self.members[families[chosen]]
+            language, sure_of_language = self._contest(False, languages, features, starts)
+            weights = (family == chosen) * sure_of_family * sure_of_language
+            shares.update(zip(languages, np.bincount(language, weights) / n_segments))
+        return max(shares.items(), key=lambda share: share[1])
+
+    def _contest(self, of_families: bool, rivals: list[str], features: np.ndarray, starts: np.ndarray) -> tuple:
+        """Per segment: the rival with most wins, and a confidence from its narrowest margin, which settles ties."""
+        wins = np.zeros((len(rivals), len(starts)))
+        narrowest = wins + np.inf
+        for first, second in combinations(range(len(rivals)), 2):
+            evidence = self.machines[of_families, rivals[first], rivals[second]].take(features).sum(axis=0)
+            margin = np.add.reduceat(evidence, starts) / math.sqrt(features.size / len(starts))
+            for rival, own in ((first, margin), (second, -margin)):
+                wins[rival] += own > 0
+                narrowest[rival] = np.minimum(narrowest[rival], own)
+        confidence = (1 + np.tanh(narrowest)) / 2
+        winner = np.argmax(2 * wins + confidence, axis=0)
+        return winner, confidence[winner, np.arange(len(starts))]
 
 
 def fit_languages(
@@ -161,17 +174,18 @@ def _letters(text: str, alphabet: np.ndarray) -> np.ndarray:
 
 
 def _features(letters: np.ndarray) -> np.ndarray:
-    """The feature of every n-gram, once per occurrence."""
-    multiplier = np.uint32(0x9E3779B1)
-    grams = [(letters + 1) * multiplier]
-    for length in range(1, _LONGEST_GRAM):
-        shorter = grams[-1][:-1]
-        grams.append(((shorter ^ (shorter >> 15)) + letters[length:]) * multiplier)
-    return (np.concatenate(grams) >> (32 - _FEATURE_BITS)).astype(np.intp)
+    """The feature of the n-gram that ends at each letter, in one row per length."""
+    grams = np.tile(letters + 1, (_LONGEST_GRAM, 1))
+    for length, row in enumerate(grams):
+        if length:
+            shorter = grams[length - 1, :-1]
+            row[1:] += shorter ^ (shorter >> 15)
+        row *= 0x9E3779B1
+    return (grams >> (32 - _FEATURE_BITS)).astype(np.intp)
 
 
 def _examples(texts: pa.Array, signs: list[int], alphabet: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Each whole text as a signed sparse vector, and a few excerpts of it, since short texts are the hard ones."""
+    """Each whole text as a signed sparse vector, and a few excerpts of about the size of a segment."""
     random = np.random.default_rng(0)
     for text, sign in zip(decoded(texts), signs):
         letters = _letters(text, alphabet)

@@ -54,6 +54,14 @@ def test_odd_rows_and_a_very_long_text_that_is_read_to_its_end(spark, model):
     assert all((score == 0) == (lang == "und") for _, lang, score in found)
 
 
+def test_a_mixed_text_gets_the_language_of_its_larger_part_and_a_lower_score(spark, model):
+    first, second = text_in("it", 1, 200), text_in("xx", 2, 200)
+    docs = documents(spark, [first, first[:600] + second[:400], first[:400] + second[:600]])
+    pure, *mixed = identify_languages(docs, model).orderBy("doc_id").collect()
+    assert [row.lang_pred for row in mixed] == ["it", "xx"]
+    assert pure.score > 0.85 and all(0.45 < row.score < 0.65 for row in mixed)
+
+
 def test_the_model_does_not_depend_on_the_partitioning(at_scale, model):
     again = fit_languages(labelled(at_scale).repartition(5))
     assert all((again.machines[key] == weights).all() for key, weights in model.machines.items())
