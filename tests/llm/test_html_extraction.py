@@ -66,7 +66,7 @@ def test_the_sample_pages_give_exactly_their_articles(spark):
         ("<P>a&amp;b &lt;i&gt;&nbsp;&#x1F600;\n\t<b>c</b><i>d</i> 1 < 2</P>", ["a&b <i> 😀 cd 1 < 2"]),
         ('<title>t</title><script>x="</p><p>y"</script><style>p{}</style><!-- <p>c --><p title="a>b">d', ["d"]),
         ("<p><b>a<br>b<br> <br>c<p>d</b>e</div>f", ["a b", "c", "de", "f"]),
-        ('<p hidden>a<p>b<span style="display: none">c</span><svg/>d<button><div>e</button>f', ["bd", "f"]),
+        ('<p hidden>a<p>b<span style="display: none">c</span><svg/>d<button><div>e</button>f', ["bdf"]),
         ("<p>a<script>never closed", ["a"]),
         ("<p>a&#" + "9" * 5000 + ';<a href="never closed', ["a\N{REPLACEMENT CHARACTER}"]),
     ],
