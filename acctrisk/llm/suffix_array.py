@@ -16,7 +16,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from acctrisk.errors import InputError
@@ -24,6 +24,7 @@ from acctrisk.llm.arrays import chunks, expand, map_batches, map_chunks, strings
 from acctrisk.llm.corpus import identified, staged
 from acctrisk.llm.spans import remove_spans, shared_passages
 from acctrisk.llm.words import Words
+from acctrisk.operators.joins import lookup
 
 _BLOCK_BYTES = 8 << 20
 
@@ -45,10 +46,11 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
 
     found = map_batches(sparse_suffix_array(docs, min_words), compare, "doc_id long, start int, end int, open binary")
     found = staged(found)
-    # Each block hands on only its own first document with a window, so these groups have few rows per block.
-    first_doc = F.min("doc_id").over(Window.partitionBy("open"))
-    across_blocks = found.where(F.isnotnull("open")).withColumn("later", F.col("doc_id") > first_doc).where("later")
-    return remove_spans(docs, found.where(F.isnull("open")).unionByName(across_blocks.drop("later")))
+    still_open = found.where(F.isnotnull("open"))
+    first_doc = F.when(F.min("doc_id") < F.max("doc_id"), F.min("doc_id")).alias("first_doc")
+    across_blocks = lookup(still_open, staged(still_open.groupBy("open").agg(first_doc).dropna()), "open")
+    later = across_blocks.where(F.col("doc_id") > F.col("first_doc")).drop("first_doc")
+    return remove_spans(docs, found.where(F.isnull("open")).unionByName(later))
 
 
 def sparse_suffix_array(docs: DataFrame, min_words: int) -> DataFrame:
