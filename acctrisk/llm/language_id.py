@@ -14,14 +14,13 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from acctrisk.errors import InputError
 from acctrisk.llm.arrays import decoded, map_chunks
 from acctrisk.llm.corpus import staged
 from acctrisk.operators.joins import lookup
-from acctrisk.operators.ordering import first_rows
 from acctrisk.session import record_table
 
 UNDETERMINED = "und"
@@ -153,12 +152,14 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def _sample(rows: DataFrame, size: int) -> DataFrame:
-    """The ``size`` distinct texts of each language with the least ``draw``, numbered by ``place``.
+    """The distinct texts of each language with the least ``draw``, a few more than ``size``, numbered by ``place``.
 
-    The draws are chosen first, so that no other text is shuffled.
+    The share to keep follows from a sketch of each language's size, so no other row is shuffled.
     """
-    chosen = staged(first_rows(rows.select("lang", "draw").distinct(), ["lang"], ["draw"], size, "place"))
-    return staged(lookup(rows, chosen, ["lang", "draw"]).dropDuplicates(["lang", "draw"]))
+    shares = staged(rows.groupBy("lang").agg((1.25 * size / F.approx_count_distinct("draw")).alias("share")))
+    drawn = lookup(rows, shares, "lang").where(F.col("draw") / 2.0**64 + 0.5 <= F.col("share"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
+    return staged(drawn.dropDuplicates(["lang", "draw"]).select("lang", "text", place.alias("place")))
 
 
 def _alphabet() -> np.ndarray:
