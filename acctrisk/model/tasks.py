@@ -18,8 +18,11 @@ SCORING_BATCH = 64
 # An amount beyond single precision counts as the largest that fits. As infinity it would make the gradients NaN.
 _LARGEST_INPUT = float(np.finfo(np.float32).max)
 
+# A state travels as chunks of packed numbers, which Spark copies whole rather than number by number.
+_PACKED = "<f4"
 _SMALLEST_CHUNK = 1024
-CHUNK_COLUMNS = "chunk long, replica long, accounts long, values array<float>"
+CHUNK_COLUMNS = "chunk long, values binary"
+REPLICA_COLUMNS = f"{CHUNK_COLUMNS}, replica long, accounts long"
 
 
 def tensor_rows(tensors: Tensors) -> pa.RecordBatch:
@@ -65,27 +68,34 @@ def train_partition(
         accounts, total_loss = accounts + len(rows), total_loss + loss * len(rows)
     if accounts:
         state[LOSS] += share * total_loss / accounts
-        flat = np.concatenate([tensor.ravel() for tensor in state.values()])
-        chunks = np.array_split(flat, min(settings["replicas"], len(flat) // _SMALLEST_CHUNK + 1))
-        origin = {"replica": [replica] * len(chunks), "accounts": [accounts] * len(chunks)}
-        yield pa.record_batch({"chunk": np.arange(len(chunks)), **origin, "values": chunks})
+        origin = {"replica": replica, "accounts": accounts}
+        yield pa.RecordBatch.from_pylist([chunk | origin for chunk in to_chunks(state, settings["replicas"])])
 
 
 def average_chunk(copies: pa.Table) -> pa.Table:
     """The mean of one chunk, weighted by the accounts that each replica saw. A fixed order fixes the rounding."""
     copies = copies.sort_by("replica")
-    values = copies["values"].combine_chunks().flatten().to_numpy().reshape(len(copies), -1)
-    mean = np.average(values, axis=0, weights=copies["accounts"].to_numpy()).astype(np.float32)
-    return pa.table({"chunk": copies["chunk"][:1], "values": [mean]})
+    mean = np.average(_unpacked(copies).reshape(len(copies), -1), axis=0, weights=copies["accounts"].to_numpy())
+    return pa.table({"chunk": copies["chunk"][:1], "values": [mean.astype(_PACKED).tobytes()]})
+
+
+def to_chunks(state: Tensors, at_most: int) -> list[dict]:
+    """All numbers of ``state`` in order, as rows of ``chunk`` and packed ``values``."""
+    flat = np.concatenate([tensor.ravel() for tensor in state.values()], dtype=_PACKED)
+    chunks = np.array_split(flat, min(at_most, len(flat) // _SMALLEST_CHUNK + 1))
+    return [{"chunk": number, "values": values.tobytes()} for number, values in enumerate(chunks)]
 
 
 def from_chunks(chunks: pa.Table, like: Tensors) -> Tensors:
-    """The averaged chunks as tensors with the names and shapes of ``like``."""
-    flat = chunks.sort_by("chunk")["values"].combine_chunks().flatten().to_numpy()
-    pieces = np.split(flat, np.cumsum([tensor.size for tensor in like.values()]))
+    """Such chunks as tensors with the names and shapes of ``like``."""
+    pieces = np.split(_unpacked(chunks.sort_by("chunk")), np.cumsum([tensor.size for tensor in like.values()]))
     return {name: piece.reshape(tensor.shape) for (name, tensor), piece in zip(like.items(), pieces)}
 
 
+def _unpacked(chunks: pa.Table) -> np.ndarray:
+    return np.frombuffer(b"".join(chunks["values"].to_pylist()), _PACKED)
+
+
 def _rebatch(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     rest = None
     for batch in batches:

@@ -89,10 +89,6 @@ class Store:
         self._tables[table]["key"] = list(key)
         return self._add(table, "changes", rows.withColumn("_version", F.lit(self._committed["version"] + 1)))
 
-    def keep(self, table: str, name: str) -> None:
-        """Keep a table's present content under another ``name``, without copying it."""
-        self._tables[name] = copy.deepcopy(self._tables[table])
-
     def commit(self, **progress) -> None:
         """Publish all writes since the last commit, along with new ``progress`` values."""
         version = self._committed["version"] + 1
