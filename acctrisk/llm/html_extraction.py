@@ -8,9 +8,7 @@ The classifier needs no hand-made labels. It learns from the blocks whose markup
 over to the pages whose markup says nothing.
 """
 
-import re
-from collections import Counter
-from collections.abc import Iterator, Mapping, Set
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -18,32 +16,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from acctrisk.llm.arrays import decoded, map_chunks
-from acctrisk.llm.html_blocks import Block, Element, Page
+from acctrisk.llm.html_blocks import Block, Page
+from acctrisk.llm.html_layout import HEADINGS, Layout
 from acctrisk.llm.min_cut import cheapest_labels
 
 # A block's features, each a small count, with the weights from which fitting starts.
-PRIOR_WEIGHTS = {"bias": -3.0, "length": 0.4, "links": -1.4, "ends_sentence": 0.6, "heading": 0.6, "in_core": 3.0}
-
-# Tags, and words in class names, ids and roles, that tell what an element is for.
-_CONTENT_TAGS = frozenset("article main".split())
-_CONTENT_WORDS = frozenset("article content entry main post story".split())
-_BOILERPLATE_TAGS = frozenset("aside dialog footer form menu nav".split())
-_BOILERPLATE_WORDS = frozenset(
-    """ad ads adsbygoogle advert advertisement advertising banner breadcrumb breadcrumbs comment commentlist comments
-    complementary consent contentinfo cookie cookies copyright dialog discussion disqus foot footer gdpr login masthead
-    menu modal nav navbar navigation newsletter notice pager pagination popup promo recommended related replies reply
-    respond search share sharing side sidebar signup skip social sponsor sponsored subscribe tags toolbar topbar
-    widget""".split()
-)
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-# Elements that structure a text rather than a page.
-_TEXT_TAGS = _HEADINGS | frozenset("blockquote caption dd dl dt figcaption figure li ol p pre ul".split())
-_NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
-# A site's name and motto are shorter than this.
-_SHORTEST_ARTICLE = 200
+PRIOR_WEIGHTS = {"bias": -4.0, "length": 0.4, "links": -1.4, "ends_sentence": 0.6, "heading": 0.6, "in_core": 4.0}
 
 # The log-odds that markup adds to a block, and the costs of cutting between neighbours and between siblings.
-_MARKUP_ODDS = {1: 3.0, 0: 0.0, -1: -12.0}
+_MARKUP_ODDS = {1: 4.0, 0: 0.0, -1: -12.0}
 _NEIGHBOUR_COST, _SIBLING_COST = 2.0, 0.5
 _STEPS_PER_UNIT = 100
 # However many blocks it has, a sample counts against the prior like this many, as the pages of a site are all alike.
@@ -82,7 +63,8 @@ def extract_main_text(pages: DataFrame, weights: Mapping[str, float] | None = No
     Character references are decoded, white space within a block becomes one space, and blocks are joined by a blank
     line. Without ``weights``, the classifier is first fitted to these pages. A page that is null, empty or all
     boilerplate gets an empty text. Every row gets a result, whether or not its id is null or repeated, and other
-    columns are ignored. Nothing but the fit's counts is shuffled.
+    columns are ignored. A page of any length is read whole, and no pages give no rows. Nothing but the fit's counts
+    is shuffled.
     """
     weights = weights or fit_block_classifier(pages)
     vector = np.array([weights[name] for name in PRIOR_WEIGHTS])
@@ -120,74 +102,9 @@ def _ties(blocks: list[Block], markings: tuple[int, ...]) -> Iterator[tuple[int,
 
 def _describe(page: Page) -> Iterator[tuple[int, list[int]]]:
     """For each block: what its markup says (1 content, -1 boilerplate, 0 nothing), and its features."""
-    titled = _holding(page, {"h1", "main"})
-    marking = _markings(page, titled)
-    core = _core(page, marking, titled)
+    layout = Layout(page)
     for block in page.blocks:
         length, links = min((block.text.count(" ") + 1).bit_length(), 10), round(4 * block.link_share)
         ends_sentence = block.text.rstrip("\"'”’»)").endswith(tuple(".!?…。"))
-        is_heading = block.element.block().tag in _HEADINGS
-        yield marking[block.element], [1, length, links, *map(int, (ends_sentence, is_heading, block.element in core))]
-
-
-def _prose(block: Block) -> float:
-    return len(block.text) * (1 - block.link_share)
-
-
-def _holding(page: Page, tags: Set[str]) -> set[Element]:
-    """The elements that have one of ``tags``, or hold one that has."""
-    found = set()
-    for element in reversed(page.elements):
-        if element.tag in tags or element in found:
-            found.update((element, element.parent))
-    return found
-
-
-def _markings(page: Page, titled: set[Element]) -> dict[Element, int]:
-    """Boilerplate stays so all the way down. But a form or a "has-sidebar" around the article is only layout."""
-    prose, landmarked, marking = Counter(), _holding(page, _CONTENT_TAGS), {None: 0}
-    for block in page.blocks:
-        prose[block.element] += _prose(block)
-    for element in reversed(page.elements):
-        prose[element.parent] += prose[element]
-
-    def is_layout(element: Element) -> bool:
-        has_most = prose[element] > max(prose[None] / 2, 0 if element in landmarked else _SHORTEST_ARTICLE)
-        return element in titled and (has_most or element.tag in _CONTENT_TAGS)
-
-    for element in page.elements:
-        tag, inherited = element.tag, marking[element.parent]
-        words = set() if tag in ("html", "body") else {word.lower() for word in _NAME_WORD.findall(element.names)}
-        is_site_header = not inherited and tag not in _HEADINGS and (tag == "header" or "header" in words)
-        is_suspect = is_site_header or tag in _BOILERPLATE_TAGS or words & _BOILERPLATE_WORDS
-        if inherited < 0 or (is_suspect and not is_layout(element)):
-            marking[element] = -1
-        else:
-            marking[element] = 1 if tag in _CONTENT_TAGS or words & _CONTENT_WORDS else inherited
-    return marking
-
-
-def _core(page: Page, marking: dict[Element, int], titled: set[Element]) -> set[Element]:
-    """The elements in the container that most directly holds the page's prose, and the title just before it.
-
-    Prose counts extra beside a title, which sets an article apart from a long thread of comments.
-    """
-    score, frame = Counter(), {}
-    for element in page.elements:
-        frame[element] = frame[element.container] if element.tag in _TEXT_TAGS else element
-    blocks = [block for block in page.blocks if marking[block.element] >= 0]
-    for block in blocks:
-        container = frame[block.element.block()]
-        score[container] += _prose(block) * (4 if container in titled else 1)
-        if container.container:
-            score[container.container] += 0.6 * _prose(block)
-    if not score:
-        return set()
-    core = {max(score, key=lambda element: score[element] * (2 if marking[element] > 0 else 1))}
-    for element in page.elements:
-        if element.parent in core:
-            core.add(element)
-    first = next(index for index, block in enumerate(blocks) if block.element in core)
-    if blocks[first].element.block().tag not in _HEADINGS:
-        core.update(block.element for block in blocks[max(first - 3, 0) : first] if block.element.block().tag == "h1")
-    return core
+        traits = ends_sentence, block.element.block().tag in HEADINGS, block.element in layout.core
+        yield layout.marking[block.element], [1, length, links, *map(int, traits)]

@@ -21,6 +21,7 @@ ARTICLE = "<h1>{}</h1><p>{}<h2>{}</h2><p>{}</p><ul><li>{}<li>{}</ul><p>{}</p>".f
 ARTICLE = ARTICLE.replace("see this", '<a href="/x">see this</a>')
 MENU = "<ul>" + "<li><a href=/>Home</a></li>" * 5 + "</ul>"
 TALK = f"<p>{prose(4, 30)}.</p>"
+THREAD = f"<div><b>Kim</b>{TALK * 2}</div>" * 3
 SOUP = '<p> </p> <li> <td> <tr> <a> </a> <h1> <main> </div> <svg> <br> <!-- < & x "'.split()
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1>{TALK}</header><nav>{MENU}</nav><main><article>{ARTICLE}<footer>{TALK}</footer>"
@@ -35,6 +36,24 @@ LAYOUTS = {
     "misleading class": f'<article class="tag-social">{ARTICLE}{MENU}</article><div>{f"<div>{TALK}</div>" * 20}</div>',
     "unclosed menu": f"<nav>{MENU}<article>{ARTICLE}</article><footer>{TALK}</footer>",
     "table": f"<form><table><tr><td>{MENU}<td>{ARTICLE}<tr><td><a href=/>About</a> | <a href=/>Help</a></table></form>",
+    "sections": f"<div>{TALK}</div><div>"
+    + ARTICLE.replace("</h1>", "</h1><section>").replace("<ul>", "</section><section><ul>")
+    + f"</section><div>{THREAD}</div></div><div>{TALK}</div>",
+    "divs as paragraphs": f"<div>{MENU}</div><div><h1>{BLOCKS[0]}</h1>"
+    + "".join(f"<div>{block}</div>" for block in BLOCKS[1:])
+    + f"</div><div>{TALK}</div>",
+    "body split by an advert": f"<div>{MENU}</div><div>"
+    + ARTICLE.replace("</h1>", "</h1><div class=x>").replace("<ul>", f"</div><div>{TALK}</div><div class=x><ul>")
+    + "</div></div>",
+    "nameless thread in main": f"<main><div>{TALK}</div><article>{ARTICLE}</article><section>{THREAD}</section></main>",
+    "teasers": f"<div id=content><article>{ARTICLE}</article>{f'<article><h3>Also</h3>{TALK}</article>' * 4}</div>",
+    "headed thread in the article": f"<article>{ARTICLE}<section><h2>3 Comments</h2>{THREAD}</section></article>",
+    "one long comment": f"<div>{ARTICLE}</div><div><h3>Reader comments (1)</h3><div>{TALK * 40}</div></div>",
+    "compound names": f"<main><div class=cookiebar>{TALK}</div>{ARTICLE}<div id=usercomments>{TALK}</div>"
+    f"<div role=alert>{TALK}</div><div class=pagefooter>{TALK}</div></main>",
+    "lead apart": f"<nav>{MENU}</nav><article><header>"
+    + ARTICLE.replace("<h2>", "</header><div class='entry-content commentary'><h2>")
+    + "</div></article>",
 }
 
 
@@ -50,6 +69,12 @@ def test_the_article_is_found_in_unseen_layouts(layout, fitted):
         assert main_text(LAYOUTS[layout], np.array(list(weights.values()))).split("\n\n") == BLOCKS
 
 
+@pytest.mark.parametrize("section", ["<h2>Comments</h2>{0}<h2>Strings</h2>{0}", "<div><h2>Syntax</h2>{0}{0}</div>"])
+def test_an_article_keeps_its_title_and_sections_whatever_they_are_called(section, fitted):
+    page = f"<div><h1>A manual</h1>{section.format(TALK)}</div>"
+    assert main_text(page, np.array(list(fitted.values()))).split("\n\n") == [block.text for block in Page(page).blocks]
+
+
 def test_the_sample_pages_give_exactly_their_articles(spark):
     def article(page: str) -> str:
         pieces = re.split("<p>|<h1>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
