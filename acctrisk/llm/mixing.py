@@ -15,6 +15,10 @@ from acctrisk.errors import InputError
 from acctrisk.functions.columns import json_literal, or_zero
 from acctrisk.llm.corpus import let, or_empty, staged
 from acctrisk.operators.joins import lookup
+from acctrisk.session import task_count
+
+# The most copies that one row is turned into at once. A source with a higher rate is dealt out in such bundles.
+_BUNDLE = 64
 
 
 def source_rates(
@@ -54,21 +58,36 @@ def mix_sources(
 
     The columns stay as they are. ``annotate`` adds ``rate``, ``copy`` (from 1) and the ``shuffle_key`` that orders
     the rows, replacing columns of these names. Nulls are drawn like any other value, and a null text counts as
-    empty. Rows that are equal in ``doc_id`` and ``text`` all count, and draw the same number of copies.
+    empty. Rows that are equal in ``doc_id`` and ``text`` all count, and draw the same number of copies. A text of any
+    length is copied whole, and no documents give no rows.
     """
     # In an array, a null source equals itself.
     rates = source_rates(docs, weights, temperature, epochs).select(F.array("source").alias("source"), "rate")
     draw = F.xxhash64(F.lit(seed), "doc_id", "text")
     rows = docs.select(F.struct("*").alias("row"), F.array("source").alias("source"), draw.alias("draw"))
     uniform = (F.shiftrightunsigned("draw", 12) + 0.5) / 2**52
-    repeats = F.posexplode(F.array_repeat(F.lit(True), poisson_quantile(uniform, F.col("rate"))))
-    copies = lookup(rows, rates, "source").select("row", "draw", "rate", repeats)
+    counted = lookup(rows, rates, "source").withColumn("count", poisson_quantile(uniform, F.col("rate")))
+    copies = replicate(counted.drop("source"), highest_rate=rates.agg(F.max("rate")).first()[0] or 0)
     added = {"rate": F.col("rate"), "copy": F.col("pos") + 1, "shuffle_key": F.col("shuffle_key")} if annotate else {}
     own = (F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in added)
     shuffled = copies.withColumn("shuffle_key", F.xxhash64("draw", "pos")).orderBy("shuffle_key")
     return shuffled.select(*own, *(value.alias(name) for name, value in added.items()))
 
 
+def replicate(rows: DataFrame, highest_rate: float) -> DataFrame:
+    """Each row ``count`` times, numbered from 0 as ``pos``.
+
+    A small source with a large weight lies in few partitions and yet makes much of the mixture. So the rows of a high
+    ``rate`` are cut into bundles of copies, which their ``draw`` spreads over all tasks before they are unpacked.
+    """
+    count, first, is_heavy = F.col("count"), F.col("first"), F.col("rate") > _BUNDLE
+    bundles = rows.withColumn("first", F.explode(F.when(count > 0, F.sequence(F.lit(0), count - 1, F.lit(_BUNDLE)))))
+    if highest_rate > _BUNDLE:
+        spread = bundles.where(is_heavy).repartition(task_count(rows.sparkSession), "draw", "first")
+        bundles = bundles.where(~is_heavy).union(spread)
+    return bundles.withColumn("pos", F.explode(F.sequence(first, F.least(first + _BUNDLE, count) - 1))).drop("first")
+
+
 def poisson_quantile(probability: Column, mean: Column) -> Column:
     """The smallest count at which the Poisson distribution function reaches ``probability``.
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from acctrisk import InputError
-from acctrisk.llm.mixing import mix_sources, poisson_quantile, source_rates
+from acctrisk.llm.mixing import mix_sources, poisson_quantile, replicate, source_rates
 from tests.llm.support import plan_of, with_clashing_columns
 from tests.support import assert_rows, rows_of, table
 
@@ -42,6 +42,21 @@ def test_the_mixture_has_the_target_weights_and_is_shuffled(either):
     assert sum((n - 15.375) ** 2 for n in copies) / 1000 == pytest.approx(15.375, rel=0.2)
 
 
+def test_one_document_can_make_half_of_the_mixture(spark):
+    docs = corpus(spark).union(table(spark, COLUMNS, [(-1, "nine char", "rare")]))
+    rows = mix_sources(docs, {"web": 1, "rare": 1}, annotate=True).collect()
+    copies = sorted(row["copy"] for row in rows if row.doc_id == -1)
+    assert copies == list(range(1, len(copies) + 1)) and len(copies) / len(rows) == pytest.approx(0.5, abs=0.02)
+
+
+def test_the_copies_of_a_heavy_row_are_made_by_all_tasks(spark):
+    rows = [(0, 1.0, 0), (1, 60.0, 64), (2, 60.0, 65), (3, 20_000.0, 20_000)]
+    copies = replicate(table(spark, "draw long, rate double, count int", rows), highest_rate=20_000)
+    made = rows_of(copies.select("draw", "pos", F.spark_partition_id()))
+    assert sorted(row[:2] for row in made) == [(draw, pos) for draw, _, n in rows for pos in range(n)]
+    assert max(Counter(task for *_, task in made).values()) < 0.4 * len(made)
+
+
 def test_default_weights_follow_the_root_of_the_size(spark):
     expected = [("web", 90_000, 6 / 9), ("books", 10_000, 2 / 9), (None, 2500, 1 / 9)]
     assert_rows(source_rates(corpus(spark)), [(*row, row[2] * 102_500 / row[1]) for row in expected])
