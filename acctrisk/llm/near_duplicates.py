@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,11 +31,13 @@ from acctrisk.operators.joins import lookup
 from acctrisk.operators.ordering import running_totals
 
 # Sizes that shape the work but not the result: the probes of a bucket, the documents on one side of a tile, and the
-# shingles in a block of texts, where each document counts for some more than it has.
+# shingles in a block of texts, where each document counts for some more than it has. A text that repeats itself
+# has few shingles, and counts by its bytes instead.
 PROBES = 16
 LANE_DOCS = 512
 BLOCK_SHINGLES = 400_000
 _DOC_SHINGLES = 300
+_SHINGLE_BYTES = 16
 _PAIRS_AT_ONCE = 20_000
 
 
@@ -45,13 +48,13 @@ def find_near_duplicates(docs: DataFrame, similarity: float = 0.8, shingle_words
     runs between ASCII white space, with A to Z in lower case. A text shorter than a shingle is one shingle. A null
     or blank text has none and is linked to nothing. A link is never false; one right at the threshold is missed
     about once in 100,000 times at most. Rows are first reduced to one per id by ``identified``, and other columns
-    are ignored.
+    are ignored. A text of any length is compared whole, and no documents give no rows.
     """
     if not (0.1 <= similarity <= 1 and shingle_words >= 1):
         raise InputError("the similarity must be from 0.1 to 1, and a shingle must have at least one word")
     texts = identified(docs).select("doc_id", "text")
     sketches = staged(_sketches(texts, shingle_words))
-    alike = (F.first(name).alias(name) for name in ("n_shingles", "registers"))
+    alike = [F.first(name).alias(name) for name in ("n_shingles", "registers")] + [F.max("weight").alias("weight")]
     distinct = sketches.where(F.col("n_shingles") > 0).groupBy("digest").agg(F.min("doc_id").alias("doc_id"), *alike)
     distinct = staged(distinct)
 
@@ -67,7 +70,7 @@ def find_near_duplicates(docs: DataFrame, similarity: float = 0.8, shingle_words
 
     component = F.coalesce("root", "doc_id")
     by_set = distinct.join(stars, "doc_id", "left").select("digest", component.alias("root"))
-    return lookup(sketches.drop("registers"), by_set, "digest", "left").select(
+    return lookup(sketches.drop("registers", "weight"), by_set, "digest", "left").select(
         "doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept")
     )
 
@@ -94,9 +97,10 @@ def _sketches(texts: DataFrame, shingle_words: int) -> DataFrame:
         sizes = np.array([len(shingles) for shingles in sets])
         registers = set_sketch.sketch(np.repeat(np.arange(len(sets)), sizes), np.concatenate(sets), len(sets))
         digests = [hashlib.blake2b(shingles, digest_size=16).digest() for shingles in sets]
-        return chunk["doc_id"], sizes, digests, [row.tobytes() for row in registers]
+        weights = np.maximum(sizes, pc.binary_length(chunk["text"]).fill_null(0).to_numpy() // _SHINGLE_BYTES)
+        return chunk["doc_id"], sizes, weights + _DOC_SHINGLES, digests, [row.tobytes() for row in registers]
 
-    return map_chunks(texts, summarise, "doc_id long, n_shingles long, digest binary, registers binary")
+    return map_chunks(texts, summarise, "doc_id long, n_shingles long, weight long, digest binary, registers binary")
 
 
 def _candidates(sketches: DataFrame, width: int) -> DataFrame:
@@ -112,8 +116,7 @@ def _candidates(sketches: DataFrame, width: int) -> DataFrame:
     likely, _ = sift(entries, buckets, "bucket")
     own_buckets = F.collect_list(F.struct("band", "bucket", "size")).alias("buckets")
     met = lookup(staged(likely), buckets, "bucket").groupBy("doc_id").agg(own_buckets, F.min("anchor").alias("anchor"))
-    weight = F.col("n_shingles") + _DOC_SHINGLES
-    placed = running_totals(staged(sketches.join(met, "doc_id")), [], ["anchor", "doc_id"], sums={"filled": weight})
+    placed = running_totals(staged(sketches.join(met, "doc_id")), [], ["anchor", "doc_id"], sums={"filled": "weight"})
     block = F.floor(F.col("filled") / BLOCK_SHINGLES).alias("block")
     return placed.select("doc_id", "n_shingles", "registers", "buckets", block)
 

@@ -53,6 +53,14 @@ def test_odd_rows_the_threshold_and_a_very_long_text(spark):
     assert_rows(find_near_duplicates(docs, 0.85), expected)
 
 
+def test_long_texts_with_few_shingles_do_not_pile_up_in_one_block(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 15_000)
+    texts = [f"{prose(1, 50)} " * 400 + f"ending{i}" for i in range(20)]
+    sketches = near_duplicates._sketches(documents(spark, texts).select("doc_id", "text"), 5)
+    sizes = [row["count"] for row in near_duplicates._candidates(sketches, 6).groupBy("block").count().collect()]
+    assert sum(sizes) == 20 and max(sizes) <= 3
+
+
 def test_dropping_keeps_the_first_of_each_group_with_its_columns(spark):
     docs = documents(spark, [(5, prose(1, 200)), (3, edited(prose(1, 200), 1, 1)), (4, prose(2, 200)), (6, None)])
     kept = drop_near_duplicates(docs)
