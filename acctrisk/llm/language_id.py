@@ -7,7 +7,7 @@ judged in short segments, so one that mixes languages gets the language of its l
 
 import math
 import unicodedata
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from itertools import combinations
@@ -44,6 +44,7 @@ FAMILIES = {
 _FEATURE_BITS = 16
 _LONGEST_GRAM = 4
 _SEGMENT_LETTERS = 40
+_SEGMENTS_AT_ONCE = 2048
 _EXCERPT_LETTERS = (8, 20, 60)
 _PASSES = 6
 _COST = 0.5
@@ -62,18 +63,30 @@ class LanguageModel:
     members: Mapping[str, list[str]]
     machines: Mapping[tuple[bool, str, str], np.ndarray]
 
-    def classify(self, features: np.ndarray) -> tuple[str, float]:
-        """The language that wins most of a text's segments, and its share of them, each counted by its confidence."""
-        n_letters = features.shape[1]
-        n_segments = max(1, n_letters // _SEGMENT_LETTERS)
-        starts, families, shares = np.arange(n_segments) * n_letters // n_segments, list(self.members), {}
+    def classify(self, letters: np.ndarray) -> tuple[str, float]:
+        """The language that wins most of a text's segments, and its share of them, each counted by its confidence.
+
+        The n-grams take many times the memory of their letters, so those of a long text are made piece by piece.
+        """
+        n_segments = max(1, len(letters) // _SEGMENT_LETTERS)
+        edges, votes = np.arange(n_segments + 1) * len(letters) // n_segments, Counter()
+        for first in range(0, n_segments, _SEGMENTS_AT_ONCE):
+            own = edges[first : first + _SEGMENTS_AT_ONCE + 1]
+            lead = min(own[0], _LONGEST_GRAM - 1)
+            votes.update(self._votes(_features(letters[own[0] - lead : own[-1]])[:, lead:], own[:-1] - own[0]))
+        language, won = votes.most_common(1)[0]
+        return language, won / n_segments
+
+    def _votes(self, features: np.ndarray, starts: np.ndarray) -> dict[str, float]:
+        """Per language, the summed confidence of the segments that it wins."""
+        families, votes = list(self.members), {}
         family, sure_of_family = self._contest(True, families, features, starts)
         for chosen in sorted(set(family.tolist())):
             languages = self.members[families[chosen]]
             language, sure_of_language = self._contest(False, languages, features, starts)
             weights = (family == chosen) * sure_of_family * sure_of_language
-            shares.update(zip(languages, np.bincount(language, weights) / n_segments))
-        return max(shares.items(), key=lambda share: share[1])
+            votes.update(zip(languages, np.bincount(language, weights)))
+        return votes
 
     def _contest(self, of_families: bool, rivals: list[str], features: np.ndarray, starts: np.ndarray) -> tuple:
         """Per segment: the rival with most wins, and a confidence from its narrowest margin, which settles ties."""
@@ -136,14 +149,15 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Per row: ``doc_id``, the language of the whole ``text`` as ``lang_pred``, and a ``score`` from 0 to 1.
 
     Only the text is looked at. If it is null or has no letter, or if the model has learned no language, the answer
-    is ``und`` with score 0. Every row gets an answer, whether or not its id is null or repeated.
+    is ``und`` with score 0. Every row gets an answer, whether or not its id is null or repeated, and no rows give
+    none. A text of any length is read to its end. Between tied languages the model's order decides.
     """
     alphabet = _alphabet()
 
     def answer(text: str) -> tuple[str, float]:
         if not model.members or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0
-        return model.classify(_features(_letters(text, alphabet)))
+        return model.classify(_letters(text, alphabet))
 
     def identify(chunk: pa.RecordBatch):
         return chunk["doc_id"], *zip(*map(answer, decoded(chunk["text"])))

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from acctrisk import InputError
+from acctrisk.llm import language_id
 from acctrisk.llm.language_id import fit_languages, identify_languages
 from acctrisk.llm.queries import document_languages, read_table
 from tests.llm.support import documents, with_clashing_columns
@@ -62,6 +63,13 @@ def test_a_mixed_text_gets_the_language_of_its_larger_part_and_a_lower_score(spa
     assert pure.score > 0.85 and all(0.45 < row.score < 0.65 for row in mixed)
 
 
+def test_a_text_that_is_read_in_pieces_gets_the_same_answer(spark, model, monkeypatch):
+    docs = documents(spark, [f"{text_in('nb', 1, 900)} {text_in('da', 2, 500)}"])
+    at_once = identify_languages(docs, model).first()
+    monkeypatch.setattr(language_id, "_SEGMENTS_AT_ONCE", 7)
+    assert tuple(identify_languages(docs, model).first()) == (0, "nb", pytest.approx(at_once.score, rel=1e-3))
+
+
 def test_the_model_does_not_depend_on_the_partitioning(at_scale, model):
     again = fit_languages(labelled(at_scale).repartition(5))
     assert all((again.machines[key] == weights).all() for key, weights in model.machines.items())
