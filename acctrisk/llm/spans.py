@@ -12,6 +12,9 @@ from acctrisk.llm.arrays import map_chunks, mix, nested, run_ends, strings, unne
 from acctrisk.llm.corpus import staged
 from acctrisk.llm.words import Words
 
+# Beyond this many, the occurrences of a minimiser in one text travel as a single row.
+_MOST_PER_TEXT = 64
+
 
 def shared_passages(docs: DataFrame, window: int, gram: int) -> DataFrame:
     """Passages (``doc_id``, ``start``, ``text``) that hold every ``window`` words which stand in several documents.
@@ -20,26 +23,13 @@ def shared_passages(docs: DataFrame, window: int, gram: int) -> DataFrame:
     minimiser also occurs in another document. A passage's words are joined by one space.
     """
 
-    def minimisers(chunk: pa.RecordBatch):
-        words = Words(chunk["text"])
-        anchors = words.anchors(window, gram)
-        owner = words.owner[anchors.position]
-        doc_id, start = chunk["doc_id"].to_numpy().astype(np.int64)[owner], anchors.start - words.first[owner]
-        _, first, kind = np.unique(anchors.hash, return_index=True, return_inverse=True)
-        settled = np.isin(kind, kind[owner != owner[first][kind]], kind="table")
-        # A minimiser that is shared within the chunk needs no answer. One occurrence goes on as a witness for other
-        # chunks and the rest are scattered, so even the commonest phrase sends one row per chunk to its task.
-        key = np.where(settled, mix(mix(doc_id.view(np.uint64)) + start.view(np.uint64)), anchors.hash)
-        key[first] = anchors.hash[first]
-        return key.view(np.int64), doc_id, start, anchors.end - anchors.start, settled
-
     def cut(chunk: pa.RecordBatch):
         words = Words(chunk["text"])
         owner, start, end = _merged(words, chunk["spans"])
         return chunk["doc_id"].take(owner), start - words.first[owner], strings(words.phrases(start, end))
 
     texts = docs.select("doc_id", "text")
-    occurrences = map_chunks(texts, minimisers, "key long, doc_id long, start int, length int, settled boolean")
+    occurrences = minimisers(texts, window, gram)
     alike = Window.partitionBy("key")
     is_shared = F.col("settled") | (F.min("doc_id").over(alike) < F.max("doc_id").over(alike))
     shared = occurrences.withColumns({"end": F.col("start") + F.col("length"), "shared": is_shared}).where("shared")
@@ -47,6 +37,32 @@ def shared_passages(docs: DataFrame, window: int, gram: int) -> DataFrame:
     return staged(map_chunks(marked, cut, "doc_id long, start int, text string"))
 
 
+def minimisers(texts: DataFrame, window: int, gram: int) -> DataFrame:
+    """Spans that cover all windows, each with its minimiser as ``key`` unless it is ``settled`` as shared already.
+
+    Even the commonest phrase sends only a few rows per chunk to the task of its key.
+    """
+
+    def choose(chunk: pa.RecordBatch):
+        words = Words(chunk["text"])
+        anchors = words.anchors(window, gram)
+        owner = words.owner[anchors.position]
+        doc_id, start = chunk["doc_id"].to_numpy().astype(np.int64)[owner], anchors.start - words.first[owner]
+        _, first, kind, counts = np.unique(anchors.hash, return_index=True, return_inverse=True, return_counts=True)
+        # A minimiser that is shared within the chunk needs no answer. One occurrence goes on as a witness for other
+        # chunks and the rest are scattered.
+        settled = np.isin(kind, kind[owner != owner[first][kind]], kind="table")
+        key = np.where(settled, mix(mix(doc_id.view(np.uint64)) + start.view(np.uint64)), anchors.hash)
+        key[first] = anchors.hash[first]
+        # Where one text keeps repeating a minimiser, the first occurrence reaches to the end of the last.
+        merged, end = ~settled & (counts[kind] > _MOST_PER_TEXT), anchors.end.copy()
+        np.maximum.at(end, first[kind[merged]], anchors.end[merged])
+        merged[first] = False
+        return [column[~merged] for column in (key.view(np.int64), doc_id, start, end - anchors.start, settled)]
+
+    return map_chunks(texts, choose, "key long, doc_id long, start int, length int, settled boolean")
+
+
 def remove_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
     """Per document: the ``text`` without ``spans``, its former ``n_words``, ``n_removed`` and the merged ``spans``.
 

@@ -34,7 +34,8 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
 
     Words are the runs between ASCII white space and compare exactly. All repeats are judged on the input, and those
     within one document stay. The result has the columns of ``remove_spans``. A null or short text loses nothing.
-    Rows are first reduced to one per id by ``identified``, and other columns are ignored.
+    Rows are first reduced to one per id by ``identified``, and other columns are ignored. A text of any length is
+    searched whole, and no documents give no rows.
     """
     if min_words < 1:
         raise InputError("a passage must have at least one word")
@@ -73,7 +74,7 @@ def sparse_suffix_array(docs: DataFrame, min_words: int) -> DataFrame:
         return chunk["doc_id"].take(passage), position, between(middle, right + 1), between(left, middle)
 
     schema = "doc_id long, position int, suffix string, before string"
-    return map_chunks(shared_passages(docs, min_words, gram), suffixes, schema).orderBy("suffix", "doc_id")
+    return map_chunks(shared_passages(docs, min_words, gram), suffixes, schema).orderBy("suffix", "doc_id", "position")
 
 
 def _matches(block: pa.RecordBatch, min_words: int) -> Iterator[tuple]:

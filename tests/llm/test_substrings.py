@@ -7,7 +7,7 @@ import pytest
 
 from acctrisk.llm import suffix_array
 from acctrisk.llm.de_bruijn import remove_repeated_substrings, repeated_paths, unitigs
-from acctrisk.llm.spans import remove_spans, shared_passages
+from acctrisk.llm.spans import minimisers, remove_spans, shared_passages
 from acctrisk.llm.suffix_array import remove_repeated_passages, sparse_suffix_array
 from tests.llm.support import documents, edited, prose, split
 from tests.support import assert_rows, rows_of, table
@@ -61,6 +61,17 @@ def test_odd_rows_and_a_very_long_text(spark, operator, length):
     assert outcome(operator(documents(spark, rows))) == by_brute_force(usable, length)
 
 
+@pytest.mark.parametrize("operator, length", [*zip(OPERATORS, (13, 50))])
+def test_texts_that_repeat_themselves_make_no_hot_key(spark, operator, length):
+    refrain = prose(1, 60)
+    song = " ".join(f"{refrain} {prose(seed, 20)}" for seed in range(2, 200))
+    rows = [(0, f"before {refrain}"), (1, song), (2, "la " * 50_000), (3, "la " * 60)]
+    # In partitions of their own, the texts meet only in the shuffle.
+    docs = documents(spark, rows[:1]).union(documents(spark, rows[1:3])).union(documents(spark, rows[3:]))
+    assert minimisers(docs.select("doc_id", "text"), length, 7).groupBy("key").count().where("count > 100").isEmpty()
+    assert outcome(operator(docs)) == by_brute_force(rows, length)
+
+
 def test_unitigs_end_where_walks_join_or_leave(spark):
     words = prose(1, 40).split()
     docs = documents(spark, [" ".join(words), " ".join(words[:30]), " ".join(words[10:20] + ["other"])])
