@@ -137,7 +137,8 @@ def format_conversations(
     in code points, of what ``trained_role`` says in the part. ``escape_level`` tells how much had to be escaped.
 
     A null role or text counts as empty, and rows without ``conv_id`` form one conversation. Rows without ``turn``
-    come last. Rows with the same turn all stay, ordered by role and text. Other columns are ignored.
+    come last. Rows with the same turn all stay, ordered by role and text. Other columns are ignored. A text of any
+    length is rendered whole, and no rows give none.
     """
     if turns_per_part < 1:
         raise InputError("turns_per_part must be positive")

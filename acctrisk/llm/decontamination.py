@@ -33,7 +33,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13,
     ``n_hit``, the sorted ``item_ids`` of those windows, and ``contaminated`` if at least ``percent`` are hit.
 
     A null text has no words. Rows are first reduced to one per id by ``identified``, and other columns are ignored.
-    Every benchmark row counts, but one without an id adds nothing to ``item_ids``.
+    Every benchmark row counts, but one without an id adds nothing to ``item_ids``. Texts of any length are searched
+    whole. No documents give no rows, and an empty benchmark contaminates nothing.
     """
     if window < 1:
         raise InputError("the window must have at least one word")

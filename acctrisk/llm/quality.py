@@ -75,6 +75,7 @@ def assess_quality(
     Every row is judged on its own, so repeated rows and rows without an id stay as they are. A null text has no
     words and fails like an empty one. A ratio without a denominator is null and fails no rule. So is the stop-word
     ratio if the optional column ``lang`` names a language that ``stop_words`` lacks. Other columns are ignored.
+    A text of any length is measured whole, a measure right at its threshold passes, and no rows give none.
     """
     return docs.select("doc_id", _verdict(docs, rules, stop_words).alias("verdict")).select("doc_id", "verdict.*")
 

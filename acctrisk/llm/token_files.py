@@ -55,7 +55,8 @@ def write_token_files(
     ``match_special_tokens`` is set. Only the submitting machine needs the ``tokenizer_file``.
 
     A null text is an empty one. Rows without ``doc_id`` are left out. Rows that share one are all written, ordered
-    by a hash of their text. Other columns are ignored.
+    by a hash of their text. Other columns are ignored. A text of any length is encoded whole, and no documents give
+    an empty manifest and no shards.
     """
     spark = docs.sparkSession
     if not 0 <= end_id < 2**32:
