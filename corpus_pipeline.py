@@ -4,7 +4,7 @@
 
 ``TABLES`` holds ``documents.parquet`` and ``benchmark.parquet``. Each stage's result is written as Parquet and read
 again by the next, so a lost executor costs no more than one stage's tasks. All stages but the last keep the columns
-of the documents, whatever they are.
+of the documents, whatever they are. Every stage works on whole texts of any length, and turns no rows into no rows.
 """
 
 import argparse
@@ -23,27 +23,42 @@ from acctrisk.workspace import new_folder, scratch_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows that break a quality rule, among them those with a null or empty text."""
+    """Drop the rows that break a quality rule, among them those with a null or empty text.
+
+    Each row is judged on its own, so repeated rows and rows without an id or a source can stay.
+    """
     return drop_low_quality(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of near copies, one row per ``doc_id``. Rows without an id go."""
+    """Keep the first of each group of near copies, one row per ``doc_id``. Rows without an id go.
+
+    A null or blank text is a copy of nothing and stays. Of rows with one id, the one whose text sorts last counts.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of which a twentieth or more is benchmark text. One row per ``doc_id`` stays."""
+    """Drop the documents of which a twentieth or more is benchmark text. One row per ``doc_id`` stays.
+
+    A null or empty text holds no benchmark text and stays. Rows without an id go.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Resample until each source's share follows the square root of its size, and shuffle. Copies keep their id."""
+    """Resample until each source's share follows the square root of its size, and shuffle. Copies keep their id.
+
+    A null source is a source of its own, a null text counts as empty, and repeated rows all count.
+    """
     return mix_sources(docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str, folder: str | None = None) -> DataFrame:
-    """Write every row that has an id into token files, still shuffled, and list what the files hold."""
+    """Write every row that has an id into token files, still shuffled, and list what the files hold.
+
+    Each copy of a document is written. A null or empty text becomes the end id alone, and other columns are ignored.
+    """
     folder = folder or new_folder(spark, "tokens")
     write_token_files(docs, folder, default_tokenizer(), END_ID, sort=False)
     return token_checksums(spark, folder)
