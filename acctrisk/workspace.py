@@ -15,6 +15,14 @@ from acctrisk.errors import InputError
 from acctrisk.session import is_local
 from acctrisk.sources import filesystem
 
+# Parquet options for rows of megabytes. By default a writer takes in a hundred rows before it looks at their size.
+LARGE_ROWS = {
+    "parquet.block.size": 16 << 20,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 1,
+    "parquet.enable.dictionary": False,
+}
+
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -36,20 +44,22 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_scope.get() or _root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def write_table(rows: DataFrame, path: str, replace: bool = False, partition_by: str | None = None) -> DataFrame:
+def write_table(
+    rows: DataFrame, path: str, replace: bool = False, partition_by: str | None = None, **parquet_options
+) -> DataFrame:
     """Write ``rows`` as Parquet and give the written table. Earlier output is an error unless it is to be replaced."""
     if replace:
         filesystem.set_aside(rows.sparkSession, path)
-    rows.write.parquet(path, partitionBy=partition_by)
+    rows.write.options(**parquet_options).parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: str | None = None, **parquet_options) -> DataFrame:
     """Compute ``rows`` once into a working table.
 
     This cuts the lineage in a way that survives lost executors, and tells the planner the true size.
     """
-    return write_table(rows, new_folder(rows.sparkSession, "table"), partition_by=partition_by)
+    return write_table(rows, new_folder(rows.sparkSession, "table"), partition_by=partition_by, **parquet_options)
 
 
 def rereadable(rows: DataFrame) -> DataFrame:
