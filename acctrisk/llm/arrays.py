@@ -81,6 +81,18 @@ def unnested(lists: pa.ListArray) -> tuple[np.ndarray, pa.Array]:
     return np.repeat(np.arange(len(lists)), lists.value_lengths().fill_null(0).to_numpy()), lists.flatten()
 
 
+def packed(counts: np.ndarray, values: np.ndarray) -> pa.Array:
+    """``values`` as consecutive byte strings of these many numbers each. Spark copies those whole, unlike lists."""
+    buffers = [None, pa.py_buffer(offsets_of(counts) * values.itemsize), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.large_binary(), len(counts), buffers).cast(pa.binary())
+
+
+def unpacked(cells: pa.Array | pa.ChunkedArray, dtype: str) -> tuple[np.ndarray, np.ndarray]:
+    """The inverse of ``packed``."""
+    values = np.frombuffer(b"".join(cells.to_pylist()), dtype)
+    return pc.binary_length(cells).to_numpy() // values.itemsize, values
+
+
 def strings(encoded: Iterable[bytes | None]) -> pa.StringArray:
     """UTF-8 texts as a column. Like Spark, this lets invalid bytes pass."""
     return pa.array(encoded, pa.binary()).view(pa.string())

@@ -1,12 +1,14 @@
 """What the operators share on the Spark side: document identity, working tables and a few expressions."""
 
+import re
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from acctrisk.llm.bloom import sift
 from acctrisk.session import defaults_applied
+from acctrisk.sources import filesystem
 from acctrisk.workspace import materialize
 
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -33,10 +35,16 @@ def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     return cleared.union(suspects.join(ids, suspects["doc_id"] == ids["doc_id"], "left_anti"))
 
 
-def staged(rows: DataFrame) -> DataFrame:
+def staged(rows: DataFrame, **parquet_options) -> DataFrame:
     """Compute ``rows`` into a working table in the shared folder, and free the shuffle files that this took."""
     with defaults_applied(rows.sparkSession, _FREE_SHUFFLE_FILES):
-        return materialize(rows)
+        return materialize(rows, **parquet_options)
+
+
+def arrow_uri(spark: SparkSession, folder: str) -> str:
+    """The folder as Spark understands it, in the form that Arrow's file systems take."""
+    system, location = filesystem.resolve(spark, folder)
+    return re.sub("^s3a:", "s3:", system.makeQualified(location).toUri().toASCIIString())
 
 
 def or_empty(text: Column | str) -> Column:

@@ -12,7 +12,6 @@ a stray file, but cannot damage the output.
 """
 
 import os
-import re
 import uuid
 from collections.abc import Iterator
 from contextlib import ExitStack
@@ -29,7 +28,7 @@ from tokenizers import Tokenizer
 
 from acctrisk.errors import InputError
 from acctrisk.llm.arrays import chunks, even_slices, map_batches
-from acctrisk.llm.corpus import staged
+from acctrisk.llm.corpus import arrow_uri, staged
 from acctrisk.llm.tokenizing import Encoder
 from acctrisk.operators.ordering import running_totals
 from acctrisk.sources import filesystem
@@ -65,7 +64,7 @@ def write_token_files(
         raise InputError(f"{folder} already holds token files")
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     token_bytes = 2 if max(end_id, *Tokenizer.from_str(definition).get_vocab().values()) < 2**16 else 4
-    location = _uri(spark, folder)
+    location = arrow_uri(spark, folder)
     # A worker process keeps a broadcast value from task to task, and with it the encoder that it adds.
     shared = spark.sparkContext.broadcast({"definition": definition})
 
@@ -94,7 +93,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
     The ids are packed as little-endian uint32, whatever their width in the files.
     """
-    location = _uri(spark, folder)
+    location = arrow_uri(spark, folder)
     manifest = spark.read.parquet(f"{folder}/manifest")
 
     def read(shards: pa.RecordBatch) -> Iterator[tuple]:
@@ -104,12 +103,6 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     return map_batches(spread, read, "doc_id long, start long, n_tokens long, ids binary")
 
 
-def _uri(spark: SparkSession, folder: str) -> str:
-    """The folder as Spark understands it, in the form that Arrow's file systems take."""
-    system, location = filesystem.resolve(spark, folder)
-    return re.sub("^s3a:", "s3:", system.makeQualified(location).toUri().toASCIIString())
-
-
 def _write_shard(batches: Iterator[pa.RecordBatch], encoder: Encoder, end_id: int, width: int, location: str) -> dict:
     shard = TaskContext.get().partitionId()
     name, n_docs, n_tokens = f"shard-{shard:06d}-{uuid.uuid4().hex}", 0, 0
