@@ -2,10 +2,13 @@
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from acctrisk.llm.corpus import words_of
+from acctrisk.functions.columns import json_literal
+from acctrisk.llm.capture_index import index_archives
+from acctrisk.llm.collocations import find_collocations, top_collocations
+from acctrisk.llm.corpus import staged, words_of
 from acctrisk.llm.de_bruijn import remove_repeated_substrings
 from acctrisk.llm.decontamination import find_contamination
 from acctrisk.llm.html_extraction import extract_main_text
@@ -15,6 +18,8 @@ from acctrisk.llm.near_duplicates import find_near_duplicates
 from acctrisk.llm.quality import assess_quality
 from acctrisk.llm.suffix_array import remove_repeated_passages
 from acctrisk.llm.token_files import read_token_files, write_token_files
+from acctrisk.llm.warc import write_archives
+from acctrisk.llm.whitening import fit_whitening, identity_error, is_finite
 from acctrisk.workspace import new_folder
 
 END_ID = 2
@@ -91,3 +96,54 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document without the passages of 50 words or more that an earlier one has, and where those stood."""
     cleaned = remove_repeated_passages(read_table(spark, sf_dir, "documents"))
     return cleaned.select("doc_id", "n_words", "n_removed", "spans", "text")
+
+
+def page_captures(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Archive all pages, and list what the archives hold with each capture's place in their merged index."""
+    folder = new_folder(spark, "archives")
+    write_archives(read_table(spark, sf_dir, "pages"), folder)
+    columns = ("payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "position", "visit")
+    return index_archives(spark, folder).select("page_id", *columns)
+
+
+def language_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each language's 2000 strongest collocations, with their count ``a``, those of their parts and all words ``n``."""
+    best = top_collocations(find_collocations(read_table(spark, sf_dir, "documents")), 2000)
+    counts = {"count": "a", "left_count": "l", "right_count": "r", "total": "n"}
+    rank = F.col("rank").cast("long").alias("rank")
+    return best.withColumnsRenamed(counts).select("lang", rank, "phrase", *counts.values(), "score")
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The first 32 whitened components of each finite embedding, after rounding its entries down to 64ths.
+
+    ``deviation`` is the squared distance of the whole numbers from their mean, times ``n`` squared. It is exact, or
+    null if it takes more than 64 bits. ``identity_error`` is measured on the whitened vectors themselves.
+    """
+    finite = read_table(spark, sf_dir, "embeddings").where(is_finite("embedding"))
+    vectors = staged(finite.select("vec_id", F.transform("embedding", _in_64ths).alias("embedding")))
+    whitening = fit_whitening(vectors, components=32)
+    n = F.lit(whitening.n).cast("long")
+
+    entries = vectors.where(F.size("embedding") == len(whitening.mean)).select(F.posexplode("embedding"))
+    per_dimension = sorted(entries.groupBy("pos").agg(F.try_sum("col")).collect())
+    sums = json_literal([total for _, total in per_dimension], "array<long>")
+    gaps = F.zip_with("embedding", sums, lambda entry, total: F.try_subtract(F.try_multiply(n, entry), total))
+    deviation = F.aggregate(gaps, F.lit(0).cast("long"), lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)))
+
+    whitened = staged(whitening.apply(vectors.withColumn("deviation", deviation)))
+    return whitened.select("vec_id", "deviation", F.posexplode("embedding")).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        n.alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.get(json_literal(whitening.explained.tolist(), "array<double>"), "pos").alias("explained"),
+        F.lit(identity_error(whitened)).alias("identity_error"),
+    )
+
+
+def _in_64ths(entry: Column) -> Column:
+    """A whole number of 64ths, counted from a million and held within 2**62 either way."""
+    scaled = F.greatest(F.lit(-(2.0**62)), F.least(64 * entry.cast("double"), F.lit(2.0**62)))
+    return F.floor(scaled) + 1_000_000

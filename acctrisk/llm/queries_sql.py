@@ -85,3 +85,59 @@ REPEATED_SUBSTRINGS = _without_repeats(13)
 
 # The counts of ``repeated_passages``.
 REPEATED_PASSAGE_COUNTS = f"SELECT doc_id, n_words, n_removed FROM ({_without_repeats(50)})"
+
+# The columns of ``page_captures`` that describe a record. A base-32 digit is five bits of five hexadecimal ones.
+PAGE_RECORDS = """
+WITH payloads AS (
+    SELECT page_id, coalesce(html, '') AS payload, sha1(payload) AS hex,
+           max(page_id) OVER (PARTITION BY payload) AS last
+    FROM pages
+)
+SELECT page_id, strlen(payload) AS payload_bytes,
+       array_to_string(list_transform(range(32), lambda i: 'ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[
+           1 + ((('0x' || substr(hex, 1 + i // 4 * 5, 5))::BIGINT >> (15 - i % 4 * 5)) & 31)
+       ]), '') AS payload_digest,
+       if(page_id = last, 'response', 'revisit') AS record_type, nullif(last, page_id) AS refers_to
+FROM payloads
+"""
+
+LANGUAGE_COLLOCATIONS = rf"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang, regexp_extract_all(piece, '[^\x20\x09]+') AS w
+    FROM documents, unnest(regexp_split_to_array({_LOWER}, '[.,;:!?\x0A-\x0D]')) cut(piece)
+),
+totals AS (SELECT lang, sum(len(w))::BIGINT AS n FROM pieces GROUP BY lang),
+sized AS (FROM pieces, range(1, 6) sizes(size)),
+counts AS MATERIALIZED (SELECT lang, phrase, size, count(*) AS f FROM ({_windows("size", "sized")}) GROUP BY ALL),
+candidates AS (SELECT lang, phrase, string_split(phrase, ' ') AS w, f AS a FROM counts WHERE size > 1 AND f >= 100),
+cuts AS (
+    SELECT lang, phrase, a, k, array_to_string(w[:k], ' ') AS head, array_to_string(w[k + 1:], ' ') AS tail
+    FROM candidates, unnest(range(1, len(w))) places(k)
+),
+scored AS (
+    SELECT c.lang, c.phrase, a, x.f AS l, y.f AS r, n, (1000::HUGEINT * a * n // (l::HUGEINT * r))::BIGINT AS score
+    FROM cuts c JOIN totals USING (lang)
+    JOIN counts x ON x.lang = c.lang AND x.phrase = head JOIN counts y ON y.lang = c.lang AND y.phrase = tail
+    QUALIFY row_number() OVER (PARTITION BY c.lang, c.phrase ORDER BY score, k) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank, * EXCLUDE (lang)
+FROM scored s
+WHERE NOT EXISTS (
+    FROM candidates c
+    WHERE c.lang = s.lang AND c.a = s.a AND c.phrase <> s.phrase
+      AND contains(' ' || c.phrase || ' ', ' ' || s.phrase || ' ')
+)
+QUALIFY rank <= 2000
+"""
+
+# The whole-number columns of ``whitened_embeddings``, for vectors of one length that span 32 dimensions or more.
+EMBEDDING_DEVIATIONS = """
+WITH entries AS (
+    SELECT vec_id, generate_subscripts(embedding, 1) AS dim,
+           floor(64 * unnest(embedding)::DOUBLE)::BIGINT + 1000000 AS x
+    FROM embeddings WHERE len(list_filter(embedding, lambda c: isfinite(c))) = len(embedding)
+),
+gaps AS (SELECT vec_id, count(*) OVER d AS n, n * x - sum(x) OVER d AS gap FROM entries WINDOW d AS (PARTITION BY dim))
+SELECT vec_id, component::INT AS component, n, deviation
+FROM (SELECT vec_id, n, sum(gap * gap)::BIGINT AS deviation FROM gaps GROUP BY ALL), range(1, 33) components(component)
+"""

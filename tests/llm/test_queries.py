@@ -10,6 +10,9 @@ STATED = [
     (queries.near_duplicate_groups, queries_sql.NEAR_DUPLICATE_GROUPS, []),
     (queries.repeated_substrings, queries_sql.REPEATED_SUBSTRINGS, []),
     (queries.repeated_passages, queries_sql.REPEATED_PASSAGE_COUNTS, ["spans", "text"]),
+    (queries.page_captures, queries_sql.PAGE_RECORDS, ["url_key", "position", "visit"]),
+    (queries.language_collocations, queries_sql.LANGUAGE_COLLOCATIONS, []),
+    (queries.whitened_embeddings, queries_sql.EMBEDDING_DEVIATIONS, ["whitened", "explained", "identity_error"]),
 ]
 OTHERS = [queries.document_languages, queries.page_texts, queries.token_index, queries.source_mixture]
 
@@ -21,6 +24,6 @@ def test_a_query_matches_its_sql(spark, query, statement, unstated):
 
 @pytest.mark.parametrize("query", [query for query, _, _ in STATED] + OTHERS)
 def test_empty_tables_give_no_rows(spark, sample_dir, tmp_path, query):
-    for name in ("documents.parquet", "benchmark.parquet", "pages.parquet"):
+    for name in ("documents.parquet", "benchmark.parquet", "pages.parquet", "embeddings.parquet"):
         pq.write_table(pq.read_table(f"{sample_dir}/{name}")[:0], tmp_path / name)
     assert query(spark, str(tmp_path)).collect() == []
