@@ -75,8 +75,11 @@ def read_index(spark: SparkSession, folder: str) -> DataFrame:
     """
     captures, bases = (spark.read.parquet(f"{folder}/index/{name}") for name in ("captures", "ranges"))
     continued = or_zero(F.when(F.col("url_key") == F.col("first_key"), F.col("visits_before")))
-    numbers = {"position": F.col("position") + F.col("captures_before"), "visit": F.col("visit") + continued}
-    return lookup(captures, bases, "range").withColumns(numbers).select(captures.drop("range").columns)
+    return lookup(captures, bases, "range").select(
+        *captures.drop("range", "range_position", "range_visit").columns,
+        (F.col("range_position") + F.col("captures_before")).alias("position"),
+        (F.col("range_visit") + continued).alias("visit"),
+    )
 
 
 def capture_history(spark: SparkSession, folder: str, url: str) -> DataFrame:
@@ -107,7 +110,7 @@ def _sorted_runs(captures: DataFrame) -> DataFrame:
 
 
 def _merged(ranges: DataFrame) -> DataFrame:
-    """Each partition in index order, with its number as ``range`` and the ``position`` and ``visit`` within it."""
+    """Each partition in index order, with its number as ``range`` and each capture's position and visit within it."""
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not (batches := list(batches)):
@@ -121,20 +124,21 @@ def _merged(ranges: DataFrame) -> DataFrame:
         captures = captures.drop_columns(["run", "place"]).take([key[-1] for key in loser_tree.merge(slices)])
         firsts = run_starts(captures["url_key"].dictionary_encode().indices.to_numpy())
         _, earlier_visits = expand(run_ends(firsts, len(captures)) - firsts)
-        own_range = np.full(len(captures), TaskContext.get().partitionId())
-        yield _with_numbers(captures, range=own_range, position=np.arange(len(captures)) + 1, visit=earlier_visits + 1)
+        own_range, earlier = np.full(len(captures), TaskContext.get().partitionId()), np.arange(len(captures))
+        yield _with_numbers(captures, range=own_range, range_position=earlier + 1, range_visit=earlier_visits + 1)
 
-    return ranges.mapInArrow(merge, _extended(ranges.drop("run", "place"), "range long, position long, visit long"))
+    schema = _extended(ranges.drop("run", "place"), "range long, range_position long, range_visit long")
+    return ranges.mapInArrow(merge, schema)
 
 
 def _range_bases(merged: DataFrame) -> DataFrame:
     """Per range: the captures before it, and the earlier visits to its first key. No other key can have any."""
     ranges = staged(
         merged.groupBy("range").agg(
-            F.max("position").alias("size"),
+            F.max("range_position").alias("size"),
             F.min("url_key").alias("first_key"),
             F.max("url_key").alias("last_key"),
-            F.max_by("visit", "position").alias("last_visits"),
+            F.max_by("range_visit", "range_position").alias("last_visits"),
         )
     )
     openings = ranges.select("range", F.col("first_key").alias("key"), F.lit(0).alias("visits"))

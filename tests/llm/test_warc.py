@@ -104,10 +104,11 @@ def test_the_index_is_in_order_even_if_one_address_spans_many_ranges(either, tmp
     stored = [row for part in parts for row in pq.read_table(part).to_pylist()]
     assert stored == sorted(stored, key=lambda row: [row[name] for name in INDEX_ORDER])
     assert sorted((row["page_id"], row["url_key"]) for row in stored) == list(enumerate(map(url_key, chosen)))
-    visits = Counter()
+    visits, numbers = Counter(), []
     for position, row in enumerate(stored, 1):
         visits[row["url_key"]] += 1
-        assert (row["position"], row["visit"]) == (position, visits[row["url_key"]])
+        numbers.append((row["page_id"], position, visits[row["url_key"]]))
+    assert_rows(index.select("page_id", "position", "visit"), numbers)
 
     history = rows_of(capture_history(either, folder, "http://hot.test:80").select("page_id"))
     assert [rows[page_id][3] for (page_id,) in history] == sorted(row[3] for row in rows if row[1] in urls[:2])
