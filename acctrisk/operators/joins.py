@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from acctrisk.session import share_count
-from acctrisk.workspace import materialize, rereadable
+from acctrisk.workspace import is_small, materialize, planned_bytes, rereadable
 
 MAX_BROADCAST_ROWS = 1_000_000
 
@@ -21,10 +21,9 @@ def fits_broadcast(table: DataFrame, repetitive: bool = False) -> bool:
 
     The rows of tiny files are not counted, unless the table is ``repetitive``: distinct keys cannot compress that far.
     """
-    size = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    if size > table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold():
+    if not is_small(table):
         return False
-    return (size <= MAX_BROADCAST_ROWS and not repetitive) or table.count() <= MAX_BROADCAST_ROWS
+    return (planned_bytes(table) <= MAX_BROADCAST_ROWS and not repetitive) or table.count() <= MAX_BROADCAST_ROWS
 
 
 def measured(table: DataFrame) -> DataFrame:

@@ -22,6 +22,7 @@ LARGE_ROWS = {
     "parquet.page.size.row.check.max": 1,
     "parquet.enable.dictionary": False,
 }
+UNCOMPRESSED = {"compression": "none", "parquet.enable.dictionary": False}
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
@@ -68,6 +69,16 @@ def rereadable(rows: DataFrame) -> DataFrame:
     return materialize(rows) if re.search(r"\bExchange\b", plan) else rows
 
 
+def planned_bytes(table: DataFrame) -> int:
+    """The size that the planner gives a table: for a stored one, that of its files."""
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def is_small(table: DataFrame) -> bool:
+    """Whether a table's size is within the broadcast threshold."""
+    return planned_bytes(table) <= table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Keep the block's working tables in a new folder and remove it afterwards, as the block's DataFrames expire."""
