@@ -29,15 +29,20 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-_ENDLESS_REFERENCE = re.compile(r"&#\d{100,};?")
+# Python refuses to convert thousands of digits. After its zeros, eight digits of a number are beyond Unicode already.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 @dataclass(eq=False)
 class Element:
-    """A node of the tree. ``names`` are its class, id and role; ``container`` is the nearest block element above."""
+    """A node of the tree, with its classes and roles as ``names`` and its id as ``anchor``.
+
+    ``container`` is the nearest block element above it.
+    """
 
     tag: str
     names: str = ""
+    anchor: str = ""
     parent: "Element | None" = None
     container: "Element | None" = None
     depth: int = 0
@@ -59,6 +64,11 @@ class Block:
     element: Element
     distance: int
 
+    @property
+    def ends_sentence(self) -> bool:
+        """Whether the text ends like a sentence, perhaps within quotes."""
+        return self.text.rstrip("\"'”’»)").endswith((".", "!", "?", "…", "。"))
+
 
 class Page:
     """The ``elements`` of a page, parents first, and its ``blocks`` in order. Any text is accepted as HTML."""
@@ -93,12 +103,12 @@ class Page:
         if tag in _VOID or (tag not in _BLOCKS and tag != "a" and attributes.endswith("/")):
             return
         values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
-        names = " ".join(values[name] for name in ("class", "id", "role", "itemprop") if name in values)
+        names = " ".join(values[name] for name in ("class", "role", "itemprop") if name in values)
         hides = tag in _UNSEEN or "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
-        parent = self._current
+        parent, anchor = self._current, values.get("id", "")
         hidden = parent.hidden or (hides and tag not in ("html", "body"))
         is_link = parent.is_link or (tag == "a" and "href" in values)
-        self._current = Element(tag, names, parent, parent.block(), parent.depth + 1, hidden, is_link)
+        self._current = Element(tag, names, anchor, parent, parent.block(), parent.depth + 1, hidden, is_link)
         self.elements.append(self._current)
         self._open[tag] += 1
 
@@ -128,7 +138,7 @@ class Page:
         if self._current.hidden:
             return
         if "&" in text:
-            text = unescape(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", text))
+            text = unescape(_LONG_REFERENCE.sub(r"&#\1", text))
         if text.strip():
             self._holder = self._holder or self._current
             while not self._holder.is_open:

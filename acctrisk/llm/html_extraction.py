@@ -4,6 +4,9 @@ A logistic classifier gives each block its log-odds of being content, which beco
 the sink. Blocks that follow each other, or that are siblings in the tree, are tied by edges that cost something to
 cut. The minimum cut thus keeps a short line inside an article and drops a long sentence inside a menu.
 
+Markup decides nothing by itself. An element whose tag or name casts doubt on it is one more node, with a bounded
+capacity to the sink, and keeping any of its blocks means cutting that. Enough prose and its ties to the article do.
+
 The classifier needs no hand-made labels. It learns from the blocks whose markup says what they are, and carries that
 over to the pages whose markup says nothing.
 """
@@ -17,15 +20,17 @@ from pyspark.sql import functions as F
 
 from acctrisk.llm.arrays import decoded, map_chunks
 from acctrisk.llm.html_blocks import Block, Page
-from acctrisk.llm.html_layout import HEADINGS, Layout
-from acctrisk.llm.min_cut import cheapest_labels
+from acctrisk.llm.html_layout import HEADINGS, Layout, with_ancestors
+from acctrisk.llm.html_markup import LANDMARK
+from acctrisk.llm.min_cut import Edge, cheapest_labels
 
 # A block's features, each a small count, with the weights from which fitting starts.
 PRIOR_WEIGHTS = {"bias": -4.0, "length": 0.4, "links": -1.4, "ends_sentence": 0.6, "heading": 0.6, "in_core": 4.0}
 
-# The log-odds that markup adds to a block, and the costs of cutting between neighbours and between siblings.
-_MARKUP_ODDS = {1: 4.0, 0: 0.0, -1: -12.0}
-_NEIGHBOUR_COST, _SIBLING_COST = 2.0, 0.5
+# The log-odds that content markup adds to a block.
+_CONTENT_ODDS = 4.0
+# The costs of cutting between neighbours, between siblings, and between a title and its text.
+_NEIGHBOUR_COST, _SIBLING_COST, _TITLE_COST = 2.0, 0.5, 8.0
 _STEPS_PER_UNIT = 100
 # However many blocks it has, a sample counts against the prior like this many, as the pages of a site are all alike.
 _EVIDENCE = 30
@@ -40,8 +45,8 @@ def fit_block_classifier(pages: DataFrame, sample_pages: int = 2000) -> dict[str
     sample = pages.where(F.pmod(F.xxhash64("page_id", "url"), F.lit(every)) == 0).select("html")
 
     def examples(chunk: pa.RecordBatch):
-        marked = [row for html in decoded(chunk["html"]) for row in _describe(Page(html)) if row[0]]
-        return [marking > 0 for marking, _ in marked], [features for _, features in marked]
+        marked = [example for html in decoded(chunk["html"]) for example in _marked_blocks(Page(html))]
+        return [is_content for is_content, _ in marked], [features for _, features in marked]
 
     blocks = map_chunks(sample, examples, "is_content boolean, features array<int>", "html")
     table = sorted(blocks.groupBy("is_content", "features").count().collect())
@@ -63,8 +68,8 @@ def extract_main_text(pages: DataFrame, weights: Mapping[str, float] | None = No
     Character references are decoded, white space within a block becomes one space, and blocks are joined by a blank
     line. Without ``weights``, the classifier is first fitted to these pages. A page that is null, empty or all
     boilerplate gets an empty text. Every row gets a result, whether or not its id is null or repeated, and other
-    columns are ignored. A page of any length is read whole, and no pages give no rows. Nothing but the fit's counts
-    is shuffled.
+    columns are ignored. Of equally cheap labellings, the one that keeps the fewest blocks is taken. A page of any
+    length is read whole, and no pages give no rows. Nothing but the fit's counts is shuffled.
     """
     weights = weights or fit_block_classifier(pages)
     vector = np.array([weights[name] for name in PRIOR_WEIGHTS])
@@ -79,17 +84,36 @@ def extract_main_text(pages: DataFrame, weights: Mapping[str, float] | None = No
 def main_text(html: str, weights: np.ndarray) -> str:
     """The blocks of one page that lie on the content side of the minimum cut."""
     page = Page(html)
-    if not page.blocks:
-        return ""
-    markings, features = zip(*_describe(page))
-    odds = np.array(features) @ weights + [_MARKUP_ODDS[marking] for marking in markings]
-    ties = ((first, second, round(cost * _STEPS_PER_UNIT)) for first, second, cost in _ties(page.blocks, markings))
-    labels = cheapest_labels(np.rint(odds * _STEPS_PER_UNIT).astype(int).tolist(), ties)
+    labels = cheapest_labels(*page_graph(page, weights))
     return "\n\n".join(block.text for block, is_content in zip(page.blocks, labels) if is_content)
 
 
-def _ties(blocks: list[Block], markings: tuple[int, ...]) -> Iterator[tuple[int, int, float]]:
+def page_graph(page: Page, weights: np.ndarray) -> tuple[list[int], list[Edge], list[Edge]]:
+    """The gains, ties and demands of a page. Its blocks are the first nodes, and its doubted elements the rest."""
+    if not page.blocks:
+        return [], [], []
+    layout, elements = Layout(page), [block.element for block in page.blocks]
+    markup = [_CONTENT_ODDS * layout.is_content[element] - layout.block_cost[element] for element in elements]
+    gains = (np.array([_features(block, layout) for block in page.blocks]) @ weights + markup).tolist()
+
+    # Each block, and each doubted element, depends on the nearest doubted element around it.
+    nearest, dependents = {None: None}, []
+    for element in page.elements:
+        nearest[element] = nearest[element.parent]
+        if element in layout.doubts:
+            dependents.append((len(gains), nearest[element]))
+            nearest[element] = len(gains)
+            gains.append(-layout.doubts[element].once)
+    dependents += enumerate(map(nearest.get, elements))
+    demands = ((node, doubted, -gains[doubted]) for node, doubted in dependents if doubted)
+    ties = *_ties(page.blocks, layout), *_title_tie(page.blocks, layout)
+    edges = ([(a, b, round(cost * _STEPS_PER_UNIT)) for a, b, cost in kind] for kind in (ties, demands))
+    return [round(gain * _STEPS_PER_UNIT) for gain in gains], *edges
+
+
+def _ties(blocks: list[Block], layout: Layout) -> Iterator[tuple[int, int, float]]:
     """Edges to the block before, weaker the farther it is in the tree, and to the last sibling of the same marking."""
+    markings = [(layout.is_content[block.element], layout.block_cost[block.element]) for block in blocks]
     last_sibling = {}
     for index, (block, marking) in enumerate(zip(blocks, markings)):
         if index:
@@ -100,11 +124,30 @@ def _ties(blocks: list[Block], markings: tuple[int, ...]) -> Iterator[tuple[int,
         last_sibling[family] = index
 
 
-def _describe(page: Page) -> Iterator[tuple[int, list[int]]]:
-    """For each block: what its markup says (1 content, -1 boilerplate, 0 nothing), and its features."""
+def _title_tie(blocks: list[Block], layout: Layout) -> Iterator[tuple[int, int, float]]:
+    """An edge from the core's first block back to the last title before it, weaker the more lies between them."""
+    free = (index for index, block in enumerate(blocks) if not layout.block_cost[block.element])
+    first = next((index for index in free if blocks[index].element in layout.core), 0)
+    opening = blocks[first].element.block()
+    near = with_ancestors([opening])
+    for index in reversed(range(first if opening.tag != "h1" else 0)):
+        title = blocks[index].element.block()
+        # Above a lesser heading, only a title in the same part of the page counts. Another is the site's name.
+        if title.tag == "h1" and (opening.tag not in HEADINGS or title.container in near):
+            if not layout.block_cost[title]:
+                yield index, first, _TITLE_COST / (1 + (first - index) / 8)
+            return
+
+
+def _marked_blocks(page: Page) -> Iterator[tuple[bool, list[int]]]:
+    """The blocks whose markup is plain: whether each is content, and its features."""
     layout = Layout(page)
     for block in page.blocks:
-        length, links = min((block.text.count(" ") + 1).bit_length(), 10), round(4 * block.link_share)
-        ends_sentence = block.text.rstrip("\"'”’»)").endswith(tuple(".!?…。"))
-        traits = ends_sentence, block.element.block().tag in HEADINGS, block.element in layout.core
-        yield layout.marking[block.element], [1, length, links, *map(int, traits)]
+        if layout.is_content[block.element] or layout.block_cost[block.element] >= LANDMARK.per_block:
+            yield layout.is_content[block.element], _features(block, layout)
+
+
+def _features(block: Block, layout: Layout) -> list[int]:
+    length, links = min((block.text.count(" ") + 1).bit_length(), 10), round(4 * block.link_share)
+    traits = block.ends_sentence, block.element.block().tag in HEADINGS, block.element in layout.core
+    return [1, length, links, *map(int, traits)]

@@ -1,90 +1,105 @@
-"""What a page's layout tells about its elements: which are marked as content or boilerplate, and where its core is."""
+"""What a page's layout tells about its elements: how far to believe their markup, and where the page's core is."""
 
-import re
 from collections import Counter, defaultdict
 from collections.abc import Iterable
 
+from acctrisk.llm import html_markup
 from acctrisk.llm.html_blocks import Block, Element, Page
+from acctrisk.llm.html_markup import CONTENT_TAGS, HINT, LANDMARK, LANDMARK_TAGS, NO_DOUBT, SUSPICION, Doubt, name_words
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
-# Tags, and words in class names, ids and roles, that tell what an element is for.
-_CONTENT_TAGS = frozenset("article main".split())
-_CONTENT_WORDS = frozenset("article content entry main post story".split())
-_BOILERPLATE_TAGS = frozenset("aside dialog footer form menu nav".split())
-_BOILERPLATE_WORDS = frozenset(
-    """ad ads adsbygoogle alert alertdialog announcement complementary consent contentinfo copyright dialog discussion
-    disqus feedback foot gdpr login masthead modal navbar navigation notice pager pagination popup promo recommended
-    related replies reply respond responses search share sharing side signup skip social subscribe tags toolbar topbar
-    trending widget""".split()
-)
-# These also tell when they are run together with other words, as in "cookiebar".
-_BOILERPLATE_STEM = re.compile(
-    r"advert|banner|breadcrumb|comment(?!ar)|cookie|footer|menu|nav\b|newsletter|sidebar|sponsor"
-)
-# Headings under which a page goes on after its article.
-_AFTERWORD = re.compile(
-    r"[\W\d]*((readers?'? |users?'? )?(comments|replies|responses)|leave a (comment|reply)"
-    r"|(more|related) (articles|posts|stories))[\W\d]*",
-    re.IGNORECASE,
-)
 # Elements that structure a text rather than a page.
 _TEXT_TAGS = HEADINGS | frozenset("blockquote caption dd dl dt figcaption figure li ol p pre ul".split())
-_NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
-# A site's name and motto are shorter than this.
-_SHORTEST_ARTICLE = 200
+
+# What is left of a doubt about an element that seems to enclose the article. A site's name and motto do not outweigh
+# the second.
+_FRAME, _LANDMARK_FRAME = Doubt(0.0, 1.0), Doubt(0.0, 6.0)
+# What is left of a hint about an element that has a heading. One paragraph outweighs it, but no list of links.
+_CHAPTER = Doubt(0.25, 1.5)
 
 
 class Layout:
-    """Each element's ``marking`` (1 content, -1 boilerplate, 0 nothing), and the elements of the page's ``core``."""
+    """A page's ``doubts`` by element, and the elements of its ``core``.
+
+    Each element inherits from those around it the highest ``block_cost``, and whether it ``is_content``.
+    """
 
     def __init__(self, page: Page):
         self._page = page
-        self._titled = _with_ancestors(element for element in page.elements if element.tag in ("h1", "main"))
+        self._titled = with_ancestors(element for element in page.elements if element.tag in ("h1", "main"))
+        self._first, self._last = _outer_blocks(page.blocks), _outer_blocks(reversed(page.blocks))
+        self._names = {element: self._reading(element) for element in page.elements}
+        self._marked = self._marked_doubts()
+        # An element's prose, without that of the landmarks within it.
         self._prose = Counter()
         for block in page.blocks:
             self._prose[block.element] += _prose(block)
         for element in reversed(page.elements):
-            self._prose[element.parent] += self._prose[element]
-        self.marking = self._markings()
+            self._prose[element.parent] += self._prose[element] * (self._marked[element] is not LANDMARK)
+        self.doubts, self.block_cost, self.is_content = {}, {None: 0.0}, {None: False}
+        self._weigh_markup()
         self.core = self._core()
 
-    def _markings(self) -> dict[Element, int]:
-        """Boilerplate stays so all the way down. But a form or a "has-sidebar" around the article is only a frame.
+    def _reading(self, element: Element) -> html_markup.Reading:
+        """An id that repeats the element's heading says no more than that heading."""
+        if element.tag in ("html", "body"):
+            return html_markup.read_names("", "")
+        anchor = element.anchor
+        if anchor and self._is_headed(element) and name_words(anchor) == name_words(self._first[element].text):
+            anchor = ""
+        return html_markup.read_names(element.names, anchor)
+
+    def _marked_doubts(self) -> dict[Element, Doubt]:
+        apart = self._afterwords() | self._threads()
+        return {
+            element: LANDMARK if element.tag in LANDMARK_TAGS or element in apart else names.doubt
+            for element, names in self._names.items()
+        }
+
+    def _weigh_markup(self) -> None:
+        """A form or a "has-sidebar" around the article is only a frame, and costs next to nothing.
 
         So is a "main" around an article that is marked itself: it says nothing about what stands beside the article.
         """
-        elements, titled, prose = self._page.elements, self._titled, self._prose
-        words = {element: _name_words(element) for element in elements}
-        headers = {element for element in elements if element.tag == "header" or "header" in words[element]}
-        content = {element for element in elements if element.tag in _CONTENT_TAGS or words[element] & _CONTENT_WORDS}
-        landmarked = _with_ancestors(element for element in content if element.tag in _CONTENT_TAGS)
-        articles = {element for element in content & titled if element.tag == "article"}
-        bodies = articles or {element for element in content & titled - headers if prose[element] > _SHORTEST_ARTICLE}
-        content -= _with_ancestors(body.parent for body in bodies) - articles
-        afterwords = self._afterwords()
-
-        def is_suspect(element: Element, inherited: int) -> bool:
-            return (
-                element.tag in _BOILERPLATE_TAGS
-                or element in afterwords
-                or any(word in _BOILERPLATE_WORDS or _BOILERPLATE_STEM.search(word) for word in words[element])
-                or (element in headers and not inherited and element.tag not in HEADINGS)
-                or (element.tag == "article" and bool(articles) and element not in articles)
-            )
-
-        def is_frame(element: Element) -> bool:
-            has_most = prose[element] > max(prose[None] / 2, 0 if element in landmarked else _SHORTEST_ARTICLE)
-            return element in titled and (has_most or element.tag in _CONTENT_TAGS)
-
-        marking = {None: 0}
+        elements, titled, prose, names = self._page.elements, self._titled, self._prose, self._names
+        headers = {element for element in elements if element.tag == "header" or names[element].is_header}
+        content = {element for element in elements if element.tag in CONTENT_TAGS or names[element].is_content}
+        articles = self._articles()
+        bodies = articles or {e for e in content & titled - headers if 5 * prose[e] > prose[e.parent]}
+        content -= with_ancestors(body.parent for body in bodies if body.tag not in HEADINGS) - articles
+        around_article = with_ancestors([*articles, *(element for element in content if element.tag == "main")])
+
+        surrounding = {None: prose[None]}
         for element in elements:
-            inherited = marking[element.parent]
-            if inherited < 0 or (is_suspect(element, inherited) and not is_frame(element)):
-                marking[element] = -1
-            else:
-                marking[element] = 1 if element in content else inherited
-        return marking
+            parent, doubt = element.parent, self._marked[element]
+            surrounding[element] = surrounding[parent] + prose[element] * (doubt is LANDMARK)
+            if element in headers and not self.is_content[parent] and element.tag not in HEADINGS:
+                doubt = LANDMARK
+            elif element.tag == "article" and articles and element not in around_article:
+                doubt = LANDMARK if articles <= titled else max(doubt, SUSPICION)
+            if doubt is not NO_DOUBT:
+                has_most = 2 * prose[element] > surrounding[element]
+                if element in around_article and (has_most or element.tag not in LANDMARK_TAGS):
+                    doubt = _FRAME
+                elif has_most and (element in titled or element.tag == "form" or doubt < SUSPICION):
+                    doubt = _LANDMARK_FRAME if doubt is LANDMARK else _FRAME
+                elif doubt is HINT and self._is_headed(element):
+                    doubt = _CHAPTER
+                self.doubts[element] = doubt
+            self.block_cost[element] = max(self.block_cost[parent], doubt.per_block)
+            self.is_content[element] = not self.block_cost[element] and (element in content or self.is_content[parent])
+
+    def _articles(self) -> set[Element]:
+        """The article elements that hold a title, or else the one with most of their prose. Comments do not count."""
+        in_thread, articles = {None: False}, set()
+        for element in self._page.elements:
+            is_thread = self._names[element].is_thread and element not in self._titled
+            in_thread[element] = in_thread[element.parent] or is_thread
+            if element.tag == "article" and not in_thread[element]:
+                articles.add(element)
+        total = max(sum(self._prose[article] for article in articles), self._prose[None])
+        return articles & self._titled or {article for article in articles if 2 * self._prose[article] > total}
 
     def _afterwords(self) -> set[Element]:
         """Headings such as "3 comments" with the siblings after them, unless a heading of their rank follows."""
@@ -92,72 +107,102 @@ class Layout:
         for block in self._page.blocks:
             heading = block.element.block()
             if heading.tag in HEADINGS and heading.tag != "h1":
-                last[heading.parent, heading.tag] = heading, block.text
-        found = {heading for heading, text in last.values() if _AFTERWORD.fullmatch(text)}
-        ended = set()
+                outline = heading.parent.parent if heading.parent.tag == "section" else heading.parent
+                if html_markup.AFTERWORD.fullmatch(block.text):
+                    last.setdefault((outline, heading.tag), []).append(heading)
+                elif self._names[heading.parent].doubt < SUSPICION:
+                    last.pop((outline, heading.tag), None)
+        found, ended = {heading for headings in last.values() for heading in headings}, set()
         for element in self._page.elements if found else ():
             if element in found or element.parent in ended:
                 found.add(element)
                 ended.add(element.parent)
         return found
 
+    def _threads(self) -> set[Element]:
+        """Elements that end in several posts of one kind and close their parent. A post is a byline and then prose."""
+        posts = defaultdict(list)
+        for element, first in self._first.items():
+            last = self._last[element]
+            is_signed = not _is_heading(first) and not first.ends_sentence and 2 * len(first.text) < len(last.text)
+            if element.tag in ("div", "article") and is_signed:
+                posts[element.parent, element.tag, element.names].append(last)
+        return {
+            parent
+            for (parent, *_), ends in posts.items()
+            if len(ends) > 1
+            and parent not in self._titled
+            and ends[-1] is self._last.get(parent.parent)
+            and self._first[parent] is not self._first[parent.parent]
+        }
+
     def _core(self) -> set[Element]:
-        """The elements in the article's containers, and the title just before them."""
-        blocks = [block for block in self._page.blocks if self.marking[block.element] >= 0]
-        if not blocks:
-            return set()
-        core = self._containers(blocks)
+        """The elements in the article's containers."""
+        blocks = [block for block in self._page.blocks if self.block_cost[block.element] < LANDMARK.per_block]
+        core = self._containers(blocks) if blocks else set()
         for element in self._page.elements:
             if element.parent in core:
                 core.add(element)
-        first = next(index for index, block in enumerate(blocks) if block.element in core)
-        if blocks[first].element.block().tag != "h1":
-            # Above a lesser heading, only a title in the same part of the page counts. Another is the site's name.
-            opening = blocks[first].element.block()
-            near = _with_ancestors([opening])
-            for block in blocks[max(first - 3, 0) : first]:
-                title = block.element.block()
-                if title.tag == "h1" and (opening.tag not in HEADINGS or title.container in near):
-                    core.add(block.element)
         return core
 
     def _containers(self, blocks: list[Block]) -> set[Element]:
         """The container that most directly holds the prose, and those like it that stand under the same title.
 
-        Prose counts extra beside a title, which sets an article apart from a long thread of comments.
+        Prose counts extra beside a title, which sets an article apart from a long thread of comments, and less under a
+        doubt.
         """
         frame = {}
         for element in self._page.elements:
-            frame[element] = frame[element.container] if element.tag in _TEXT_TAGS else element
+            frame[element] = frame[element.container] if self._is_part_of_text(element) else element
         score, held_tags, under_title = Counter(), defaultdict(set), set()
         for block in blocks:
             container = frame[block.element.block()]
             held_tags[container].add(block.element.block().tag)
             if "h1" in held_tags[container.container]:
                 under_title.add(container)
-            score[container] += _prose(block) * (4 if container in self._titled else 1 + (container in under_title))
+            prose = _prose(block) / (1 + self.block_cost[block.element])
+            score[container] += prose * (4 if container in self._titled else 1 + (container in under_title))
             if container.container:
-                score[container.container] += 0.6 * _prose(block)
-        best = max(score, key=lambda element: score[element] * (2 if self.marking[element] > 0 else 1))
+                score[container.container] += 0.6 * prose
+        best = max(score, key=lambda element: score[element] * (1 + self.is_content[element]))
         if best not in under_title or best in self._titled:
             return {best}
         alike = (e for e in under_title if (e.container, e.tag, e.names) == (best.container, best.tag, best.names))
         return {element for element in alike if held_tags[element] & held_tags[best] - HEADINGS} | {best}
 
+    def _is_part_of_text(self, element: Element) -> bool:
+        """Whether an element is a paragraph, a list or the like, or a headed section within a headed text."""
+        if element.tag == "section" and element not in self._titled:
+            return self._is_headed(element) and self._is_headed(element.container)
+        return element.tag in _TEXT_TAGS
 
-def _prose(block: Block) -> float:
-    return len(block.text) * (1 - block.link_share)
-
-
-def _name_words(element: Element) -> set[str]:
-    named = element.names and element.tag not in ("html", "body")
-    return {word.lower() for word in _NAME_WORD.findall(element.names)} if named else set()
+    def _is_headed(self, element: Element) -> bool:
+        return element in self._first and _is_heading(self._first[element])
 
 
-def _with_ancestors(elements: Iterable[Element | None]) -> set[Element]:
+def with_ancestors(elements: Iterable[Element | None]) -> set[Element]:
+    """These elements and all that enclose one of them."""
     found = set()
     for element in elements:
         while element and element not in found:
             found.add(element)
             element = element.parent
     return found
+
+
+def _outer_blocks(blocks: Iterable[Block]) -> dict[Element, Block]:
+    """For each element that has text, the first of ``blocks`` within it."""
+    first = {}
+    for block in blocks:
+        element = block.element
+        while element and element not in first:
+            first[element], element = block, element.parent
+    return first
+
+
+def _is_heading(block: Block) -> bool:
+    return block.element.block().tag in HEADINGS
+
+
+def _prose(block: Block) -> float:
+    return len(block.text) * (1 - block.link_share)

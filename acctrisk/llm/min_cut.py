@@ -2,10 +2,13 @@
 
 from collections.abc import Iterable
 
+Edge = tuple[int, int, int]
 
-def cheapest_labels(gains: list[int], ties: Iterable[tuple[int, int, int]]) -> list[bool]:
+
+def cheapest_labels(gains: list[int], ties: Iterable[Edge], demands: Iterable[Edge] = ()) -> list[bool]:
     """The labels that maximise the ``gains`` of the true nodes, less the weight of the ``ties`` between unlike nodes.
 
+    A demand is a tie in one direction: it costs its weight only if its first node is true and its second false.
     A positive gain is the capacity from the source to its node, and a negative one that from the node to the sink.
     The true nodes are those that the source still reaches after a maximum flow, found by Dinic's method. Of equally
     good labellings, this is the one with the fewest true nodes.
@@ -14,6 +17,9 @@ def cheapest_labels(gains: list[int], ties: Iterable[tuple[int, int, int]]) -> l
     room: list[dict[int, int]] = [{} for _ in gains]
     for first, second, weight in ties:
         room[first][second] = room[second][first] = room[first].get(second, 0) + weight
+    for first, second, weight in demands:
+        room[first][second] = room[first].get(second, 0) + weight
+        room[second].setdefault(first, 0)
     while True:
         level = _levels(surplus, room)
         if all(surplus[node] >= 0 for node in level):

@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from acctrisk.llm.html_blocks import Page
-from acctrisk.llm.html_extraction import PRIOR_WEIGHTS, extract_main_text, fit_block_classifier, main_text
+from acctrisk.llm.html_extraction import PRIOR_WEIGHTS, extract_main_text, fit_block_classifier, main_text, page_graph
 from acctrisk.llm.min_cut import cheapest_labels
 from acctrisk.llm.queries import page_texts, read_table
 from tests.llm.support import prose, with_clashing_columns
@@ -22,6 +22,7 @@ ARTICLE = ARTICLE.replace("see this", '<a href="/x">see this</a>')
 MENU = "<ul>" + "<li><a href=/>Home</a></li>" * 5 + "</ul>"
 TALK = f"<p>{prose(4, 30)}.</p>"
 THREAD = f"<div><b>Kim</b>{TALK * 2}</div>" * 3
+UNTITLED = ARTICLE.replace("h1>", "h2>")
 SOUP = '<p> </p> <li> <td> <tr> <a> </a> <h1> <main> </div> <svg> <br> <!-- < & x "'.split()
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1>{TALK}</header><nav>{MENU}</nav><main><article>{ARTICLE}<footer>{TALK}</footer>"
@@ -54,6 +55,16 @@ LAYOUTS = {
     "lead apart": f"<nav>{MENU}</nav><article><header>"
     + ARTICLE.replace("<h2>", "</header><div class='entry-content commentary'><h2>")
     + "</div></article>",
+    "wrapper with a sidebar": f'<div class="page has-sidebar"><article>{UNTITLED}</article><aside>{TALK}</aside></div>',
+    "wrapper named sidebar": f'<div class="sidebar-layout"><article>{UNTITLED}</article><aside>{TALK}</aside></div>',
+    "page in a form": f"<form><nav>{MENU}</nav><article>{UNTITLED}</article></form><div>All rights reserved.</div>",
+    "divs in a form": f"<form><div>{MENU}</div><div>{UNTITLED}</div><div class=footer>{TALK}</div></form>",
+    "topic as class": f'<main><article class="post tag-social-media">{UNTITLED}</article></main>',
+    "body with adverts": "<article>" + ARTICLE.replace("</h1>", '</h1><div class="article-body has-ads">'),
+    "German comments": f"<article>{ARTICLE}<div class=kommentare><h3>Kommentare</h3>{TALK}</div></article>",
+    "nameless thread in the article": f"<article>{ARTICLE}<div><h3>留言</h3>{THREAD}</div></article>",
+    "comment as the only article": f"<div>{UNTITLED}</div><div id=comments><article>{TALK * 20}</article></div>",
+    "title far above": ARTICLE.replace("</h1>", f"</h1><div class=share>{MENU}</div><div>") + "</div>",
 }
 
 
@@ -63,7 +74,7 @@ def fitted(spark):
 
 
 @pytest.mark.parametrize("layout", LAYOUTS)
-def test_the_article_is_found_in_unseen_layouts(layout, fitted):
+def test_the_article_is_found_in_many_layouts(layout, fitted):
     assert fitted != PRIOR_WEIGHTS
     for weights in (fitted, PRIOR_WEIGHTS):
         assert main_text(LAYOUTS[layout], np.array(list(weights.values()))).split("\n\n") == BLOCKS
@@ -75,6 +86,37 @@ def test_an_article_keeps_its_title_and_sections_whatever_they_are_called(sectio
     assert main_text(page, np.array(list(fitted.values()))).split("\n\n") == [block.text for block in Page(page).blocks]
 
 
+@pytest.mark.parametrize("wrapper", ["article", "div"])
+@pytest.mark.parametrize("headings", [("Related work", "Binary search", "Discussion"), ("Before", "Method", "After")])
+def test_prose_overrules_the_ids_of_its_sections(wrapper, headings, fitted):
+    named = zip(("related-work", "binary-search", "discussion"), headings)
+    sections = "".join(f"<section id={anchor}><h2>{heading}</h2>{TALK}</section>" for anchor, heading in named)
+    body = f"<{wrapper}><h1>A paper</h1>{TALK}{sections}"
+    page = f"{body}<div id=share><p>Tell a friend.</p></div><section id=related><h2>Also</h2>{MENU}</section>"
+    assert main_text(page, np.array(list(fitted.values()))).split("\n\n") == [block.text for block in Page(body).blocks]
+
+
+@pytest.mark.parametrize("n_words", [3, 10, 30, 40, 300])
+def test_no_article_is_too_short_for_its_wrapper(n_words, fitted):
+    page = f'<div class="page has-sidebar"><h1>A title</h1><p>{prose(5, n_words)}.</p></div>'
+    assert main_text(page, np.array(list(fitted.values()))) == f"A title\n\n{prose(5, n_words)}."
+
+
+def test_the_text_of_small_sample_pages_is_the_best_of_all_labellings(spark, fitted):
+    texts, checked = dict(rows_of(page_texts(spark, data_dir("sf0.01")).select("page_id", "text"))), 0
+    for page_id, _, source in rows_of(read_table(spark, data_dir("sf0.01"), "pages")):
+        gains, ties, demands = page_graph(page := Page(source), np.array(list(fitted.values())))
+        if len(gains) <= 18:
+            labels = (np.arange(2 ** len(gains)) >> np.arange(len(gains))[:, None] & 1).astype(np.int16)
+            worth = np.array(gains) @ labels - labels.sum(axis=0) / 100
+            worth -= sum(weight * (labels[a] != labels[b]) for a, b, weight in ties)
+            worth -= sum(weight * (labels[a] > labels[b]) for a, b, weight in demands)
+            kept = (block.text for block, label in zip(page.blocks, labels[:, worth.argmax()]) if label)
+            assert texts[page_id] == "\n\n".join(kept)
+            checked += 1
+    assert checked >= 10
+
+
 def test_the_sample_pages_give_exactly_their_articles(spark):
     def article(page: str) -> str:
         pieces = re.split("<p>|<h1>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
@@ -94,8 +136,9 @@ def test_the_sample_pages_give_exactly_their_articles(spark):
         ('<p hidden>a<p>b<span style="display: none">c</span><svg/>d<button><div>e</button>f', ["bdf"]),
         ("<p>a<script>never closed", ["a"]),
         ("<p>a&#" + "9" * 5000 + ';<a href="never closed', ["a\N{REPLACEMENT CHARACTER}"]),
+        ("<p>&#" + "0" * 5000 + "65;&#0000000000;", ["A\N{REPLACEMENT CHARACTER}"]),
     ],
-    ids=["references", "raw text", "line breaks", "hidden", "open script", "open tag"],
+    ids=["references", "raw text", "line breaks", "hidden", "open script", "open tag", "padded reference"],
 )
 def test_blocks(page, blocks):
     assert [block.text for block in Page(page).blocks] == blocks
@@ -122,9 +165,11 @@ def test_any_tag_soup_is_accepted(pieces):
 @given(
     st.lists(st.integers(-9, 9), min_size=7, max_size=7),
     st.lists(st.tuples(st.integers(0, 6), st.integers(0, 6), st.integers(0, 6)), max_size=15),
+    st.lists(st.tuples(st.integers(0, 6), st.integers(0, 6), st.integers(0, 6)), max_size=6),
 )
-def test_the_cut_is_the_best_of_all_labellings(gains, ties):
+def test_the_cut_is_the_best_of_all_labellings(gains, ties, demands):
     def worth(labels):
-        return np.dot(gains, labels) - sum(weight for a, b, weight in ties if labels[a] != labels[b]), -sum(labels)
+        cut = [w for a, b, w in ties if labels[a] != labels[b]] + [w for a, b, w in demands if labels[a] > labels[b]]
+        return np.dot(gains, labels) - sum(cut), -sum(labels)
 
-    assert worth(cheapest_labels(gains, ties)) == max(map(worth, product((False, True), repeat=7)))
+    assert worth(cheapest_labels(gains, ties, demands)) == max(map(worth, product((False, True), repeat=7)))
