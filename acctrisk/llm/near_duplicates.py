@@ -6,7 +6,10 @@ bucket is searched in two rounds, so that a large group of near copies costs abo
 1. a few probes are compared with all members, which joins up most of such a group;
 2. the members that are still outside the bucket's largest component are compared with those of other components.
 
-No link that would change a component is left out. Both rounds run in tiles of bounded size, and only pairs that the
+Where those outsiders are many, as among the pages of one template, the second round would compare nearly all pairs.
+Such a *crowded* bucket is first broken up by the rare shingles of its members (see ``rare_shingles``).
+
+No link that would change a component is left out. All rounds run in tiles of bounded size, and only pairs that the
 sketches cannot rule out leave a task.
 """
 
@@ -25,20 +28,24 @@ from acctrisk.llm.arrays import even_slices, expand, map_batches, map_chunks, ne
 from acctrisk.llm.bloom import sift
 from acctrisk.llm.components import as_stars
 from acctrisk.llm.corpus import identified, staged, without
+from acctrisk.llm.rare_shingles import prefix_buckets
 from acctrisk.llm.set_sketch import REGISTERS
 from acctrisk.llm.words import Words
 from acctrisk.operators.joins import lookup
 from acctrisk.operators.ordering import running_totals
 
-# Sizes that shape the work but not the result: the probes of a bucket, the documents on one side of a tile, and the
-# shingles in a block of texts, where each document counts for some more than it has. A text that repeats itself
-# has few shingles, and counts by its bytes instead.
+# Sizes that shape the work but not the result: the probes of a bucket, the outsiders that crowd it, the documents on
+# one side of a tile, and the shingles in a block of texts, where each document counts for some more than it has. A
+# text that repeats itself has few shingles, and counts by its bytes instead.
 PROBES = 16
+CROWD = 64
 LANE_DOCS = 512
 BLOCK_SHINGLES = 400_000
 _DOC_SHINGLES = 300
 _SHINGLE_BYTES = 16
 _PAIRS_AT_ONCE = 20_000
+# The band of a bucket that comes from a rare shingle.
+_NO_BAND = -1
 
 
 def find_near_duplicates(docs: DataFrame, similarity: float = 0.8, shingle_words: int = 5) -> DataFrame:
@@ -66,7 +73,16 @@ def find_near_duplicates(docs: DataFrame, similarity: float = 0.8, shingle_words
         return _confirmed(staged(_plausible_pairs(members, similarity)), candidate_texts, similarity, shingle_words)
 
     stars = as_stars(links(_first_round(candidates)))
-    stars = as_stars(stars.unionByName(links(_second_round(candidates, stars))))
+    waiting = _second_round(candidates.select("doc_id", F.inline("buckets")).where(~_is_first_probe()), stars)
+    is_crowded = F.col("n_probes") > CROWD
+    if not waiting.where(is_crowded).isEmpty():
+        crowd = candidate_texts.join(waiting.where(is_crowded).select("doc_id").distinct(), "doc_id")
+        rare = prefix_buckets(_sets(crowd, shingle_words), similarity).withColumn("band", F.lit(_NO_BAND))
+        stars = as_stars(stars.unionByName(links(_smallest_first(rare).join(candidates, "doc_id"))))
+        unsettled = waiting.where(~is_crowded).unionByName(rare.where(~F.col("is_smallest")), allowMissingColumns=True)
+        waiting = _second_round(unsettled, stars)
+    if not waiting.isEmpty():
+        stars = as_stars(stars.unionByName(links(waiting.join(candidates, "doc_id"))))
 
     component = F.coalesce("root", "doc_id")
     by_set = distinct.join(stars, "doc_id", "left").select("digest", component.alias("root"))
@@ -91,6 +107,14 @@ def _shingle_sets(texts: pa.Array, length: int) -> list[np.ndarray]:
     return [np.concatenate([values[:1], values[1:][values[1:] != values[:-1]]]) for values in ordered]
 
 
+def _sets(texts: DataFrame, shingle_words: int) -> DataFrame:
+    def listed(chunk: pa.RecordBatch):
+        sets = _shingle_sets(chunk["text"], shingle_words)
+        return chunk["doc_id"], nested([*map(len, sets)], np.concatenate(sets).view(np.int64))
+
+    return map_chunks(texts, listed, "doc_id long, shingles array<long>")
+
+
 def _sketches(texts: DataFrame, shingle_words: int) -> DataFrame:
     def summarise(chunk: pa.RecordBatch):
         sets = _shingle_sets(chunk["text"], shingle_words)
@@ -133,18 +157,23 @@ def _first_round(candidates: DataFrame) -> DataFrame:
     return members.withColumns(roles)
 
 
-def _second_round(candidates: DataFrame, stars: DataFrame) -> DataFrame:
-    """The members that were no probes yet, where they lie in several components. Those outside the largest probe."""
-    placed = candidates.join(stars, "doc_id", "left").withColumn("component", F.coalesce("root", "doc_id"))
-    members = staged(placed.select("doc_id", "component", F.inline("buckets")).where(~_is_first_probe()))
+def _smallest_first(members: DataFrame) -> DataFrame:
+    """The members of rare-shingle buckets, each with its smallest member as the only probe."""
+    roles = {"component": "doc_id", "probe": "is_smallest", "n_probes": "1", "n_others": "size"}
+    return members.withColumns({role: F.expr(value) for role, value in roles.items()})
+
+
+def _second_round(members: DataFrame, stars: DataFrame) -> DataFrame:
+    """The members of the buckets that still lie in several components. Those outside the largest are the probes."""
+    component = F.coalesce("root", "doc_id").alias("component")
+    members = staged(members.join(stars, "doc_id", "left").select("doc_id", "band", "bucket", component))
     shares = members.groupBy("bucket", "component").count().groupBy("bucket")
     divided = shares.agg(
         F.max_by("component", "count").alias("largest"),
         F.max("count").alias("n_others"),
         (F.sum("count") - F.max("count")).alias("n_probes"),
     ).where(F.col("n_probes") > 0)
-    undecided = lookup(members, staged(divided), "bucket").join(candidates, "doc_id")
-    return undecided.withColumn("probe", F.col("component") != F.col("largest"))
+    return lookup(members, staged(divided), "bucket").withColumn("probe", F.col("component") != F.col("largest"))
 
 
 def _plausible_pairs(members: DataFrame, similarity: float) -> DataFrame:
@@ -185,9 +214,9 @@ def _compare_tiles(tiles: pa.RecordBatch, similarity: float) -> Iterator[tuple]:
         pairs = np.stack([part.start + own, first_faced[part][own] + step])
         sizes_allow = _reaches(size[pairs].min(axis=0), size[pairs].max(axis=0), similarity)
         pairs = pairs[:, sizes_allow & (component[pairs[0]] != component[pairs[1]])]
-        # A pair that shares several buckets is weighed only in the first.
+        # A pair that shares several bands is weighed only in the first.
         bands = registers[pairs, : REGISTERS // width * width].view(f"S{width}")
-        pairs = pairs[:, (bands[0] == bands[1]).argmax(axis=1) == band[pairs[0]]]
+        pairs = pairs[:, ((bands[0] == bands[1]).argmax(axis=1) == band[pairs[0]]) | (band[pairs[0]] == _NO_BAND)]
         pairs = pairs[:, set_sketch.may_reach(*registers[pairs], size[pairs[0]] / size[pairs].sum(axis=0), similarity)]
         blocks = np.sort(block[pairs], axis=0)
         order = np.lexsort(blocks)

@@ -2,6 +2,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from acctrisk.llm import near_duplicates, set_sketch
 from acctrisk.llm.arrays import mix
@@ -15,7 +16,7 @@ def by_brute_force(rows: list[tuple], percent: int) -> list[tuple]:
     sets = {}
     for doc_id, text in rows:
         words = (text or "").encode().lower().split()
-        sets[doc_id] = {tuple(words[i : i + 5]) for i in range(max(len(words) - 4, bool(words)))}
+        sets[doc_id] = {b" ".join(words[i : i + 5]) for i in range(max(len(words) - 4, bool(words)))}
     component = {doc_id: doc_id for doc_id in sets}
     for a, first in sets.items():
         for b, second in sets.items():
@@ -30,9 +31,9 @@ def sketches_of(*ranges: range) -> np.ndarray:
     return set_sketch.sketch(np.repeat(np.arange(len(ranges)), list(map(len, ranges))), elements, len(ranges))
 
 
-@pytest.mark.parametrize("percent", [80, 85])
-def test_components_equal_brute_force_in_large_loose_groups(at_scale, percent, monkeypatch):
-    for name, size in {"PROBES": 2, "LANE_DOCS": 10, "BLOCK_SHINGLES": 15_000}.items():
+@pytest.mark.parametrize("percent, crowd", [(80, 10), (85, near_duplicates.CROWD)])
+def test_components_equal_brute_force_in_large_loose_groups(at_scale, percent, crowd, monkeypatch):
+    for name, size in {"PROBES": 2, "CROWD": crowd, "LANE_DOCS": 10, "BLOCK_SHINGLES": 15_000}.items():
         monkeypatch.setattr(near_duplicates, name, size)
     generator, texts = random.Random(percent), [prose(1, 150)]
     for seed in range(200):
@@ -42,6 +43,26 @@ def test_components_equal_brute_force_in_large_loose_groups(at_scale, percent, m
     assert_rows(find_near_duplicates(documents(at_scale, rows), percent / 100), by_brute_force(rows, percent))
 
 
+def test_pages_of_one_template_cost_pairs_in_proportion_to_their_number(spark, monkeypatch):
+    listed, confirm = [], near_duplicates._confirmed
+
+    def counted(pairs, *arguments):
+        listed[-1] += pairs.agg(F.sum(F.size("firsts"))).first()[0] or 0
+        return confirm(pairs, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "_confirmed", counted)
+    for n_pages in (400, 800):
+        # Any two of these reach about 0.8. The last page is linked with every tenth, and the one before with the first.
+        texts = [f"{prose(1, 164)} {prose(seed, 20 if seed % 10 else 18)}" for seed in range(11, 11 + n_pages)]
+        rows = list(enumerate([*texts, texts[0] + " more", f"{prose(1, 164)} {prose(2, 10)}"]))
+        listed.append(0)
+        expected = by_brute_force(rows, 85)
+        assert sum(not kept for *_, kept in expected) == n_pages // 10 + 1
+        assert_rows(find_near_duplicates(documents(spark, rows), 0.85), expected)
+        assert listed[-1] < 100 * n_pages
+    assert listed[1] < 2.5 * listed[0]
+
+
 def test_odd_rows_the_threshold_and_a_very_long_text(spark):
     long, words = prose(1, 250_000), prose(2, 104).split()
     texts = [None, None, "", " \n", "One two", "one\tTWO", "one two three", "É", "é", long, edited(long, 1, 100)]
