@@ -2,7 +2,10 @@
 
 Documents and benchmark items both keep, of every window, only the k-gram with the least hash. A shared window has
 the same fingerprint on both sides, so joining the fingerprints misses none. Each fingerprint carries the words
-around it, and a hit is extended over these, so a hash collision cannot make one.
+around it. A hit is extended to every whole window in these and compared as text, so a hash collision cannot make one.
+
+Benchmark items often share a preamble. So a document never meets an item, only each distinct window once. Windows that
+stand in the same items form a *class*, and the items' ids are attached last, once per set of classes that occurs.
 """
 
 import numpy as np
@@ -14,15 +17,16 @@ from acctrisk.errors import InputError
 from acctrisk.functions.columns import or_zero
 from acctrisk.llm.arrays import map_chunks, nested, strings
 from acctrisk.llm.bloom import BloomFilter
-from acctrisk.llm.corpus import identified, let, staged, without
+from acctrisk.llm.corpus import identified, staged, without
 from acctrisk.llm.words import Anchors, Words
-from acctrisk.operators.joins import fan_out
+from acctrisk.operators.joins import fan_out, lookup
+from acctrisk.workspace import UNCOMPRESSED
 
 # Every ASCII character but letters and digits separates words.
 _SEPARATORS = bytes(code for code in range(128) if not chr(code).isalnum())
 
-# A fingerprint's k-gram is word ``position`` of its text and word ``lead`` of its ``context``.
-_FINGERPRINT = "hash long, window int, position int, lead int, context string"
+# A fingerprint's ``context`` begins at word ``start`` of its text, and holds all windows that chose the fingerprint.
+_FINGERPRINT = "hash long, window int, start int, context string"
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13, percent: float = 5) -> DataFrame:
@@ -40,13 +44,25 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13,
         raise InputError("the window must have at least one word")
     items = staged(_item_fingerprints(benchmark, window))
     scanned = staged(_document_fingerprints(identified(docs), items))
-    candidates = scanned.select("doc_id", F.inline("fingerprints"))
-    known = items.select("hash", "window", "item_id", F.col("lead").alias("item_lead"), F.col("context").alias("item"))
-    hits = fan_out(candidates, known, ["hash", "window"]).withColumn("hit", F.explode(_extended()))
-    found = hits.groupBy("doc_id").agg(
-        _covered(F.sort_array(F.collect_set("hit"))).alias("n_hit"),
-        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
+    item_windows = staged(_extended(items).select("hash", "phrase", "item_id").distinct())
+    classes = staged(item_windows.groupBy("hash", "phrase").agg(F.bit_xor(F.xxhash64("item_id")).alias("class")))
+
+    fingerprints = scanned.select("doc_id", F.inline("fingerprints"))
+    shared = lookup(fingerprints, classes.select("hash").distinct(), "hash", "left_semi")
+    span = F.struct("start", (F.col("start") + F.col("window")).alias("end"))
+    hits = staged(
+        lookup(_extended(shared), classes, ["hash", "phrase"])
+        .groupBy("doc_id")
+        .agg(
+            _covered(F.sort_array(F.collect_list(span))).alias("n_hit"),
+            F.sort_array(F.collect_set("class")).alias("classes"),
+        )
     )
+    members = lookup(item_windows, classes, ["hash", "phrase"]).select("class", "item_id").distinct()
+    hits = hits.withColumn("key", F.unhex(F.sha2(F.col("classes").cast("string"), 256)))
+    met = hits.select("key", "classes").distinct().select("key", F.explode("classes").alias("class"))
+    ids = fan_out(met, members, ["class"]).groupBy("key").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+    found = lookup(hits.drop("classes"), staged(ids, **UNCOMPRESSED), "key")
     n_hit = or_zero("n_hit").cast("long")
     return scanned.join(found, "doc_id", "left").select(
         "doc_id",
@@ -100,28 +116,23 @@ def _fingerprints(words: Words, windows: list[int], keep) -> pa.ListArray:
     columns = {
         "hash": anchors.hash.view(np.int64),
         "window": window,
-        "position": anchors.position - words.first[owner],
-        "lead": anchors.position - anchors.start,
+        "start": anchors.start - words.first[owner],
         "context": strings(words.phrases(anchors.start, anchors.end)),
     }
     by_text = pa.record_batch(columns).take(np.argsort(owner)).to_struct_array()
     return nested(np.bincount(owner, minlength=len(words.counts)), by_text)
 
 
-def _extended() -> Column:
-    """A hit grown both ways while document and item agree: an array of that span, if it holds a whole window."""
-    lead, item_lead, position, window = map(F.col, ("lead", "item_lead", "position", "window"))
-
-    def grow(sides: Column) -> Column:
-        def agreeing(steps: Column) -> Column:
-            same = F.transform(steps, lambda i: F.get(sides[0], lead + i) == F.get(sides[1], item_lead + i))
-            return F.array_position(F.transform(same, lambda equal: equal.eqNullSafe(True)), False) - 1
-
-        left, right = agreeing(F.sequence(F.lit(-1), -lead - 1)), agreeing(F.sequence(F.lit(0), window))
-        return F.array(F.struct((position - left).alias("start"), (position + right).alias("end")))
-
-    spans = let(F.array(F.split("context", " "), F.split("item", " ")), grow)
-    return F.filter(spans, lambda span: span["end"] - span["start"] >= window)
+def _extended(fingerprints: DataFrame) -> DataFrame:
+    """Each fingerprint grown to every window around it: the words as ``phrase``, and where they ``start``."""
+    window, shift = F.col("window"), F.col("shift")
+    phrase = F.array_join(F.slice("words", shift + 1, window), " ")
+    return (
+        fingerprints.withColumn("words", F.split("context", " "))
+        .withColumn("shift", F.explode(F.sequence(F.lit(0), F.size("words") - window)))
+        .withColumns({"phrase": phrase, "start": F.col("start") + shift})
+        .drop("context", "words", "shift")
+    )
 
 
 def _covered(spans: Column) -> Column:

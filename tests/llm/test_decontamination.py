@@ -1,6 +1,7 @@
 import random
 import re
 
+from acctrisk.llm import decontamination
 from acctrisk.llm.decontamination import drop_contaminated, find_contamination
 from tests.llm.support import documents, prose, with_clashing_columns
 from tests.support import assert_rows, table
@@ -55,5 +56,22 @@ def test_odd_rows_the_threshold_and_a_very_long_text(spark):
     assert_rows(drop_contaminated(docs, items), documents(spark, usable[1:]))
 
 
+def test_a_preamble_that_all_items_share_is_met_once_per_document(spark, monkeypatch):
+    joined = []
+    for name in ("lookup", "fan_out"):
+        join = getattr(decontamination, name)
+        monkeypatch.setattr(decontamination, name, lambda *sides, join=join: joined.append(join(*sides)) or joined[-1])
+    preamble, document_rows = prose(1, 25), []
+    rows = list(enumerate(f"{prose(seed, 9)} {preamble} {prose(seed + 999, 9)}" for seed in range(10, 210)))
+    rows.append((-1, f"{preamble} {prose(5003, 20)}"))
+    for n_items in (10, 1000):
+        items = [(number, f"{preamble} {prose(5000 + number, 20)}") for number in range(n_items)]
+        joined.clear()
+        assert_rows(find_contamination(documents(spark, rows), benchmark(spark, items)), by_brute_force(rows, items))
+        document_rows.append(sum(result.count() for result in joined if "doc_id" in result.columns))
+        assert sum(result.count() for result in joined if "doc_id" not in result.columns) < len(rows) * n_items / 2
+    assert document_rows[1] < 1.2 * document_rows[0] < 30 * len(rows)
+
+
 def test_an_empty_benchmark_hits_nothing(spark):
     assert_rows(find_contamination(documents(spark, ["a b"]), benchmark(spark, [])), [(0, 2, 0, [], False)])
