@@ -17,7 +17,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from acctrisk.errors import InputError
-from acctrisk.llm.corpus import let, or_empty
+from acctrisk.functions.columns import or_zero
+from acctrisk.llm.corpus import let, or_empty, staged
+from acctrisk.operators.joins import lookup
+from acctrisk.operators.ordering import row_numbers
 
 # How much is escaped: nothing; control strings and look-alikes of escapes; every reserved character.
 VERBATIM, CONFLICTS, RESERVED = range(3)
@@ -132,9 +135,11 @@ def format_conversations(
 ) -> DataFrame:
     """Render rows of ``conv_id``, ``turn``, ``role`` and ``text``; give one row per conversation and ``part``.
 
-    A conversation is cut into ``n_parts`` at multiples of ``turns_per_part`` in ``turn``, so that no task gathers a
-    huge one. Its ``text`` is that of its parts in order. ``loss_spans`` are the ``start`` (from 0) and ``length``,
-    in code points, of what ``trained_role`` says in the part. ``escape_level`` tells how much had to be escaped.
+    A conversation is cut into ``n_parts`` at multiples of ``turns_per_part`` in ``turn``. Where more rows than that
+    lie between two cuts, because their turns are equal or null, they are cut further by rank. So no part has more than
+    ``turns_per_part`` turns. A conversation's ``text`` is that of its parts in order. ``loss_spans`` are the ``start``
+    (from 0) and ``length``, in code points, of what ``trained_role`` says in the part. ``escape_level`` tells how much
+    had to be escaped.
 
     A null role or text counts as empty, and rows without ``conv_id`` form one conversation. Rows without ``turn``
     come last. Rows with the same turn all stay, ordered by role and text. Other columns are ignored. A text of any
@@ -146,14 +151,18 @@ def format_conversations(
     # Struct fields compare as equal when both are null.
     key = F.struct("conv_id", F.floor(turn / turns_per_part).alias("range")).alias("key")
     said = F.struct(or_empty("role").alias("role"), or_empty("text").alias("text")).alias("said")
-    in_order = F.sort_array(F.collect_list(F.struct(turn.isNull(), turn, said)))["said"]
-    gathered = turns.groupBy(key).agg(in_order.alias("turns"))
-
-    conversation = Window.partitionBy("key.conv_id")
-    part = F.row_number().over(conversation.orderBy(F.asc_nulls_last("key.range"))) - 1
-    parts = turns.select(key).distinct().withColumns({"part": part, "n_parts": F.count("*").over(conversation)})
+    rows = turns.select(key, F.struct(turn.isNull().alias("unnumbered"), turn, said).alias("entry"))
+    ranges = staged(turns.groupBy(key).agg(F.ceil(F.count("*") / turns_per_part).alias("n_pieces")))
+    in_order = F.sort_array(F.collect_list("entry"))["said"]
+    gathered = _in_pieces(rows, ranges, turns_per_part).groupBy("key", "piece").agg(in_order.alias("turns"))
+
+    conversation, n_pieces = Window.partitionBy("key.conv_id"), F.col("n_pieces")
+    earlier = F.sum(n_pieces).over(conversation.orderBy(F.asc_nulls_last("key.range"))) - n_pieces
+    parts = ranges.withColumns({"earlier": earlier, "n_parts": F.sum(n_pieces).over(conversation)})
+    parts = parts.withColumn("piece", F.explode(F.sequence(F.lit(0), n_pieces - 1)))
+    part = (F.col("earlier") + F.col("piece")).alias("part")
     formatted = F.inline(F.array(_round_trip(F.col("turns"), template, trained_role)))
-    return gathered.join(parts, "key").select("key.conv_id", "part", "n_parts", formatted)
+    return gathered.join(parts.hint("merge"), ["key", "piece"]).select("key.conv_id", part, "n_parts", formatted)
 
 
 def audit_conversations(formatted: DataFrame, template: Template = INSTRUCT) -> DataFrame:
@@ -188,6 +197,17 @@ def audit_conversations(formatted: DataFrame, template: Template = INSTRUCT) ->
     )
 
 
+def _in_pieces(rows: DataFrame, ranges: DataFrame, size: int) -> DataFrame:
+    """Add each row's ``piece`` of its range. Only the rows of ranges with several pieces are ranked."""
+    crowded, whole = ranges.where(F.col("n_pieces") > 1).select("key"), F.lit(0).cast("long")
+    if crowded.isEmpty():
+        return rows.withColumn("piece", whole)
+    told_apart = staged(lookup(rows, crowded, "key", "left_semi").withColumn("row", F.monotonically_increasing_id()))
+    ranked = row_numbers(told_apart, ["key"], ["entry", "row"], "rank")
+    cut = ranked.select("key", "entry", F.floor((F.col("rank") - 1) / size).alias("piece"))
+    return lookup(rows, crowded, "key", "left_anti").withColumn("piece", whole).unionByName(cut)
+
+
 def _round_trip(turns: Column, template: Template, trained_role: str) -> Column:
     """The first rendering from which the parser recovers ``turns``."""
 
@@ -206,13 +226,23 @@ def _round_trip(turns: Column, template: Template, trained_role: str) -> Column:
 
 
 def _spans(parsed: Column, role: str) -> Column:
-    def add_turn(so_far: Column, turn: Column) -> Column:
-        span = F.struct((so_far["end"] + turn["head"]).alias("start"), turn["content"].alias("length"))
-        spans = F.when(turn["role"] == role, F.concat(so_far["spans"], F.array(span))).otherwise(so_far["spans"])
-        return F.struct((so_far["end"] + turn["whole"]).alias("end"), spans.alias("spans"))
+    """Where the content of each turn of ``role`` lies."""
+
+    def span(turn: Column, end: Column) -> Column:
+        start = (end - turn["whole"] + turn["head"]).alias("start")
+        return F.when(turn["role"] == role, F.struct(start, turn["content"].alias("length")))
+
+    return F.array_compact(F.zip_with(parsed, _running_sums(parsed["whole"]), span))
+
+
+def _running_sums(numbers: Column) -> Column:
+    """Each pass doubles how far back the sums reach, which spares copying a growing array for every element."""
+
+    def widen(sums: Column, power: Column) -> Column:
+        reach = F.call_function("shiftleft", F.lit(1), power)
+        return F.transform(sums, lambda own, index: own + or_zero(F.get(sums, index - reach)))
 
-    start = F.struct(F.lit(0).alias("end"), F.array().cast("array<struct<start int, length int>>").alias("spans"))
-    return F.aggregate(parsed, start, add_turn)["spans"]
+    return F.aggregate(F.sequence(F.lit(0), F.length(F.bin(F.size(numbers) - 1)) - 1), numbers, widen)
 
 
 def _escaped(character: str) -> str:

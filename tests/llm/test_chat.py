@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from acctrisk import InputError
 from acctrisk.llm import chat
 from acctrisk.llm.chat import INSTRUCT, Template, audit_conversations, format_conversations
+from acctrisk.llm.corpus import staged
 from acctrisk.llm.queries import read_table
 from tests.llm.support import plan_of, with_clashing_columns
 from tests.support import assert_rows, rows_of, table
@@ -70,6 +71,19 @@ def test_odd_rows_and_a_conversation_of_many_parts(spark):
     assert_rows(formatted.where("conv_id = 4").select("part", "n_parts"), [(part, 12) for part in range(12)])
 
 
+def test_turns_that_are_null_or_tied_fill_parts_of_bounded_size(either):
+    roles = ["user", "assistant"]
+    rows = [(1, None, roles[i % 2], f"said {i}") for i in range(2000)] + [(1, 5, "user", "first")]
+    rows += [(None, 7, roles[i % 2], f"said {i}") for i in range(4000)] + [(None, None, "user", "last")]
+    rows += [(2, 0, "assistant", "again")] * 1000 + [(3, 0, "user", "alone")]
+    formatted = staged(format_conversations(turns_of(either, rows)))
+    assert_rows(audit_conversations(formatted).drop("formatted_chars"), by_hand(rows))
+    parts = {1: 9, None: 17, 2: 4, 3: 1}
+    expected = [(conv_id, part, n_parts) for conv_id, n_parts in parts.items() for part in range(n_parts)]
+    assert_rows(formatted.select("conv_id", "part", "n_parts"), expected)
+    assert formatted.agg(F.max(F.size(INSTRUCT.parse(F.col("text"))))).first()[0] == 256
+
+
 def test_the_sample_conversations_come_back_without_python(spark, sample_dir):
     turns = read_table(spark, sample_dir, "conversations")
     audited = audit_conversations(format_conversations(turns))
