@@ -3,12 +3,13 @@
 import logging
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from acctrisk.errors import InputError
-from acctrisk.functions.columns import or_zero
+from acctrisk.functions.columns import json_literal, or_zero
+from acctrisk.functions.scores import sigmoid
 from acctrisk.model.dataset import Dataset
 from acctrisk.operators.metrics import roc_auc
 from acctrisk.operators.splits import TRAIN, VALIDATION, split_sizes
@@ -54,11 +55,12 @@ def order_free_scores(events: DataFrame, settings: Settings, regularisation: flo
         {"features": array_to_vector("mean"), "weight": F.when(F.col("label") == 1, pos_weight).otherwise(1.0)}
     )
     regression = LogisticRegression(weightCol="weight", regParam=regularisation, tol=1e-4)
-    scores = (
-        regression.fit(examples.where(F.col("split") == TRAIN))
-        .transform(examples)
-        .select("acct", "label", "split", vector_to_array("probability")[1].alias("probability"))
-    )
+    fitted = regression.fit(examples.where(F.col("split") == TRAIN))
+    # A fitted model holds on to its session, which tasks cannot always receive, so only its numbers are used.
+    coefficients = json_literal(fitted.coefficients.toArray().tolist(), "array<double>")
+    terms = F.zip_with("mean", coefficients, lambda value, coefficient: value * coefficient)
+    logit = F.aggregate(terms, F.lit(fitted.intercept), lambda total, term: total + term)
+    scores = accounts.select("acct", "label", "split", sigmoid(logit).alias("probability"))
     auc = roc_auc(scores.where(F.col("split") == VALIDATION), score="probability").first().auc
     log.info("order-free baseline: validation AUC %s", auc)
     return scores

@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from acctrisk.functions.vectors import dense_matrix
@@ -18,11 +18,12 @@ log = logging.getLogger(__name__)
 
 
 def clean_and_report(alert_events: DataFrame, candidate_events: DataFrame) -> DataFrame:
-    """The cleaned, labelled events, parsed once into a working table. The same pass logs how many rows are dropped."""
-    arrivals = Observation()
-    counts = F.count("*").alias("rows"), F.count_if(lacks_time()).alias("missing")
-    events = materialize(clean(union_labelled(alert_events, candidate_events).observe(arrivals, *counts)))
-    rows, missing, kept = arrivals.get["rows"], arrivals.get["missing"], events.count()
+    """The cleaned, labelled events, parsed once into a working table. Logs how many rows are dropped."""
+    arrivals = union_labelled(alert_events, candidate_events)
+    events = materialize(clean(arrivals))
+    if not log.isEnabledFor(logging.INFO):
+        return events
+    (rows, missing), kept = arrivals.agg(F.count("*"), F.count_if(lacks_time())).first(), events.count()
     message = "%d event rows: %d dropped for a missing day or time, %d dropped as malformed, %d kept"
     log.info(message, rows, missing, rows - missing - kept, kept)
     return events
