@@ -1,16 +1,18 @@
 """What one Spark task does with its sequences. It streams them, holding one dense mini-batch at a time."""
 
-from collections.abc import Iterator
+import ctypes
+import math
+from collections.abc import Iterator, Mapping
+from itertools import groupby, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 
 from acctrisk.model import network
 from acctrisk.model.network import Tensors
 
-# Besides the weights, a training state holds Adam's two moments of each tensor, its step count and the epoch's loss.
-MEAN, SQUARE, STEP, LOSS = "adam.mean.", "adam.square.", "adam.step", "train_loss"
+Batches = Iterator[pa.RecordBatch]
 
 # Scoring always fills a batch of this size, so a score depends on nothing but its own sequence.
 SCORING_BATCH = 64
@@ -21,8 +23,53 @@ _LARGEST_INPUT = float(np.finfo(np.float32).max)
 # A state travels as chunks of packed numbers, which Spark copies whole rather than number by number.
 _PACKED = "<f4"
 _SMALLEST_CHUNK = 1024
-CHUNK_COLUMNS = "chunk long, values binary"
-REPLICA_COLUMNS = f"{CHUNK_COLUMNS}, replica long, accounts long"
+# A state is cut so finely that all copies of one chunk come to about this many numbers.
+_AVERAGED_NUMBERS = 1 << 19
+# The lane in which a model's state precedes its accounts.
+STATE = -1
+# A row of a pass is a chunk of a state or, along with ``acct`` and ``label``, a score.
+PASS_COLUMNS = (
+    "model string, chunk long, values binary, replica long, accounts long, "
+    "logit double, train_loss double, pos_weight double"
+)
+
+# The numbers of M_TRIM_THRESHOLD and M_MMAP_THRESHOLD in the GNU C library, with the bytes that they are set to.
+_HEAP_OPTIONS = {-1: 128 << 20, -3: 32 << 20}
+
+
+class Turn(NamedTuple):
+    """One model's part in a pass: it trains on a ``leg`` of an ``epoch``, which has that ``share`` of its accounts."""
+
+    settings: dict
+    width: int
+    pos_weight: float
+    start: Tensors | None
+    epoch: int = 0
+    leg: int = 0
+    share: float = 1.0
+
+
+class State:
+    """A model in training, as views of one array of ``numbers``. Without ``chunks``, it is the state before any step.
+
+    Besides the weights, it holds Adam's two moments and step count, and an ``epoch`` with its mean ``loss`` so far.
+    """
+
+    def __init__(self, chunks: list[bytes], turn: Turn):
+        units = turn.settings["lstm_units"]
+        shapes = network.tensor_shapes(turn.width, units)
+        ends = np.cumsum([*map(math.prod, shapes.values())])
+        stored = np.frombuffer(bytearray().join(chunks), _PACKED)
+        self.numbers = stored if chunks else np.zeros(3 * ends[-1] + 3, _PACKED)
+        self.weights, self.means, self.squares = (
+            {name: piece.reshape(shapes[name]) for name, piece in zip(shapes, np.split(part, ends))}
+            for part in np.split(self.numbers[:-3], 3)
+        )
+        self.step, self.epoch, self.loss = np.split(self.numbers[-3:], 3)
+        if not chunks:
+            start = turn.start or network.fresh_weights(turn.width, units, turn.settings["seed"])
+            for name, tensor in self.weights.items():
+                tensor[:] = start[name]
 
 
 def tensor_rows(tensors: Tensors) -> pa.RecordBatch:
@@ -36,67 +83,94 @@ def tensor_rows(tensors: Tensors) -> pa.RecordBatch:
     )
 
 
-def score_partition(batches: Iterator[pa.RecordBatch], weights: Tensors, length: int) -> Iterator[pa.RecordBatch]:
+def score_partition(batches: Batches, weights: Tensors, length: int) -> Batches:
     """Replace each row's ``steps`` by its ``logit``."""
     for rows in _rebatch(batches, SCORING_BATCH):
         logits = network.ForwardPass(weights, _dense(rows["steps"], weights, length, SCORING_BATCH)).logits
         yield rows.append_column("logit", pa.array(logits[: len(rows)], pa.float64())).drop_columns("steps")
 
 
-def train_partition(
-    batches: Iterator[pa.RecordBatch], shared: Tensors, settings: dict, pos_weight: float, sync: int, share: float
-) -> Iterator[pa.RecordBatch]:
-    """Take one Adam step per mini-batch from the ``shared`` state; give the new state and the accounts seen.
-
-    ``sync`` numbers the averaging that follows. The mean loss is added to the state's, counting ``share``. The more
-    replicas there are, the finer the state is cut into chunks, so that no averaging task gets much.
-    """
-    state = {name: tensor.copy() for name, tensor in shared.items()}
-    names = [name for name in state if MEAN + name in state]
-    weights, means, squares = ({name: state[prefix + name] for name in names} for prefix in ("", MEAN, SQUARE))
+def run_lanes(batches: Batches, turns: Mapping[str, Turn], layout: pa.Schema) -> Batches:
+    """Train or score each lane of a partition, every one from its own copy of its model's state."""
+    _reuse_freed_memory()
+    chunks = {}
+    for (model, lane), rows in _groups(batches, "lane"):
+        if lane == STATE:
+            chunks = {model: [chunk for batch in rows for chunk in batch["values"].to_pylist()]}
+            continue
+        turn = turns[model]
+        state = State(chunks.get(model, []), turn)
+        results = _train(state, rows, turn, lane) if lane < turn.settings["replicas"] else _score(state, rows, turn)
+        for records in results:
+            yield pa.RecordBatch.from_pylist([record | {"model": model} for record in records], layout)
+
+
+def average_chunks(batches: Batches, layout: pa.Schema) -> Batches:
+    """Pass scores on, and average each chunk by the accounts that its replicas saw. Their order fixes the rounding."""
+    for (model, chunk), rows in _groups(batches, "chunk"):
+        if chunk is None:
+            yield from rows
+            continue
+        total, seen = 0.0, 0
+        for copy in (copy for batch in rows for copy in batch.to_pylist()):
+            total += np.frombuffer(copy["values"], _PACKED) * np.float64(copy["accounts"])
+            seen += copy["accounts"]
+        mean = {"model": model, "chunk": chunk, "values": (total / seen).astype(_PACKED).tobytes()}
+        yield pa.RecordBatch.from_pylist([mean], layout)
+
+
+def _train(state: State, accounts: Batches, turn: Turn, replica: int) -> Iterator[list[dict]]:
+    """Take one Adam step per mini-batch, and give the new state in chunks."""
+    settings, seen, total_loss = turn.settings, 0, 0.0
     # Seeded by position, so that a retried task repeats itself exactly.
-    replica = TaskContext.get().partitionId()
-    random = np.random.default_rng([settings["seed"], sync, replica])
-    accounts, total_loss = 0, 0.0
-    for rows in _rebatch(batches, settings["batch_size"]):
-        x = _dense(rows["steps"], weights, settings["max_sequence_length"], len(rows))
-        forward = network.ForwardPass(weights, x, settings["dropout_rate"], random)
-        loss, slope = network.loss_and_slope(forward.logits, rows["label"].to_numpy(), pos_weight)
-        state[STEP] += 1
-        gradients = forward.gradients(slope)
-        network.adam_step(weights, means, squares, gradients, state[STEP].item(), settings["learning_rate"])
-        accounts, total_loss = accounts + len(rows), total_loss + loss * len(rows)
-    if accounts:
-        state[LOSS] += share * total_loss / accounts
-        origin = {"replica": replica, "accounts": accounts}
-        yield pa.RecordBatch.from_pylist([chunk | origin for chunk in to_chunks(state, settings["replicas"])])
+    random = np.random.default_rng([settings["seed"], turn.epoch, turn.leg, replica])
+
+    def step(rows: pa.RecordBatch) -> float:
+        x = _dense(rows["steps"], state.weights, settings["max_sequence_length"], len(rows))
+        forward = network.ForwardPass(state.weights, x, settings["dropout_rate"], random)
+        loss, slope = network.loss_and_slope(forward.logits, rows["label"].to_numpy(), turn.pos_weight)
+        state.step += 1
+        moments, gradients = (state.means, state.squares), forward.gradients(slope)
+        network.adam_step(state.weights, *moments, gradients, state.step.item(), settings["learning_rate"])
+        return loss
+
+    for rows in _rebatch(accounts, settings["batch_size"]):
+        seen, total_loss = seen + len(rows), total_loss + step(rows) * len(rows)
+    state.loss[:] = (state.loss if state.epoch == turn.epoch else 0) + turn.share * total_loss / seen
+    state.epoch[:] = turn.epoch
+    size = max(_SMALLEST_CHUNK, _AVERAGED_NUMBERS // settings["replicas"])
+    chunks = enumerate(np.split(state.numbers, range(size, len(state.numbers), size)))
+    yield [{"chunk": chunk, "values": part.tobytes(), "replica": replica, "accounts": seen} for chunk, part in chunks]
 
 
-def average_chunk(copies: pa.Table) -> pa.Table:
-    """The mean of one chunk, weighted by the accounts that each replica saw. A fixed order fixes the rounding."""
-    copies = copies.sort_by("replica")
-    mean = np.average(_unpacked(copies).reshape(len(copies), -1), axis=0, weights=copies["accounts"].to_numpy())
-    return pa.table({"chunk": copies["chunk"][:1], "values": [mean.astype(_PACKED).tobytes()]})
+def _score(state: State, accounts: Batches, turn: Turn) -> Iterator[list[dict]]:
+    """Score held-out accounts. If the state has diverged, their ``train_loss`` is NaN."""
+    figures = {"train_loss": state.loss.item() if np.isfinite(state.numbers).all() else math.nan}
+    figures["pos_weight"] = turn.pos_weight
+    for rows in score_partition(accounts, state.weights, turn.settings["max_sequence_length"]):
+        yield [row | figures for row in rows.select(["acct", "label", "logit"]).to_pylist()]
 
 
-def to_chunks(state: Tensors, at_most: int) -> list[dict]:
-    """All numbers of ``state`` in order, as rows of ``chunk`` and packed ``values``."""
-    flat = np.concatenate([tensor.ravel() for tensor in state.values()], dtype=_PACKED)
-    chunks = np.array_split(flat, min(at_most, len(flat) // _SMALLEST_CHUNK + 1))
-    return [{"chunk": number, "values": values.tobytes()} for number, values in enumerate(chunks)]
+def _groups(batches: Batches, number: str) -> Iterator[tuple[tuple, Batches]]:
+    """The consecutive rows of each ``model`` and value in column ``number``, as they stream by."""
 
+    def pieces() -> Batches:
+        for batch in filter(len, batches):
+            keys = np.stack([batch["model"].dictionary_encode().indices, batch[number].fill_null(-1)])
+            cuts = np.flatnonzero(np.diff(keys).any(axis=0)) + 1
+            yield from (batch[start:end] for start, end in pairwise([0, *cuts, len(batch)]))
 
-def from_chunks(chunks: pa.Table, like: Tensors) -> Tensors:
-    """Such chunks as tensors with the names and shapes of ``like``."""
-    pieces = np.split(_unpacked(chunks.sort_by("chunk")), np.cumsum([tensor.size for tensor in like.values()]))
-    return {name: piece.reshape(tensor.shape) for (name, tensor), piece in zip(like.items(), pieces)}
+    return groupby(pieces(), lambda piece: (piece["model"][0].as_py(), piece[number][0].as_py()))
 
 
-def _unpacked(chunks: pa.Table) -> np.ndarray:
-    return np.frombuffer(b"".join(chunks["values"].to_pylist()), _PACKED)
+def _reuse_freed_memory() -> None:
+    """Let the heap keep a mini-batch's buffers for the next. Mapping them anew can take a third of a step's time."""
+    if set_option := getattr(ctypes.pythonapi, "mallopt", None):
+        for option, size in _HEAP_OPTIONS.items():
+            set_option(option, size)
 
 
-def _rebatch(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+def _rebatch(batches: Batches, size: int) -> Batches:
     rest = None
     for batch in batches:
         rest = pa.concat_batches([rest, batch]) if rest else batch

@@ -1,11 +1,12 @@
 """Validation metrics over tables of ``label`` and ``logit``, per group of columns ``by``."""
 
 from collections.abc import Sequence
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from acctrisk.functions.columns import or_zero
+from acctrisk.functions.columns import as_column, or_zero
 from acctrisk.functions.scores import log_loss, sigmoid
 from acctrisk.operators.joins import lookup
 from acctrisk.operators.ordering import count_at_most, running_totals
@@ -41,24 +42,31 @@ def roc_auc(
     by: Sequence[str] = (),
     score: str = "logit",
     at_most: int | None = None,
-    pos_weight: float | None = None,
+    pos_weight: float | str | None = None,
 ) -> DataFrame:
     """The exact ``auc``: the share of (label 1, label 0) pairs in the right order, with ties counting half.
 
-    Given a ``pos_weight``, the same pass also gives the ``loss`` of ``weighted_log_loss``.
+    Given a ``pos_weight`` or its column, the same pass also gives the ``loss`` of ``weighted_log_loss``.
     """
     tally = scores.groupBy(*by, score).agg(*_label_counts())
     below = running_totals(tally, by, [score], sums={"at_or_below": "negatives"}, at_most=at_most)
+    return below.groupBy(*by).agg(*_auc_figures(score, pos_weight))
+
+
+@lru_cache
+def _auc_figures(score: str, pos_weight: float | str | None) -> tuple[Column, ...]:
+    """The aggregates of ``roc_auc``. Training asks for them after every epoch, and they are slow to build."""
     positives, negatives = F.col("positives"), F.col("negatives")
-    figures = [
+    figures = (
         F.sum(positives).alias("n_positive"),
         F.sum(negatives).alias("n_negative"),
         _share_of_pairs(F.sum(_pairs(positives, 2 * F.col("at_or_below") - negatives))).alias("auc"),
-    ]
-    if pos_weight is not None:
-        losses = positives * log_loss(score, F.lit(1), pos_weight) + negatives * log_loss(score, F.lit(0), pos_weight)
-        figures.append(F.try_divide(F.sum(losses), F.sum(positives + negatives)).alias("loss"))
-    return below.groupBy(*by).agg(*figures)
+    )
+    if pos_weight is None:
+        return figures
+    weight = as_column(pos_weight)
+    losses = positives * log_loss(score, F.lit(1), weight) + negatives * log_loss(score, F.lit(0), weight)
+    return *figures, F.try_divide(F.sum(losses), F.sum(positives + negatives)).alias("loss")
 
 
 def roc_auc_bounds(scores: DataFrame, by: Sequence[str], cuts: int = 127) -> DataFrame:

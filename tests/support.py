@@ -84,6 +84,11 @@ def stop_at_commit(when: Callable[[dict], bool]) -> Iterator[None]:
         yield
 
 
+def finishes_epoch(number: int) -> Callable[[dict], bool]:
+    """For ``stop_at_commit``: whether a commit would finish that epoch of a model."""
+    return lambda progress: number in map(len, progress.get("epochs", {}).values())
+
+
 def pairwise_auc(scored: list[tuple]) -> float | None:
     """The AUC of (label, score) rows, from all pairs."""
     wins = [(high > low) + (high == low) / 2 for one, high in scored if one for zero, low in scored if not zero]

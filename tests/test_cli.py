@@ -14,7 +14,7 @@ import pytest
 from acctrisk.cli import main
 from acctrisk.plans import ranking
 from acctrisk.sources.store import Store
-from tests.support import csv_parts, stop_at_commit
+from tests.support import csv_parts, finishes_epoch, stop_at_commit
 
 QUICK = ["--epochs", "3", "--lstm-units", "4", "--max-sequence-length", "10", "--n-to-predict-positive", "5"]
 
@@ -68,7 +68,7 @@ def test_export_then_rank_then_score_again(inputs, tmp_path, caplog):
 def test_a_stopped_run_resumes_without_redoing_finished_stages(inputs, tmp_path, capsys):
     roster = Path(shutil.copy(inputs[-1], tmp_path))
     command = ["run", *inputs[:-1], str(roster), "--output", str(tmp_path), *QUICK]
-    with stop_at_commit(lambda progress: len(progress.get("epochs", [])) == 2):
+    with stop_at_commit(finishes_epoch(2)):
         main(command)
     with patch.object(ranking, "read_transfers", side_effect=AssertionError("read again")):
         assert main(command) == 0
@@ -102,6 +102,13 @@ def test_commands_that_keep_stored_tables(spark, sample_dir, tmp_path, command,
     assert not Store(spark, str(tmp_path)).read(table).isEmpty()
 
 
+def test_the_baseline_command(spark, sample_dir, tmp_path, caplog):
+    events = [f"--{name}-events={sample_dir}/{name}_events.parquet" for name in ("alert", "candidate")]
+    assert main(["baseline", *events, "--output", str(tmp_path)]) == 0
+    assert "dropped as malformed" in caplog.text and "baseline: validation AUC" in caplog.text
+    assert spark.read.parquet(f"{tmp_path}/scores").where("probability BETWEEN 0 AND 1").count() > 20
+
+
 def test_a_query_by_name(spark, sample_dir, capsys):
     assert main(["query", "--name", "cleaning_counts", "--data", sample_dir]) == 0
     assert "n_malformed" in capsys.readouterr().out
