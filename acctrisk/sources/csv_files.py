@@ -1,8 +1,9 @@
 """Headed CSV files in UTF-8 or Big5, read and written by Spark."""
 
+import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from acctrisk.errors import InputError
@@ -75,8 +76,27 @@ def write_csv(rows: DataFrame, path: str, replace: bool = False) -> None:
     """
     if replace:
         filesystem.set_aside(rows.sparkSession, path)
-    marked = rows.toDF(BYTE_ORDER_MARK + rows.columns[0], *rows.columns[1:])
-    marked.write.options(encoding="UTF-8", **_DIALECT).csv(path)
+    _csv_writer(rows).csv(path)
+
+
+def write_csv_per_name(rows: DataFrame, folder: str) -> None:
+    """``write_csv`` for the rows of each ``name``, to that name inside ``folder``, replacing earlier output.
+
+    All are written by one job. A name must be a plain file name.
+    """
+    spark, draft = rows.sparkSession, f"{folder}/_draft-{uuid.uuid4().hex}"
+    _csv_writer(rows).partitionBy("name").csv(draft)
+    system, own_folder = filesystem.resolve(spark, draft)
+    for written in system.globStatus(own_folder.suffix("/name=*")):
+        path = f"{folder}/{written.getPath().getName().removeprefix('name=')}"
+        filesystem.set_aside(spark, path)
+        if not system.rename(written.getPath(), filesystem.resolve(spark, path)[1]):
+            raise OSError(f"cannot move the finished output to {path}")
+    system.delete(own_folder, True)
+
+
+def _csv_writer(rows: DataFrame) -> DataFrameWriter:
+    return rows.toDF(BYTE_ORDER_MARK + rows.columns[0], *rows.columns[1:]).write.options(encoding="UTF-8", **_DIALECT)
 
 
 def _record_texts(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame, bool]:
