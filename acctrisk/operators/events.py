@@ -62,9 +62,15 @@ def file_order() -> list[Column]:
     return [*time_order(), F.col("line_no")]
 
 
+def flag_rank() -> Column:
+    """The place of ``flag`` among the flags, from 1; 0 for any other text."""
+    places = (F.when(F.col("flag") == flag, place) for place, flag in enumerate(FLAGS, 1))
+    return F.coalesce(*places, F.lit(0))
+
+
 def content_order() -> list[Column]:
     """What settles ties in time where there is no file: the flag, the amount and then the other categories."""
-    return [F.array_position(F.lit(list(FLAGS)), F.col("flag")), *map(F.col, EVENT_VALUES)]
+    return [flag_rank(), *map(F.col, EVENT_VALUES)]
 
 
 def with_account(events: DataFrame) -> DataFrame:

@@ -5,13 +5,14 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
+from acctrisk.plans import export
 from acctrisk.plans.datasets import events_to_sequences, transfers_to_sequences
 from acctrisk.plans.export import export_neighbourhoods
 from acctrisk.plans.parameters import write_recorded_parameters
 from acctrisk.queries import neighbourhoods, rankings
 from acctrisk.queries.tables import Tables
 from acctrisk.queries.tables_sql import FILLED_CATEGORIES, HOPS, SECONDS
-from acctrisk.schema import FLAGS, LIST_NAMES, MISSING_TOKENS
+from acctrisk.schema import EVENT_COLUMNS, FLAGS, LIST_NAMES, MISSING_TOKENS
 from acctrisk.sources.inputs import read_events
 from tests.support import assert_rows, csv_parts, rows_of, run_sql
 
@@ -40,6 +41,19 @@ def test_two_steps_equal_one_with_and_without_broadcasts(request, spark, at_scal
     assert_rows(*(rows.select("acct", "label", "pos", "col.*") for rows in steps))
 
 
+def test_the_fan_out_is_neither_stored_nor_parsed_and_travels_with_two_numbers(spark, sample_dir, monkeypatch):
+    written = []
+    monkeypatch.setattr(export, "write_csv", lambda rows, *_, **__: written.append(rows))
+    tables = Tables(spark, sample_dir)
+    export_neighbourhoods(tables.transfers, tables.alerts, tables.roster, "unused")
+    for node in (rows._jdf.queryExecution().sparkPlan() for rows in written):
+        assert "Join" in node.toString() and "RLIKE" not in node.toString()
+        while node.nodeName() != "Exchange":
+            node = node.child()
+        assert list(node.schema().fieldNames()) == [*EVENT_COLUMNS, "txn_day", "seconds"]
+    assert len(written) == len(LIST_NAMES)
+
+
 def test_the_handed_over_histories_are_in_time_and_content_order(spark, awkward_dir):
     statement = f"""
     WITH {HOPS} SELECT list_name, acct, txn_day, {SECONDS}, coalesce(txn_amt, 0), {FILLED_CATEGORIES}
