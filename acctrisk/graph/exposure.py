@@ -7,9 +7,10 @@ from acctrisk.functions.columns import or_zero
 from acctrisk.graph.links import both_directions
 from acctrisk.operators.joins import fan_out, lookup
 from acctrisk.operators.lists import distinct_accounts
+from acctrisk.operators.ordering import row_numbers
 from acctrisk.operators.transfers import payment_links
 from acctrisk.session import task_count
-from acctrisk.workspace import materialize
+from acctrisk.workspace import UNCOMPRESSED, materialize
 
 # An intermediary that joins more pairs than this is a hub.
 HUB_PAIRS = 10_000
@@ -20,8 +21,8 @@ _SKETCH_PRECISION = 13
 def alert_exposure(transfers: DataFrame, alerts: DataFrame, roster: DataFrame, hub_pairs: int = HUB_PAIRS) -> DataFrame:
     """Per candidate, the exact number of other alerted accounts one and two hops away in each direction.
 
-    Paths through ordinary intermediaries are listed. Paths through hubs are only counted: accounts that touch
-    the same set of hubs are interchangeable, so those sets are joined in place of the accounts.
+    Paths through ordinary intermediaries are listed. Paths through hubs are only counted: each hub has a bitmap of
+    the alerted accounts behind it, and these are merged once per set of hubs that some candidate touches.
     """
     candidates, alerted = distinct_accounts(roster), distinct_accounts(alerts)
     links = both_directions(payment_links(transfers).select("src", "dst"))
@@ -65,15 +66,7 @@ def _two_hop_counts(first_legs: DataFrame, last_legs: DataFrame, hub_pairs: int)
     near, far = hub_sets(first_legs, "near"), hub_sets(last_legs, "far")
     share_a_hub = F.coalesce(F.arrays_overlap("near", "far"), F.lit(False))
 
-    near_sets = near.select("near").distinct().withColumn("hub", F.explode("near"))
-    near_sets = near_sets.repartition(task_count(near.sparkSession), "near", "hub")
-    far_sets = far.groupBy("far").count().withColumn("hub", F.explode("far"))
-    per_set = (
-        fan_out(near_sets, far_sets, ["hub"])
-        .where(F.col("hub") == F.array_min(F.array_intersect("near", "far")))
-        .groupBy("near")
-        .agg(F.sum("count").alias("n"))
-    )
+    per_set = _union_sizes(near.select("near").distinct(), far)
     through_hubs = lookup(near, per_set, "near").select(*owner, "n")
     itself = near.join(far, owner).where(share_a_hub).select(*owner, F.lit(-1))
 
@@ -89,6 +82,22 @@ def _two_hop_counts(first_legs: DataFrame, last_legs: DataFrame, hub_pairs: int)
     return through_hubs.union(itself).union(elsewhere)
 
 
+def _union_sizes(near_sets: DataFrame, ends: DataFrame) -> DataFrame:
+    """For each set of hubs ``near``, the number ``n`` of ``ends`` that have one of them among their hubs ``far``.
+
+    The ends are numbered by their hubs, so those of one hub fill few bitmaps. A set costs one row per hub and 32,768
+    numbers, however much the ends' own sets differ.
+    """
+    numbered = row_numbers(ends, [], ["far", "acct"], "number").select("number", F.explode("far").alias("hub"))
+    bitmap = F.bitmap_construct_agg(F.bitmap_bit_position("number")).alias("bitmap")
+    bitmaps = numbered.groupBy("hub", F.bitmap_bucket_number("number").alias("bucket")).agg(bitmap)
+    # Sparse bitmaps shrink a hundredfold, which would let too many of them pass the size check for a broadcast.
+    bitmaps = materialize(bitmaps, **UNCOMPRESSED)
+    members = near_sets.repartition(task_count(ends.sparkSession), "near").withColumn("hub", F.explode("near"))
+    merged = fan_out(members, bitmaps, ["hub"]).groupBy("near", "bucket").agg(F.bitmap_or_agg("bitmap").alias("bitmap"))
+    return merged.groupBy("near").agg(F.sum(F.bitmap_count("bitmap")).alias("n"))
+
+
 def two_hop_reach(transfers: DataFrame, accounts: DataFrame) -> DataFrame:
     """Per account, an estimate of how many accounts lie within two hops in either direction, itself included.
 

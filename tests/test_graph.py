@@ -136,6 +136,17 @@ def test_no_path_is_listed_however_many_hubs_there_are(spark, monkeypatch):
     assert sum(rows.count() for rows in joined) == len(hubs)
 
 
+def test_no_pair_of_hub_sets_is_listed_however_much_they_differ(either, monkeypatch):
+    joined, dice, hubs = [], random.Random(1), [f"hub{number}" for number in range(30)]
+    monkeypatch.setattr(exposure, "fan_out", lambda *sides: joined.append(fan_out(*sides)) or joined[-1])
+    pays, paid_by = ({f"{kind}{number}": set(dice.sample(hubs, 5)) for number in range(300)} for kind in "ca")
+    links = [(acct, hub) for acct in pays for hub in pays[acct]] + [(hub, a) for a in paid_by for hub in paid_by[a]]
+    counts = exposure.alert_exposure(payments(either, *links), accounts(either, *paid_by), accounts(either, *pays), 8)
+    expected = [(acct, sum(bool(own & other) for other in paid_by.values())) for acct, own in pays.items()]
+    assert_rows(counts.select("acct", "alerted_downstream"), expected)
+    assert sum(rows.count() for rows in joined) <= 5 * len(pays)
+
+
 @pytest.mark.parametrize("hub_pairs", [0, 4, 12])
 def test_exposure_is_exact_whichever_intermediaries_count_as_hubs(spark, awkward_dir, hub_pairs):
     tables = Tables(spark, awkward_dir)
