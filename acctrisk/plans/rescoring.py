@@ -16,7 +16,7 @@ from acctrisk.operators.joins import lookup
 from acctrisk.operators.lists import list_entries, listed_accounts
 from acctrisk.operators.sequences import gather
 from acctrisk.operators.transfers import of_parties, require_amounts
-from acctrisk.plans.increments import PARTITIONED_BY, Increment, absorb
+from acctrisk.plans.increments import SORTED_BY, Increment, absorb
 from acctrisk.plans.ledger import pending_deliveries
 from acctrisk.plans.submissions import new_stamp, submit
 from acctrisk.session import concurrently, record_table
@@ -32,10 +32,13 @@ def rescore(
     """Apply the deliveries that ``output`` lacks, in ``runs`` parts, and give the submission with ``updated_day``.
 
     Each part ends with both submission files, which flag ``n`` accounts, and with one commit. ``updated_day`` is the
-    last delivery that brought the account an event. The lists and the model must stay the same.
+    last delivery that brought the account an event. The lists and the model must stay the same. An amount that is no
+    number, in any delivery that is still to be applied, stops the job before anything is written.
     """
-    require_amounts(transfers)
-    store = Store(transfers.sparkSession, f"{output}/tables", PARTITIONED_BY | {"accounts": "acct"})
+    store = Store(transfers.sparkSession, f"{output}/tables", SORTED_BY | {"accounts": "acct"})
+    pending = list(pending_deliveries(transfers, store, runs))
+    if pending:
+        require_amounts(reduce(DataFrame.union, (deliveries for deliveries, _ in pending)))
     parts_of_model = model.features.table, tensor_table(store.spark, model.weights)
     store.pin(lists=[*map(table_print, (alerts, roster))], model=[*map(table_print, parts_of_model), model.length, n])
     entries = listed_accounts(list_entries(alerts, roster))
@@ -46,7 +49,7 @@ def rescore(
         rows = submit(scores, roster, n, output, stamp)
         return lookup(rows, scores.drop("probability"), "acct", "left").select(*rows.columns, "updated_day")
 
-    for deliveries, progress in pending_deliveries(transfers, store, runs):
+    for deliveries, progress in pending:
         grown = _advance_accounts(store, absorb(store, deliveries, entries), model.length)
         fresh = store.upsert("scores", _scores(model, grown), ["acct"])
         scores = store.read("scores", like=no_scores).join(fresh, "acct", "left_anti").unionByName(fresh)

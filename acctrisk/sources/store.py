@@ -4,8 +4,8 @@ Every write goes to a new folder. A commit is one small JSON file that lists eac
 far the job got. Readers see only the last commit, so an unfinished step leaves no trace in the tables, and
 nothing is ever overwritten or deleted. One job writes to a store at a time.
 
-A table may be partitioned by the hash of a column. Its files are then sorted by partition, and the commit says
-which partitions each folder holds, so reading a few partitions skips the other folders and row groups.
+A table may be kept sorted by a column, so that the rows of a few keys can be read without the rest (see ``seeking``).
+A write only sorts each of its files. Merging folders sorts them as a whole.
 """
 
 import copy
@@ -13,34 +13,35 @@ import math
 import uuid
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from acctrisk.errors import InputError
 from acctrisk.sources import filesystem
-from acctrisk.workspace import write_table
+from acctrisk.sources.seeking import SMALL_PAGES, key_filter
+from acctrisk.workspace import is_small, planned_bytes, write_table
 
 # This many folders of one generation are merged into one of the next. Older folders are left alone, so a row is
 # rewritten only a logarithmic number of times.
 COMPACT_AT = 16
-
-_PARTITIONS = 1024
+# A larger write to a sorted table is merged at once, or every key would cost a page in each of its many files.
+SORT_AT_BYTES = 128 << 20
 
 
 class Store:
     """The tables under ``path``. Writes take effect at the next ``commit``.
 
-    ``partitioned_by`` names the column by which each of some tables is partitioned when it is first written.
+    ``sorted_by`` names the column by which each of some tables is sorted, from when it is first written.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partitioned_by: Mapping[str, str] | None = None):
+    def __init__(self, spark: SparkSession, path: str, sorted_by: Mapping[str, str] | None = None):
         self.spark, self.path = spark, path.rstrip("/")
         last = filesystem.last_name(spark, f"{self.path}/_commits/*.json")
         empty = {"version": 0, "progress": {}, "tables": {}}
         self._committed = filesystem.read_json(spark, f"{self.path}/_commits/{last}") if last else empty
         self._tables = copy.deepcopy(self._committed["tables"])
-        self._by = dict(partitioned_by or {}) | {table: entry["by"] for table, entry in self._tables.items()}
+        self._by = dict(sorted_by or {}) | {table: entry["by"] for table, entry in self._tables.items()}
 
     @property
     def progress(self) -> dict:
@@ -53,18 +54,20 @@ class Store:
     def read(self, table: str, like: DataFrame | None = None, near: DataFrame | None = None) -> DataFrame:
         """A table as of the last commit. If there is none yet, an empty one with the columns of ``like``.
 
-        Of a partitioned table, only the partitions into which the rows of ``near`` fall are read.
+        Of a large sorted table, rows whose key is not among those of ``near`` may be skipped.
         """
         if table not in self:
             if like is None:
                 raise InputError(f"{self.path} has no table {table!r}")
             return like.limit(0)
         entry = self._committed["tables"][table]
-        wanted = None if near is None or not entry["by"] else _partitions(near.select(_partition(entry["by"])))
-        base = self._scan(entry, entry["folders"], wanted).drop("_version")
+        base, changes = self._scan(entry, entry["folders"]), self._scan(entry, entry["changes"])
+        if near is not None and entry["by"] and not (is_small(base) and is_small(changes)):
+            wanted = key_filter(near, entry["by"])
+            base, changes = base.where(wanted), changes.where(wanted)
+        base = base.drop("_version")
         if not entry["changes"]:
             return base
-        changes = self._scan(entry, entry["changes"], wanted)
         latest = _latest(changes, entry["key"]) if len(entry["changes"]) > 1 else changes
         unchanged = base.join(changes, [base[name].eqNullSafe(changes[name]) for name in entry["key"]], "left_anti")
         return unchanged.union(latest.select(base.columns))
@@ -82,7 +85,7 @@ class Store:
         """Insert or update one row per ``key``, writing only those rows, and give them back as written.
 
         Such a row takes the place of all appended rows with its key, also of those appended in the same commit.
-        The key must include the column by which the table is partitioned.
+        The key must include the column by which the table is sorted.
         """
         if table not in self._tables:
             return self.append(table, rows)
@@ -107,31 +110,24 @@ class Store:
     def _add(self, table: str, kind: str, rows: DataFrame, generation: int = 0) -> DataFrame:
         by, name = self._by.get(table), f"{table}/{self._committed['version'] + 1:010d}-{uuid.uuid4().hex[:12]}"
         if by:
-            rows = rows.withColumn("_part", _partition(by)).hint("rebalance", "_part").sortWithinPartitions("_part")
-        written = write_table(rows, f"{self.path}/{name}")
-        held = sum(1 << part for part in _partitions(written.select("_part"))) if by else 0
-        written = written.drop("_part", "_version")
+            rows = rows.orderBy(by, F.xxhash64(*rows.columns)) if generation else rows.sortWithinPartitions(by)
+        stored = write_table(rows, f"{self.path}/{name}", **SMALL_PAGES if by else {})
+        written = stored.drop("_version")
 
         empty = {"schema": written.schema.jsonValue(), "by": by, "folders": [], "changes": []}
         entry = self._tables.setdefault(table, empty)
-        entry[kind].append({"name": name, "generation": generation, "partitions": hex(held)})
+        entry[kind].append({"name": name, "generation": generation})
         peers = [folder for folder in entry[kind] if folder["generation"] == generation]
-        if len(peers) >= COMPACT_AT:
+        if len(peers) >= COMPACT_AT or (by and not generation and planned_bytes(stored) > SORT_AT_BYTES):
             entry[kind] = [folder for folder in entry[kind] if folder not in peers]
             merged = self._scan(entry, peers)
             merged = _latest(merged, entry["key"]) if kind == "changes" else merged.drop("_version")
             self._add(table, kind, merged, generation + 1)
         return written
 
-    def _scan(self, entry: dict, folders: list[dict], wanted: list[int] | None = None) -> DataFrame:
-        if wanted is not None:
-            mask = sum(1 << part for part in wanted)
-            folders = [folder for folder in folders if int(folder["partitions"], 16) & mask]
-        schema = StructType.fromJson(entry["schema"]).add("_version", "integer").add("_part", "integer")
-        rows = self.spark.read.schema(schema).parquet(*(f"{self.path}/{folder['name']}" for folder in folders))
-        if wanted and len(wanted) < _PARTITIONS:
-            rows = rows.where(f"_part IN ({', '.join(map(str, wanted))})")
-        return rows.drop("_part")
+    def _scan(self, entry: dict, folders: list[dict]) -> DataFrame:
+        schema = StructType.fromJson(entry["schema"]).add("_version", "integer")
+        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{folder['name']}" for folder in folders))
 
 
 def table_print(rows: DataFrame) -> list:
@@ -139,14 +135,6 @@ def table_print(rows: DataFrame) -> list:
     return list(rows.agg(F.count("*"), F.sum(F.hash(*rows.columns))).first())
 
 
-def _partition(column: str) -> Column:
-    return F.pmod(F.xxhash64(column), F.lit(_PARTITIONS)).cast("int")
-
-
-def _partitions(numbers: DataFrame) -> list[int]:
-    return [part for (part,) in numbers.distinct().collect()]
-
-
 def _latest(changes: DataFrame, key: list[str]) -> DataFrame:
     age = F.row_number().over(Window.partitionBy(key).orderBy(F.desc("_version")))
     return changes.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")

@@ -12,13 +12,13 @@ from acctrisk.sources.store import Store
 from acctrisk.streaming.runner import StreamJob
 from acctrisk.workspace import materialize
 
-_PARTITIONED_BY = {"windows": "acct"}
+_SORTED_BY = {"windows": "acct"}
 
 
 def last_events(events: DataFrame, length: int) -> StreamJob:
     """Keep one row per account: ``n_events`` so far, and the ``window`` of its last ``length`` cleaned events."""
     apply = partial(_advance_windows, length=length)
-    return StreamJob(with_account(clean(events)), apply, "windows", partitioned_by=_PARTITIONED_BY)
+    return StreamJob(with_account(clean(events)), apply, "windows", sorted_by=_SORTED_BY)
 
 
 def risk_scores(events: DataFrame, model: RiskModel) -> StreamJob:
@@ -28,7 +28,7 @@ def risk_scores(events: DataFrame, model: RiskModel) -> StreamJob:
         encoded = model.features.encode(window_events(_advance_windows(store, new, model.length)))
         store.upsert("scores", model.score(gather(encoded, by=["acct", "n_events"])).drop("logit"), ["acct"])
 
-    return StreamJob(with_account(clean(events)), apply, "scores", partitioned_by=_PARTITIONED_BY)
+    return StreamJob(with_account(clean(events)), apply, "scores", sorted_by=_SORTED_BY)
 
 
 def window_events(windows: DataFrame) -> DataFrame:

@@ -41,7 +41,7 @@ class StreamJob:
     apply: Callable[[Store, DataFrame], object]
     table: str
     output_mode: str = "append"
-    partitioned_by: Mapping[str, str] | None = None
+    sorted_by: Mapping[str, str] | None = None
 
     def start(self, folder: str, every_seconds: float | None = None) -> StreamingQuery:
         """Start or resume the job in ``folder``. Without an interval, it ends once it has caught up."""
@@ -55,7 +55,7 @@ class StreamJob:
                 # Written even if it is a replay, because Spark's own state advances only when a batch is read.
                 batch = new_folder(spark, "batch")
                 rows.write.parquet(batch)
-                store = Store(spark, folder, self.partitioned_by)
+                store = Store(spark, folder, self.sorted_by)
                 if batch_id > store.progress.get("batch_id", -1):
                     self.apply(store, spark.read.schema(rows.schema).parquet(batch))
                     store.commit(batch_id=batch_id)

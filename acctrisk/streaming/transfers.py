@@ -55,7 +55,7 @@ def second_hops(transfers: DataFrame, entries: DataFrame) -> StreamJob:
 
     The job stores how many transfers each party has, and who watches it. A result row changes when either does,
     so it does not matter whether a link or its transfers come first, and no transfer is ever joined to a link.
-    Both changes concern only the parties of a batch, so only their partitions are read.
+    Both changes concern only the parties of a batch, so only those are sought.
     """
     watch_key = ["list_name", "acct", "flag", *PARTY_KEY]
 
@@ -80,7 +80,7 @@ def second_hops(transfers: DataFrame, entries: DataFrame) -> StreamJob:
         store.upsert("second_hops", changed, ["list_name", "acct", "via", "flag"])
 
     links = _first_sightings(transfers).select("from_acct", "to_acct")
-    return StreamJob(links, apply, "second_hops", partitioned_by={"volumes": "party", "watches": "party"})
+    return StreamJob(links, apply, "second_hops", sorted_by={"volumes": "party", "watches": "party"})
 
 
 def _new_by_party(transfers: DataFrame, entries: DataFrame) -> DataFrame:

@@ -10,7 +10,9 @@ from acctrisk.errors import InputError
 from acctrisk.operators.lists import list_entries
 from acctrisk.operators.neighbourhood import neighbourhoods
 from acctrisk.operators.reviews import alert_days
+from acctrisk.operators.transfers import of_parties
 from acctrisk.plans import ledger as ledger_module
+from acctrisk.plans.increments import SORTED_BY, absorb
 from acctrisk.plans.latest_scores import merge_runs
 from acctrisk.plans.ledger import update_ledger
 from acctrisk.plans.stored_exports import StoredExports
@@ -19,8 +21,9 @@ from acctrisk.queries.rankings_sql import UPSERT_LATEST_SCORES
 from acctrisk.queries.tables import Tables
 from acctrisk.schema import EVENT_COLUMNS
 from acctrisk.sources import store as store_module
+from acctrisk.sources.seeking import MAX_KEYS
 from acctrisk.sources.store import Store
-from tests.support import accounts, assert_matches_sql, assert_rows, payments, stop_at_commit, table
+from tests.support import accounts, assert_matches_sql, assert_rows, data_dir, payments, stop_at_commit, table
 
 
 def files_in(folder):
@@ -55,9 +58,9 @@ def test_upserts_match_null_keys_and_survive_compaction(spark, tmp_path, monkeyp
     assert [name[9] for name in (first_write, three_merged_upserts, last_upsert)] == ["1", "4", "5"]
 
 
-def test_appended_folders_are_merged_without_touching_older_ones(spark, tmp_path, monkeypatch):
+def test_appended_folders_are_merged_without_touching_older_ones(spark, at_scale, tmp_path, monkeypatch):
     monkeypatch.setattr(store_module, "COMPACT_AT", 3)
-    store = Store(spark, str(tmp_path), {"numbers": "id"})
+    store = Store(at_scale, str(tmp_path), {"numbers": "id"})
     for number in range(7):
         store.append("numbers", spark.range(number, number + 1))
         store.commit()
@@ -107,16 +110,56 @@ def test_a_delivery_that_has_grown_since_it_was_applied_is_refused(spark, tmp_pa
         update_ledger(payments(spark, ("A", "B"), ("A", "C")), str(tmp_path))
 
 
-def test_a_delivery_reads_only_its_own_partitions(spark, tmp_path, monkeypatch):
-    days = [("A", "B", "5", str(day), day) for day in (1, 2, 3)]
-    update_ledger(payments(spark, *days, ("A", "B", "6", "1", 2)), str(tmp_path), runs=3)
+def test_a_delivery_seeks_only_its_own_dates(at_scale, tmp_path, monkeypatch):
+    days = [("A", "B", "5", date, day) for day, date in enumerate(["1", "2", "3", None], 1)]
+    update_ledger(payments(at_scale, *days, ("A", "B", "6", "1", 2)), str(tmp_path), runs=2)
     searched = MagicMock(side_effect=ledger_module.possible_repeats)
     monkeypatch.setattr(ledger_module, "possible_repeats", searched)
-    ledger = update_ledger(payments(spark, ("A", "B", "5.0", "2", 4)), str(tmp_path))
+    ledger = update_ledger(payments(at_scale, ("A", "B", "5.0", "2", 5), ("A", "B", "5", None, 5)), str(tmp_path))
     stored = searched.call_args.args[0]
-    assert [name[9] for name in folders_of(stored)] == ["2"] and [row.txn_date for row in stored.collect()] == ["2"]
-    assert "EqualTo(_part" in stored._jdf.queryExecution().executedPlan().toString()
-    assert_rows(ledger.select("txn_date", "times_seen"), [("1", 1), ("1", 1), ("2", 2), ("3", 1)])
+    assert_rows(stored.select("txn_date"), [("2",), (None,)])
+    assert "EqualTo(txn_date,2)" in stored._jdf.queryExecution().executedPlan().toString()
+    assert_rows(ledger.select("txn_date", "times_seen"), [("1", 1), ("1", 1), ("2", 2), ("3", 1), (None, 2)])
+
+
+def test_any_number_of_keys_finds_its_rows(at_scale, tmp_path):
+    names = at_scale.range(5000).select("id", F.hex(F.xxhash64("id")).alias("name"))
+    # The added key is made up to be invalid UTF-8.
+    names = names.union(at_scale.sql("SELECT -1, CAST(X'FF' AS STRING)"))
+    store = Store(at_scale, str(tmp_path), {"names": "name"})
+    store.append("names", names)
+    store.commit()
+    most = names.where(F.col("id").between(1, MAX_KEYS))
+    assert_rows(store.read("names", near=most), most)
+    for unsought in (f"id BETWEEN 0 AND {MAX_KEYS}", "id = -1"):
+        assert store.read("names", near=names.where(unsought)).count() == 5001
+
+
+def test_a_real_delivery_reads_a_small_part_of_the_stored_bytes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "SORT_AT_BYTES", 1 << 20)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", 1 << 20)
+    # Count the bytes that Parquet asks for. Hadoop leaves out vectored reads, and by default it reads 64 kB ahead.
+    session.conf.set("parquet.hadoop.vectored.io.enabled", "false")
+    session.conf.set("fs.file.impl.disable.cache", "true")
+    session.conf.set("io.file.buffer.size", "512")
+    tables, store = Tables(session, data_dir("sf0.1")), Store(session, str(tmp_path), SORTED_BY)
+    absorb(store, tables.transfers.where("load_day < 110"), tables.entries)
+    store.commit()
+    delivery = tables.transfers.where("load_day = 110")
+    _, (old_sides, new_watches) = absorb(store, delivery, tables.entries)
+
+    def bytes_read(rows) -> int:
+        statistics = session._jvm.org.apache.hadoop.fs.FileSystem.getGlobalStorageStatistics().get("file")
+        before = statistics.getLong("bytesRead")
+        rows.write.format("noop").mode("append").save()
+        return statistics.getLong("bytesRead") - before
+
+    shares = {"transfers": store.read("transfers", near=delivery), "sides": old_sides}
+    shares = {name: bytes_read(rows) / bytes_read(store.read(name)) for name, rows in shares.items()}
+    print(shares, new_watches.select("party").distinct().count())
+    assert 0 < shares["transfers"] < 0.4 and 0 < shares["sides"] < 0.4
+    assert of_parties(old_sides, new_watches).count() == of_parties(store.read("sides"), new_watches).count() > 0
 
 
 def test_enlisting_resumes_and_later_deliveries_reach_the_new_accounts(spark, awkward_dir, tmp_path):
