@@ -35,7 +35,9 @@ _AMBIGUOUS_WORDS = frozenset(
 # The stem of "comments" in most European languages, but not "commentary".
 _COMMENTS = r"(?:[ck]omm?ent(?!ary|ator)|комм?ент)"
 # These also tell when they are run together with other words, as in "cookiebar".
-_LANDMARK_STEM = re.compile(rf"advert|banner|breadcrumb|{_COMMENTS}|cookie|footer|menu|nav\b|newsletter|sidebar|sponsor")
+_LANDMARK_STEM = re.compile(
+    rf"advert|banner|breadcrumb|{_COMMENTS}|cookie|footer|menu|nav\b|newsletter|sidebar|sponsor"
+)
 # A class that begins with one of these gives a state or a topic of its element, and not its purpose.
 _MODIFIERS = frozenset("category has is no tag topic with without".split())
 # Headings under which a page goes on after its article.
@@ -58,7 +60,7 @@ class Reading(NamedTuple):
 
 @lru_cache(maxsize=4096)
 def read_names(classes: str, anchor: str) -> Reading:
-    """Weigh an element's classes and roles, and its id. An id is often a link target, named after what the text says."""
+    """Weigh an element's classes and roles, and its id. An id is often a link target, named after its topic."""
     doubt, is_content, is_header, is_thread = NO_DOUBT, False, False, False
     for name, if_ambiguous in (*((name, SUSPICION) for name in classes.split()), (anchor, HINT)):
         words = name_words(name)

@@ -32,7 +32,8 @@ def prefix_buckets(sets: DataFrame, similarity: float) -> DataFrame:
         .where(to_come >= overlap * (n_shingles + F.col("smallest.n_shingles")))
         .select("shingle", "doc_id", (F.col("doc_id") == F.col("smallest.doc_id")).alias("is_smallest"))
     )
-    buckets = members.groupBy("shingle").agg(F.bit_xor(F.xxhash64("doc_id")).alias("bucket"), F.count("*").alias("size"))
+    by_members = F.bit_xor(F.xxhash64("doc_id")).alias("bucket")
+    buckets = members.groupBy("shingle").agg(by_members, F.count("*").alias("size"))
     distinct = buckets.where(F.col("size") > 1).groupBy("bucket", "size").agg(F.min("shingle").alias("shingle"))
     return staged(lookup(members, staged(distinct), "shingle").drop("shingle"))
 
