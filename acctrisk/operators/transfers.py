@@ -1,5 +1,7 @@
 """What makes a transfer, and checks on the deliveries that bring transfers."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,6 +38,18 @@ def identity_columns(transfers: DataFrame) -> list[str]:
     return [name for name in transfers.columns if name != "load_day"] + ["bad_amount"]
 
 
+def transfer_digest(columns: Sequence[str]) -> Column:
+    """The SHA-256 of a parsed transfer's ``columns``, which can stand for it where its text is not to be kept."""
+    # Adding zero turns -0.0 into 0.0.
+    identity = F.struct(*(F.col(name) + 0.0 if name == "txn_amt" else name for name in columns))
+    return F.unhex(F.sha2(F.to_json(identity), 256))
+
+
+def dated_on(delivered_on: str) -> Column:
+    """The day from which a transfer dates: its own or, if that is no number, that of its delivery."""
+    return F.coalesce(whole_day(to_number("txn_date")), delivered_on)
+
+
 def distinct_transfers(transfers: DataFrame) -> DataFrame:
     """Each transfer once, however often it was sent and however its amount was spelled."""
     return parse_amounts(transfers).drop("load_day").dropDuplicates()

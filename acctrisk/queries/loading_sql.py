@@ -35,3 +35,17 @@ SELECT h.acct, flag, greatest(own.alert_day, payee.alert_day) AS entry_day, own.
 FROM hops h LEFT JOIN joined own ON own.acct = h.acct
             LEFT JOIN joined payee ON payee.acct = CASE WHEN flag = 'BEFORE_LEVEL' THEN to_acct END
 WHERE list_name = 'alert' AND entry_day IS NOT NULL GROUP BY ALL"""
+
+EXPIRE_OLD_TRANSFERS = f"""
+WITH {HOPS},
+last_payments AS (
+    SELECT from_acct AS acct, to_acct AS via, max(coalesce(floor(txn_day), first_load_day)) AS link_day
+    FROM txn GROUP BY ALL),
+dated AS (
+    SELECT list_name, acct, flag, coalesce(floor(txn_day), first_load_day) AS own_day, least(own_day, link_day) AS gone
+    FROM hops LEFT JOIN last_payments USING (acct, via))
+SELECT cutoff_day, list_name, acct, flag, count(*) FILTER (own_day <= cutoff_day) AS n_expired,
+       count(*) FILTER (gone <= cutoff_day) - n_expired AS n_unlinked, count(*) FILTER (gone > cutoff_day) AS rows_left
+FROM dated, (VALUES (30, NULL), (60, 30), (90, 60)) purges(cutoff_day, earlier)
+WHERE earlier IS NULL OR gone > earlier
+GROUP BY 1, 2, 3, 4 HAVING rows_left < count(*)"""

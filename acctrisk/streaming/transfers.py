@@ -12,7 +12,7 @@ from acctrisk.operators.events import drop_malformed_time
 from acctrisk.operators.joins import fan_out, fits_broadcast, lookup, measured
 from acctrisk.operators.lists import distinct_accounts, listed_accounts
 from acctrisk.operators.neighbourhood import direct_watches, link_watches, payee_links
-from acctrisk.operators.transfers import PARTY_KEY, by_party, parse_amounts
+from acctrisk.operators.transfers import PARTY_KEY, by_party, parse_amounts, transfer_digest
 from acctrisk.schema import PAYEE, PAYER, TRANSFER_COLUMNS
 from acctrisk.sources.store import Store
 from acctrisk.streaming.runner import StreamJob
@@ -105,7 +105,4 @@ def _first_sightings(transfers: DataFrame) -> DataFrame:
     # On a stream Spark shuffles every copy to one task before it drops any, so a flood of copies is thinned first.
     parsed = parse_amounts(transfers).drop("load_day")
     thinned = parsed.mapInArrow(without_nearby_copies, parsed.schema)
-    # Adding zero turns -0.0 into 0.0.
-    identity = F.struct(*(F.col(name) + 0.0 if name == "txn_amt" else name for name in parsed.columns))
-    digest = F.unhex(F.sha2(F.to_json(identity), 256))
-    return thinned.withColumn("digest", digest).dropDuplicates(["digest"]).drop("digest")
+    return thinned.withColumn("digest", transfer_digest(parsed.columns)).dropDuplicates(["digest"]).drop("digest")

@@ -157,7 +157,6 @@ def test_a_real_delivery_reads_a_small_part_of_the_stored_bytes(spark, tmp_path,
 
     shares = {"transfers": store.read("transfers", near=delivery), "sides": old_sides}
     shares = {name: bytes_read(rows) / bytes_read(store.read(name)) for name, rows in shares.items()}
-    print(shares, new_watches.select("party").distinct().count())
     assert 0 < shares["transfers"] < 0.4 and 0 < shares["sides"] < 0.4
     assert of_parties(old_sides, new_watches).count() == of_parties(store.read("sides"), new_watches).count() > 0
 
@@ -214,6 +213,25 @@ def test_stored_exports_always_equal_a_rebuild(spark, awkward_dir, tmp_path):
         StoredExports.for_lists(tables.roster, tables.roster, str(tmp_path))
 
 
+def test_a_purge_resumes_unlinks_younger_rows_and_is_not_undone_by_resending(spark, tmp_path):
+    def opened():
+        return StoredExports.for_lists(accounts(spark, "A", "A"), accounts(spark), str(tmp_path))
+
+    old = [("A", "X", "1", "30.9", 35), ("A", "Y", "2", "no day", 2), ("Z", "X", "5", "9", 9)]
+    opened().refresh(payments(spark, *old, ("X", "Z", "3", "40", 40), ("A", "Z", "4", "31", 31)))
+    with stop_at_commit(lambda progress: "cutoff_day" in progress):
+        opened().expire(30)
+    assert opened().rows().count() == 10 and opened().purges().isEmpty()
+    opened().expire(30)
+    assert_rows(opened().purges(), [(30, "alert", "A", "FROM", 4, 0, 2), (30, "alert", "A", "NEXT_LEVEL", 2, 2, 0)])
+    before = files_in(tmp_path)
+    opened().expire(30)
+    assert files_in(tmp_path) == before
+
+    opened().refresh(payments(spark, *((*row[:4], 50) for row in old), ("A", "X", "6", "50", 50)))
+    assert_rows(opened().rows().select("flag", "txn_amt"), [("FROM", 4.0), ("FROM", 6.0), ("NEXT_LEVEL", 3.0)] * 2)
+
+
 def test_a_new_link_pulls_in_old_transfers(spark, tmp_path):
     exports = StoredExports.for_lists(accounts(spark, "A"), accounts(spark), str(tmp_path))
     exports.refresh(
