@@ -81,3 +81,27 @@ SELECT run_id, count(*) FILTER (label = 1) AS n_flagged,
        true_positives / nullif(true_positives + false_negatives, 0) AS recall_rate,
        2 * true_positives / nullif(2 * true_positives + false_positives + false_negatives, 0) AS f1
 FROM (SELECT DISTINCT run_id FROM ranked) LEFT JOIN judged USING (run_id) GROUP BY run_id"""
+
+THRESHOLD_FROM_REVIEWS = f"""
+WITH {RUN_SCORES}, {LISTS}, {REVIEWS},
+judged AS (
+    SELECT acct, coalesce(verdict, 'none') AS verdict
+    FROM candidates ANTI JOIN alerted USING (acct) LEFT JOIN verdicts USING (acct)),
+places AS (
+    SELECT run_id, risk_rank, logit, verdict FROM ranked LEFT JOIN judged USING (acct)
+    UNION ALL SELECT DISTINCT run_id, 0, NULL, NULL FROM ranked),
+cuts AS (
+    SELECT run_id, risk_rank AS top_n, logit AS threshold, count(verdict) OVER top AS n_flagged,
+           count(*) FILTER (verdict = 'alerted') OVER top AS true_positives,
+           count(*) FILTER (verdict = 'cleared') OVER top AS false_positives,
+           count(*) FILTER (verdict = 'none') OVER top AS n_undecided
+    FROM places WINDOW top AS (PARTITION BY run_id ORDER BY risk_rank)),
+rated AS (
+    SELECT cuts.*, found - true_positives AS false_negatives,
+           true_positives / nullif(true_positives + false_positives, 0) AS precision_rate,
+           true_positives / nullif(found, 0) AS recall_rate,
+           2 * true_positives / nullif(true_positives + false_positives + found, 0) AS f1
+    FROM cuts, (SELECT count(*) AS found FROM judged WHERE verdict = 'alerted'))
+SELECT run_id, reviews_per_day, rated.* EXCLUDE (run_id)
+FROM rated, (VALUES (1), (5), (20), (100)) paces(reviews_per_day) WHERE n_flagged <= 7 * reviews_per_day
+QUALIFY row_number() OVER (PARTITION BY run_id, reviews_per_day ORDER BY coalesce(f1, 0) DESC, top_n) = 1"""
