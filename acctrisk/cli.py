@@ -16,11 +16,10 @@ from pyspark.sql import functions as F
 from acctrisk.errors import InputError
 from acctrisk.model import experiments
 from acctrisk.model.baseline import order_free_scores
-from acctrisk.model.classifier import RiskModel
 from acctrisk.operators.events import union_labelled
 from acctrisk.operators.lists import entries_of, list_entries
 from acctrisk.operators.reviews import alert_days
-from acctrisk.plans import datasets, ranking, rescoring
+from acctrisk.plans import datasets, ranking, releases, rescoring
 from acctrisk.plans.export import export_neighbourhoods
 from acctrisk.plans.ingest import ingest_files
 from acctrisk.plans.latest_scores import merge_runs
@@ -89,6 +88,12 @@ def fine_tune(model, alert_events, candidate_events, output, settings):
     write_table(scores, f"{output}/scores", replace=True)
 
 
+def release(model_path, alert_events, candidate_events, reviews, output, settings):
+    """Retrain on what reviews found. The output folder then serves as --model, and gives the better of the two."""
+    events = datasets.clean_and_report(alert_events, candidate_events)
+    releases.retrain_and_promote(events, reviews, model_path, output, settings)
+
+
 def out_of_fold(alert_events, candidate_events, output, settings):
     """Score every account with a model that never saw it."""
     scores = experiments.out_of_fold_scores(datasets.clean_and_report(alert_events, candidate_events), settings, output)
@@ -139,6 +144,11 @@ def enlist(spark, reviews, output, runs):
     StoredExports(spark, output).enlist(alert_days(reviews), runs)
 
 
+def expire(spark, cutoff_day, output):
+    """Purge the stored exports of old transfers, and of the rows that only those linked."""
+    StoredExports(spark, output).expire(cutoff_day)
+
+
 def rescore(model, transfers, alerts, roster, output, runs, n_to_predict_positive):
     """Apply new deliveries, rescore the candidates that they touch and write the submission."""
     rescoring.rescore(model, transfers, alerts, roster, n_to_predict_positive, output, runs)
@@ -202,8 +212,8 @@ def query(spark, name, data, save_to, settings):
 
 _COMMANDS = (
     *(export, rank, run, score, sequences, raw_sequences),
-    *(train, train_before_alerts, fine_tune, out_of_fold, ablate, baseline, search),
-    *(ingest, ledger, refresh, delist, enlist, rescore, resubmit, merge_scores),
+    *(train, train_before_alerts, fine_tune, release, out_of_fold, ablate, baseline, search),
+    *(ingest, ledger, refresh, delist, enlist, expire, rescore, resubmit, merge_scores),
     *(watch_inbox, watch_transfers, watch_activity, watch_second_hops, watch_windows, watch_scores),
     query,
 )
@@ -217,7 +227,7 @@ _INPUTS = {
     "candidate_events": (inputs.read_events, "the export for the candidates"),
     "inbox": (inputs.read_inbox, "the table of raw CSV files"),
     "reviews": (inputs.read_reviews, "the table of account reviews"),
-    "model": (RiskModel.load, "the folder of a saved model"),
+    "model": (releases.model_in_service, "the folder of a saved model, or of releases"),
 }
 _SETTINGS = {
     field.name: {
@@ -237,6 +247,7 @@ _OPTIONS = {
     "stamp": {"help": "names the run's files (default: the current time); give a stopped run's stamp to resume it"},
     "kind": {"required": True, "choices": list(BY_FILE_KIND)},
     "runs": {"type": int, "default": 1, "help": "commit a backlog of deliveries in this many parts"},
+    "cutoff_day": {"required": True, "type": int, "metavar": "DAY", "help": "the last day whose transfers go"},
     "trials": {"type": int, "default": experiments.SEARCH_TRIALS, "help": "default: %(default)s"},
     "every": {"type": float, "metavar": "SECONDS", "help": "keep running (default: stop when caught up)"},
     "name": {"required": True, "choices": list(QUERIES), "metavar": "NAME", "help": "one of: %(choices)s"},

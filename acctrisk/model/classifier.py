@@ -1,6 +1,7 @@
 """A trained classifier: its feature state and weights, kept together."""
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -8,11 +9,11 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql.types import ArrayType, DoubleType, FloatType, StructField, StructType
 
 from acctrisk.errors import InputError
 from acctrisk.functions.scores import sigmoid
-from acctrisk.model import network, tasks
+from acctrisk.model import nearest, network, tasks
 from acctrisk.model.network import Tensors
 from acctrisk.operators.features import FeatureState
 from acctrisk.session import record_table, task_count
@@ -22,8 +23,8 @@ from acctrisk.sources.inputs import read_parquet
 from acctrisk.workspace import write_table
 
 # The task code travels with each job, so executors need NumPy and PyArrow but not this package.
-cloudpickle.register_pickle_by_value(network)
-cloudpickle.register_pickle_by_value(tasks)
+for _module in (nearest, network, tasks):
+    cloudpickle.register_pickle_by_value(_module)
 
 # The largest network that may be collected and broadcast. By default that is 32 MB of weights.
 MAX_PARAMETERS_KEY = "spark.acctrisk.maxParameters"
@@ -74,18 +75,21 @@ class RiskModel:
         write_table(record_table(spark, [{"length": self.length}], "length int"), f"{folder}/{_WINDOW}", replace)
         write_table(tensor_table(spark, self.weights), f"{folder}/{_WEIGHTS}", replace)
 
-    def score(self, sequences: DataFrame, at_most: int | None = None) -> DataFrame:
-        """Replace each ``acct``'s ``steps`` by ``logit`` and ``probability``, without dropout. Other columns stay.
+    def score(self, sequences: DataFrame) -> DataFrame:
+        """Replace each ``acct``'s ``steps`` by ``logit`` and ``probability``, without dropout. Other columns stay."""
+        scored = self._applied(sequences, tasks.score_partition, StructField("logit", DoubleType()))
+        return scored.withColumn("probability", sigmoid("logit"))
+
+    def embed(self, sequences: DataFrame) -> DataFrame:
+        """Replace each ``acct``'s ``steps`` by a ``vector``: the network's summary of them, from which it scores."""
+        return self._applied(sequences, tasks.embed_partition, StructField("vector", ArrayType(FloatType())))
 
-        A known bound on the number of rows, ``at_most``, spares a small input tasks that would be mostly padding.
-        """
-        spark, weights, length = sequences.sparkSession, self.weights, self.length
-        schema = StructType([*sequences.drop("steps").schema, StructField("logit", DoubleType())])
+    def _applied(self, sequences: DataFrame, task: Callable, result: StructField) -> DataFrame:
+        weights, length = self.weights, self.length
+        schema = StructType([*sequences.drop("steps").schema, result])
         # A sequence is small but slow to score, so the tasks are counted out rather than sized by bytes.
-        full_batches = math.inf if at_most is None else at_most // tasks.SCORING_BATCH
-        spread = sequences.repartition(min(task_count(spark), full_batches + 1), "acct")
-        scored = spread.mapInArrow(lambda batches: tasks.score_partition(batches, weights, length), schema)
-        return scored.withColumn("probability", sigmoid("logit"))
+        spread = sequences.repartition(task_count(sequences.sparkSession), "acct")
+        return spread.mapInArrow(lambda batches: task(batches, weights, length), schema)
 
 
 def checked_shapes(spark: SparkSession, width: int, units: int) -> dict[str, tuple[int, ...]]:

@@ -90,6 +90,13 @@ def score_partition(batches: Batches, weights: Tensors, length: int) -> Batches:
         yield rows.append_column("logit", pa.array(logits[: len(rows)], pa.float64())).drop_columns("steps")
 
 
+def embed_partition(batches: Batches, weights: Tensors, length: int) -> Batches:
+    """Replace each row's ``steps`` by the ``vector`` that the recurrent layers hand to the head."""
+    for rows in _rebatch(batches, SCORING_BATCH):
+        readout = network.ForwardPass(weights, _dense(rows["steps"], weights, length, SCORING_BATCH)).readout
+        yield rows.append_column("vector", pa.array(list(readout.T[: len(rows)]))).drop_columns("steps")
+
+
 def run_lanes(batches: Batches, turns: Mapping[str, Turn], layout: pa.Schema) -> Batches:
     """Train or score each lane of a partition, every one from its own copy of its model's state."""
     _reuse_freed_memory()

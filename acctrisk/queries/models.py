@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from acctrisk.model import baseline, experiments, scoring
 from acctrisk.model.classifier import RiskModel
 from acctrisk.operators.reviews import lead_times
-from acctrisk.plans import ranking
+from acctrisk.plans import ranking, releases
 from acctrisk.plans.rescoring import rescore
 from acctrisk.plans.submissions import submit_with_model
 from acctrisk.queries.loading import BACKLOG_RUNS
@@ -17,6 +17,7 @@ from acctrisk.settings import DEFAULTS, Settings
 from acctrisk.workspace import new_folder
 
 PERIOD_ENDS = (30, 60, 90, 120)
+PRECEDENTS = 5
 
 
 def score_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,6 +50,11 @@ def explain_flagged_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.explain_flags(model, Tables(spark, data_dir).events, DEFAULTS.n_to_predict_positive)
 
 
+def similar_alerted_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every candidate the five alerted accounts whose histories look most alike to the saved model."""
+    return scoring.precedents(RiskModel.load(spark, data_dir), Tables(spark, data_dir).events, PRECEDENTS)
+
+
 def saved_model_submission(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the candidates with the saved model, flag the riskiest and write the submission."""
     tables, model = Tables(spark, data_dir), RiskModel.load(spark, data_dir)
@@ -90,6 +96,12 @@ def fine_tune_saved_model(spark: SparkSession, data_dir: str, settings: Settings
     return experiments.fine_tune(model, Tables(spark, data_dir).events, settings, new_folder(spark, "tuning"))
 
 
+def retrain_and_promote(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Retrain on what reviews found, and replace the saved model only if the new one is better on unseen accounts."""
+    tables = Tables(spark, data_dir)
+    return releases.retrain_and_promote(tables.events, tables.reviews, data_dir, new_folder(spark, "models"), settings)
+
+
 def order_free_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every account with a logistic regression that ignores the order of events."""
     return baseline.order_free_scores(Tables(spark, data_dir).events, DEFAULTS)
