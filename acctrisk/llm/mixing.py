@@ -58,8 +58,9 @@ def mix_sources(
 
     The columns stay as they are. ``annotate`` adds ``rate``, ``copy`` (from 1) and the ``shuffle_key`` that orders
     the rows, replacing columns of these names. Nulls are drawn like any other value, and a null text counts as
-    empty. Rows that are equal in ``doc_id`` and ``text`` all count, and draw the same number of copies. A text of any
-    length is copied whole, and no documents give no rows.
+    empty. Rows that are equal in ``doc_id`` and ``text`` all count and draw alike: their copies share a
+    ``shuffle_key`` and come out next to each other, in either order. A text of any length is copied whole, and no
+    documents give no rows.
     """
     # In an array, a null source equals itself.
     rates = source_rates(docs, weights, temperature, epochs).select(F.array("source").alias("source"), "rate")

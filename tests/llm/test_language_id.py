@@ -1,11 +1,14 @@
+import math
 import random
+from collections import Counter
+from itertools import combinations, pairwise, product
 
 import pytest
 from pyspark.sql import functions as F
 
 from acctrisk import InputError
 from acctrisk.llm import language_id
-from acctrisk.llm.language_id import fit_languages, identify_languages
+from acctrisk.llm.language_id import LanguageModel, fit_languages, identify_languages
 from acctrisk.llm.queries import document_languages, read_table
 from tests.llm.support import documents, with_clashing_columns
 from tests.support import assert_rows, data_dir, rows_of, table
@@ -47,6 +50,45 @@ def test_machines_separate_families_and_then_their_members(spark, model):
     assert_rows(identify_languages(docs, model).drop("score"), list(enumerate(truth)))
 
 
+def by_hand(text: str, model: LanguageModel) -> tuple[str, float]:
+    """One n-gram, one machine and one segment at a time."""
+    words = "".join(c if c.isalpha() else " " for c in text.lower()).split()
+    codes = [0 if c == " " else ord(c) for c in f" {' '.join(words)} "]
+
+    def gram(end: int, length: int) -> int:
+        shorter = gram(end - 1, length - 1) if end and length > 1 else 0
+        return (codes[end] + 1 + (shorter ^ shorter >> 15)) * 0x9E3779B1 % 2**32
+
+    def contest(of_families: bool, rivals: list[str], features: list[int]) -> tuple[str, float]:
+        margins = {rival: [math.inf] for rival in rivals}
+        for first, second in combinations(rivals, 2):
+            evidence = sum(float(model.machines[of_families, first, second][feature]) for feature in features)
+            margins[first].append(evidence / math.sqrt(4 * len(codes) / n_segments))
+            margins[second].append(-margins[first][-1])
+        winner = max(rivals, key=lambda rival: (sum(margin > 0 for margin in margins[rival]), min(margins[rival])))
+        return winner, (1 + math.tanh(min(margins[winner]))) / 2
+
+    n_segments, votes = max(1, len(codes) // 40), Counter()
+    for start, end in pairwise(i * len(codes) // n_segments for i in range(n_segments + 1)):
+        features = [gram(place, length) >> 16 for place in range(start, end) for length in range(1, 5)]
+        family, sure_of_family = contest(True, list(model.members), features)
+        language, sure_of_language = contest(False, model.members[family], features)
+        votes[language] += sure_of_family * sure_of_language / n_segments
+    return votes.most_common(1)[0]
+
+
+def test_predictions_and_scores_equal_brute_force(spark, model):
+    pairs = enumerate(list(product(SYLLABLES, repeat=2)) * 3)
+    texts = [f"{text_in(a, seed, 1 + seed).title()}, 42: {text_in(b, -seed, seed % 9)}!" for seed, (a, b) in pairs]
+    expected = [(doc_id, *by_hand(text, model)) for doc_id, text in enumerate(texts)]
+    assert_rows(identify_languages(documents(spark, texts), model), expected, 1e-4)
+
+
+def test_between_tied_languages_the_first_of_the_model_wins(spark, model):
+    undecided = LanguageModel(model.members, {key: 0 * weights for key, weights in model.machines.items()})
+    assert_rows(identify_languages(documents(spark, [text_in("xx", 1)]), undecided), [(0, "da", 0.25)])
+
+
 def test_odd_rows_and_a_very_long_text_that_is_read_to_its_end(spark, model):
     long = f"{text_in('da', 1, 20_000)} {text_in('it', 2, 150_000)}"
     rows = [(1, None), (2, ""), (3, "12 ?! 😀 \U0010ffff"), (4, long), (None, text_in("xx", 3)), (2, "")]

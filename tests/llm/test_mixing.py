@@ -19,14 +19,33 @@ def corpus(spark):
     return table(spark, COLUMNS, [(i, "nine char", source) for i, source in enumerate(sources)])
 
 
-def test_the_quantile_inverts_the_distribution_function(spark):
-    def expected(probability, mean):
-        terms = (math.exp(k * math.log(mean) - mean - math.lgamma(k + 1)) for k in count())
-        return next(k for k, total in enumerate(accumulate(terms)) if total >= probability) if mean else 0
+def quantile(probability, mean):
+    terms = (math.exp(k * math.log(mean) - mean - math.lgamma(k + 1)) for k in count())
+    return next(k for k, total in enumerate(accumulate(terms)) if total >= probability) if mean else 0
+
 
+def test_the_quantile_inverts_the_distribution_function(spark):
     cases = [(p, mean) for p in (1e-9, 0.1, 0.5, 0.9, 1 - 1e-9) for mean in (0.0, 1e-6, 0.3, 1.0, 7.5, 5000.0)]
     found = table(spark, "p double, mean double", cases).withColumn("k", poisson_quantile(F.col("p"), F.col("mean")))
-    assert_rows(found, [(*case, expected(*case)) for case in cases])
+    assert_rows(found, [(*case, quantile(*case)) for case in cases])
+
+
+def test_every_document_gets_the_copies_that_its_draw_and_its_source_give(spark):
+    rows = [(i, "x" * (i % 50) or None, ["web", "web", "web", "books", None][i % 5]) for i in range(600)]
+    docs, sizes, expected = table(spark, COLUMNS, rows), Counter(), []
+    for _, text, source in rows:
+        sizes[source] += len(text or "") + 1
+    scale = sizes.total() / sum(map(math.sqrt, sizes.values()))
+    for doc_id, source, draw in rows_of(docs.select("doc_id", "source", F.xxhash64(F.lit(0), "doc_id", "text"))):
+        copies = quantile(draw % 2**64 / 2**64, scale / math.sqrt(sizes[source]))
+        expected += [(doc_id, copy + 1) for copy in range(copies)]
+    assert_rows(mix_sources(docs, annotate=True).select("doc_id", "copy"), expected)
+
+
+def test_the_copies_of_rows_that_tie_come_out_next_to_each_other(spark):
+    docs = table(spark, f"{COLUMNS}, note string", [(i, "text", "web", note) for i in range(50) for note in "ab"])
+    rows = rows_of(mix_sources(docs, epochs=3))
+    assert all(a[0] == b[0] and {a[3], b[3]} == {"a", "b"} for a, b in zip(rows[::2], rows[1::2], strict=True))
 
 
 def test_the_mixture_has_the_target_weights_and_is_shuffled(either):
