@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from acctrisk.llm.arrays import decoded, map_chunks
 from acctrisk.llm.html_blocks import Block, Page
 from acctrisk.llm.html_layout import HEADINGS, Layout, with_ancestors
-from acctrisk.llm.html_markup import LANDMARK
+from acctrisk.llm.html_markup import HINT, LANDMARK
 from acctrisk.llm.min_cut import Edge, cheapest_labels
 
 # A block's features, each a small count, with the weights from which fitting starts.
@@ -134,7 +134,7 @@ def _title_tie(blocks: list[Block], layout: Layout) -> Iterator[tuple[int, int,
         title = blocks[index].element.block()
         # Above a lesser heading, only a title in the same part of the page counts. Another is the site's name.
         if title.tag == "h1" and (opening.tag not in HEADINGS or title.container in near):
-            if not layout.block_cost[title]:
+            if layout.block_cost[title] < HINT.per_block:
                 yield index, first, _TITLE_COST / (1 + (first - index) / 8)
             return
 

@@ -12,8 +12,8 @@ HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements that structure a text rather than a page.
 _TEXT_TAGS = HEADINGS | frozenset("blockquote caption dd dl dt figcaption figure li ol p pre ul".split())
 
-# What is left of a doubt about an element that seems to enclose the article. A site's name and motto do not outweigh
-# the second.
+# What is left of a doubt about a form or a "has-sidebar" that seems to enclose the article. A site's name and motto do
+# not outweigh the second.
 _FRAME, _LANDMARK_FRAME = Doubt(0.0, 1.0), Doubt(0.0, 6.0)
 # What is left of a hint about an element that has a heading. One paragraph outweighs it, but no list of links.
 _CHAPTER = Doubt(0.25, 1.5)
@@ -31,21 +31,22 @@ class Layout:
         self._first, self._last = _outer_blocks(page.blocks), _outer_blocks(reversed(page.blocks))
         self._names = {element: self._reading(element) for element in page.elements}
         self._marked = self._marked_doubts()
-        # An element's prose, without that of the landmarks within it.
+        self._apart = {element for element, doubt in self._marked.items() if doubt == LANDMARK} - self._titled
+        # An element's prose, without that of the elements within it that stand apart.
         self._prose = Counter()
         for block in page.blocks:
             self._prose[block.element] += _prose(block)
         for element in reversed(page.elements):
-            self._prose[element.parent] += self._prose[element] * (self._marked[element] is not LANDMARK)
+            self._prose[element.parent] += self._prose[element] * (element not in self._apart)
         self.doubts, self.block_cost, self.is_content = {}, {None: 0.0}, {None: False}
         self._weigh_markup()
         self.core = self._core()
 
     def _reading(self, element: Element) -> html_markup.Reading:
-        """An id that repeats the element's heading says no more than that heading."""
-        if element.tag in ("html", "body"):
-            return html_markup.read_names("", "")
-        anchor = element.anchor
+        """An id within a heading, or one that repeats its element's heading, says no more than that heading."""
+        if not (element.names or element.anchor) or element.tag in ("html", "body"):
+            return html_markup.NAMELESS
+        anchor = "" if element.block().tag in HEADINGS else element.anchor
         if anchor and self._is_headed(element) and name_words(anchor) == name_words(self._first[element].text):
             anchor = ""
         return html_markup.read_names(element.names, anchor)
@@ -58,38 +59,43 @@ class Layout:
         }
 
     def _weigh_markup(self) -> None:
-        """A form or a "has-sidebar" around the article is only a frame, and costs next to nothing.
-
-        So is a "main" around an article that is marked itself: it says nothing about what stands beside the article.
-        """
+        """A "main" around an article that is marked itself says nothing about what stands beside the article."""
         elements, titled, prose, names = self._page.elements, self._titled, self._prose, self._names
         headers = {element for element in elements if element.tag == "header" or names[element].is_header}
         content = {element for element in elements if element.tag in CONTENT_TAGS or names[element].is_content}
         articles = self._articles()
         bodies = articles or {e for e in content & titled - headers if 5 * prose[e] > prose[e.parent]}
         content -= with_ancestors(body.parent for body in bodies if body.tag not in HEADINGS) - articles
-        around_article = with_ancestors([*articles, *(element for element in content if element.tag == "main")])
+        around_articles, around_content = with_ancestors(articles), with_ancestors(() if articles else content)
+        mains = articles | {element for element in elements if element.tag == "main"}
+        frames = mains | with_ancestors(element for element in mains if 2 * prose[element] > prose[None])
 
-        surrounding = {None: prose[None]}
+        surrounding = {None: max(prose[None], 1)}
         for element in elements:
             parent, doubt = element.parent, self._marked[element]
-            surrounding[element] = surrounding[parent] + prose[element] * (doubt is LANDMARK)
+            surrounding[element] = surrounding[parent] + prose[element] * (element in self._apart)
             if element in headers and not self.is_content[parent] and element.tag not in HEADINGS:
                 doubt = LANDMARK
-            elif element.tag == "article" and articles and element not in around_article:
+            elif element.tag == "article" and articles and element not in around_articles:
                 doubt = LANDMARK if articles <= titled else max(doubt, SUSPICION)
-            if doubt is not NO_DOUBT:
-                has_most = 2 * prose[element] > surrounding[element]
-                if element in around_article and (has_most or element.tag not in LANDMARK_TAGS):
-                    doubt = _FRAME
-                elif has_most and (element in titled or element.tag == "form" or doubt < SUSPICION):
-                    doubt = _LANDMARK_FRAME if doubt is LANDMARK else _FRAME
-                elif doubt is HINT and self._is_headed(element):
-                    doubt = _CHAPTER
+            if doubt != NO_DOUBT:
+                share = prose[element] / surrounding[element]
+                doubt = _FRAME if element in frames else self._eased(element, doubt, share, element in around_content)
                 self.doubts[element] = doubt
             self.block_cost[element] = max(self.block_cost[parent], doubt.per_block)
             self.is_content[element] = not self.block_cost[element] and (element in content or self.is_content[parent])
 
+    def _eased(self, element: Element, doubt: Doubt, share: float, holds_content: bool) -> Doubt:
+        """What is left of a doubt, given the element's ``share`` of the prose around it and its headings."""
+        is_titled = element in self._titled
+        if doubt == LANDMARK:
+            return _LANDMARK_FRAME if share > 0.5 and (is_titled or element.tag == "form") else doubt
+        if share > (0.5 if is_titled or holds_content or doubt == HINT else 0.9):
+            return _FRAME
+        if self._is_headed(element):
+            return _CHAPTER if is_titled or doubt == HINT else HINT
+        return doubt
+
     def _articles(self) -> set[Element]:
         """The article elements that hold a title, or else the one with most of their prose. Comments do not count."""
         in_thread, articles = {None: False}, set()

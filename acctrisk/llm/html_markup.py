@@ -1,7 +1,6 @@
 """What an element's tag and names suggest, as costs for keeping its text. No cost is too high for the cut to pay."""
 
 import re
-from functools import lru_cache
 from typing import NamedTuple
 
 
@@ -52,16 +51,18 @@ _NAME_WORD = re.compile(r"[A-Z]?[^\W\dA-Z_]+|[A-Z]+")
 class Reading(NamedTuple):
     """What an element's names say."""
 
-    doubt: Doubt
-    is_content: bool
-    is_header: bool
-    is_thread: bool
+    doubt: Doubt = NO_DOUBT
+    is_content: bool = False
+    is_header: bool = False
+    is_thread: bool = False
+
+
+NAMELESS = Reading()
 
 
-@lru_cache(maxsize=4096)
 def read_names(classes: str, anchor: str) -> Reading:
     """Weigh an element's classes and roles, and its id. An id is often a link target, named after its topic."""
-    doubt, is_content, is_header, is_thread = NO_DOUBT, False, False, False
+    doubt, is_content, is_header, is_thread = NAMELESS
     for name, if_ambiguous in (*((name, SUSPICION) for name in classes.split()), (anchor, HINT)):
         words = name_words(name)
         if _LANDMARK_WORDS.intersection(words) or any(map(_LANDMARK_STEM.search, words)):
@@ -71,7 +72,7 @@ def read_names(classes: str, anchor: str) -> Reading:
         if len(words) > 1 and words[0] in _MODIFIERS:
             own = min(own, HINT)
         else:
-            is_content |= own is NO_DOUBT and not _CONTENT_WORDS.isdisjoint(words)
+            is_content |= own == NO_DOUBT and not _CONTENT_WORDS.isdisjoint(words)
             is_header |= "header" in words
             is_thread |= bool(re.search(_COMMENTS, name.lower()))
         doubt = max(doubt, own)
