@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from acctrisk.llm.workers import map_partitions
+
 # The increment of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
@@ -26,7 +28,7 @@ def map_batches(rows: DataFrame, function: Callable[[pa.RecordBatch], Iterable[S
             for columns in function(batch):
                 yield pa.record_batch(list(columns), schema=layout)
 
-    return rows.mapInArrow(run, schema)
+    return map_partitions(rows, run, schema)
 
 
 def map_chunks(

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from acctrisk.llm.bloom import sift
+from acctrisk.llm.workers import worker_budget
 from acctrisk.session import defaults_applied
 from acctrisk.sources import filesystem
 from acctrisk.workspace import materialize
@@ -36,8 +37,12 @@ def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 
 def staged(rows: DataFrame, **parquet_options) -> DataFrame:
-    """Compute ``rows`` into a working table in the shared folder, and free the shuffle files that this took."""
-    with defaults_applied(rows.sparkSession, _FREE_SHUFFLE_FILES):
+    """Compute ``rows`` into a working table in the shared folder, and free the shuffle files that this took.
+
+    Python workers get their rows in batches that fit their budget.
+    """
+    small_batches = {"spark.sql.execution.arrow.maxBytesPerBatch": str(worker_budget(rows.sparkSession).batch)}
+    with defaults_applied(rows.sparkSession, _FREE_SHUFFLE_FILES | small_batches):
         return materialize(rows, **parquet_options)
 
 

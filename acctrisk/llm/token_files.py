@@ -30,12 +30,13 @@ from acctrisk.errors import InputError
 from acctrisk.llm.arrays import chunks, even_slices, map_batches
 from acctrisk.llm.corpus import arrow_uri, staged
 from acctrisk.llm.tokenizing import Encoder
+from acctrisk.llm.workers import Batches, map_partitions, worker_budget
 from acctrisk.operators.ordering import running_totals
 from acctrisk.sources import filesystem
 from acctrisk.workspace import write_table
 
 _KINDS = ("tokens", "offsets", "docs")
-_ENCODED_BYTES = 8 << 20
+_SHARD_COLUMNS = "shard long, name string, token_bytes long, n_docs long, n_tokens long"
 _READ_TOKENS = 1 << 20
 
 
@@ -64,24 +65,20 @@ def write_token_files(
         raise InputError(f"{folder} already holds token files")
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     token_bytes = 2 if max(end_id, *Tokenizer.from_str(definition).get_vocab().values()) < 2**16 else 4
-    location = arrow_uri(spark, folder)
-    # A worker process keeps a broadcast value from task to task, and with it the encoder that it adds.
-    shared = spark.sparkContext.broadcast({"definition": definition})
+    location, budget = arrow_uri(spark, folder), worker_budget(spark)
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def write(batches: Batches) -> Batches:
         if (first := next(batches, None)) is None:
             return
-        if "encoder" not in shared.value:
-            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-            shared.value["encoder"] = Encoder(shared.value["definition"], match_special_tokens)
-        shard = _write_shard(chain([first], batches), shared.value["encoder"], end_id, token_bytes, location)
-        yield pa.RecordBatch.from_pylist([shard])
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        encoder = Encoder(definition, match_special_tokens, budget.cache)
+        texts = chain.from_iterable(chunks(batch, "text", budget.chunk) for batch in chain([first], batches))
+        yield pa.RecordBatch.from_pylist([_write_shard(texts, encoder, end_id, token_bytes, location)])
 
     rows = docs.select("doc_id", "text").where(F.col("doc_id").isNotNull())
     if sort:
         rows = rows.orderBy("doc_id", F.xxhash64("text"))
-    shards = staged(rows.mapInArrow(write, "shard long, name string, token_bytes long, n_docs long, n_tokens long"))
-    shared.destroy()
+    shards = staged(map_partitions(rows, write, _SHARD_COLUMNS))
     sizes = {"doc_base": "n_docs", "token_base": "n_tokens"}
     totals = running_totals(shards, [], ["shard"], sums=sizes)
     manifest = totals.withColumns({base: F.col(base) - F.col(own) for base, own in sizes.items()})
@@ -103,7 +100,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     return map_batches(spread, read, "doc_id long, start long, n_tokens long, ids binary")
 
 
-def _write_shard(batches: Iterator[pa.RecordBatch], encoder: Encoder, end_id: int, width: int, location: str) -> dict:
+def _write_shard(texts: Batches, encoder: Encoder, end_id: int, width: int, location: str) -> dict:
     shard = TaskContext.get().partitionId()
     name, n_docs, n_tokens = f"shard-{shard:06d}-{uuid.uuid4().hex}", 0, 0
     system, folder = FileSystem.from_uri(location)
@@ -113,7 +110,7 @@ def _write_shard(batches: Iterator[pa.RecordBatch], encoder: Encoder, end_id: in
             files.enter_context(system.open_output_stream(f"{folder}/{name}.{kind}")) for kind in _KINDS
         )
         offsets.write(np.zeros(1, "<u8"))
-        for chunk in chain.from_iterable(chunks(batch, "text", _ENCODED_BYTES) for batch in batches):
+        for chunk in texts:
             ids, counts = encoder.encode(chunk["text"])
             tokens.write(np.insert(ids.astype(f"<u{width}"), np.cumsum(counts), end_id))
             offsets.write((n_tokens + np.cumsum(counts + 1)).astype("<u8"))

@@ -7,14 +7,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from acctrisk.llm.arrays import decoded, even_slices, offsets_of
+from acctrisk.llm.arrays import decoded, even_slices, nested, offsets_of
 from acctrisk.llm.words import WHITE_SPACE
 
 # The bytes with which a white-space character beyond ASCII can begin in UTF-8.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 
-_MEMORY_BYTES = 32 << 20
-_CALL_BYTES = 1 << 17
+_CALL_BYTES = 1 << 14
 _IDS = pa.list_(pa.uint32())
 
 
@@ -22,15 +21,19 @@ class Encoder:
     """Gives exactly the ids that the tokenizer gives for whole texts, without its special tokens around them.
 
     A byte-level BPE never merges across the white space before a word. For such a vocabulary, texts are cut there and
-    the ids of the pieces are remembered, up to 32 MB. Any other vocabulary gets the whole texts.
+    the ids of the pieces are remembered, up to ``memory_bytes``. Any other vocabulary gets the whole texts.
     """
 
-    def __init__(self, definition: str, match_special_tokens: bool):
+    def __init__(self, definition: str, match_special_tokens: bool, memory_bytes: int):
+        self._memory_bytes = memory_bytes
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = not match_special_tokens
         self._starts_word = _word_starts(json.loads(definition))
+        vocabulary = self._tokenizer.get_vocab()
+        # A byte-level vocabulary spells each byte as one character.
+        self._token_bytes = np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(np.int64)
         self._pieces, self._ids = pa.array([], pa.large_binary()), pa.array([], _IDS)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -62,12 +65,32 @@ class Encoder:
         place[place < 0] = len(self._pieces) + np.arange(len(new))
         calls = even_slices(pc.binary_length(new).to_numpy(), _CALL_BYTES)
         ids = pa.concat_arrays([self._ids, *(self._tokenized(new[part]) for part in calls)])
-        if self._pieces.nbytes + new.nbytes + ids.nbytes <= _MEMORY_BYTES:
+        if self._pieces.nbytes + new.nbytes + ids.nbytes <= self._memory_bytes:
             self._pieces, self._ids = pa.concat_arrays([self._pieces, new]), ids
         return ids.take(place)
 
     def _tokenized(self, pieces: pa.Array) -> pa.ListArray:
-        encodings = self._tokenizer.encode_batch_fast(list(decoded(pieces)), add_special_tokens=False)
+        """A piece that begins at a cut may follow any other. Strung together, pieces encode twice as fast.
+
+        The tokens' lengths then tell where each piece ends. If they do not add up, as for invalid UTF-8, the pieces are
+        encoded one by one.
+        """
+        strung = []
+        for piece in pieces.to_pylist():
+            if strung and len(piece) > 1 and piece[0] in WHITE_SPACE and piece[1] in self._starts_word:
+                strung[-1] += piece
+            else:
+                strung.append(bytearray(piece))
+        if len(strung) < len(pieces):
+            ids = self._one_by_one(pa.array(strung, pa.large_binary())).flatten()
+            token_edges, edges = offsets_of(self._token_bytes[ids]), offsets_of(pc.binary_length(pieces).to_numpy())
+            first = np.searchsorted(token_edges, edges)
+            if token_edges[-1] == edges[-1] and (token_edges[first] == edges).all():
+                return nested(np.diff(first), ids)
+        return self._one_by_one(pieces)
+
+    def _one_by_one(self, texts: pa.Array) -> pa.ListArray:
+        encodings = self._tokenizer.encode_batch_fast(list(decoded(texts)), add_special_tokens=False)
         return pa.array([encoding.ids for encoding in encodings], _IDS)
 
 

@@ -1,4 +1,6 @@
+import os
 import zlib
+from contextlib import suppress
 from functools import cache
 from itertools import accumulate
 from pathlib import Path
@@ -11,12 +13,12 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from acctrisk import InputError
-from acctrisk.llm import tokenizing
+from acctrisk.llm.arrays import map_chunks
 from acctrisk.llm.queries import default_tokenizer, read_table, token_index
 from acctrisk.llm.token_files import read_token_files, write_token_files
 from acctrisk.llm.tokenizing import Encoder
 from tests.llm.support import documents, prose
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, data_dir, rows_of
 
 PIECES = [" ", " ", "\n", "\r\n", "\t", "\x1c", "\x85", "\xa0", "\u2003", "\u3000", "a", "the", "'s", "'"]
 PIECES += ["7", ".", "é", "я", "字", "😀", "<|endoftext|>", "<"]
@@ -38,10 +40,9 @@ def read_back(spark, folder) -> list[tuple]:
 
 
 @pytest.mark.parametrize("name, match", [("byte_bpe_50k", False), ("byte_bpe_50k", True), ("word_bpe_49k", False)])
-def test_remembering_words_does_not_change_the_ids(name, match, monkeypatch):
-    monkeypatch.setattr(tokenizing, "_MEMORY_BYTES", 5000)
+def test_remembering_words_does_not_change_the_ids(name, match):
     file = Path(default_tokenizer()).with_stem(name)
-    encoder = Encoder(file.read_text(), match)
+    encoder = Encoder(file.read_text(), match, memory_bytes=5000)
 
     @settings(deadline=None, max_examples=300)
     @given(TEXTS)
@@ -53,6 +54,32 @@ def test_remembering_words_does_not_change_the_ids(name, match, monkeypatch):
     check()
 
 
+def test_invalid_bytes_encode_as_replacement_characters():
+    # These bytes are made up to be no UTF-8.
+    raw = b"one \xff two \xf0\x9f\x98 three \xe5"
+    ids, _ = Encoder(Path(default_tokenizer()).read_text(), False, 0).encode(pa.array([raw]))
+    assert [ids.tolist()] == plainly([raw.decode(errors="replace")])
+
+
+@pytest.mark.skipif(not Path("/proc/self/status").exists(), reason="needs the proc file system")
+def test_the_workers_shrink_again_after_encoding(spark, tmp_path):
+    def worker_megabytes() -> dict[str, int]:
+        found = {}
+        for status in Path("/proc").glob("[0-9]*/status"):
+            with suppress(OSError):
+                fields = dict(line.split(":", 1) for line in status.read_text().splitlines())
+                if int(fields["PPid"]) == daemon:
+                    found[status.parent.name] = int(fields.get("RssAnon", "0").split()[0]) >> 10
+        return found
+
+    docs = read_table(spark, data_dir("sf0.1"), "documents").repartition(4)
+    daemon = max(map_chunks(docs, lambda _: [[os.getppid()]], "pid long").collect()).pid
+    before = worker_megabytes()
+    write_token_files(docs, str(tmp_path), default_tokenizer(), 2, sort=False)
+    growth = [size - before[pid] for pid, size in worker_megabytes().items() if pid in before]
+    assert max(growth) < 40
+
+
 def test_the_index_of_the_sample_documents(spark, sample_dir):
     doc_ids, texts = zip(*sorted(rows_of(read_table(spark, sample_dir, "documents").select("doc_id", "text"))))
     encoded = [np.array([*ids, 2], "<u4") for ids in plainly(texts)]
@@ -60,6 +87,15 @@ def test_the_index_of_the_sample_documents(spark, sample_dir):
     assert_rows(token_index(spark, sample_dir), list(zip(doc_ids, starts, map(len, encoded), map(zlib.crc32, encoded))))
 
 
+def test_the_index_takes_a_special_token_in_a_text_for_its_id(spark, tmp_path):
+    text = "before<|endoftext|>after"
+    documents(spark, [text]).write.parquet(f"{tmp_path}/documents.parquet")
+    [matched], [spelled] = plainly([text], match_special_tokens=True), plainly([text])
+    assert len(matched) < len(spelled)
+    ids = np.array([*matched, 2], "<u4")
+    assert_rows(token_index(spark, str(tmp_path)), [(0, 0, len(ids), zlib.crc32(ids))])
+
+
 @pytest.mark.parametrize("end_id, dtype", [(2, "<u2"), (70_000, "<u4")])
 def test_shards_can_be_mapped_and_continue_each_other(spark, tmp_path, end_id, dtype):
     session, folder = spark.newSession(), tmp_path / "with space é"
