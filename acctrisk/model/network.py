@@ -4,6 +4,8 @@ The network is two bidirectional LSTM layers and a two-layer head that gives one
 out as (slot, feature, account), which makes every gate a contiguous block and one small matrix product.
 """
 
+import math
+
 import numpy as np
 
 Tensors = dict[str, np.ndarray]
@@ -67,21 +69,22 @@ class _Sweep:
         back = np.ascontiguousarray(self.matrix[:, : -1 if to_inputs else units].T)
         d_inputs = np.zeros((slots + 1, len(back), batch), d_h.dtype)
         d_matrix, d_c = np.zeros_like(self.matrix), np.zeros_like(self.c[0])
+        # In blocks of few rows, a product is small enough for BLAS to skip repacking its operands.
+        rows = math.gcd(units, 32)
+        back, d_blocks = back.reshape(-1, rows, 4 * units), d_inputs.reshape(slots + 1, -1, rows, batch)
         for slot in reversed(range(slots)):
             i, f, g, o = gates = self.gates[slot]
-            squashed = np.tanh(self.c[slot + 1])
-            d_out = d_h[slot] + d_inputs[slot + 1, :units]
-            d_c += d_out * o * (1 - squashed * squashed)
-            d_gates = gates * (1 - gates)
-            d_gates[0] *= g
-            d_gates[1] *= self.c[slot]
-            d_gates[2] = (1 - g * g) * i
-            d_gates[:3] *= d_c
-            d_gates[3] *= squashed * d_out
-            d_gates = d_gates.reshape(4 * units, batch)
-            np.matmul(back, d_gates, out=d_inputs[slot])
-            d_matrix += d_gates @ self.inputs[slot].T
+            d_out, h = d_h[slot] + d_inputs[slot + 1, :units], self.h[slot]
+            d_c += d_out * (o - h * np.tanh(self.c[slot + 1]))
+            d_i, d_f, d_g, d_o = d_gates = 1 - gates
+            admitted = d_c * i
             d_c *= f
+            d_i *= admitted * g
+            d_f *= d_c * self.c[slot]
+            d_g *= admitted * (1 + g)
+            d_o *= d_out * h
+            np.matmul(back, d_gates.reshape(4 * units, batch), out=d_blocks[slot])
+            d_matrix += (d_gates @ self.inputs[slot].T.copy()).reshape(d_matrix.shape)
         parts = d_matrix[:, units:-1], d_matrix[:, :units], d_matrix[:, -1], d_matrix[:, -1]
         gradients.update(zip(self.names, parts))
         return d_inputs[:-1, units:]
