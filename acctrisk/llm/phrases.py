@@ -5,6 +5,7 @@
    *pointer* is its block and its rank there, and leads to all its occurrences in that block.
 3. The pointers of frequent fingerprints return to their blocks. Only those occurrences are read as text, and they are
    counted by that text, so a collision can cost time but cannot change a count.
+4. Each task adds up the counts of its blocks, and sends them to the buckets of their fingerprints for the last sum.
 
 Nothing is broadcast, and even the commonest word sends one entry per block.
 """
@@ -29,16 +30,21 @@ from acctrisk.workspace import LARGE_ROWS
 BREAKS = b".,;:!?\n\v\f\r"
 UNDETERMINED = "und"
 
-# Sizes that shape the work but not the result: a block's text, and a bucket's n-grams and fingerprints.
+# Sizes that shape the work but not the result: a block's text, a bucket's n-grams and fingerprints, and the phrases
+# that a task counts before it sends them on.
 BLOCK_BYTES = 2 << 20
 BUCKET_GRAMS = 1 << 21
 BUCKET_SLOTS = 1 << 22
+HELD_PHRASES = 1 << 18
 
 # An entry holds a fingerprint's slot in its bucket and then its count. A full count stands for any larger one.
 _COUNT_BITS = 10
 _FULL = (1 << _COUNT_BITS) - 1
 _ENTRY = "<u4"
 
+_PHRASE_COLUMNS = "lang binary, phrase binary, count long"
+_TALLY_COLUMNS = "bucket long, lang array<binary>, phrase array<binary>, count array<long>"
+
 
 def count_phrases(docs: DataFrame, min_count: int = 100, max_words: int = 5) -> tuple[DataFrame, DataFrame]:
     """The phrases of 1 to ``max_words`` words that occur ``min_count`` times in a language, and each language's words.
@@ -62,23 +68,22 @@ def count_phrases(docs: DataFrame, min_count: int = 100, max_words: int = 5) ->
             buckets, *columns = _Grams(text, lang, max_words, n_cells).entries()
             yield np.full(len(buckets), block.as_py()), buckets, *columns
 
-    def read_phrases(pointers: pa.Table, block: pa.Table) -> pa.Table:
-        _, ranks = unpacked(pointers["ranks"], _ENTRY)
-        found = _Grams(block["text"][0], block["lang"][0], max_words, n_cells).count_texts(ranks)
-        return found.append_column("lang", pa.repeat(block["lang"][0], len(found)))
+    def read_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+        for batch in batches:
+            for lang, text, ranks in zip(*batch.columns):
+                yield _Grams(text, lang, max_words, n_cells).count_texts(unpacked(ranks.values, _ENTRY)[1])
 
     texts = blocks.select("block", "lang", "text")
     entries = map_batches(texts, list_entries, "block long, bucket long, first_rank long, entries binary")
     pointers = entries.groupBy("bucket").applyInArrow(
         lambda bucket: _frequent_pointers(bucket, min_count), "block long, ranks binary"
     )
-    by_block = staged(pointers).groupBy("block").cogroup(texts.groupBy("block"))
-    counts = (
-        by_block.applyInArrow(read_phrases, "phrase string, n_words int, count long, lang binary")
-        .groupBy(_language(), "phrase", "n_words")
-        .agg(F.sum("count").alias("count"))
-        .where(F.col("count") >= min_count)
-    )
+    by_block = staged(pointers).groupBy("block").agg(F.collect_list("ranks").alias("ranks"))
+    marked = texts.join(by_block.hint("merge"), "block").drop("block")
+    tallies = marked.mapInArrow(lambda batches: _tallies(read_phrases(batches)), _TALLY_COLUMNS)
+    counts = tallies.groupBy("bucket").applyInArrow(lambda own: _frequent_phrases(own, min_count), _PHRASE_COLUMNS)
+    phrase = F.col("phrase").cast("string")
+    counts = counts.select(_language(), phrase.alias("phrase"), F.size(F.split(phrase, " ")).alias("n_words"), "count")
     return staged(counts), blocks.groupBy(_language()).agg(F.sum("total").alias("total"))
 
 
@@ -123,6 +128,7 @@ class _Grams:
 
     def __init__(self, text: pa.BinaryScalar, lang: pa.BinaryScalar, max_words: int, n_cells: int):
         words = self._words = _words(text.as_py())
+        self._lang = lang
         is_break = np.frombuffer(words.source.translate(bytes(code in BREAKS for code in range(256))), bool)
         piece = np.searchsorted(np.flatnonzero(is_break), words.starts)
         starts = [np.flatnonzero(piece[extra:] == piece[: max(len(piece) - extra, 0)]) for extra in range(max_words)]
@@ -153,10 +159,12 @@ class _Grams:
         )
         gram, step = expand(self._length[found])
         listed = nested(self._length[found], parts.take(2 * (self._start[found][gram] + step)))
-        phrases, counts = pc.binary_join(listed, pa.scalar(b" ", pa.large_binary())).value_counts().flatten()
-        phrases = phrases.cast(pa.binary())
-        n_words = pc.count_substring(phrases, " ").to_numpy() + 1
-        return pa.table({"phrase": phrases.view(pa.string()), "n_words": n_words, "count": counts})
+        texts = pc.binary_join(listed, pa.scalar(b" ", pa.large_binary())).dictionary_encode()
+        phrases, kind = texts.dictionary.cast(pa.binary()), texts.indices.to_numpy()
+        bucket = np.empty(len(phrases), np.int64)
+        bucket[kind] = self._cell[found] // BUCKET_SLOTS
+        lang = pa.repeat(self._lang, len(phrases))
+        return pa.table({"bucket": bucket, "lang": lang, "phrase": phrases, "count": np.bincount(kind)})
 
 
 def _frequent_pointers(bucket: pa.Table, min_count: int) -> pa.Table:
@@ -171,3 +179,25 @@ def _frequent_pointers(bucket: pa.Table, min_count: int) -> pa.Table:
     first = run_starts(row)
     per_row = packed(run_ends(first, len(row)) - first, ranks.astype(_ENTRY))
     return pa.table({"block": bucket["block"].take(row[first]), "ranks": per_row})
+
+
+def _tallies(counted: Iterator[pa.Table]) -> Iterator[pa.RecordBatch]:
+    """The counts of many blocks, added up, with one row of lists per bucket."""
+    for held in counted:
+        while len(held) < HELD_PHRASES and (more := next(counted, None)) is not None:
+            held = _summed(pa.concat_tables([held, more]))
+        bucket, *columns = (column.combine_chunks() for column in held.sort_by("bucket").columns)
+        first = run_starts(bucket.to_numpy())
+        lists = (nested(run_ends(first, len(held)) - first, column) for column in columns)
+        yield pa.record_batch([bucket.take(first), *lists], names=held.column_names)
+
+
+def _frequent_phrases(tallies: pa.Table, min_count: int) -> pa.Table:
+    totals = _summed(pa.table({name: pc.list_flatten(tallies[name]) for name in ("lang", "phrase", "count")}))
+    return totals.filter(pc.greater_equal(totals["count"], min_count))
+
+
+def _summed(counts: pa.Table) -> pa.Table:
+    """The sum of ``count`` for each value of the other columns."""
+    keys = counts.column_names[:-1]
+    return counts.group_by(keys, use_threads=False).aggregate([("count", "sum")]).rename_columns([*keys, "count"])

@@ -62,6 +62,7 @@ def test_prefix_polynomials_give_each_stretch_its_own_polynomial():
 def test_counts_are_exact_however_many_fingerprints_collide(spark, monkeypatch, slots):
     monkeypatch.setattr(phrases, "BUCKET_SLOTS", slots)
     monkeypatch.setattr(phrases, "BLOCK_BYTES", 4000)
+    monkeypatch.setattr(phrases, "HELD_PHRASES", 300)
     rows = chatter(1, 200)
     counted = counts_by_hand(rows).items()
     expected = [(lang, " ".join(words), len(words), count) for (lang, words), count in counted if count >= 9]
