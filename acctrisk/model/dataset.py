@@ -56,10 +56,6 @@ class Dataset:
         labels = stratified_split(materialize(self.labels), settings.validation_split, settings.seed)
         return replace(self, labels=labels)
 
-    def stored(self) -> "Dataset":
-        """The dataset with its labels and windows as working tables, for encoding it several ways."""
-        return replace(self, labels=materialize(self.labels), windows=materialize(self.windows))
-
     def sequences(self) -> DataFrame:
         """One row per account: the columns of ``labels`` and the encoded ``steps``."""
         return self.labels.join(gather(self.features.encode(self.windows)), "acct")

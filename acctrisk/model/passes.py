@@ -25,13 +25,15 @@ from acctrisk.functions.columns import json_literal
 from acctrisk.model import network, tasks
 from acctrisk.model.network import Tensors
 from acctrisk.operators.splits import TRAIN
-from acctrisk.session import min_task_rows, task_count
+from acctrisk.session import defaults_applied, min_task_rows, task_count
 from acctrisk.settings import Settings
 from acctrisk.sources import filesystem
 from acctrisk.workspace import UNCOMPRESSED, materialize, scratch_scope
 
 # Packed weights neither repeat nor compress, and a commit says when a table is complete.
 _AS_THEY_ARE = UNCOMPRESSED | {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
+# Both shuffles of a pass have counted partitions, so there is nothing to plan anew between its stages.
+_AS_ONE_JOB = {"spark.sql.adaptive.enabled": "false"}
 _BATCHES_PER_SCORER = 2
 _PARAMETERS_PER_AVERAGER = 1 << 20
 
@@ -69,10 +71,10 @@ class Learner:
         training, scoring = 3 * share * self.n_training / replicas, validated * self.n_held_out / scorers
         return [per_account * training] * replicas + [per_account * scoring] * scorers
 
-    def turn(self, has_state: bool, *leg) -> tasks.Turn:
+    def turn(self, has_state: bool, epoch: int = 0, leg: int = 0, share: float = 0) -> tasks.Turn:
         """What its tasks have to know."""
-        start = None if has_state else self.start
-        return tasks.Turn(self.settings.as_record(), self.width, self.pos_weight, start, *leg)
+        start, sync = None if has_state else self.start, epoch * self.legs + leg
+        return tasks.Turn(self.settings.as_record(), self.width, self.pos_weight, start, epoch, sync, share)
 
 
 class Passes:
@@ -97,15 +99,16 @@ class Passes:
         """
         if not (names := sorted({*epochs, *validated})):
             return {}, None
-        seeds = {name: [self.learners[name].settings.seed, epochs.get(name, 0)] for name in names}
+        numbers = {name: epochs.get(name, 0) for name in names}
+        seeds = {name: [self.learners[name].settings.seed % 2**31, number] for name, number in numbers.items()}
         drawn = self._accounts.where(F.col("model").isin(names))
-        drawn = drawn.withColumn("draw", F.xxhash64(_per_model(seeds, "array<long>"), "acct"))
+        drawn = drawn.withColumn("draw", F.xxhash64(_per_model(seeds, "array<int>"), "acct"))
         states, tables = dict(states), []
         with scratch_scope(self._spark):
             for leg, accounts, shares in self._legs(drawn, epochs):
                 turns = {
-                    name: self.learners[name].turn(bool(states[name]), epochs.get(name, 0), leg, shares.get(name, 0))
-                    for name in names
+                    name: self.learners[name].turn(bool(states[name]), number, leg, shares.get(name, 0))
+                    for name, number in numbers.items()
                 }
                 tables.append(self._write_leg(accounts, states, turns, () if leg else validated))
                 states |= dict.fromkeys(shares, tables[-1])
@@ -166,7 +169,8 @@ class Passes:
             .mapInArrow(lambda batches: tasks.average_chunks(batches, layout), self._schema)
         )
         table = uuid.uuid4().hex
-        averaged.write.options(**_AS_THEY_ARE).parquet(f"{self._folder}/{table}")
+        with defaults_applied(self._spark, _AS_ONE_JOB):
+            averaged.write.options(**_AS_THEY_ARE).parquet(f"{self._folder}/{table}")
         self._written.add(table)
         return table
 

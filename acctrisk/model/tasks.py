@@ -38,15 +38,15 @@ _HEAP_OPTIONS = {-1: 128 << 20, -3: 32 << 20}
 
 
 class Turn(NamedTuple):
-    """One model's part in a pass: it trains on a ``leg`` of an ``epoch``, which has that ``share`` of its accounts."""
+    """One model's part in a pass: it trains on a ``share`` of an ``epoch``, up to the averaging numbered ``sync``."""
 
     settings: dict
     width: int
     pos_weight: float
     start: Tensors | None
-    epoch: int = 0
-    leg: int = 0
-    share: float = 1.0
+    epoch: int
+    sync: int
+    share: float
 
 
 class State:
@@ -130,7 +130,7 @@ def _train(state: State, accounts: Batches, turn: Turn, replica: int) -> Iterato
     """Take one Adam step per mini-batch, and give the new state in chunks."""
     settings, seen, total_loss = turn.settings, 0, 0.0
     # Seeded by position, so that a retried task repeats itself exactly.
-    random = np.random.default_rng([settings["seed"], turn.epoch, turn.leg, replica])
+    random = np.random.default_rng([settings["seed"], turn.sync, replica])
 
     def step(rows: pa.RecordBatch) -> float:
         x = _dense(rows["steps"], state.weights, settings["max_sequence_length"], len(rows))
