@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from acctrisk.errors import InputError
-from acctrisk.functions.columns import or_zero
+from acctrisk.functions.columns import computed_once, or_zero
 from acctrisk.llm.corpus import let, or_empty, staged
 from acctrisk.operators.joins import lookup
 from acctrisk.operators.ordering import row_numbers
@@ -199,7 +199,8 @@ def audit_conversations(formatted: DataFrame, template: Template = INSTRUCT) ->
 
 def _in_pieces(rows: DataFrame, ranges: DataFrame, size: int) -> DataFrame:
     """Add each row's ``piece`` of its range. Only the rows of ranges with several pieces are ranked."""
-    crowded, whole = ranges.where(F.col("n_pieces") > 1).select("key"), F.lit(0).cast("long")
+    # The optimizer would drop a plain constant from the grouping, and then shuffle the texts again for the join.
+    crowded, whole = ranges.where(F.col("n_pieces") > 1).select("key"), computed_once(F.lit(0).cast("long"))
     if crowded.isEmpty():
         return rows.withColumn("piece", whole)
     told_apart = staged(lookup(rows, crowded, "key", "left_semi").withColumn("row", F.monotonically_increasing_id()))
