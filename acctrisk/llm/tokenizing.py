@@ -1,6 +1,7 @@
 """Encoding texts with a ``tokenizers`` vocabulary, each distinct word only once."""
 
 import json
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,7 @@ from acctrisk.llm.words import WHITE_SPACE
 
 # The bytes with which a white-space character beyond ASCII can begin in UTF-8.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
+_AFTER_WORDS = b".,;:!?)\n"
 
 _CALL_BYTES = 1 << 14
 _IDS = pa.list_(pa.uint32())
@@ -20,8 +22,9 @@ _IDS = pa.list_(pa.uint32())
 class Encoder:
     """Gives exactly the ids that the tokenizer gives for whole texts, without its special tokens around them.
 
-    A byte-level BPE never merges across the white space before a word. For such a vocabulary, texts are cut there and
-    the ids of the pieces are remembered, up to ``memory_bytes``. Any other vocabulary gets the whole texts.
+    A byte-level BPE never merges across the white space before a word, or with the punctuation after it. For such a
+    vocabulary, texts are cut there and the ids of the pieces are remembered, up to ``memory_bytes``. Any other
+    vocabulary gets the whole texts.
     """
 
     def __init__(self, definition: str, match_special_tokens: bool, memory_bytes: int):
@@ -30,7 +33,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = not match_special_tokens
-        self._starts_word = _word_starts(json.loads(definition))
+        self._starts_word, self._ends_word = _safe_cuts(json.loads(definition))
         vocabulary = self._tokenizer.get_vocab()
         # A byte-level vocabulary spells each byte as one character.
         self._token_bytes = np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(np.int64)
@@ -45,16 +48,17 @@ class Encoder:
 
     def _cut(self, texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
         data, text_offsets = b"".join(texts), offsets_of([len(text) for text in texts])
-
-        def is_one_of(members: bytes) -> np.ndarray:
-            return np.frombuffer(data.translate(bytes(code in members for code in range(256))), bool)
-
-        begins = np.zeros(len(data) + 1, bool)
-        begins[:-2] = is_one_of(WHITE_SPACE)[:-1] & is_one_of(self._starts_word)[1:]
+        begins = self._before_words(data)
+        begins[1:-1] |= _is_one_of(ascii_letters.encode(), data)[:-1] & _is_one_of(self._ends_word, data)[1:]
         begins[text_offsets] = True
         cuts = np.flatnonzero(begins)
-        pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
-        return pieces, np.searchsorted(cuts, text_offsets)
+        return _between(cuts, data), np.searchsorted(cuts, text_offsets)
+
+    def _before_words(self, data: bytes) -> np.ndarray:
+        """For each place in ``data``, and for its end: whether the white space before a word stands there."""
+        found = np.zeros(len(data) + 1, bool)
+        found[:-2] = _is_one_of(WHITE_SPACE, data)[:-1] & _is_one_of(self._starts_word, data)[1:]
+        return found
 
     def _ids_of(self, pieces: pa.Array) -> pa.ListArray:
         # The memory is looked up in the pieces and not the other way round, which hashes the smaller of the two.
@@ -70,20 +74,18 @@ class Encoder:
         return ids.take(place)
 
     def _tokenized(self, pieces: pa.Array) -> pa.ListArray:
-        """A piece that begins at a cut may follow any other. Strung together, pieces encode twice as fast.
+        """A word with its white space may follow any piece. Strung together, pieces encode twice as fast.
 
         The tokens' lengths then tell where each piece ends. If they do not add up, as for invalid UTF-8, the pieces are
         encoded one by one.
         """
-        strung = []
-        for piece in pieces.to_pylist():
-            if strung and len(piece) > 1 and piece[0] in WHITE_SPACE and piece[1] in self._starts_word:
-                strung[-1] += piece
-            else:
-                strung.append(bytearray(piece))
-        if len(strung) < len(pieces):
-            ids = self._one_by_one(pa.array(strung, pa.large_binary())).flatten()
-            token_edges, edges = offsets_of(self._token_bytes[ids]), offsets_of(pc.binary_length(pieces).to_numpy())
+        edges = offsets_of(pc.binary_length(pieces).to_numpy())
+        data = pc.binary_join(nested([len(pieces)], pieces), pa.scalar(b"", pieces.type))[0].as_py()
+        starts_anew = np.append(~self._before_words(data)[edges[:-1]] | (np.diff(edges) < 2), True)
+        starts_anew[0] = True
+        if not starts_anew.all():
+            ids = self._one_by_one(_between(edges[starts_anew], data)).flatten()
+            token_edges = offsets_of(self._token_bytes[ids])
             first = np.searchsorted(token_edges, edges)
             if token_edges[-1] == edges[-1] and (token_edges[first] == edges).all():
                 return nested(np.diff(first), ids)
@@ -94,8 +96,16 @@ class Encoder:
         return pa.array([encoding.ids for encoding in encodings], _IDS)
 
 
-def _word_starts(definition: dict) -> bytes:
-    """The bytes ahead of whose white space a text can be cut without changing its ids."""
+def _is_one_of(members: bytes, data: bytes) -> np.ndarray:
+    return np.frombuffer(data.translate(bytes(code in members for code in range(256))), bool)
+
+
+def _between(cuts: np.ndarray, data: bytes) -> pa.Array:
+    return pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
+
+
+def _safe_cuts(definition: dict) -> tuple[bytes, bytes]:
+    """The bytes ahead of whose white space a cut changes no ids, and those that can be cut off a letter."""
     splitter, added = definition.get("pre_tokenizer") or {}, definition.get("added_tokens", [])
     plain_byte_level = (
         definition.get("normalizer") is None
@@ -106,4 +116,6 @@ def _word_starts(definition: dict) -> bytes:
         and not any(token["lstrip"] or token["rstrip"] or any(map(str.isspace, token["content"])) for token in added)
     )
     unsafe = _WIDE_SPACE_LEADS + b"".join(token["content"].encode()[:1] for token in added)
-    return bytes(code for code in range(0x21, 0x100) if plain_byte_level and code not in unsafe)
+    starts = bytes(code for code in range(0x21, 0x100) if code not in unsafe)
+    ends = bytes(code for code in _AFTER_WORDS if not any(chr(code) in token["content"] for token in added))
+    return (starts, ends) if plain_byte_level else (b"", b"")

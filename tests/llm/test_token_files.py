@@ -21,7 +21,7 @@ from tests.llm.support import documents, prose
 from tests.support import assert_rows, data_dir, rows_of
 
 PIECES = [" ", " ", "\n", "\r\n", "\t", "\x1c", "\x85", "\xa0", "\u2003", "\u3000", "a", "the", "'s", "'"]
-PIECES += ["7", ".", "é", "я", "字", "😀", "<|endoftext|>", "<"]
+PIECES += ["7", ".", ",", ")", "é", "я", "字", "😀", "<|endoftext|>", "<"]
 TEXTS = st.lists(st.none() | st.lists(st.sampled_from(PIECES), max_size=25).map("".join), max_size=4)
 
 load = cache(Tokenizer.from_file)
