@@ -13,6 +13,9 @@ Tensors = dict[str, np.ndarray]
 ADAM_BETAS = (0.9, 0.999)
 ADAM_EPSILON = 1e-8
 
+# Matrix products are fastest on a multiple of this many accounts.
+_WIDTH_STEP = 8
+
 
 def tensor_shapes(width: int, units: int) -> dict[str, tuple[int, ...]]:
     """Name and shape (outputs x inputs) of every tensor, for event vectors of ``width`` features."""
@@ -35,59 +38,96 @@ def fresh_weights(width: int, units: int, seed: int) -> Tensors:
 
 
 class _Sweep:
-    """One LSTM cell run over all slots of ``x`` from a zero state. ``h`` holds its output per slot."""
+    """One LSTM cell run over all slots of ``x`` from a zero state. ``h`` holds its output per slot.
+
+    Given ``widths``, each slot computes only that many leading accounts, the last of which stands for all the rest.
+    """
 
-    def __init__(self, weights: Tensors, cell: str, x: np.ndarray, keep: bool):
+    def __init__(self, weights: Tensors, cell: str, x: np.ndarray, keep: bool, widths: list[int] | None = None):
         self.names = [f"lstm.{part}_{cell}" for part in ("weight_ih", "weight_hh", "bias_ih", "bias_hh")]
         w_ih, w_hh, b_ih, b_hh = (weights[name] for name in self.names)
-        slots, _, batch = x.shape
-        units = self.units = w_hh.shape[1]
+        (slots, _, batch), units = x.shape, w_hh.shape[1]
         self.matrix = np.column_stack([w_hh, w_ih, b_ih + b_hh])
         # sigmoid(z) = tanh(z / 2) / 2 + 1 / 2, so one tanh serves all four gates and never overflows.
         halved = self.matrix.reshape(4, units, -1) * np.array([0.5, 0.5, 1, 0.5], x.dtype)[:, None, None]
 
-        self.inputs = np.empty((slots + 1, self.matrix.shape[1], batch), x.dtype)
-        self.inputs[0, :units], self.inputs[:-1, units:-1], self.inputs[:, -1] = 0, x, 1
-        kept = slots if keep else 1
-        self.gates = np.empty((kept, 4, units, batch), x.dtype)
-        self.c = np.zeros((kept + 1, units, batch), x.dtype)
-        c = self.c[0]
-        for slot in range(slots):
-            gates = self.gates[slot % kept]
-            np.matmul(halved, self.inputs[slot], out=gates)
+        self.h, self.steps, ones = np.empty((slots, units, batch), x.dtype), [], np.ones((1, batch), x.dtype)
+        h = c = np.zeros((units, 1), x.dtype)
+        for slot, width in enumerate(widths or [batch] * slots):
+            inputs = np.concatenate([_widened(h, width), x[slot, :, :width], ones[:, :width]])
+            gates, c_before = halved @ inputs, _widened(c, width)
             i, f, g, o = np.tanh(gates, out=gates)
             for sigmoid in (gates[:2], o):
                 sigmoid *= 0.5
                 sigmoid += 0.5
-            c = np.add(f * c, i * g, out=self.c[slot % kept + 1])
-            np.multiply(o, np.tanh(c), out=self.inputs[slot + 1, :units])
-        self.h = self.inputs[1:, :units]
-
-    def backward(self, d_h: np.ndarray, gradients: Tensors, to_inputs: bool) -> np.ndarray:
-        """Add this cell's tensors to ``gradients``; give the gradient of ``x`` if ``to_inputs``."""
-        slots, units, batch = d_h.shape
+            c = f * c_before + i * g
+            squashed = np.tanh(c)
+            h = o * squashed
+            self.h[slot] = _widened(h, batch)
+            if keep:
+                self.steps.append((inputs, gates, c_before, squashed, h))
+
+    def backward(self, d_h: np.ndarray, gradients: Tensors, to_inputs: bool = False) -> np.ndarray:
+        """Add this cell's tensors to ``gradients``; give the gradient of ``x`` if ``to_inputs``.
+
+        ``d_h`` may cover only the last slots. Before those, the sweep goes on for as long as the gradient that it
+        carries is larger than the rounding error of ``d_h``.
+        """
+        slots, units, batch = self.h.shape
         back = np.ascontiguousarray(self.matrix[:, : -1 if to_inputs else units].T)
-        d_inputs = np.zeros((slots + 1, len(back), batch), d_h.dtype)
-        d_matrix, d_c = np.zeros_like(self.matrix), np.zeros_like(self.c[0])
+        d_x, d_matrix = np.zeros((slots, len(back) - units, batch), d_h.dtype), np.zeros_like(self.matrix)
         # In blocks of few rows, a product is small enough for BLAS to skip repacking its operands.
-        rows = math.gcd(units, 32)
-        back, d_blocks = back.reshape(-1, rows, 4 * units), d_inputs.reshape(slots + 1, -1, rows, batch)
-        for slot in reversed(range(slots)):
-            i, f, g, o = gates = self.gates[slot]
-            d_out, h = d_h[slot] + d_inputs[slot + 1, :units], self.h[slot]
-            d_c += d_out * (o - h * np.tanh(self.c[slot + 1]))
+        back = back.reshape(-1, math.gcd(units, 32), 4 * units)
+        d_out, d_c = np.zeros((2, units, batch), d_h.dtype)
+        rounding = np.finfo(d_h.dtype).eps * np.abs(d_h[0]).max()
+        for age, (inputs, gates, c_before, squashed, h) in enumerate(reversed(self.steps), 1):
+            (i, f, g, o), width = gates, h.shape[1]
+            d_out, d_c = _folded(d_out, width), _folded(d_c, width)
+            if age <= len(d_h):
+                d_out += _folded(d_h[-age], width)
+            elif np.abs(d_c).max() <= rounding and np.abs(d_out).max() <= rounding:
+                break
+            d_c += d_out * (o - h * squashed)
             d_i, d_f, d_g, d_o = d_gates = 1 - gates
             admitted = d_c * i
             d_c *= f
             d_i *= admitted * g
-            d_f *= d_c * self.c[slot]
+            d_f *= d_c * c_before
             d_g *= admitted * (1 + g)
             d_o *= d_out * h
-            np.matmul(back, d_gates.reshape(4 * units, batch), out=d_blocks[slot])
-            d_matrix += (d_gates @ self.inputs[slot].T.copy()).reshape(d_matrix.shape)
+            d_inputs = (back @ d_gates.reshape(-1, width)).reshape(-1, width)
+            d_out, d_x[-age, :, :width] = d_inputs[:units], d_inputs[units:]
+            d_matrix += (d_gates @ inputs.T.copy()).reshape(d_matrix.shape)
         parts = d_matrix[:, units:-1], d_matrix[:, :units], d_matrix[:, -1], d_matrix[:, -1]
         gradients.update(zip(self.names, parts))
-        return d_inputs[:-1, units:]
+        return d_x
+
+
+class _PaddedSweep:
+    """A sweep that starts in the padding. Accounts that have seen only zeros are in one state, computed once."""
+
+    def __init__(self, weights: Tensors, cell: str, x: np.ndarray):
+        begun = np.logical_or.accumulate(x.any(axis=1))
+        self.longest_first = np.argsort(-begun.sum(axis=0), kind="stable")
+        widths = np.minimum((begun.sum(axis=1) // _WIDTH_STEP + 1) * _WIDTH_STEP, x.shape[2])
+        self.sweep = _Sweep(weights, cell, x.take(self.longest_first, axis=2), keep=True, widths=widths.tolist())
+        self.h = self.sweep.h.take(np.argsort(self.longest_first), axis=2)
+
+    def backward(self, d_h: np.ndarray, gradients: Tensors) -> None:
+        """Add this cell's tensors to ``gradients``."""
+        self.sweep.backward(d_h.take(self.longest_first, axis=2), gradients)
+
+
+def _widened(values: np.ndarray, width: int) -> np.ndarray:
+    """``values`` with their last column repeated up to ``width``."""
+    return values if values.shape[1] == width else values.take(np.arange(width), axis=1, mode="clip")
+
+
+def _folded(gradient: np.ndarray, width: int) -> np.ndarray:
+    """The gradient of the ``width`` columns that were ``_widened``."""
+    if gradient.shape[1] == width:
+        return gradient
+    return np.column_stack([gradient[:, : width - 1], gradient[:, width - 1 :].sum(axis=1)])
 
 
 class ForwardPass:
@@ -100,14 +140,12 @@ class ForwardPass:
             mask = (random.random(values.shape, np.float32) >= dropout) * x.dtype.type(1 / (1 - dropout))
             return values * mask, mask
 
-        def both_ways(layer, inputs):
-            keep = random is not None
-            return _Sweep(weights, layer, inputs, keep), _Sweep(weights, f"{layer}_reverse", inputs[::-1], keep)
-
-        self.weights = weights
-        self.lower = both_ways("l0", x)
+        self.weights, training = weights, random is not None
+        # Scoring shares no padding, so that not even a score's rounding depends on the rest of its batch.
+        onwards = _PaddedSweep(weights, "l0", x) if training else _Sweep(weights, "l0", x, keep=False)
+        self.lower = onwards, _Sweep(weights, "l0_reverse", x[::-1], training)
         between, self.between_mask = drop(np.concatenate([self.lower[0].h, self.lower[1].h[::-1]], axis=1))
-        self.upper = both_ways("l1", between)
+        self.upper = _Sweep(weights, "l1", between, training), _Sweep(weights, "l1_reverse", between[::-1], training)
         self.readout = np.concatenate([sweep.h[-1] for sweep in self.upper])
         hidden = np.maximum(weights["fc1.weight"] @ self.readout + weights["fc1.bias"][:, None], 0)
         self.hidden, self.hidden_mask = drop(hidden)
@@ -122,14 +160,11 @@ class ForwardPass:
             "fc1.weight": d_hidden @ self.readout.T,
             "fc1.bias": d_hidden.sum(axis=1),
         }
-        d_between = []
-        for sweep, d_last in zip(self.upper, np.split(self.weights["fc1.weight"].T @ d_hidden, 2)):
-            d_h = np.zeros_like(sweep.h)
-            d_h[-1] = d_last
-            d_between.append(sweep.backward(d_h, gradients, to_inputs=True))
+        d_readout = np.split(self.weights["fc1.weight"].T @ d_hidden, 2)
+        d_between = [sweep.backward(d_h[None], gradients, to_inputs=True) for sweep, d_h in zip(self.upper, d_readout)]
         d_forward, d_reverse = np.split((d_between[0] + d_between[1][::-1]) * self.between_mask, 2, axis=1)
-        self.lower[0].backward(d_forward, gradients, to_inputs=False)
-        self.lower[1].backward(d_reverse[::-1], gradients, to_inputs=False)
+        self.lower[0].backward(d_forward, gradients)
+        self.lower[1].backward(d_reverse[::-1], gradients)
         return gradients
 
 

@@ -43,6 +43,49 @@ def test_every_gradient_matches_finite_differences(small, dropout):
             assert gradients[name][index] == pytest.approx((losses[0] - losses[1]) / 2e-6, abs=1e-7)
 
 
+def padded_batch(lengths: list[int], slots: int) -> np.ndarray:
+    x = np.random.default_rng(4).normal(size=(slots, 3, len(lengths)))
+    return x * (np.arange(slots, 0, -1)[:, None, None] <= lengths)
+
+
+@pytest.mark.parametrize("lengths", [[1], [0] * 9, [7] * 9, [2] * 8 + [1], [3, 7, 1, 0, 5, 1, 2] * 4])
+def test_shared_padding_changes_neither_logits_nor_gradients(small, lengths):
+    weights, x = small[0], padded_batch(lengths, slots=7)
+    x[-2, :, 0] = 0
+    slope = np.random.default_rng(5).normal(size=len(lengths))
+    trained = network.ForwardPass(weights, x, 0.0, np.random.default_rng(3))
+    assert trained.logits == pytest.approx([logit_of(weights, list(own.T)) for own in x.T], abs=1e-12)
+
+    for name, gradient in trained.gradients(slope).items():
+        nudge = 1e-6 * np.random.default_rng(6).normal(size=gradient.shape)
+        up, down = (network.ForwardPass(weights | {name: weights[name] + step}, x).logits for step in (nudge, -nudge))
+        assert 2 * (gradient * nudge).sum() == pytest.approx(slope @ (up - down), rel=1e-5, abs=1e-13)
+
+
+@pytest.mark.parametrize("forget_bias", [-3, 0, 6])
+def test_single_precision_loses_no_gradient_however_long_the_memory(forget_bias):
+    weights, x = network.fresh_weights(3, 16, seed=1), padded_batch([100, 5, 60, 30] * 5, slots=100)
+    for cell in ("l1", "l1_reverse"):
+        weights[f"lstm.bias_hh_{cell}"][16:32] = forget_bias
+
+    def gradients(dtype):
+        own = {name: tensor.astype(dtype) for name, tensor in weights.items()}
+        return network.ForwardPass(own, x.astype(dtype), 0.3, np.random.default_rng(3)).gradients(np.ones(20, dtype))
+
+    single = gradients(np.float32)
+    for name, exact in gradients(np.float64).items():
+        assert np.abs(single[name] - exact).max() < 1e-5 * np.abs(exact).max()
+
+
+def test_a_long_memory_learns_from_the_middle_of_a_history():
+    weights, x = network.fresh_weights(3, 16, seed=1), np.zeros((200, 3, 1), np.float32)
+    x[100, 0] = 1
+    for cell, forget_bias in {"l0": -9, "l0_reverse": -9, "l1": 4, "l1_reverse": 4}.items():
+        weights[f"lstm.bias_hh_{cell}"][16:32] = forget_bias
+    gradients = network.ForwardPass(weights, x, 0.0, np.random.default_rng(3)).gradients(np.ones(1, np.float32))
+    assert np.abs(gradients["lstm.weight_ih_l0"][:, 0]).max() > 1e-7
+
+
 def test_dropout_drops_its_share_and_keeps_the_mean(small):
     weights, _ = small
     mask = network.ForwardPass(weights, np.ones((50, 3, 100)), 0.3, np.random.default_rng(0)).between_mask
