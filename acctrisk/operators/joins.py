@@ -43,22 +43,21 @@ def hot_key_hashes(rows: DataFrame, key: Sequence[str]) -> list[int]:
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
-    """Join ``rows``, whose keys may be hot, to a ``table`` that has at most a few rows per key.
+    """Join ``rows``, whose keys may be hot, to a ``table`` that has few rows for most keys.
 
     If the table is too large to broadcast, only its rows for the hot keys are. The rows with those keys then
-    stay where they are, and the others are shuffled. ``how`` is an inner or any left join.
+    stay where they are, and the others are shuffled. ``how`` is "inner", "left", "left_semi" or "left_anti".
     """
     on = [on] if isinstance(on, str) else list(on)
     table = measured(table)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), on, how)
     rows = rereadable(rows)
-    hashes = hot_key_hashes(rows, on)
-    hot = F.xxhash64(*on).isin(hashes)
-    if not hashes or table.where(hot).count() > MAX_BROADCAST_ROWS:
+    if not (hashes := hot_key_hashes(rows, on)):
         return rows.join(table, on, how)
-    in_place = rows.where(hot).join(F.broadcast(table.where(hot)), on, how)
-    return rows.where(~hot).join(table, on, how).unionByName(in_place)
+    hot = F.xxhash64(*on).isin(hashes)
+    shuffled = rows.where(~hot).join(table.where(~hot), on, how)
+    return shuffled.unionByName(_join_hot(rows.where(hot), table.where(hot), on, how))
 
 
 def fan_out(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -79,6 +78,17 @@ def fan_out(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     return left.join(right.hint("merge"), on + cell).drop(*cell)
 
 
+def _join_hot(rows: DataFrame, table: DataFrame, on: list[str], how: str) -> DataFrame:
+    """Join on a bounded number of keys. If ``table`` has too many rows even for those, they are cut into grids."""
+    if table.count() <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(table), on, how)
+    keys = F.broadcast(table.select(*on).distinct())
+    if how in ("left_semi", "left_anti"):
+        return rows.join(keys, on, how)
+    pairs = fan_out(rows, table, on)
+    return pairs if how == "inner" else pairs.unionByName(rows.join(keys, on, "left_anti"), allowMissingColumns=True)
+
+
 def _grids(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
     """Lanes per side for the keys with more than one share of the output, so at most one row per share."""
     key = F.xxhash64(*on).alias("_hash")
