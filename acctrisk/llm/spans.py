@@ -3,6 +3,8 @@
 A span is a document's words from ``start`` (counted from 0) up to but not including ``end``.
 """
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -14,13 +16,18 @@ from acctrisk.llm.words import Words
 
 # Beyond this many, the occurrences of a minimiser in one text travel as a single row.
 _MOST_PER_TEXT = 64
+# The share of the texts in which hot minimisers are looked for, and the most that go to the tasks (2 MB). Both shape
+# the work but not the result.
+_SAMPLED_SHARE = 1 / 64
+_MOST_HOT = 1 << 18
 
 
 def shared_passages(docs: DataFrame, window: int, gram: int) -> DataFrame:
     """Passages (``doc_id``, ``start``, ``text``) that hold every ``window`` words which stand in several documents.
 
     Equal windows have equal minimisers of ``gram`` words, so only those are shuffled. A window is kept if its
-    minimiser also occurs in another document. A passage's words are joined by one space.
+    minimiser also occurs in another document. For the hot minimisers that is proved beforehand, so their occurrences
+    never meet in one task. A passage's words are joined by one space.
     """
 
     def cut(chunk: pa.RecordBatch):
@@ -29,7 +36,7 @@ def shared_passages(docs: DataFrame, window: int, gram: int) -> DataFrame:
         return chunk["doc_id"].take(owner), start - words.first[owner], strings(words.phrases(start, end))
 
     texts = docs.select("doc_id", "text")
-    occurrences = minimisers(texts, window, gram)
+    occurrences = minimisers(texts, window, gram, hot_minimisers(texts, window, gram))
     alike = Window.partitionBy("key")
     is_shared = F.col("settled") | (F.min("doc_id").over(alike) < F.max("doc_id").over(alike))
     shared = occurrences.withColumns({"end": F.col("start") + F.col("length"), "shared": is_shared}).where("shared")
@@ -37,23 +44,38 @@ def shared_passages(docs: DataFrame, window: int, gram: int) -> DataFrame:
     return staged(map_chunks(marked, cut, "doc_id long, start int, text string"))
 
 
-def minimisers(texts: DataFrame, window: int, gram: int) -> DataFrame:
+def hot_minimisers(texts: DataFrame, window: int, gram: int) -> np.ndarray:
+    """The commonest of the minimisers that stand in several documents of a sample.
+
+    Each has at least one in ``_MOST_HOT`` of the sample's shared occurrences, which bounds their number.
+    """
+    sampled = minimisers(texts.sample(_SAMPLED_SHARE, seed=0), window, gram).groupBy("key")
+    counted = sampled.agg(F.count("*").alias("rows"), (F.min("doc_id") < F.max("doc_id")).alias("shared"))
+    shared = staged(counted.where("shared"))
+    total = shared.agg(F.sum("rows")).first()[0] or 0
+    return shared.where(F.col("rows") >= total / _MOST_HOT).select("key").toArrow()["key"].to_numpy()
+
+
+def minimisers(texts: DataFrame, window: int, gram: int, known_shared: Sequence[int] = ()) -> DataFrame:
     """Spans that cover all windows, each with its minimiser as ``key`` unless it is ``settled`` as shared already.
 
-    Even the commonest phrase sends only a few rows per chunk to the task of its key.
+    The spans of the ``known_shared`` minimisers get scattered keys. Any other sends only a few rows per chunk to the
+    task of its key.
     """
+    known = np.sort(np.array(known_shared, np.int64).view(np.uint64))
 
     def choose(chunk: pa.RecordBatch):
         words = Words(chunk["text"])
         anchors = words.anchors(window, gram)
         owner = words.owner[anchors.position]
         doc_id, start = chunk["doc_id"].to_numpy().astype(np.int64)[owner], anchors.start - words.first[owner]
-        _, first, kind, counts = np.unique(anchors.hash, return_index=True, return_inverse=True, return_counts=True)
-        # A minimiser that is shared within the chunk needs no answer. One occurrence goes on as a witness for other
-        # chunks and the rest are scattered.
-        settled = np.isin(kind, kind[owner != owner[first][kind]], kind="table")
+        keys, first, kind, counts = np.unique(anchors.hash, return_index=True, return_inverse=True, return_counts=True)
+        is_known = np.searchsorted(known, keys, "right") > np.searchsorted(known, keys)
+        # A minimiser that is shared within the chunk needs no answer either. One occurrence goes on as a witness for
+        # other chunks and the rest are scattered.
+        settled = is_known[kind] | np.isin(kind, kind[owner != owner[first][kind]], kind="table")
         key = np.where(settled, mix(mix(doc_id.view(np.uint64)) + start.view(np.uint64)), anchors.hash)
-        key[first] = anchors.hash[first]
+        key[first[~is_known]] = keys[~is_known]
         # Where one text keeps repeating a minimiser, the first occurrence reaches to the end of the last.
         merged, end = ~settled & (counts[kind] > _MOST_PER_TEXT), anchors.end.copy()
         np.maximum.at(end, first[kind[merged]], anchors.end[merged])

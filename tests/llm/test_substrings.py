@@ -5,9 +5,9 @@ from itertools import groupby
 
 import pytest
 
-from acctrisk.llm import suffix_array
+from acctrisk.llm import spans, suffix_array
 from acctrisk.llm.de_bruijn import remove_repeated_substrings, repeated_paths, unitigs
-from acctrisk.llm.spans import minimisers, remove_spans, shared_passages
+from acctrisk.llm.spans import hot_minimisers, minimisers, remove_spans, shared_passages
 from acctrisk.llm.suffix_array import remove_repeated_passages, sparse_suffix_array
 from tests.llm.support import documents, edited, prose, split
 from tests.support import assert_rows, rows_of, table
@@ -49,6 +49,7 @@ def tangled_corpus(length: int) -> list[tuple]:
 @pytest.mark.parametrize("operator, length", [*zip(OPERATORS, (13, 50)), *zip(OPERATORS, (4, 9))])
 def test_repeats_equal_brute_force(at_scale, operator, length, monkeypatch):
     monkeypatch.setattr(suffix_array, "_BLOCK_BYTES", 12_000)
+    monkeypatch.setattr(spans, "_SAMPLED_SHARE", 0.2)
     rows = tangled_corpus(length)
     assert outcome(operator(documents(at_scale, rows, partitions=5), length)) == by_brute_force(rows, length)
 
@@ -72,6 +73,27 @@ def test_texts_that_repeat_themselves_make_no_hot_key(spark, operator, length):
     assert outcome(operator(docs)) == by_brute_force(rows, length)
 
 
+@pytest.mark.parametrize("n_docs", [600, 1200])
+def test_a_phrase_in_every_chunk_makes_no_hot_key(spark, n_docs):
+    session, phrase = spark.newSession(), prose(0, 13)
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    rows = [(doc_id, prose(doc_id, 13) if doc_id % 3 else phrase) for doc_id in range(n_docs)]
+    texts = table(session, "doc_id long, text string", rows)
+    assert minimisers(texts, 13, 7, hot_minimisers(texts, 13, 7)).select("key").distinct().count() == n_docs
+    assert_rows(shared_passages(texts, 13, 7), [(doc_id, 0, phrase) for doc_id in range(0, n_docs, 3)])
+
+
+def test_the_hot_minimisers_are_bounded_and_change_no_passage(spark, monkeypatch):
+    rows = [(doc_id, prose(0 if doc_id < 30 else doc_id // 2, 13)) for doc_id in range(61)]
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1")
+    texts = table(session, "doc_id long, text string", rows)
+    monkeypatch.setattr(spans, "_SAMPLED_SHARE", 1.0)
+    monkeypatch.setattr(spans, "_MOST_HOT", 4)
+    assert len(hot_minimisers(texts, 13, 7)) == 1
+    assert_rows(shared_passages(texts, 13, 7), [(doc_id, 0, text) for doc_id, text in rows[:60]])
+
+
 def test_unitigs_end_where_walks_join_or_leave(spark):
     words = prose(1, 40).split()
     docs = documents(spark, [" ".join(words), " ".join(words[:30]), " ".join(words[10:20] + ["other"])])
@@ -93,5 +115,5 @@ def test_the_suffix_array_is_sorted_and_sparse(spark):
 
 def test_removal_leaves_the_other_white_space_alone(spark):
     docs = documents(spark, [" a\tb  c\nd e \n", None, "a b", "a b "])
-    spans = table(spark, "doc_id long, start int, end int", [(0, 1, 2), (0, 4, 5), (2, 0, 1), (2, 1, 2), (3, 0, 1)])
-    assert_rows(remove_spans(docs, spans).select("doc_id", "text"), [(0, " a\tc\nd "), (1, None), (2, ""), (3, "b ")])
+    cuts = table(spark, "doc_id long, start int, end int", [(0, 1, 2), (0, 4, 5), (2, 0, 1), (2, 1, 2), (3, 0, 1)])
+    assert_rows(remove_spans(docs, cuts).select("doc_id", "text"), [(0, " a\tc\nd "), (1, None), (2, ""), (3, "b ")])
