@@ -3,6 +3,9 @@
 The targets are grouped into cells around centres that are fitted to a bounded sample. A query first searches its own
 cell, which bounds how far its neighbours can be. It then searches only the cells whose border is nearer than that.
 Both searches compare blocks of bounded size, so a cell with many equal vectors spreads over many tasks.
+
+In many dimensions most borders are near, so the second search sends no vector to the cells that it has to visit.
+Queries and targets are stored once, in bundles, and each task reads one part of either table.
 """
 
 import math
@@ -15,13 +18,17 @@ from pyspark.sql import functions as F
 
 from acctrisk.operators.joins import fan_out, lookup
 from acctrisk.operators.ordering import first_rows
+from acctrisk.session import task_count
 from acctrisk.workspace import LARGE_ROWS, UNCOMPRESSED, materialize
 
 # Sizes that shape the work but not the result. The centres are fitted to at most 65,536 vectors.
 MAX_CELLS = 4096
 SAMPLES_PER_CELL = 16
 BLOCK_VECTORS = 512
+BUNDLE_BLOCKS = 16
 _FITTING_ROUNDS = 5
+# Squared distances from a matrix product are off by far less than this share of the squared lengths.
+_ROUNDING = 1e-9
 
 
 def nearest_neighbours(queries: DataFrame, targets: DataFrame, k: int) -> DataFrame:
@@ -35,15 +42,18 @@ def nearest_neighbours(queries: DataFrame, targets: DataFrame, k: int) -> DataFr
     centres = _fit_centres(targets, k)
     index = _blocks(_in_cells(targets, centres)).withColumnRenamed("members", "targets")
     index = materialize(index, **LARGE_ROWS | UNCOMPRESSED)
+    pairs = queries.select("acct", F.col("acct").alias("neighbour"), F.lit(0.0).alias("distance")).schema.toNullable()
 
-    def search(askers: DataFrame) -> DataFrame:
-        tiles = fan_out(_blocks(_in_cells(askers, centres)), index, ["cell"])
-        columns = queries.select("acct", F.col("acct").alias("neighbour"), F.lit(0.0).alias("distance"))
-        return tiles.mapInArrow(lambda batches: _nearest_in_tiles(batches, k), columns.schema.toNullable())
+    askers = _in_cells(queries.select("acct", "vector"), centres)
+    tiles = fan_out(_blocks(askers), index, ["cell"])
+    at_home = materialize(_best(tiles.mapInArrow(lambda batches: _nearest_in_tiles(batches, k), pairs), k))
 
-    at_home = materialize(_best(search(queries.select("acct", "vector")), k))
     radius = F.when(F.count("*") == k, F.max("distance")).otherwise(math.inf).alias("radius")
-    elsewhere = search(queries.select("acct", "vector").join(at_home.groupBy("acct").agg(radius), "acct"))
+    bounded = askers.join(at_home.groupBy("acct").agg(radius), "acct")
+    members = _bundles(bounded, ["acct"], askers.count() / BLOCK_VECTORS, "members")
+    blocks = _bundles(index, ["cell", "targets.acct"], index.count(), "blocks")
+    meetings = members.crossJoin(blocks.hint("shuffle_replicate_nl"))
+    elsewhere = meetings.mapInArrow(lambda batches: _nearer_elsewhere(batches, centres, k), pairs)
     return _best(at_home.drop("place").unionByName(elsewhere), k).select("acct", "place", "neighbour", "distance")
 
 
@@ -68,21 +78,14 @@ def _fit_centres(targets: DataFrame, k: int) -> np.ndarray:
 
 
 def _in_cells(rows: DataFrame, centres: np.ndarray) -> DataFrame:
-    """Each vector with its own ``cell``. One that has a ``radius`` gets instead every other cell within that."""
+    """Each vector with its own ``cell``."""
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, len(batch) if len(centres) else 0, BLOCK_VECTORS):
                 part = batch[start : start + BLOCK_VECTORS]
-                squares = _squared_distances(_matrix(part["vector"]), centres)
-                row, cell = np.arange(len(part)), squares.argmin(axis=1)
-                if "radius" in part.column_names:
-                    # Two cells meet in the plane halfway between their centres.
-                    apart = np.sqrt(_squared_distances(centres[cell], centres))
-                    apart[row, cell] = np.nan
-                    to_border = (squares - squares[row, cell, None]) / (2 * apart)
-                    row, cell = np.nonzero(to_border <= part["radius"].to_numpy()[:, None])
-                yield part.select(["acct", "vector"]).take(row).append_column("cell", pa.array(cell))
+                cell = _squared_distances(_matrix(part["vector"]), centres).argmin(axis=1)
+                yield part.select(["acct", "vector"]).append_column("cell", pa.array(cell))
 
     return materialize(rows.mapInArrow(place, rows.select("acct", "vector").schema.toNullable().add("cell", "long")))
 
@@ -95,15 +98,66 @@ def _blocks(placed: DataFrame) -> DataFrame:
     return blocks.agg(members).select("cell", "members")
 
 
+def _bundles(rows: DataFrame, key: list[str], n_blocks: float, name: str) -> DataFrame:
+    """A working table of lists, each with as many of ``rows`` as make about ``BUNDLE_BLOCKS`` blocks."""
+    n_bundles = max(1, math.ceil(n_blocks / BUNDLE_BLOCKS))
+    n_tasks = max(min(n_bundles, task_count(rows.sparkSession)), n_bundles // BUNDLE_BLOCKS)
+    dealt = rows.withColumn("bundle", F.pmod(F.xxhash64(*key), F.lit(n_bundles))).repartition(n_tasks, "bundle")
+    bundles = dealt.groupBy("bundle").agg(F.collect_list(F.struct(*rows.columns)).alias(name))
+    return materialize(bundles.select(name), **LARGE_ROWS | UNCOMPRESSED)
+
+
 def _nearest_in_tiles(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for tile in zip(batch["members"], batch["targets"]):
             askers, targets = (side.values for side in tile)
-            left, right = _matrix(askers.field("vector")), _matrix(targets.field("vector"))
-            nearest = np.argsort(_squared_distances(left, right), axis=1, kind="stable")[:, :k]
-            asker, target = np.repeat(np.arange(len(left)), nearest.shape[1]), nearest.ravel()
-            pairs = {"acct": askers.field("acct").take(asker), "neighbour": targets.field("acct").take(target)}
-            yield pa.record_batch(pairs | {"distance": np.linalg.norm(left[asker] - right[target], axis=1)})
+            asker, target, distance = _nearest(_matrix(askers.field("vector")), _matrix(targets.field("vector")), k)
+            yield _pairs(askers, targets, asker, target, distance)
+
+
+def _nearer_elsewhere(batches: Iterator[pa.RecordBatch], centres: np.ndarray, k: int) -> Iterator[pa.RecordBatch]:
+    """Per pair of bundles and query, the ``k`` nearest targets of other cells that lie within its ``radius``."""
+    for batch in batches:
+        for members, blocks in zip(batch["members"], batch["blocks"]):
+            askers, found = members.values, []
+            left = _matrix(askers.field("vector"))
+            home, radius = askers.field("cell").to_numpy(), askers.field("radius").to_numpy()
+            lengths, to_home = (left**2).sum(axis=1), ((left - centres[home]) ** 2).sum(axis=1)
+            slack = _ROUNDING * (lengths + to_home + radius**2)
+            cells = blocks.values.field("cell").to_numpy()
+            further = _squared_distances(centres[cells], left) - to_home - slack
+            for cell, excess, block in zip(cells, further, blocks.values.field("targets")):
+                # Two cells meet in the plane halfway between their centres.
+                apart, near = np.linalg.norm(centres - centres[cell], axis=1), np.flatnonzero(home != cell)
+                near = near[excess[near] / 2 <= radius[near] * apart[home[near]]]
+                right = _matrix(block.values.field("vector"))
+                products = left[near] @ right.T
+                products -= (right**2).sum(axis=1) / 2
+                near = near[lengths[near] - 2 * products.max(axis=1) <= radius[near] ** 2 + slack[near]]
+                asker, target, distance = _nearest(left[near], right, k)
+                kept = distance <= radius[near[asker]]
+                found.append(_pairs(askers, block.values, near[asker[kept]], target[kept], distance[kept]))
+            yield _first_pairs(pa.concat_batches(found), k)
+
+
+def _nearest(left: np.ndarray, right: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each row of ``left`` with its ``k`` nearest rows of ``right``, as both row numbers and the distance."""
+    nearest = np.argsort(_squared_distances(left, right), axis=1, kind="stable")[:, :k]
+    asker, target = np.repeat(np.arange(len(left)), nearest.shape[1]), nearest.ravel()
+    return asker, target, np.linalg.norm(left[asker] - right[target], axis=1)
+
+
+def _pairs(
+    askers: pa.StructArray, targets: pa.StructArray, asker: np.ndarray, target: np.ndarray, distance: np.ndarray
+) -> pa.RecordBatch:
+    names = {"acct": askers.field("acct").take(asker), "neighbour": targets.field("acct").take(target)}
+    return pa.record_batch(names | {"distance": distance})
+
+
+def _first_pairs(pairs: pa.RecordBatch, k: int) -> pa.RecordBatch:
+    pairs = pairs.sort_by([(name, "ascending") for name in ("acct", "distance", "neighbour")])
+    asker = pairs["acct"].dictionary_encode().indices.to_numpy()
+    return pairs.filter(np.arange(len(asker)) - np.searchsorted(asker, asker) < k)
 
 
 def _matrix(vectors: pa.ListArray) -> np.ndarray:

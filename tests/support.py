@@ -2,6 +2,8 @@
 
 import math
 import os
+import uuid
+from collections import Counter
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
@@ -89,6 +91,25 @@ def finishes_epoch(number: int) -> Callable[[dict], bool]:
     return lambda progress: number in map(len, progress.get("epochs", {}).values())
 
 
+@contextmanager
+def traffic(spark: SparkSession) -> Iterator[Counter]:
+    """Once the block ends: what its jobs ``shuffled`` and have ``written``, in rows, and both in ``bytes``."""
+    context, group, totals = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield totals
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    for number in {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}:
+        # Skipped stages are the first that Spark forgets.
+        if tracker.getStageInfo(number):
+            stage = context._jsc.sc().statusStore().lastStageAttempt(number)
+            totals.update(shuffled=stage.shuffleWriteRecords(), written=stage.outputRecords())
+            totals.update(bytes=stage.shuffleWriteBytes() + stage.outputBytes())
+
+
 def pairwise_auc(scored: list[tuple]) -> float | None:
     """The AUC of (label, score) rows, from all pairs."""
     wins = [(high > low) + (high == low) / 2 for one, high in scored if one for zero, low in scored if not zero]

@@ -9,7 +9,7 @@ from acctrisk.operators.sequences import sequences
 from acctrisk.queries import models
 from acctrisk.queries.tables import Tables
 from tests.by_hand import SavedModel
-from tests.support import assert_rows, rows_of, table
+from tests.support import assert_rows, rows_of, table, traffic
 
 
 def vectors_of(spark, vectors: dict):
@@ -53,3 +53,14 @@ def test_precedents_are_nearest_in_the_vectors_that_the_model_scores(spark, awkw
         assert 1 / (1 + np.exp(-logit)) == pytest.approx(saved.probability(saved.histories[acct]), abs=1e-5)
     sides = ({a: v for a, v in vectors.items() if saved.histories[a][0]["label"] == label} for label in (0, 1))
     assert_rows(models.similar_alerted_accounts(spark, awkward_dir), by_brute_force(*sides, 5))
+
+
+def test_in_many_dimensions_a_query_is_not_copied_to_every_cell(at_scale, monkeypatch):
+    monkeypatch.setattr(nearest, "BLOCK_VECTORS", 10)
+    points = np.random.default_rng(1).normal(size=(900, 64)).astype(np.float32)
+    points[::7] = points[0]
+    queries, targets = ({f"{n:03d}": points[n].astype(float) for n in own} for own in (range(500), range(500, 900)))
+    with traffic(at_scale) as moved:
+        found = rows_of(nearest_neighbours(vectors_of(at_scale, queries), vectors_of(at_scale, targets), 5))
+    assert_rows(found, by_brute_force(queries, targets, 5))
+    assert points.nbytes < moved["bytes"] < 15 * points.nbytes
