@@ -16,9 +16,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from acctrisk.operators.joins import fan_out, lookup
+from acctrisk.operators.joins import fan_out, lookup, sparse_lookup
 from acctrisk.operators.lists import listed_accounts
-from acctrisk.operators.transfers import PARTY_KEY, distinct_by_party
+from acctrisk.operators.transfers import PARTY_KEY, distinct_by_party, watched_transfers
 from acctrisk.schema import BEFORE_LEVEL, EVENT_COLUMNS, FLAGS, FROM, NEXT_LEVEL, PAYEE, PAYER, TO
 from acctrisk.workspace import materialize
 
@@ -32,7 +32,7 @@ def _members(entries: DataFrame) -> DataFrame:
 def _dealings(transfers: DataFrame, entries: DataFrame, own: str, other: str, *kept: str) -> DataFrame:
     """The rows with a listed ``acct`` on its ``own`` side and a known account, ``via``, on the ``other``."""
     pairs = transfers.select(F.col(own).alias("acct"), F.col(other).alias("via"), *kept)
-    return lookup(pairs.where(F.col("via").isNotNull()), _members(entries), "acct")
+    return sparse_lookup(pairs.where(F.col("via").isNotNull()), _members(entries), "acct")
 
 
 def payee_links(transfers: DataFrame, entries: DataFrame, dated_by: str | None = None) -> DataFrame:
@@ -78,8 +78,7 @@ def watch_table(
 
 def neighbourhoods(transfers: DataFrame, entries: DataFrame, flags: Sequence[str] = FLAGS) -> DataFrame:
     """One row per entry, flag and distinct transfer, with the columns of both and the linking ``party``."""
-    watches = watch_table(transfers, entries, flags)
-    return fan_out(distinct_by_party(transfers, watches), watches, PARTY_KEY).drop("side")
+    return watched_transfers(transfers, watch_table(transfers, entries, flags)).drop("side")
 
 
 def export_layout(rows: DataFrame) -> DataFrame:
@@ -131,5 +130,4 @@ def upstream_transfers(transfers: DataFrame, entries: DataFrame) -> DataFrame:
     """Per listed account and distinct payer ``via``, the distinct transfers that this payer receives."""
     payers = _dealings(transfers, entries, "to_acct", "from_acct").distinct().withColumnRenamed("via", "party")
     watches = materialize(payers.withColumn("side", F.lit(PAYEE)))
-    received = distinct_by_party(transfers, watches)
-    return fan_out(received, watches, PARTY_KEY).drop("side").withColumnRenamed("party", "via")
+    return watched_transfers(transfers, watches).drop("side").withColumnRenamed("party", "via")

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from acctrisk.errors import InputError
 from acctrisk.functions.columns import or_zero
 from acctrisk.functions.parsing import to_moment, to_number, whole_day
-from acctrisk.operators.joins import fits_broadcast, lookup
+from acctrisk.operators.joins import fits_broadcast, sparse_fan_out, sparse_lookup
 from acctrisk.schema import PAYEE, PAYER
+from acctrisk.session import partition_count
 
 PARTY_KEY = ["side", "party"]
 
@@ -73,15 +74,23 @@ def by_party(transfers: DataFrame) -> DataFrame:
 
 def of_parties(sides: DataFrame, parties: DataFrame) -> DataFrame:
     """The rows of ``by_party`` that belong to the wanted ``parties`` (``party``, and ``side`` if it matters)."""
-    key = [name for name in PARTY_KEY if name in parties.columns]
+    key = _party_key(parties)
     if fits_broadcast(parties, repetitive=True):
         return sides.join(F.broadcast(parties.select(key)), key, "left_semi")
-    return lookup(sides, parties.select(key).distinct(), key, "left_semi")
+    return sparse_lookup(sides, parties.select(key).distinct(), key, "left_semi")
 
 
 def distinct_by_party(transfers: DataFrame, parties: DataFrame) -> DataFrame:
     """The distinct transfers of the wanted ``parties``. The others are dropped before repeats are looked for."""
-    return distinct_transfers(of_parties(by_party(transfers), parties))
+    if fits_broadcast(parties, repetitive=True):
+        return distinct_transfers(of_parties(by_party(transfers), parties))
+    return watched_transfers(transfers, parties.select(_party_key(parties)).distinct())
+
+
+def watched_transfers(transfers: DataFrame, watches: DataFrame) -> DataFrame:
+    """Each distinct transfer with every row of ``watches`` for its payer or payee. It is shuffled once per side."""
+    sides = parse_amounts(by_party(transfers)).drop("load_day")
+    return sparse_fan_out(sides, watches, _party_key(watches), distinct=True)
 
 
 def payment_links(transfers: DataFrame) -> DataFrame:
@@ -109,3 +118,7 @@ def delivery_report(transfers: DataFrame) -> DataFrame:
     return days.join(new, "load_day", "left").select(
         "load_day", "n_rows", or_zero("count").alias("n_new"), *checks, (F.col("n_bad_amount") == 0).alias("passed")
     )
+
+
+def _party_key(parties: DataFrame) -> list[str]:
+    return [name for name in PARTY_KEY if name in parties.columns]
