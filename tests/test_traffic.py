@@ -59,3 +59,9 @@ def test_unrelated_transfers_stay_out_of_the_hops(at_scale, transfers, entries):
     with traffic(at_scale) as moved:
         assert len(rows_of(neighbourhood.neighbourhoods(transfers, entries))) == 5
     assert 0 < moved["shuffled"] < N / 2
+
+
+def test_a_large_delivery_enters_the_ledger_with_one_shuffle_and_one_write(at_scale, transfers, large_writes, tmp_path):
+    with traffic(at_scale) as moved:
+        assert update_ledger(transfers, str(tmp_path)).count() == N + 3
+    assert N < moved["shuffled"] < 1.5 * N and N < moved["written"] < 1.5 * N
