@@ -65,3 +65,11 @@ def test_a_large_delivery_enters_the_ledger_with_one_shuffle_and_one_write(at_sc
     with traffic(at_scale) as moved:
         assert update_ledger(transfers, str(tmp_path)).count() == N + 3
     assert N < moved["shuffled"] < 1.5 * N and N < moved["written"] < 1.5 * N
+
+
+def test_a_large_delivery_is_sorted_once_by_date_and_once_by_party(at_scale, transfers, large_writes, tmp_path):
+    exports = StoredExports.for_lists(accounts(at_scale, "A"), accounts(at_scale, "B"), str(tmp_path))
+    with traffic(at_scale) as moved:
+        exports.refresh(transfers)
+    assert exports.rows().count() == 5
+    assert 3 * N < moved["shuffled"] < 3.5 * N and 3 * N < moved["written"] < 3.5 * N
