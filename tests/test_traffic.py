@@ -73,3 +73,17 @@ def test_a_large_delivery_is_sorted_once_by_date_and_once_by_party(at_scale, tra
         exports.refresh(transfers)
     assert exports.rows().count() == 5
     assert 3 * N < moved["shuffled"] < 3.5 * N and 3 * N < moved["written"] < 3.5 * N
+
+
+def stored(spark, at_scale, transfers: DataFrame, folder: str) -> StoredExports:
+    exports = StoredExports.for_lists(accounts(spark, "A"), accounts(spark, "B"), folder)
+    exports.refresh(spark.read.parquet(*transfers.inputFiles()))
+    return StoredExports(at_scale, folder)
+
+
+def test_a_purge_does_not_sort_the_remaining_transfers_again(spark, at_scale, transfers, large_writes, tmp_path):
+    exports = stored(spark, at_scale, transfers, str(tmp_path))
+    with traffic(at_scale) as moved:
+        exports.expire(30)
+    assert_rows(exports.purges(), [(30, "alert", "A", "FROM", 1, 0, 1), (30, "alert", "A", "NEXT_LEVEL", 0, 1, 0)])
+    assert 0 < moved["shuffled"] < N / 2 and moved["written"] < 3.5 * N
