@@ -87,3 +87,12 @@ def test_a_purge_does_not_sort_the_remaining_transfers_again(spark, at_scale, tr
         exports.expire(30)
     assert_rows(exports.purges(), [(30, "alert", "A", "FROM", 1, 0, 1), (30, "alert", "A", "NEXT_LEVEL", 0, 1, 0)])
     assert 0 < moved["shuffled"] < N / 2 and moved["written"] < 3.5 * N
+
+
+def test_delisting_leaves_the_rows_of_other_candidates_in_place(spark, at_scale, tmp_path):
+    exports = StoredExports.for_lists(accounts(spark, "A"), accounts(spark, "A", *map(str, range(80))), str(tmp_path))
+    exports.refresh(payments(spark, ("A", "X"), *((str(number % 80), "X", str(number)) for number in range(N))))
+    with traffic(at_scale) as moved:
+        changes = StoredExports(at_scale, str(tmp_path)).delist(accounts(at_scale, "A"))
+        assert_rows(changes, [("A", "FROM", True, 1, 0)])
+    assert 0 < moved["shuffled"] < N / 2 and moved["written"] < 1.5 * N
