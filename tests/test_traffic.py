@@ -75,6 +75,17 @@ def test_a_large_delivery_is_sorted_once_by_date_and_once_by_party(at_scale, tra
     assert 3 * N < moved["shuffled"] < 3.5 * N and 3 * N < moved["written"] < 3.5 * N
 
 
+def test_a_large_upsert_is_merged_with_one_shuffle(at_scale, large_writes, tmp_path):
+    scores = store.Store(at_scale, str(tmp_path), {"scores": "id"})
+    scores.append("scores", at_scale.range(N + 1).selectExpr("id", "0L AS score"))
+    changes = at_scale.range(N).selectExpr("id", "xxhash64(id) AS score")
+    with traffic(at_scale) as moved:
+        scores.upsert("scores", changes, ["id"])
+    scores.commit()
+    assert_rows(scores.read("scores"), [*rows_of(changes), (N, 0)])
+    assert moved["shuffled"] == N
+
+
 def stored(spark, at_scale, transfers: DataFrame, folder: str) -> StoredExports:
     exports = StoredExports.for_lists(accounts(spark, "A"), accounts(spark, "B"), folder)
     exports.refresh(spark.read.parquet(*transfers.inputFiles()))
