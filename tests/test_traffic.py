@@ -100,6 +100,15 @@ def test_a_purge_does_not_sort_the_remaining_transfers_again(spark, at_scale, tr
     assert 0 < moved["shuffled"] < N / 2 and moved["written"] < 3.5 * N
 
 
+def test_enlisting_shuffles_only_the_transfers_near_new_accounts(spark, at_scale, transfers, tmp_path, monkeypatch):
+    monkeypatch.setattr(seeking, "MAX_KEYS", 0)
+    exports = stored(spark, at_scale, transfers, str(tmp_path))
+    with traffic(at_scale) as moved:
+        exports.enlist(table(at_scale, "acct string, alert_day int", [("X", 7)]))
+    assert_rows(exports.enlisted_rows().select("acct", "flag"), [("X", "FROM"), ("X", "TO"), ("A", "BEFORE_LEVEL")])
+    assert 0 < moved["shuffled"] < N / 2
+
+
 def test_delisting_leaves_the_rows_of_other_candidates_in_place(spark, at_scale, tmp_path):
     exports = StoredExports.for_lists(accounts(spark, "A"), accounts(spark, "A", *map(str, range(80))), str(tmp_path))
     exports.refresh(payments(spark, ("A", "X"), *((str(number % 80), "X", str(number)) for number in range(N))))
