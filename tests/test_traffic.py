@@ -61,6 +61,13 @@ def test_unrelated_transfers_stay_out_of_the_hops(at_scale, transfers, entries):
     assert 0 < moved["shuffled"] < N / 2
 
 
+def test_unrelated_transfers_stay_out_of_the_exports(at_scale, transfers, tmp_path):
+    with traffic(at_scale) as moved:
+        rows = export_neighbourhoods(transfers, accounts(at_scale, "A"), accounts(at_scale, "B"), str(tmp_path))
+        assert len(rows_of(rows)) == 5
+    assert 0 < moved["shuffled"] < N / 2
+
+
 def test_a_large_delivery_enters_the_ledger_with_one_shuffle_and_one_write(at_scale, transfers, large_writes, tmp_path):
     with traffic(at_scale) as moved:
         assert update_ledger(transfers, str(tmp_path)).count() == N + 3
