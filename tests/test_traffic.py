@@ -68,6 +68,14 @@ def test_unrelated_transfers_stay_out_of_the_exports(at_scale, transfers, tmp_pa
     assert 0 < moved["shuffled"] < N / 2
 
 
+def test_unrelated_transfers_stay_out_of_the_handover(at_scale, transfers, tmp_path):
+    with traffic(at_scale) as moved:
+        export_neighbourhoods(transfers, accounts(at_scale, "A"), accounts(at_scale, "B"), str(tmp_path))
+        histories = exported_histories(at_scale, str(tmp_path)).select("acct", "pos", "amount")
+        assert_rows(histories, [("A", 1, 1.0), ("A", 2, 2.0), ("A", 3, 3.0), ("B", 1, 2.0), ("B", 2, 3.0)])
+    assert 0 < moved["shuffled"] < N / 2
+
+
 def test_a_large_delivery_enters_the_ledger_with_one_shuffle_and_one_write(at_scale, transfers, large_writes, tmp_path):
     with traffic(at_scale) as moved:
         assert update_ledger(transfers, str(tmp_path)).count() == N + 3
