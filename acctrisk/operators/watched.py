@@ -10,13 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from acctrisk.operators.events import clean, content_order, time_order
-from acctrisk.operators.joins import fan_out, lookup
+from acctrisk.operators.joins import fan_out, fits_broadcast, lookup
 from acctrisk.operators.ordering import first_rows
 from acctrisk.operators.sequences import truncate
 from acctrisk.operators.transfers import PARTY_KEY
 from acctrisk.schema import ALERT, EVENT_VALUES
 from acctrisk.session import task_count
-from acctrisk.workspace import materialize
+from acctrisk.workspace import COMPACT, materialize
 
 INSTANT = ("txn_day", "seconds")
 
@@ -28,7 +28,7 @@ def labelled(watches: DataFrame) -> DataFrame:
 
 def party_activity(sides: DataFrame, *kept: str) -> DataFrame:
     """A working table of the timed, cleaned transfers by party."""
-    return materialize(clean(sides).select(*PARTY_KEY, *INSTANT, *EVENT_VALUES, *kept))
+    return materialize(clean(sides).select(*PARTY_KEY, *INSTANT, *EVENT_VALUES, *kept), **COMPACT)
 
 
 def openings(activity: DataFrame, watches: DataFrame, *also: Column) -> DataFrame:
@@ -41,7 +41,10 @@ def openings(activity: DataFrame, watches: DataFrame, *also: Column) -> DataFram
 def recent_events(activity: DataFrame, watches: DataFrame, length: int) -> DataFrame:
     """Each account's events, as far as they can be among its last ``length``."""
     recent = first_rows(activity, PARTY_KEY, [*INSTANT, *EVENT_VALUES], length, "recency", descending=True)
-    recent = materialize(recent.repartition(task_count(activity.sparkSession), "party", "recency"))
+    if fits_broadcast(watches, repetitive=True):
+        # A broadcast join does not spread a hub's events by itself.
+        recent = recent.repartition(task_count(activity.sparkSession), "party", "recency")
+    recent = materialize(recent, **COMPACT)
     # An account listed k times sees each event k times, as far as the party's later events leave room.
     room = F.greatest(length - (F.col("recency") - 1) * F.col("times_listed"), F.lit(0))
     copies = F.array_repeat(F.lit(0), F.least(room, F.col("times_listed")).cast("int"))

@@ -76,6 +76,13 @@ def test_unrelated_transfers_stay_out_of_the_handover(at_scale, transfers, tmp_p
     assert 0 < moved["shuffled"] < N / 2
 
 
+def test_unrelated_transfers_stay_out_of_the_fitted_sequences(at_scale, transfers, entries):
+    with traffic(at_scale) as moved:
+        sequences = Dataset.from_transfers(transfers, entries).sequences()
+        assert_rows(sequences.selectExpr("acct", "label", "size(steps)"), [("A", 1, 3), ("B", 0, 2)])
+    assert 0 < moved["shuffled"] < N / 2
+
+
 def test_a_large_delivery_enters_the_ledger_with_one_shuffle_and_one_write(at_scale, transfers, large_writes, tmp_path):
     with traffic(at_scale) as moved:
         assert update_ledger(transfers, str(tmp_path)).count() == N + 3
