@@ -61,6 +61,13 @@ def test_unrelated_transfers_stay_out_of_the_hops(at_scale, transfers, entries):
     assert 0 < moved["shuffled"] < N / 2
 
 
+def test_a_watched_transfer_is_shuffled_once_and_never_stored(at_scale, transfers):
+    entries = list_entries(accounts(at_scale), accounts(at_scale, *(f"payee{number}" for number in range(20))))
+    with traffic(at_scale) as moved:
+        assert len(rows_of(neighbourhood.neighbourhoods(transfers, entries))) == N
+    assert N < moved["shuffled"] < 1.5 * N and moved["written"] < N / 2
+
+
 def test_unrelated_transfers_stay_out_of_the_exports(at_scale, transfers, tmp_path):
     with traffic(at_scale) as moved:
         rows = export_neighbourhoods(transfers, accounts(at_scale, "A"), accounts(at_scale, "B"), str(tmp_path))
