@@ -90,6 +90,12 @@ def test_unrelated_transfers_stay_out_of_the_fitted_sequences(at_scale, transfer
     assert 0 < moved["shuffled"] < N / 2
 
 
+def test_unrelated_transfers_stay_out_of_the_windows(at_scale, transfers, entries):
+    with traffic(at_scale) as moved:
+        assert len(rows_of(Dataset.from_transfers(transfers, entries, fit=False).windows)) == 5
+    assert 0 < moved["shuffled"] < N / 2
+
+
 def test_a_large_delivery_enters_the_ledger_with_one_shuffle_and_one_write(at_scale, transfers, large_writes, tmp_path):
     with traffic(at_scale) as moved:
         assert update_ledger(transfers, str(tmp_path)).count() == N + 3
