@@ -68,6 +68,12 @@ def test_a_watched_transfer_is_shuffled_once_and_never_stored(at_scale, transfer
     assert N < moved["shuffled"] < 1.5 * N and moved["written"] < N / 2
 
 
+def test_unrelated_transfers_stay_out_of_the_hub_counts(at_scale, transfers, entries):
+    with traffic(at_scale) as moved:
+        assert_rows(neighbourhood.hub_fanout(transfers, entries).select("via", "second_hop_rows"), [("X", 1), ("B", 0)])
+    assert 0 < moved["shuffled"] < N / 2
+
+
 def test_unrelated_transfers_stay_out_of_the_exports(at_scale, transfers, tmp_path):
     with traffic(at_scale) as moved:
         rows = export_neighbourhoods(transfers, accounts(at_scale, "A"), accounts(at_scale, "B"), str(tmp_path))
