@@ -3,15 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from acctrisk.functions.columns import or_zero
 from acctrisk.graph.links import HOPS_PER_WRITE, Links
 from acctrisk.operators.joins import lookup
 from acctrisk.operators.lists import distinct_accounts
 from acctrisk.operators.transfers import by_party, distinct_transfers, payment_links
 from acctrisk.session import record_table
-from acctrisk.workspace import materialize
+from acctrisk.workspace import COMPACT, materialize
 
-# An account's node is its name behind a one-letter mark, so no account can be taken for the pool.
-_MARK, _POOL = "a", "pool"
+# Every iteration sends about one row per link, so accounts travel as numbers. Theirs are never negative.
+_POOL = -1
 
 
 def propagate_risk(transfers: DataFrame, alerts: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -20,36 +21,48 @@ def propagate_risk(transfers: DataFrame, alerts: DataFrame, iterations: int = 20
     Risk starts on the alerted accounts. In each iteration every account hands ``damping`` of its risk to its
     payees, in proportion to the number of transfers. Whatever is not handed on returns to the alerted accounts.
     """
-    alerted = materialize(distinct_accounts(alerts))
+    spark, alerted = transfers.sparkSession, materialize(distinct_accounts(alerts))
     n_alerted = alerted.count()
-    parts = by_party(transfers).select(F.col("party").alias("acct"), F.lit(0.0).alias("risk"))
-    if n_alerted:
-        state = record_table(transfers.sparkSession, [{"acct": _POOL, "risk": 1.0}], "acct string, risk double")
-        received = F.sum(F.col("risk") * F.col("share")).alias("risk")
-        with Links(_moves(transfers, alerted, n_alerted, damping)) as graph:
-            for hop in range(1, iterations + 1):
-                state = graph.out_of(state).groupBy(F.col("dst").alias("acct")).agg(received)
-                if hop % HOPS_PER_WRITE == 0 or hop == iterations:
-                    state = materialize(state)
-        pooled = state.where(F.col("acct") == _POOL).first().risk
-        handed = state.where(F.col("acct") != _POOL).select(F.substr("acct", F.lit(2)), "risk")
-        parts = parts.union(handed).union(alerted.withColumn("risk", F.lit(pooled / n_alerted)))
-    return parts.groupBy("acct").agg(F.sum("risk").alias("risk"))
-
-
-def _moves(transfers: DataFrame, alerted: DataFrame, n_alerted: int, damping: float) -> DataFrame:
+    names = by_party(transfers).select(F.col("party").alias("acct")).union(alerted).distinct()
+    if not n_alerted:
+        return names.withColumn("risk", F.lit(0.0))
+    # Numbered by their place in a stored table, the accounts get the same numbers in a retried task.
+    nodes = materialize(materialize(names).withColumn("node", F.monotonically_increasing_id()))
+    sources = materialize(lookup(nodes, alerted, "acct", "left_semi").select("node"))
+    state = record_table(spark, [{"acct": _POOL, "risk": 1.0}], "acct long, risk double")
+    received = F.sum(F.col("risk") * F.col("share")).alias("risk")
+    with Links(_moves(_weights(transfers, nodes), sources, n_alerted, damping)) as graph:
+        for hop in range(1, iterations + 1):
+            state = graph.out_of(state).groupBy(F.col("dst").alias("acct")).agg(received)
+            if hop % HOPS_PER_WRITE == 0 or hop == iterations:
+                state = materialize(state)
+    pooled = state.where(F.col("acct") == _POOL).first().risk
+    parts = state.toDF("node", "risk").union(sources.withColumn("risk", F.lit(pooled / n_alerted)))
+    risks = parts.groupBy("node").agg(F.sum("risk").alias("risk"))
+    return nodes.join(risks, "node", "left").select("acct", or_zero("risk").alias("risk"))
+
+
+def _weights(transfers: DataFrame, nodes: DataFrame) -> DataFrame:
+    """A working table with the ``count`` of distinct transfers from each node ``src`` to each node ``dst``."""
+    links = distinct_transfers(payment_links(transfers)).groupBy("src", "dst").count()
+    for end in ("src", "dst"):
+        numbered = lookup(materialize(links, **COMPACT), nodes.toDF(end, "node"), end)
+        links = numbered.drop(end).withColumnRenamed("node", end)
+    return materialize(links, **COMPACT)
+
+
+def _moves(weights: DataFrame, alerted: DataFrame, n_alerted: int, damping: float) -> DataFrame:
     """The ``share`` of each node's risk that goes to each other node in one iteration.
 
     Returned risk rests in one extra node, the pool, which hands it on just as the alerted accounts would together.
     So an iteration needs no total from the one before, and several can run in one job.
     """
-    weights = materialize(distinct_transfers(payment_links(transfers)).groupBy("src", "dst").count())
     totals = materialize(weights.groupBy("src").agg(F.sum("count").alias("total")))
     paid = lookup(weights, totals, "src").withColumn("share", damping * F.col("count") / F.col("total"))
     pooled = lookup(paid, alerted.toDF("src"), "src").groupBy("dst").agg((F.sum("share") / n_alerted).alias("share"))
 
-    src, dst = (F.concat(F.lit(_MARK), end).alias(end) for end in ("src", "dst"))
-    handed = materialize(paid.select(src, dst, "share").union(pooled.select(F.lit(_POOL), dst, "share")))
-    nodes = handed.select("dst").union(record_table(transfers.sparkSession, [{"dst": _POOL}], "dst string"))
+    pool = F.lit(_POOL).cast("long")
+    handed = materialize(paid.select("src", "dst", "share").union(pooled.select(pool, "dst", "share")))
+    nodes = handed.select("dst").union(record_table(weights.sparkSession, [{"dst": _POOL}], "dst long"))
     outflows = handed.select("src", "share").union(nodes.withColumn("share", F.lit(0.0)))
-    return handed.union(outflows.groupBy("src").agg(F.lit(_POOL), 1 - F.sum("share")))
+    return handed.union(outflows.groupBy("src").agg(pool, 1 - F.sum("share")))

@@ -157,3 +157,12 @@ def test_delisting_leaves_the_rows_of_other_candidates_in_place(spark, at_scale,
         changes = StoredExports(at_scale, str(tmp_path)).delist(accounts(at_scale, "A"))
         assert_rows(changes, [("A", "FROM", True, 1, 0)])
     assert 0 < moved["shuffled"] < N / 2 and moved["written"] < 1.5 * N
+
+
+def test_the_length_of_account_names_does_not_weigh_on_each_iteration(at_scale):
+    dice = random.Random(0)
+    names = [dice.randbytes(1000).hex() for _ in range(200)]
+    ring = payments(at_scale, *zip(names, names[1:] + names[:1]))
+    with traffic(at_scale) as moved:
+        assert_rows(propagate_risk(ring, accounts(at_scale, *names)), [(name, 1 / 200) for name in names])
+    assert 0 < moved["bytes"] < 30 * sum(map(len, names))
