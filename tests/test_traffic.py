@@ -74,6 +74,13 @@ def test_unrelated_transfers_stay_out_of_the_hub_counts(at_scale, transfers, ent
     assert 0 < moved["shuffled"] < N / 2
 
 
+def test_unrelated_transfers_stay_out_of_the_sizes(at_scale, transfers, entries):
+    with traffic(at_scale) as moved:
+        sizes = neighbourhood.neighbourhood_sizes(transfers, entries)
+        assert_rows(sizes.select("acct", "export_rows"), [("A", 3), ("B", 2)])
+    assert 0 < moved["shuffled"] < N / 2
+
+
 def test_unrelated_transfers_stay_out_of_the_exports(at_scale, transfers, tmp_path):
     with traffic(at_scale) as moved:
         rows = export_neighbourhoods(transfers, accounts(at_scale, "A"), accounts(at_scale, "B"), str(tmp_path))
