@@ -61,6 +61,12 @@ def test_unrelated_transfers_stay_out_of_the_hops(at_scale, transfers, entries):
     assert 0 < moved["shuffled"] < N / 2
 
 
+def test_unrelated_transfers_stay_out_of_a_single_hop(at_scale, transfers, entries):
+    with traffic(at_scale) as moved:
+        assert_rows(neighbourhood.neighbourhoods(transfers, entries, ["NEXT_LEVEL"]).select("txn_amt"), [(2.0,)])
+    assert 0 < moved["shuffled"] < N / 2
+
+
 def test_a_watched_transfer_is_shuffled_once_and_never_stored(at_scale, transfers):
     entries = list_entries(accounts(at_scale), accounts(at_scale, *(f"payee{number}" for number in range(20))))
     with traffic(at_scale) as moved:
