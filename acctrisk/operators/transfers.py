@@ -121,7 +121,10 @@ def delivery_report(transfers: DataFrame) -> DataFrame:
         .groupBy("load_day")
         .agg(F.count("*").alias("n_rows"), *(F.count_if(name).alias(name) for name in checks))
     )
-    new = delivery_history(parse_amounts(transfers)).groupBy(F.col("first_load_day").alias("load_day")).count()
+    # Nearly all rows differ, so grouping them before the shuffle would only hold a scan's whole part in memory.
+    n_parts = partition_count(transfers.sparkSession, transfers.count())
+    dealt = parse_amounts(transfers).repartition(n_parts, *transfers.drop("txn_amt", "load_day").columns)
+    new = delivery_history(dealt).groupBy(F.col("first_load_day").alias("load_day")).count()
     return days.join(new, "load_day", "left").select(
         "load_day", "n_rows", or_zero("count").alias("n_new"), *checks, (F.col("n_bad_amount") == 0).alias("passed")
     )

@@ -179,3 +179,10 @@ def test_the_length_of_account_names_does_not_weigh_on_each_iteration(at_scale):
     with traffic(at_scale) as moved:
         assert_rows(propagate_risk(ring, accounts(at_scale, *names)), [(name, 1 / 200) for name in names])
     assert 0 < moved["bytes"] < 30 * sum(map(len, names))
+
+
+def test_the_delivery_report_groups_transfers_only_in_tasks_of_bounded_size(transfers, monkeypatch):
+    monkeypatch.setattr(session, "MAX_TASK_ROWS", 100, raising=False)
+    plan = delivery_report(transfers)._jdf.queryExecution().executedPlan().toString().splitlines()
+    (dealt,) = (place for place, line in enumerate(plan) if "Exchange hashpartitioning(from_acct" in line)
+    assert ", 41)" in plan[dealt] and not any("Aggregate" in line for line in plan[dealt:])
