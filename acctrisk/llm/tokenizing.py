@@ -49,6 +49,8 @@ class Encoder:
     def _cut(self, texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
         data, text_offsets = b"".join(texts), offsets_of([len(text) for text in texts])
         begins = self._before_words(data)
+        # The white space that ends a text does not belong to the first word of the next.
+        begins[text_offsets[text_offsets > 0] - 1] = False
         begins[1:-1] |= _is_one_of(ascii_letters.encode(), data)[:-1] & _is_one_of(self._ends_word, data)[1:]
         begins[text_offsets] = True
         cuts = np.flatnonzero(begins)

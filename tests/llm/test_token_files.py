@@ -127,3 +127,10 @@ def test_unsorted_output_keeps_the_order_and_is_never_overwritten(spark, tmp_pat
     (tmp_path / f"{shard.name}.tokens").write_bytes(b"")
     with pytest.raises(Exception, match="do not match the manifest"):
         read_back(spark, tmp_path)
+
+
+def test_white_space_at_the_end_of_a_text_is_encoded_apart_from_the_next_text():
+    texts = ["", "\n\n", "a", "b\n\n", "", "c"]
+    ids, counts = Encoder(Path(default_tokenizer()).read_text(), True, memory_bytes=5000).encode(pa.array(texts))
+    expected = plainly(texts, str(default_tokenizer()), True)
+    assert (ids.tolist(), counts.tolist()) == (sum(expected, []), list(map(len, expected)))
