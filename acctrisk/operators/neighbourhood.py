@@ -110,7 +110,7 @@ def hub_fanout(transfers: DataFrame, entries: DataFrame) -> DataFrame:
         .agg(F.sum("times_listed").alias("n_entries"))
     )
     volumes = (
-        distinct_by_party(transfers, hubs)
+        distinct_by_party(transfers, hubs, strays=True)
         .groupBy("party")
         .agg(F.count_if(F.col("side") == PAYER).alias("n_out"), F.count_if(F.col("side") == PAYEE).alias("n_in"))
     )

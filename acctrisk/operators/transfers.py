@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from acctrisk.errors import InputError
 from acctrisk.functions.columns import or_zero
 from acctrisk.functions.parsing import to_moment, to_number, whole_day
-from acctrisk.operators.joins import fits_broadcast, sparse_fan_out, sparse_lookup
+from acctrisk.operators.joins import fits_broadcast, likely_matches, sparse_fan_out, sparse_lookup, split_repeats
 from acctrisk.schema import PAYEE, PAYER
 from acctrisk.session import partition_count
 
@@ -79,16 +79,28 @@ def by_party(transfers: DataFrame) -> DataFrame:
     return sides.withColumn("party", party).where(F.col("party").isNotNull())
 
 
-def of_parties(sides: DataFrame, parties: DataFrame) -> DataFrame:
-    """The rows of ``by_party`` that belong to the wanted ``parties`` (``party``, and ``side`` if it matters)."""
+def of_parties(sides: DataFrame, parties: DataFrame, strays: bool = False) -> DataFrame:
+    """The rows of ``by_party`` that belong to the wanted ``parties`` (``party``, and ``side`` if it matters).
+
+    Before a join with the parties, allow ``strays``: a few rows of other parties then pass too, and none is shuffled.
+    """
     key = _party_key(parties)
     if fits_broadcast(parties, repetitive=True):
         return sides.join(F.broadcast(parties.select(key)), key, "left_semi")
+    if strays:
+        return likely_matches(sides, parties, key)
     return sparse_lookup(sides, parties.select(key).distinct(), key, "left_semi")
 
 
-def distinct_by_party(transfers: DataFrame, parties: DataFrame) -> DataFrame:
-    """The distinct transfers of the wanted ``parties``. The others are dropped before repeats are looked for."""
+def distinct_by_party(transfers: DataFrame, parties: DataFrame, strays: bool = False) -> DataFrame:
+    """The distinct transfers of the wanted ``parties``. The others are dropped before repeats are looked for.
+
+    With the ``strays`` of ``of_parties``, only the transfers that hash like another one are shuffled.
+    """
+    if strays:
+        sides = parse_amounts(of_parties(by_party(transfers), parties, strays=True)).drop("load_day")
+        repeated, single = split_repeats(sides, sides.columns, 2 * transfers.count())
+        return single.unionByName(repeated.distinct())
     if fits_broadcast(parties, repetitive=True):
         return distinct_transfers(of_parties(by_party(transfers), parties))
     return watched_transfers(transfers, parties.select(_party_key(parties)).distinct())

@@ -19,6 +19,7 @@ from acctrisk.workspace import materialize
 from tests.support import accounts, assert_rows, payments, rows_of, table, traffic
 
 N = 4000
+NAME_BYTES = 4_000_000
 
 
 @pytest.fixture(scope="module")
@@ -34,6 +35,15 @@ def entries(at_scale) -> DataFrame:
     return list_entries(accounts(at_scale, "A"), accounts(at_scale, "B"))
 
 
+@pytest.fixture(scope="module")
+def bulky(at_scale) -> DataFrame:
+    """A pays X, which pays 500 accounts whose names add up to ``NAME_BYTES``. Two payments are sent again."""
+    dice = random.Random(0)
+    names = [dice.randbytes(NAME_BYTES // 1000).hex() for _ in range(500)]
+    again = [("X", names[0], "-0"), ("X", names[1], "1.0")]
+    return materialize(payments(at_scale, ("A", "X"), *(("X", name, str(n)) for n, name in enumerate(names)), *again))
+
+
 @pytest.fixture
 def large_writes(monkeypatch) -> None:
     monkeypatch.setattr(store, "SORT_AT_BYTES", 10_000)
@@ -186,3 +196,19 @@ def test_the_delivery_report_groups_transfers_only_in_tasks_of_bounded_size(tran
     plan = delivery_report(transfers)._jdf.queryExecution().executedPlan().toString().splitlines()
     (dealt,) = (place for place, line in enumerate(plan) if "Exchange hashpartitioning(from_acct" in line)
     assert ", 41)" in plan[dealt] and not any("Aggregate" in line for line in plan[dealt:])
+
+
+@pytest.mark.parametrize("most_words", [1, 1000])
+def test_every_repeat_is_found_however_crowded_the_filter(at_scale, most_words, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", most_words)
+    zeros = [(None, 0.0), (None, -0.0), ("alone", -0.0)]
+    rows = table(at_scale, "key string, amount double", [(str(n % 150), None) for n in range(170)] + zeros)
+    repeated, single = joins.split_repeats(rows, rows.columns, 173)
+    assert sorted(map(repr, rows_of(single.union(repeated.distinct())))) == sorted(map(repr, rows_of(rows.distinct())))
+    assert not single.isEmpty()
+
+
+def test_a_hubs_transfers_are_counted_without_moving_them(at_scale, bulky, entries):
+    with traffic(at_scale) as moved:
+        assert_rows(neighbourhood.hub_fanout(bulky, entries).select("via", "n_out", "n_in"), [("X", 500, 1)])
+    assert 0 < moved["bytes"] < NAME_BYTES / 4
