@@ -89,7 +89,7 @@ def export_layout(rows: DataFrame) -> DataFrame:
 def neighbourhood_sizes(transfers: DataFrame, entries: DataFrame) -> DataFrame:
     """Per listed account, its number of transfers under each flag and the export rows they come to."""
     watches = watch_table(transfers, listed_accounts(entries))
-    volumes = distinct_by_party(transfers, watches).groupBy(PARTY_KEY).count()
+    volumes = distinct_by_party(transfers, watches, strays=True).groupBy(PARTY_KEY).count()
     counts = {f"n_{flag.lower()}": flag for flag in (FROM, TO, NEXT_LEVEL, BEFORE_LEVEL)}
     return (
         lookup(watches, volumes, PARTY_KEY, "left")

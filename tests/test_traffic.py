@@ -212,3 +212,10 @@ def test_a_hubs_transfers_are_counted_without_moving_them(at_scale, bulky, entri
     with traffic(at_scale) as moved:
         assert_rows(neighbourhood.hub_fanout(bulky, entries).select("via", "n_out", "n_in"), [("X", 500, 1)])
     assert 0 < moved["bytes"] < NAME_BYTES / 4
+
+
+def test_neighbourhoods_are_sized_without_moving_their_transfers(at_scale, bulky, entries):
+    with traffic(at_scale) as moved:
+        sizes = neighbourhood.neighbourhood_sizes(bulky, entries)
+        assert_rows(sizes.select("acct", "export_rows"), [("A", 501), ("B", 0)])
+    assert 0 < moved["bytes"] < NAME_BYTES / 4
