@@ -10,7 +10,7 @@ from acctrisk.graph.propagation import propagate_risk
 from acctrisk.model.dataset import Dataset
 from acctrisk.operators import joins, neighbourhood
 from acctrisk.operators.lists import list_entries
-from acctrisk.operators.transfers import delivery_report
+from acctrisk.operators.transfers import delivery_report, watched_transfers
 from acctrisk.plans.export import export_neighbourhoods, exported_histories
 from acctrisk.plans.ledger import update_ledger
 from acctrisk.plans.stored_exports import StoredExports
@@ -219,3 +219,10 @@ def test_neighbourhoods_are_sized_without_moving_their_transfers(at_scale, bulky
         sizes = neighbourhood.neighbourhood_sizes(bulky, entries)
         assert_rows(sizes.select("acct", "export_rows"), [("A", 501), ("B", 0)])
     assert 0 < moved["bytes"] < NAME_BYTES / 4
+
+
+def test_the_watches_of_a_hop_are_not_copied_for_its_join(at_scale, transfers):
+    watches = materialize(at_scale.range(N).selectExpr("id AS acct", "'payer' AS side", "'X' AS party"))
+    with traffic(at_scale) as moved:
+        assert len(rows_of(watched_transfers(transfers, watches))) == N
+    assert 0 < moved["written"] < N / 2
