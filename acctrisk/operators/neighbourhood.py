@@ -20,7 +20,7 @@ from acctrisk.operators.joins import fan_out, lookup, sparse_lookup
 from acctrisk.operators.lists import listed_accounts
 from acctrisk.operators.transfers import PARTY_KEY, distinct_by_party, watched_transfers
 from acctrisk.schema import BEFORE_LEVEL, EVENT_COLUMNS, FLAGS, FROM, NEXT_LEVEL, PAYEE, PAYER, TO
-from acctrisk.workspace import materialize
+from acctrisk.workspace import COMPACT, materialize
 
 LINK_KEY = ["list_name", "acct", "via"]
 
@@ -73,7 +73,7 @@ def watch_table(
     if {NEXT_LEVEL, BEFORE_LEVEL} & set(flags):
         links = fan_out(payee_links(transfers, entries, dated_by), entries, ["list_name", "acct"])
         watches = watches.unionByName(link_watches(links), allowMissingColumns=True)
-    return materialize(watches.where(F.col("flag").isin(*flags)))
+    return materialize(watches.where(F.col("flag").isin(*flags)), **COMPACT)
 
 
 def neighbourhoods(transfers: DataFrame, entries: DataFrame, flags: Sequence[str] = FLAGS) -> DataFrame:

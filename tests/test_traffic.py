@@ -15,7 +15,7 @@ from acctrisk.plans.export import export_neighbourhoods, exported_histories
 from acctrisk.plans.ledger import update_ledger
 from acctrisk.plans.stored_exports import StoredExports
 from acctrisk.sources import seeking, store
-from acctrisk.workspace import materialize
+from acctrisk.workspace import materialize, planned_bytes
 from tests.support import accounts, assert_rows, payments, rows_of, table, traffic
 
 N = 4000
@@ -226,3 +226,10 @@ def test_the_watches_of_a_hop_are_not_copied_for_its_join(at_scale, transfers):
     with traffic(at_scale) as moved:
         assert len(rows_of(watched_transfers(transfers, watches))) == N
     assert 0 < moved["written"] < N / 2
+
+
+def test_watches_are_stored_in_less_room_than_their_random_names(at_scale, bulky):
+    entries = list_entries(accounts(at_scale), bulky.selectExpr("to_acct AS acct").distinct())
+    watches = neighbourhood.watch_table(bulky, entries, ["TO"])
+    # Each name is there twice, as the account and as the party.
+    assert watches.count() == 501 and planned_bytes(watches) < 1.5 * NAME_BYTES
