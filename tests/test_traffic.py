@@ -233,3 +233,11 @@ def test_watches_are_stored_in_less_room_than_their_random_names(at_scale, bulky
     watches = neighbourhood.watch_table(bulky, entries, ["TO"])
     # Each name is there twice, as the account and as the party.
     assert watches.count() == 501 and planned_bytes(watches) < 1.5 * NAME_BYTES
+
+
+def test_transfers_that_were_sent_once_are_stored_without_a_shuffle(at_scale, bulky, tmp_path):
+    exports = StoredExports.for_lists(accounts(at_scale, "A"), accounts(at_scale), str(tmp_path))
+    with traffic(at_scale) as moved:
+        exports.refresh(bulky)
+    assert exports.rows().count() == 501
+    assert 0 < moved["bytes"] < 2.7 * NAME_BYTES
