@@ -44,12 +44,13 @@ class Dataset:
         """
         length, features = settings.max_sequence_length, None
         watches = watched.labelled(watch_table(transfers, listed_accounts(entries)))
-        activity = watched.party_activity(distinct_by_party(transfers, watches))
+        activity = watched.party_activity(distinct_by_party(transfers, watches, strays=True))
         if fit:
             audiences = watches.groupBy(*PARTY_KEY, "flag").agg(F.sum("times_listed").alias("copies"))
             features = FeatureState.fit(lookup(activity, audiences, PARTY_KEY), settings.feature_groups, "copies")
-        labels = event_ops.account_labels(watched.openings(activity, watches))
-        return cls(labels, watched.last_windows(watched.recent_events(activity, watches, length), length), features)
+        opened = watched.openings(activity, watches, length)
+        labels = materialize(event_ops.account_labels(opened))
+        return cls(labels, watched.last_windows(watched.recent_events(opened, length), length), features)
 
     def with_split(self, settings: Settings = DEFAULTS) -> "Dataset":
         """The dataset with a stratified ``split`` beside each label."""

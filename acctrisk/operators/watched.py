@@ -6,19 +6,20 @@ transfers. But only a party's last events can reach a window, and only its first
 ``watches`` have an ``acct``, its ``label``, how often it is listed (``times_listed``), a ``flag`` and a party.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from acctrisk.operators.events import clean, content_order, time_order
-from acctrisk.operators.joins import fan_out, fits_broadcast, lookup
+from acctrisk.operators.joins import hot_key_hashes
 from acctrisk.operators.ordering import first_rows
 from acctrisk.operators.sequences import truncate
 from acctrisk.operators.transfers import PARTY_KEY
 from acctrisk.schema import ALERT, EVENT_VALUES
-from acctrisk.session import task_count
+from acctrisk.session import partition_count, task_count
 from acctrisk.workspace import COMPACT, materialize
 
 INSTANT = ("txn_day", "seconds")
+_EVENT = (*INSTANT, *EVENT_VALUES)
 
 
 def labelled(watches: DataFrame) -> DataFrame:
@@ -28,30 +29,54 @@ def labelled(watches: DataFrame) -> DataFrame:
 
 def party_activity(sides: DataFrame, *kept: str) -> DataFrame:
     """A working table of the timed, cleaned transfers by party."""
-    return materialize(clean(sides).select(*PARTY_KEY, *INSTANT, *EVENT_VALUES, *kept), **COMPACT)
+    return materialize(clean(sides).select(*PARTY_KEY, *_EVENT, *kept), **COMPACT)
 
 
-def openings(activity: DataFrame, watches: DataFrame, *also: Column) -> DataFrame:
-    """Each watch of an active party, with the time of the party's first event and any further aggregates."""
-    first = F.min(F.struct(*INSTANT))
-    parties = activity.groupBy(PARTY_KEY).agg(*(first[name].alias(name) for name in INSTANT), *also)
-    return lookup(watches, parties, PARTY_KEY)
+def openings(activity: DataFrame, watches: DataFrame, length: int, *also: Column) -> DataFrame:
+    """A working table of each watch of an active party, for which the events are shuffled once.
 
+    A watch gets the time of the party's first event, any further aggregates, and as ``recent`` the party's last
+    ``length`` events, latest first. The few parties with a large share of the events or watches are summed up apart.
+    """
+    spark, n_events, first = activity.sparkSession, activity.count(), F.min(F.struct(*INSTANT))
+    totals = [*(first[name].alias(name) for name in INSTANT), *also]
+    latest = F.collect_list(F.when(F.col("recency") <= length, F.struct(*_EVENT)))
+    recent = F.sort_array(latest, asc=False).alias("recent")
+    hashes = []
+    # Equal values of different types do not hash alike.
+    if activity.select(PARTY_KEY).dtypes == watches.select(PARTY_KEY).dtypes:
+        hashes = hot_key_hashes(activity, PARTY_KEY, n_events) + hot_key_hashes(watches, PARTY_KEY)
+    hot = F.xxhash64(*PARTY_KEY).isin(hashes)
 
-def recent_events(activity: DataFrame, watches: DataFrame, length: int) -> DataFrame:
-    """Each account's events, as far as they can be among its last ``length``."""
-    recent = first_rows(activity, PARTY_KEY, [*INSTANT, *EVENT_VALUES], length, "recency", descending=True)
-    if fits_broadcast(watches, repetitive=True):
-        # A broadcast join does not spread a hub's events by itself.
-        recent = recent.repartition(task_count(activity.sparkSession), "party", "recency")
-    recent = materialize(recent, **COMPACT)
+    recency = F.row_number().over(Window.partitionBy(PARTY_KEY).orderBy(*map(F.desc, _EVENT)))
+    dealt = activity.where(~hot).repartition(partition_count(spark, n_events), *PARTY_KEY)
+    parties = dealt.withColumn("recency", recency).groupBy(PARTY_KEY).agg(*totals, recent)
+    rows = parties.join(watches.where(~hot).hint("merge"), PARTY_KEY)
+    if hashes:
+        tails = first_rows(activity.where(hot), PARTY_KEY, _EVENT, length, "recency", descending=True)
+        hubs = activity.where(hot).groupBy(PARTY_KEY).agg(*totals).join(tails.groupBy(PARTY_KEY).agg(recent), PARTY_KEY)
+        audience = watches.where(hot).repartition(task_count(spark), "acct")
+        rows = rows.unionByName(audience.join(F.broadcast(hubs), PARTY_KEY))
+    return materialize(rows.drop(*PARTY_KEY), **COMPACT)
+
+
+def recent_events(opened: DataFrame, length: int) -> DataFrame:
+    """Each account's events in its ``openings``, as far as they can be among its last ``length``."""
+    offered = opened.select("acct", "label", "flag", "times_listed", F.posexplode("recent").alias("later", "event"))
     # An account listed k times sees each event k times, as far as the party's later events leave room.
-    room = F.greatest(length - (F.col("recency") - 1) * F.col("times_listed"), F.lit(0))
+    room = F.greatest(length - F.col("later") * F.col("times_listed"), F.lit(0))
     copies = F.array_repeat(F.lit(0), F.least(room, F.col("times_listed")).cast("int"))
-    offered = fan_out(recent, watches, PARTY_KEY).withColumn("copy", F.explode(copies))
-    return offered.select("acct", "label", "flag", *INSTANT, *EVENT_VALUES)
+    return offered.withColumn("copy", F.explode(copies)).select("acct", "label", "flag", "event.*")
 
 
 def last_windows(events: DataFrame, length: int) -> DataFrame:
-    """Each account's last ``length`` events. Ties in time go by label and then by content, as in the exports."""
-    return truncate(events, length, order=[*time_order(), *content_order()])
+    """Each account's last ``length`` events. Ties in time go by label and then by content, as in the exports.
+
+    A small file can unfold into more events than a task can sort. So only those of hot accounts are cut beforehand, and
+    the rest are sorted in tasks that are counted out by rows.
+    """
+    order, n_events = [*time_order(), *content_order()], events.count()
+    if hashes := hot_key_hashes(events, ["acct"], n_events):
+        hot = F.xxhash64("acct").isin(hashes)
+        events = events.where(~hot).unionByName(truncate(events.where(hot), length, order=order).drop("slot"))
+    return truncate(events.repartition(partition_count(events.sparkSession, n_events), "acct"), length, order=order)

@@ -64,9 +64,9 @@ def _advance_accounts(store: Store, increments: list[Increment], length: int) ->
     def news(increment: Increment) -> tuple[DataFrame, DataFrame]:
         watches = watched.labelled(increment.watches)
         activity = watched.party_activity(of_parties(increment.sides, watches), "first_load_day")
-        firsts = watched.openings(activity, watches, F.max("first_load_day").alias("delivered_on"))
+        firsts = watched.openings(activity, watches, length, F.max("first_load_day").alias("delivered_on"))
         updated_day = F.greatest("delivered_on", "linked_on").alias("updated_day")
-        return firsts.select("acct", *_EARLIEST, updated_day), watched.recent_events(activity, watches, length)
+        return firsts.select("acct", *_EARLIEST, updated_day), watched.recent_events(firsts, length)
 
     firsts, events = (reduce(DataFrame.union, parts) for parts in zip(*concurrently(store.spark, news, increments)))
     if "accounts" in store:

@@ -241,3 +241,13 @@ def test_transfers_that_were_sent_once_are_stored_without_a_shuffle(at_scale, bu
         exports.refresh(bulky)
     assert exports.rows().count() == 501
     assert 0 < moved["bytes"] < 2.7 * NAME_BYTES
+
+
+def test_a_watched_event_travels_once_to_its_party_and_once_to_its_account(at_scale):
+    transfers = materialize(payments(at_scale, *((None, str(number % 50), str(number)) for number in range(N))))
+    entries = list_entries(accounts(at_scale), accounts(at_scale, *map(str, range(50))))
+    with traffic(at_scale) as moved:
+        windows = Dataset.from_transfers(transfers, entries, fit=False).windows.select("acct", "slot", "amount")
+        assert_rows(windows, [(str(number % 50), 21 + number // 50, float(number)) for number in range(N)])
+    # A third shuffle carries only hashes.
+    assert 3 * N < moved["shuffled"] < 3.7 * N and N < moved["written"] < 1.5 * N
