@@ -1,6 +1,8 @@
 """The material that models are trained on: labelled accounts, their windows, and a way to fit features."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,11 +13,12 @@ from acctrisk.operators.features import FeatureState
 from acctrisk.operators.joins import lookup
 from acctrisk.operators.lists import listed_accounts
 from acctrisk.operators.neighbourhood import watch_table
-from acctrisk.operators.sequences import gather, truncate
+from acctrisk.operators.sequences import encode_packed, gather, pack, truncate
 from acctrisk.operators.splits import stratified_split
 from acctrisk.operators.transfers import PARTY_KEY, distinct_by_party
+from acctrisk.session import SMALL_TASKS, concurrently, defaults_applied
 from acctrisk.settings import DEFAULTS, Settings
-from acctrisk.workspace import materialize
+from acctrisk.workspace import COMPACT, materialize
 
 
 @dataclass(frozen=True)
@@ -60,3 +63,30 @@ class Dataset:
     def sequences(self) -> DataFrame:
         """One row per account: the columns of ``labels`` and the encoded ``steps``."""
         return self.labels.join(gather(self.features.encode(self.windows)), "acct")
+
+
+@dataclass(frozen=True)
+class PackedDataset:
+    """A dataset in which each of the ``accounts`` is one row, with its ``label`` and its ``window``."""
+
+    accounts: DataFrame
+    features: FeatureState
+
+    @classmethod
+    def for_each(cls, events: DataFrame, runs: Sequence[Settings]) -> list["PackedDataset"]:
+        """``Dataset.from_events`` under each run's settings. One shuffle cuts the windows for all of them."""
+        spark, lengths = events.sparkSession, [run.max_sequence_length for run in runs]
+        datasets = concurrently(spark, partial(Dataset.from_events, events), runs)
+        longest = datasets[lengths.index(max(lengths))]
+        windows = pack(longest.windows.drop("label", "line_no", *watched.INSTANT))
+        with defaults_applied(spark, SMALL_TASKS):
+            accounts = materialize(longest.labels.join(windows.hint("merge"), "acct"), **COMPACT)
+
+        def last(length: int) -> DataFrame:
+            return accounts.withColumn("window", F.filter("window", lambda step: step["slot"] > max(lengths) - length))
+
+        return [cls(last(length), dataset.features) for length, dataset in zip(lengths, datasets)]
+
+    def sequences(self) -> DataFrame:
+        """One row per account: ``acct``, ``label`` and the encoded ``steps``."""
+        return encode_packed(self.accounts, self.features)

@@ -1,14 +1,14 @@
 """The layout of the event vector: a scaled amount, then one indicator per category."""
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from acctrisk.errors import InputError
-from acctrisk.functions.columns import json_literal
+from acctrisk.functions.columns import as_column, json_literal
 from acctrisk.operators.joins import lookup
 from acctrisk.operators.ordering import row_numbers
 from acctrisk.schema import AMOUNT_GROUP, CATEGORY_COLUMNS, FEATURE_GROUPS
@@ -79,14 +79,17 @@ class FeatureState:
         """
         if self._vocabulary is None:
             return self._encode_by_joins(events)
-        hits = [
-            F.coalesce(json_literal(indexes, "map<string, int>")[F.col(name)], F.lit(-1))
-            for name, indexes in self._vocabulary.items()
-        ]
-        ones = F.sort_array(F.array_remove(F.array(F.lit(-1), *hits), -1))
-        return events.withColumns({"amount_z": self.scaled_amount(), "ones": ones})
+        return events.withColumns(self._sparse_vector(F.col))
+
+    def encode_each(self, events: str) -> Column | None:
+        """``amount_z`` and ``ones`` for each event of an array; None if the vocabulary has to be joined."""
+
+        def step(event: Column) -> Column:
+            return F.struct(*(value.alias(name) for name, value in self._sparse_vector(event.getField).items()))
 
-    def scaled_amount(self) -> Column:
+        return None if self._vocabulary is None else F.transform(events, step)
+
+    def scaled_amount(self, amount: Column | str = "amount") -> Column:
         """The standard score of ``amount``."""
         rows = self._inline_rows
         if rows is None:
@@ -96,7 +99,7 @@ class FeatureState:
             return F.lit(None).cast("double")
         if scaler.feature_index != 0 or scaler.amount_mean is None or not (scaler.amount_std or 0) > 0:
             raise InputError(f"the amount must be feature 0, with a mean and a positive deviation: {scaler}")
-        return (F.col("amount") - scaler.amount_mean) / scaler.amount_std
+        return (as_column(amount) - scaler.amount_mean) / scaler.amount_std
 
     @classmethod
     def _numbered(cls, features: DataFrame, order: list) -> "FeatureState":
@@ -118,6 +121,14 @@ class FeatureState:
             vocabulary[row.source_column][row.category] = row.feature_index
         return vocabulary if sum(map(len, vocabulary.values())) == len(rows) else None
 
+    def _sparse_vector(self, field: Callable[[str], Column]) -> dict[str, Column]:
+        hits = [
+            F.coalesce(json_literal(indexes, "map<string, int>")[field(name)], F.lit(-1))
+            for name, indexes in self._vocabulary.items()
+        ]
+        ones = F.sort_array(F.array_remove(F.array(F.lit(-1), *hits), -1))
+        return {"amount_z": self.scaled_amount(field("amount")), "ones": ones}
+
     def _encode_by_joins(self, events: DataFrame) -> DataFrame:
         table, joined = materialize(self.table), events
         columns = [name for name in CATEGORY_COLUMNS if name in self.groups]

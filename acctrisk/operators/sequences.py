@@ -36,6 +36,19 @@ def gather(encoded: DataFrame, by: Sequence[str] = ("acct",)) -> DataFrame:
     return encoded.groupBy(*by).agg(in_order.alias("steps")).withColumn("steps", steps)
 
 
+def pack(windows: DataFrame) -> DataFrame:
+    """One row per account, with the events of its ``window`` in slot order."""
+    event = F.struct("slot", *windows.drop("acct", "slot").columns)
+    return windows.groupBy("acct").agg(F.sort_array(F.collect_list(event)).alias("window"))
+
+
+def encode_packed(accounts: DataFrame, features: FeatureState) -> DataFrame:
+    """Replace each account's packed ``window`` by its ``steps``. Only a very large vocabulary takes a shuffle."""
+    if (steps := features.encode_each("window")) is not None:
+        return accounts.withColumn("steps", steps).drop("window")
+    return accounts.drop("window").join(gather(features.encode(accounts.select("acct", F.inline("window")))), "acct")
+
+
 def sequences(events: DataFrame, features: FeatureState, length: int, truncating: str = PRE) -> DataFrame:
     """One row per account: ``acct`` and its ``steps``, not yet padded."""
     return gather(features.encode(truncate(events, length, truncating)))

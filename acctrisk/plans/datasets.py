@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from acctrisk.functions.vectors import dense_matrix
-from acctrisk.model.dataset import Dataset
+from acctrisk.model.dataset import Dataset, PackedDataset
 from acctrisk.operators.events import clean, lacks_time, union_labelled
 from acctrisk.operators.lists import list_entries
 from acctrisk.operators.transfers import require_amounts
 from acctrisk.session import task_count
 from acctrisk.settings import DEFAULTS, Settings
-from acctrisk.workspace import materialize, write_table
+from acctrisk.workspace import NUMBERED, materialize, write_table
 
 log = logging.getLogger(__name__)
 
@@ -20,7 +20,7 @@ log = logging.getLogger(__name__)
 def clean_and_report(alert_events: DataFrame, candidate_events: DataFrame) -> DataFrame:
     """The cleaned, labelled events, parsed once into a working table. Logs how many rows are dropped."""
     arrivals = union_labelled(alert_events, candidate_events)
-    events = materialize(clean(arrivals))
+    events = materialize(clean(arrivals), **NUMBERED)
     if not log.isEnabledFor(logging.INFO):
         return events
     (rows, missing), kept = arrivals.agg(F.count("*"), F.count_if(lacks_time())).first(), events.count()
@@ -54,7 +54,7 @@ def transfers_to_sequences(
     return write_dataset(Dataset.from_transfers(transfers, list_entries(alerts, roster), settings), output)
 
 
-def write_dataset(dataset: Dataset, output: str) -> DataFrame:
+def write_dataset(dataset: Dataset | PackedDataset, output: str) -> DataFrame:
     """Write ``sequences`` and the feature state inside ``output``, and give the former."""
     dataset.features.save(output, replace=True)
     return write_table(dataset.sequences(), f"{output}/sequences", replace=True)

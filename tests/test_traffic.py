@@ -7,16 +7,18 @@ from pyspark.sql import DataFrame
 
 from acctrisk import session
 from acctrisk.graph.propagation import propagate_risk
-from acctrisk.model.dataset import Dataset
-from acctrisk.operators import joins, neighbourhood
+from acctrisk.model.dataset import Dataset, PackedDataset
+from acctrisk.operators import features, joins, neighbourhood
+from acctrisk.operators.events import clean
 from acctrisk.operators.lists import list_entries
 from acctrisk.operators.transfers import delivery_report, watched_transfers
 from acctrisk.plans.export import export_neighbourhoods, exported_histories
 from acctrisk.plans.ledger import update_ledger
 from acctrisk.plans.stored_exports import StoredExports
+from acctrisk.settings import Settings
 from acctrisk.sources import seeking, store
 from acctrisk.workspace import materialize, planned_bytes
-from tests.support import accounts, assert_rows, payments, rows_of, table, traffic
+from tests.support import accounts, assert_rows, events_of, payments, rows_of, table, traffic
 
 N = 4000
 NAME_BYTES = 4_000_000
@@ -251,3 +253,21 @@ def test_a_watched_event_travels_once_to_its_party_and_once_to_its_account(at_sc
         assert_rows(windows, [(str(number % 50), 21 + number // 50, float(number)) for number in range(N)])
     # A third shuffle carries only hashes.
     assert 3 * N < moved["shuffled"] < 3.7 * N and N < moved["written"] < 1.5 * N
+
+
+def test_runs_on_the_same_events_share_one_shuffle_of_their_windows(spark, monkeypatch):
+    raw = [{"acct": str(n % 50), "txn_amt": str(n), "channel_type": str(n % 7), "label": n % 2} for n in range(N)]
+    events = materialize(clean(events_of(spark, raw)))
+    runs = [Settings(max_sequence_length=60), Settings(), Settings(feature_groups=("channel_type",))]
+
+    def steps(dataset: Dataset | PackedDataset) -> list[tuple]:
+        exploded = dataset.sequences().selectExpr("acct", "label", "posexplode(steps)")
+        return rows_of(exploded.select("acct", "label", "pos", "col.*"))
+
+    with traffic(spark) as moved:
+        shared = list(map(steps, PackedDataset.for_each(events, runs)))
+    assert N <= moved["shuffled"] < 1.5 * N
+    for run, rows in zip(runs, shared):
+        assert_rows(rows, steps(Dataset.from_events(events, run)))
+    monkeypatch.setattr(features, "INLINE_FEATURES", 3)
+    assert_rows(steps(*PackedDataset.for_each(events, runs[-1:])), shared[-1])
