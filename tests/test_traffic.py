@@ -11,6 +11,7 @@ from acctrisk.model.dataset import Dataset, PackedDataset
 from acctrisk.operators import features, joins, neighbourhood
 from acctrisk.operators.events import clean
 from acctrisk.operators.lists import list_entries
+from acctrisk.operators.ordering import presorted_row_numbers
 from acctrisk.operators.transfers import delivery_report, watched_transfers
 from acctrisk.plans.export import export_neighbourhoods, exported_histories
 from acctrisk.plans.ledger import update_ledger
@@ -271,3 +272,23 @@ def test_runs_on_the_same_events_share_one_shuffle_of_their_windows(spark, monke
         assert_rows(rows, steps(Dataset.from_events(events, run)))
     monkeypatch.setattr(features, "INLINE_FEATURES", 3)
     assert_rows(steps(*PackedDataset.for_each(events, runs[-1:])), shared[-1])
+
+
+def test_exported_records_are_numbered_where_they_lie(spark, tmp_path):
+    transfers = payments(spark, *(("A", None, str(n), str(n) if n % 10 else None) for n in range(N)))
+    export_neighbourhoods(transfers, accounts(spark, "A"), accounts(spark), str(tmp_path))
+    with traffic(spark) as moved:
+        histories = exported_histories(spark, str(tmp_path)).select("pos", "amount")
+        assert_rows(histories, list(enumerate((float(n) for n in range(N) if n % 10), 1)))
+    assert 0 < moved["shuffled"] < N / 2
+
+
+@pytest.mark.parametrize("value, in_order", [("id", True), ("id * 7 % 4000", False), ("-id", False)])
+def test_presorted_numbers_cross_batches_and_tasks_and_survive_disorder(spark, value, in_order):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 111)
+    rows = session.range(N, numPartitions=4).selectExpr("id DIV 1700 AS key", f"{value} AS value")
+    expected = rows_of(rows.selectExpr("*", "row_number() OVER (PARTITION BY key ORDER BY value)"))
+    with traffic(session) as moved:
+        assert_rows(presorted_row_numbers(rows, ["key"], ["value"], "pos"), expected)
+    assert (moved["shuffled"] < N / 10) == in_order
