@@ -1,7 +1,8 @@
 """The daily scoring job: apply new deliveries, rescore the candidates whose neighbourhood grew, and submit.
 
 Per account the store keeps the window of its last events, its earliest event and its score. No export is built, and
-nothing is fitted.
+nothing is fitted. Transfers are kept by date only: the new links of a busy day name too many parties to seek, so they
+are served by one scan.
 """
 
 from functools import reduce
@@ -14,7 +15,7 @@ from acctrisk.operators import watched
 from acctrisk.operators.events import scoring_population, time_order
 from acctrisk.operators.joins import lookup
 from acctrisk.operators.lists import list_entries, listed_accounts
-from acctrisk.operators.sequences import gather
+from acctrisk.operators.sequences import encode_packed, pack
 from acctrisk.operators.transfers import of_parties, require_amounts
 from acctrisk.plans.increments import SORTED_BY, Increment, absorb
 from acctrisk.plans.ledger import pending_deliveries
@@ -50,7 +51,7 @@ def rescore(
         return lookup(rows, scores.drop("probability"), "acct", "left").select(*rows.columns, "updated_day")
 
     for deliveries, progress in pending:
-        grown = _advance_accounts(store, absorb(store, deliveries, entries), model.length)
+        grown = _advance_accounts(store, absorb(store, deliveries, entries, keep_sides=False), model.length)
         fresh = store.upsert("scores", _scores(model, grown), ["acct"])
         scores = store.read("scores", like=no_scores).join(fresh, "acct", "left_anti").unionByName(fresh)
         store.replace("submission", submission(scores, f"{new_stamp()}_day{progress['load_days'][-1]}"))
@@ -63,7 +64,7 @@ def _advance_accounts(store: Store, increments: list[Increment], length: int) ->
 
     def news(increment: Increment) -> tuple[DataFrame, DataFrame]:
         watches = watched.labelled(increment.watches)
-        activity = watched.party_activity(of_parties(increment.sides, watches), "first_load_day")
+        activity = watched.party_activity(of_parties(increment.sides, watches, strays=True), "first_load_day")
         firsts = watched.openings(activity, watches, length, F.max("first_load_day").alias("delivered_on"))
         updated_day = F.greatest("delivered_on", "linked_on").alias("updated_day")
         return firsts.select("acct", *_EARLIEST, updated_day), watched.recent_events(firsts, length)
@@ -71,12 +72,12 @@ def _advance_accounts(store: Store, increments: list[Increment], length: int) ->
     firsts, events = (reduce(DataFrame.union, parts) for parts in zip(*concurrently(store.spark, news, increments)))
     if "accounts" in store:
         firsts = materialize(_summarised(firsts))
-        earlier = materialize(store.read("accounts", near=firsts).join(firsts, "acct", "left_semi"))
+        earlier = store.fetch("accounts", firsts.select("acct"))
         firsts = firsts.unionByName(earlier.drop("window"))
         events = events.unionByName(earlier.select("acct", F.inline("window")).drop("slot"))
-    window = F.collect_list(F.struct("slot", *events.drop("acct").columns)).alias("window")
-    windows = watched.last_windows(events, length).groupBy("acct").agg(window)
-    return store.upsert("accounts", _summarised(firsts).join(windows, "acct"), ["acct"])
+    windows = pack(watched.last_windows(events, length))
+    accounts = materialize(_summarised(firsts)).join(windows.hint("merge"), "acct")
+    return store.upsert("accounts", accounts.sortWithinPartitions("acct"), ["acct"], in_order=True)
 
 
 def _summarised(firsts: DataFrame) -> DataFrame:
@@ -87,6 +88,6 @@ def _summarised(firsts: DataFrame) -> DataFrame:
 
 def _scores(model: RiskModel, accounts: DataFrame) -> DataFrame:
     """A late event can turn a candidate's label to 1, so those accounts get a row too, without a probability."""
-    events = scoring_population(accounts).select("acct", F.inline("window"))
-    scored = model.score(gather(model.features.encode(events))).select("acct", "probability")
+    sequences = encode_packed(scoring_population(accounts).select("acct", "window"), model.features)
+    scored = model.score(sequences, in_place=True).select("acct", "probability")
     return accounts.select("acct", "updated_day").join(scored, "acct", "left")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from acctrisk import session
 from acctrisk.graph.propagation import propagate_risk
+from acctrisk.model.classifier import RiskModel
 from acctrisk.model.dataset import Dataset, PackedDataset
 from acctrisk.operators import features, joins, neighbourhood
 from acctrisk.operators.events import clean
@@ -15,6 +16,7 @@ from acctrisk.operators.ordering import presorted_row_numbers
 from acctrisk.operators.transfers import delivery_report, watched_transfers
 from acctrisk.plans.export import export_neighbourhoods, exported_histories
 from acctrisk.plans.ledger import update_ledger
+from acctrisk.plans.rescoring import rescore
 from acctrisk.plans.stored_exports import StoredExports
 from acctrisk.settings import Settings
 from acctrisk.sources import seeking, store
@@ -292,3 +294,22 @@ def test_presorted_numbers_cross_batches_and_tasks_and_survive_disorder(spark, v
     with traffic(session) as moved:
         assert_rows(presorted_row_numbers(rows, ["key"], ["value"], "pos"), expected)
     assert (moved["shuffled"] < N / 10) == in_order
+
+
+def test_rescoring_stores_an_unrelated_transfer_once(spark, transfers, awkward_dir, tmp_path):
+    model, transfers = RiskModel.load(spark, awkward_dir), spark.read.parquet(*transfers.inputFiles())
+    with traffic(spark) as moved:
+        submission = rescore(model, transfers, accounts(spark, "A"), accounts(spark, "B"), 1, str(tmp_path))
+    assert_rows(submission.select("acct", "scored", "updated_day"), [("B", True, 1)])
+    assert 0 < moved["shuffled"] < 1.5 * N and N < moved["written"] < 1.5 * N
+
+
+@pytest.mark.parametrize("most_words", [1, 1000])
+def test_only_current_rows_are_fetched_however_crowded_the_filter(at_scale, most_words, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", most_words)
+    scores = store.Store(at_scale, str(tmp_path), {"scores": "id"})
+    for step in (1, 2, 4):
+        scores.upsert("scores", at_scale.range(0, 300, step).selectExpr("id", f"{step} AS step"), ["id"], in_order=True)
+        scores.commit()
+    expected = [(key, 1 if key % 2 else 2 if key % 4 else 4) for key in range(0, 300, 3)]
+    assert_rows(scores.fetch("scores", at_scale.range(0, 400, 3)), expected)
