@@ -1,3 +1,6 @@
+from concurrent.futures import ThreadPoolExecutor
+from unittest.mock import MagicMock
+
 import numpy as np
 import pytest
 
@@ -103,3 +106,16 @@ def test_two_adam_steps():
         network.adam_step(weights, means, squares, {"w": np.array([gradient])}, step, rate=0.1)
     second_move = (0.08 / 0.19) / np.sqrt((0.999 * 0.004 + 0.001) / (1 - 0.999**2))
     assert weights["w"].item() == pytest.approx(-0.1 - 0.1 * second_move)
+
+
+def test_running_both_directions_side_by_side_changes_no_bit():
+    weights, x = network.fresh_weights(9, 64, 1), np.random.default_rng(2).random((40, 9, 64), np.float32)
+    x[:25, :, ::2] = 0
+
+    def gradients(helper) -> dict[str, bytes]:
+        forward = network.ForwardPass(weights, x, 0.3, np.random.default_rng(3), helper)
+        return {name: tensor.tobytes() for name, tensor in forward.gradients(forward.logits).items()}
+
+    with ThreadPoolExecutor(1) as pool:
+        helper = MagicMock(wraps=pool)
+        assert gradients(helper) == gradients(None) and helper.submit.call_count == 4
