@@ -1,3 +1,4 @@
+import tracemalloc
 from concurrent.futures import ThreadPoolExecutor
 from unittest.mock import MagicMock
 
@@ -119,3 +120,28 @@ def test_running_both_directions_side_by_side_changes_no_bit():
     with ThreadPoolExecutor(1) as pool:
         helper = MagicMock(wraps=pool)
         assert gradients(helper) == gradients(None) and helper.submit.call_count == 4
+
+
+def test_a_full_size_step_holds_under_a_megabyte_per_account():
+    weights, x = network.fresh_weights(57, 64, 1), np.ones((100, 57, 64), np.float32)
+    tracemalloc.start()
+    try:
+        forward = network.ForwardPass(weights, x, 0.3, np.random.default_rng(3))
+        forward.gradients(forward.logits)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 64 << 20
+
+
+def test_the_products_of_a_step_read_and_write_whole_cache_lines(monkeypatch):
+    weights, offsets, matmul = network.fresh_weights(9, 16, 1), [], np.matmul
+
+    def recorded(left, right, out):
+        offsets.extend(number % 64 for array in (right, out) for number in (array.ctypes.data, array.strides[-2]))
+        return matmul(left, right, out)
+
+    monkeypatch.setattr(np, "matmul", recorded)
+    forward = network.ForwardPass(weights, np.ones((5, 9, 32), np.float32), 0.3, np.random.default_rng(3))
+    forward.gradients(forward.logits)
+    assert set(offsets) == {0}
