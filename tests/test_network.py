@@ -1,3 +1,4 @@
+import threading
 import tracemalloc
 from concurrent.futures import ThreadPoolExecutor
 from unittest.mock import MagicMock
@@ -145,3 +146,22 @@ def test_the_products_of_a_step_read_and_write_whole_cache_lines(monkeypatch):
     forward = network.ForwardPass(weights, np.ones((5, 9, 32), np.float32), 0.3, np.random.default_rng(3))
     forward.gradients(forward.logits)
     assert set(offsets) == {0}
+
+
+@pytest.mark.parametrize("slots", [1, 3, 4, 61, 100])
+def test_the_helper_gets_few_long_calls_and_loses_no_slot(monkeypatch, slots):
+    weights, x = network.fresh_weights(3, 16, 1), padded_batch([100, 5, 60, 30] * 5, slots).astype(np.float32)
+    threads, matmul = [], np.matmul
+
+    def recorded(*operands):
+        threads.append(threading.current_thread())
+        return matmul(*operands)
+
+    def gradients(helper) -> dict[str, bytes]:
+        forward = network.ForwardPass(weights, x, 0.3, np.random.default_rng(3), helper)
+        return {name: tensor.tobytes() for name, tensor in forward.gradients(forward.logits).items()}
+
+    monkeypatch.setattr(np, "matmul", recorded)
+    with ThreadPoolExecutor(1) as pool:
+        assert gradients(pool) == gradients(None)
+    assert 0 < sum(thread is not threading.current_thread() for thread in threads) <= max(3, slots)
